@@ -11,7 +11,7 @@ from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.measures import or_na
 from wicketworks.layers.documents import OFFICIAL_ROLES
 from wicketworks.operators.lookups import attach, splittable
-from wicketworks.schema import Table
+from wicketworks.schema import TEAM_DIM, Table
 
 
 def team_names(matches: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def teams(matches: DataFrame) -> DataFrame:
 def players(rosters: DataFrame, team_keys: DataFrame) -> DataFrame:
     """One member per team and name: a name in two teams is two players. Unknown teams are left out."""
     listed = rosters.selectExpr("country AS team_name", "player_name").distinct()
-    return listed.join(splittable(team_keys), "team_name").select("team_id", "team_name", "player_name")
+    return listed.join(team_keys, "team_name").select("team_id", "player_name")
 
 
 def venues(matches: DataFrame) -> DataFrame:
@@ -62,10 +62,10 @@ def days_between(spark: SparkSession, first_date: date, last_date: date) -> Data
     return days(spark.sql("VALUES (?, ?) AS period(first_date, last_date)", [first_date, last_date]))
 
 
-def keys_of(table: Table, dimension: DataFrame) -> DataFrame:
-    """One id per natural key. A member that was stored twice answers to its lowest id."""
+def lowest_ids(table: Table, dimension: DataFrame) -> DataFrame:
+    """One id per natural key: a member that was stored twice answers to its lowest id."""
     key = table.primary_key
-    return dimension.groupBy(*table.natural_key).agg(*named(**{key: f"min({key})"}))
+    return splittable(dimension.groupBy(*table.natural_key).agg(*named(**{key: f"min({key})"})))
 
 
 def with_team_names(player_dim: DataFrame, team_dim: DataFrame) -> DataFrame:
@@ -73,7 +73,6 @@ def with_team_names(player_dim: DataFrame, team_dim: DataFrame) -> DataFrame:
     return attach(player_dim, team_dim, {"team_id": "team_id"}, {"team_name": "team_name"})
 
 
-def player_keys(player_dim: DataFrame, team_dim: DataFrame) -> DataFrame:
-    """One id per team name and player name, whichever of a team's ids the player was stored under."""
-    by_name = with_team_names(player_dim, team_dim).where("team_name IS NOT NULL")
-    return by_name.groupBy("team_name", "player_name").agg(*named(player_id="min(player_id)"))
+def under_lowest_team_ids(player_dim: DataFrame, team_dim: DataFrame) -> DataFrame:
+    """The players of known teams, each under the id that their team answers to."""
+    return with_team_names(player_dim, team_dim).drop("team_id").join(lowest_ids(TEAM_DIM, team_dim), "team_name")

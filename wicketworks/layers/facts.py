@@ -1,8 +1,12 @@
-"""The match and delivery facts. No match or ball is lost or counted twice; an unknown key is null."""
+"""The match and delivery facts. No match or ball is lost or counted twice; an unknown key is null.
+
+The builders get the dimensions from a function `members`, which must give one row per natural key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +15,7 @@ from wicketworks.functions import cricket
 from wicketworks.functions.cricket import IS_BALL, by_side
 from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.measures import count, only_if, or_na, or_nothing, or_zero, sums, total
-from wicketworks.layers.dimensions import keys_of, player_keys
-from wicketworks.operators.lookups import attach, attach_roles, splittable
+from wicketworks.operators.lookups import attach, attach_roles, lookup_side
 from wicketworks.schema import MATCH_LOAD, MATCH_NUMBER, SIDE_LIMITS, SIDE_MEASURES, SIDES, Table, side_column
 
 ReadTable = Callable[[Table], DataFrame]
@@ -29,16 +32,13 @@ MATCH_KEYS = {
 
 
 def with_keys(
-    headers: DataFrame,
-    read: ReadTable,
-    keys: Mapping[str, tuple[Table, tuple[str, ...]]],
-    how: str = "left",
+    headers: DataFrame, members: ReadTable, keys: Mapping[str, tuple[Table, tuple[str, ...]]], how: str = "left"
 ) -> DataFrame:
     """Add the surrogate keys described as in `MATCH_KEYS`."""
-    lookups = {table: splittable(keys_of(table, read(table))) for table in {t for t, _ in keys.values()}}
+    lookup = cache(members)
     for key, (table, holders) in keys.items():
         on = dict(zip(holders, table.natural_key))
-        headers = attach(headers, lookups[table], on, {key: table.primary_key}, how)
+        headers = attach(headers, lookup(table), on, {key: table.primary_key}, how)
     return headers
 
 
@@ -63,7 +63,7 @@ def attach_side(rows: DataFrame, totals: DataFrame, team: str, take: Mapping[str
     return attach(rows, totals, {**dict(zip(MATCH_LOAD, MATCH_LOAD)), team: "country"}, take)
 
 
-def match_fact(matches: DataFrame, deliveries: DataFrame, read: ReadTable) -> DataFrame:
+def match_fact(matches: DataFrame, deliveries: DataFrame, members: ReadTable) -> DataFrame:
     """One row per header in `matches`, which must hold each match number once.
 
     Deliveries are reduced to a row per side first, so every join works on match-sized data.
@@ -79,35 +79,35 @@ def match_fact(matches: DataFrame, deliveries: DataFrame, read: ReadTable) -> Da
         toss_winner_team_id=by_side("toss_winner", "team_a_id", "team_b_id"),
         winner_team_id=by_side("winner", "team_a_id", "team_b_id"),
     )
-    return with_keys(rows, read, MATCH_KEYS).withColumns(fact)
+    return with_keys(rows, members, MATCH_KEYS).withColumns(fact)
 
 
-def delivery_fact(matches: DataFrame, deliveries: DataFrame, read: ReadTable) -> DataFrame:
+def delivery_fact(matches: DataFrame, deliveries: DataFrame, members: ReadTable) -> DataFrame:
     """One row per delivery row of the headers in `matches`.
 
     Players are looked up within their own team. A ball's runs, each extras entry and each dismissal stand on
     one row only, so plain sums over the fact are right.
     """
     team_keys = {key: MATCH_KEYS[key] for key in ("team_a_id", "team_b_id")}
-    sides = with_keys(matches.select(*MATCH_LOAD, *SIDES.values()), read, team_keys)
-    rows = deliveries.join(sides, list(MATCH_LOAD)).withColumns(
-        columns(batting_side=by_side("country", *SIDES.values()), fielding_side=cricket.FIELDING_SIDE)
+    sides = with_keys(matches.select(*MATCH_LOAD, *SIDES.values()), members, team_keys)
+    teams = columns(
+        team_id=by_side("country", "team_a_id", "team_b_id"),
+        fielding_team_id=by_side("country", "team_b_id", "team_a_id"),
     )
     keyed = attach_roles(
-        rows,
-        player_keys(read(schema.PLAYER_DIM), read(schema.TEAM_DIM)),
-        key=("team_name", "player_name"),
+        deliveries.join(lookup_side(sides), list(MATCH_LOAD)).withColumns(teams),
+        members(schema.PLAYER_DIM),
+        key=schema.PLAYER_DIM.natural_key,
         value="player_id",
         roles={
-            "bowler_id": ("fielding_side", "bowler"),
-            "batter_id": ("batting_side", "batter"),
-            "non_striker_id": ("batting_side", "non_striker"),
+            "bowler_id": ("fielding_team_id", "bowler"),
+            "batter_id": ("team_id", "batter"),
+            "non_striker_id": ("team_id", "non_striker"),
         },
         unit=MATCH_LOAD,
     )
     fact = columns(
         match_id=MATCH_NUMBER,
-        team_id=by_side("country", "team_a_id", "team_b_id"),
         runs=or_zero(only_if(IS_BALL, "runs")),
         extra_runs=or_zero(only_if("wicket_pos = 0", "extra_runs")),
         extra_type=or_nothing(only_if("wicket_pos = 0", "extra_type")),

@@ -26,7 +26,8 @@ def assign_ids(
     shifted by the sizes of the ranges before them. The ids depend on nothing but the set of members.
     """
     members = materialize(members)
-    ranges = math.ceil(members.count() / rows_per_range)
+    # Adaptive execution leaves a single partition only if it measured the members to be few.
+    ranges = 1 if members.rdd.getNumPartitions() <= 1 else math.ceil(members.count() / rows_per_range)
     if ranges <= 1:
         ranged = members.coalesce(1).withColumns({"_range": F.spark_partition_id(), "_offset": F.lit(0)})
     else:

@@ -29,11 +29,23 @@ from wicketworks.sources.warehouse import Load
 
 def load_members(load: Load, table: Table, members: DataFrame) -> None:
     """Add the members that a dimension lacks, numbered in natural key order. Stored ids never change."""
+    if load.has_written(table):
+        return
     if not load.starts_empty(table):
-        members = members.join(load.before(table), list(table.natural_key), "left_anti")
+        members = members.join(stored_members(load, table), list(table.natural_key), "left_anti")
     load.write(table, assign_ids(members, table.primary_key, table.natural_key, _highest_id(load, table)))
 
 
+def stored_members(load: Load, table: Table) -> DataFrame:
+    """A dimension with one id per natural key. Only rows from before this load can repeat a member."""
+    dimension = load.warehouse.read(table)
+    if load.starts_empty(table):
+        return dimension
+    if table is PLAYER_DIM:
+        dimension = dimensions.under_lowest_team_ids(dimension, load.warehouse.read(TEAM_DIM))
+    return dimensions.lowest_ids(table, dimension)
+
+
 def _highest_id(load: Load, table: Table) -> int:
     """Ids that only a dangling player points at are taken too, or a new team would inherit that player."""
     holders = (TEAM_DIM, PLAYER_DIM) if table is TEAM_DIM else (table,)
@@ -48,13 +60,7 @@ def load_teams(load: Load, matches: DataFrame) -> None:
 def load_teams_and_players(load: Load, matches: DataFrame, rosters: DataFrame) -> None:
     """Teams go first, because players point at them."""
     load_teams(load, matches)
-    team_dim = load.warehouse.read(TEAM_DIM)
-    members = dimensions.players(rosters, dimensions.keys_of(TEAM_DIM, team_dim))
-    if not load.starts_empty(PLAYER_DIM):
-        # A team that was stored under two ids may hold its players under either.
-        stored = dimensions.with_team_names(load.before(PLAYER_DIM), team_dim)
-        members = members.join(stored, ["team_name", "player_name"], "left_anti")
-    load_members(load, PLAYER_DIM, members)
+    load_members(load, PLAYER_DIM, dimensions.players(rosters, stored_members(load, TEAM_DIM)))
 
 
 def load_venues(load: Load, matches: DataFrame) -> None:
@@ -94,13 +100,13 @@ def load_star(load: Load, history: History, officials: DataFrame | None = None)
 
     Without `officials`, the referee dimension gets just the match referees that the headers name.
     """
-    matches, deliveries, read = materialize(history.matches), history.deliveries, load.warehouse.read
+    matches, deliveries, members = materialize(history.matches), history.deliveries, partial(stored_members, load)
     rosters = of_loads(history.rosters, matches)
     load_dimensions(load, matches, rosters, matches if officials is None else officials)
     concurrently(
         load.spark,
-        lambda: load.write(MATCH_FACT, facts.match_fact(matches, deliveries, read)),
-        lambda: load.write(DELIVERY_FACT, facts.delivery_fact(matches, deliveries, read)),
+        lambda: load.write(MATCH_FACT, facts.match_fact(matches, deliveries, members)),
+        lambda: load.write(DELIVERY_FACT, facts.delivery_fact(matches, deliveries, members)),
     )
 
 
@@ -116,7 +122,7 @@ def load_match_fact(load: Load, history: History, ledger: DataFrame | None = Non
     """Add the matches that the match fact lacks, with their dimension members. Nothing is updated."""
     matches = materialize(pending_matches(load, MATCH_FACT, history.matches, ledger))
     load_dimensions(load, matches, officials=matches)
-    load.write(MATCH_FACT, facts.match_fact(matches, history.deliveries, load.warehouse.read))
+    load.write(MATCH_FACT, facts.match_fact(matches, history.deliveries, partial(stored_members, load)))
 
 
 def load_delivery_fact(load: Load, history: History, ledger: DataFrame | None = None) -> None:
@@ -127,7 +133,7 @@ def load_delivery_fact(load: Load, history: History, ledger: DataFrame | None =
     matches = materialize(history.matches)
     load_teams_and_players(load, matches, of_loads(history.rosters, matches))
     pending = pending_matches(load, DELIVERY_FACT, matches, ledger)
-    load.write(DELIVERY_FACT, facts.delivery_fact(pending, history.deliveries, load.warehouse.read))
+    load.write(DELIVERY_FACT, facts.delivery_fact(pending, history.deliveries, partial(stored_members, load)))
 
 
 def load_legacy_match_fact(load: Load, history: History) -> None:

@@ -19,8 +19,11 @@ SQL_DEFAULTS = {
     "spark.sql.variant.pushVariantIntoScan": "false",
     # Lets a task write a table and its quarantine at once, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Ball-by-ball Parquet expands fifteenfold or more, so even a file of a few megabytes is worth splitting.
+    # Ball-by-ball Parquet expands tenfold or more. So a file of a few megabytes is worth splitting, and is too
+    # large to broadcast, whereas a size that adaptive execution has measured can be trusted.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
