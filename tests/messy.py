@@ -48,7 +48,7 @@ def _tables(random: Random) -> dict:
     venue = {"venue_name": "Mill Lane", "city": "NA"}
     return {
         schema.LANDED_FILES: _landed_files(random),
-        schema.MATCH_RAW_TEXT: _raw_rows(random),
+        schema.MATCH_RAW: _raw_rows(random),
         schema.MATCH_CLEAN: headers,
         schema.PLAYER_CLEAN: rosters,
         schema.DELIVERY_CLEAN: deliveries,

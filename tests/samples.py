@@ -123,7 +123,7 @@ def frame(spark: SparkSession, table: Table, records: list[dict]) -> DataFrame:
 
 
 def raw_frame(spark: SparkSession, *documents: dict) -> DataFrame:
-    return frame(spark, schema.MATCH_RAW_TEXT, [raw_row(each, load) for load, each in enumerate(documents)])
+    return frame(spark, schema.MATCH_RAW, [raw_row(each, load) for load, each in enumerate(documents)])
 
 
 def history(spark: SparkSession, headers=(), rosters=(), deliveries=()) -> History:

@@ -8,8 +8,8 @@ from wicketworks.functions import variants
 from wicketworks.functions.cricket import IS_BALL
 from wicketworks.functions.expressions import array, first_label, literal, named, struct
 from wicketworks.functions.measures import count
-from wicketworks.layers.documents import VALUES_BY_KEY, joined, records
-from wicketworks.operators.parsing import decode
+from wicketworks.layers.documents import joined
+from wicketworks.operators.parsing import computed_once
 from wicketworks.schema import LOAD, MATCH_LOAD, MATCH_NUMBER
 
 LATE_AFTER_DAYS = 7
@@ -17,9 +17,11 @@ LATE_AFTER_DAYS = 7
 
 def field_census(raw: DataFrame) -> DataFrame:
     """How often each field of `meta`, `info`, an innings and a delivery occurs with each JSON kind."""
-    objects = f"array<{VALUES_BY_KEY}>"
-    decoded = decode(decode(decode(raw, "meta", VALUES_BY_KEY), "info", VALUES_BY_KEY), "innings", objects)
-    overs = joined(f"transform(innings, each -> try_cast(each['overs'] AS {records(deliveries=objects)}))")
+    fields = "map<string,variant>"
+    decoded = raw
+    for root, data_type in {"meta": fields, "info": fields, "innings": f"array<{fields}>"}.items():
+        decoded = computed_once(decoded, root, variants.parse(root, data_type))
+    overs = joined(f"transform(innings, each -> try_cast(each['overs'] AS array<struct<deliveries:array<{fields}>>>))")
     places = {
         "meta": "array(meta)",
         "info": "array(info)",

@@ -13,7 +13,7 @@ from wicketworks.sources.extract import EXPORTED_AS, Extract
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the required values missing from the rows that the raw documents would add."""
-    return constraints.missing_values(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return constraints.missing_values(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def audit_shared_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift by counting the fields that raw documents really carry."""
-    return arrivals.field_census(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return arrivals.field_census(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def revision_ball_diff(spark: SparkSession, data_dir: str) -> DataFrame:

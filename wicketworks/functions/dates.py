@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 
+def iso_date(written: str) -> str:
+    """A real date written as yyyy-mm-dd, else null. Spark's cast alone would also take a year or a time."""
+    is_iso = f"length({written}) = 10 AND {written} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
+    return f"IF({is_iso}, try_cast({written} AS date), NULL)"
+
+
 def iso_weekday(day: str) -> str:
     """Monday 1 to Sunday 7."""
     return f"(weekday({day}) + 1)"

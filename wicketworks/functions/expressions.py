@@ -44,3 +44,11 @@ def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -
     """The window clause that follows a window function."""
     ordering = ", ".join(order)
     return f"OVER (PARTITION BY {', '.join(partition)} {f'ORDER BY {ordering}' if ordering else ''} {frame})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. The value is computed once, however often it is used.
+
+    SQL has no variables, but folding an empty array hands its start value to the final lambda, uncopied.
+    """
+    return f"aggregate(array(), {value}, ({name}, _none) -> {name}, {name} -> {body})"

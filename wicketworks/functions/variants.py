@@ -1,4 +1,4 @@
-"""Strict, typed reading of JSON held in Spark variants.
+"""Strict, typed reading of JSON values held in Spark variants.
 
 Spark's own casts are generous: they read 1.5 or true as an integer, and an object as text. These readers
 give null for a value of the wrong JSON kind, and never raise.
@@ -6,33 +6,28 @@ give null for a value of the wrong JSON kind, and never raise.
 
 from __future__ import annotations
 
-from wicketworks.functions.expressions import first_label, literal
+from wicketworks.functions.expressions import first_label, let, literal, one_of
 from wicketworks.functions.measures import only_if
 
 # Strings that the documents use for "no value": a backslash and an n, the word null, and nothing.
 NULL_TOKENS = ("\\n", "null", "")
 
-# Casting to this shape tells an object from other kinds without decoding its content.
+# Reading a value as this type tells an object from other kinds without decoding its content.
 ANY_OBJECT = "struct<`_`:boolean>"
 
+_DIGITS = literal(r"\A[0-9]+\z")
 
-def seal(json_text: str) -> str:
-    """Parse `[<text>, <hash of text>]`, for `unseal` to open.
 
-    Spark's parser stops after the first value and ignores what follows. The hash ends up as the second
-    element only if the text is exactly one value.
-    """
-    return f"try_parse_json(concat('[', {json_text}, ',', xxhash64({json_text}), ']'))"
-
-
-def is_intact(sealed: str, json_text: str) -> str:
-    """Whether the sealed text was exactly one JSON value, give or take white space."""
-    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({json_text}))"
+def parse(json_text: str, data_type: str = "variant") -> str:
+    """The value as `data_type`, with null for each part that doesn't fit; null if the text isn't one JSON value.
 
-
-def unseal(sealed: str, shape: str = "variant") -> str:
-    """The sealed value as `shape`. Parts that don't fit the shape are null."""
-    return f"try_variant_get({sealed}, '$[0]', '{shape}')"
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the start of
+    an array, whose second element is the text's hash only if nothing else came between.
+    """
+    seal = f"xxhash64({json_text})"
+    is_intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
+    value = only_if(is_intact, f"try_variant_get(_sealed, '$[0]', '{data_type}')")
+    return let("_sealed", f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))", value)
 
 
 def field(value: str, name: str) -> str:
@@ -41,59 +36,44 @@ def field(value: str, name: str) -> str:
 
 
 def drop_null_tokens(string: str) -> str:
-    for token in NULL_TOKENS:
-        string = f"nullif({string}, {literal(token)})"
-    return string
+    return only_if(f"NOT {one_of(string, NULL_TOKENS)}", string)
 
 
 def text(value: str) -> str:
     """A JSON string that is no null token, or the digits of an integer."""
-    return drop_null_tokens(only_if(f"schema_of_variant({value}) IN ('STRING', 'BIGINT')", f"string({value})"))
+    written = only_if(f"schema_of_variant({value}) IN ('STRING', 'BIGINT')", f"string({value})")
+    return let("_written", written, drop_null_tokens("_written"))
 
 
 def integer(value: str) -> str:
     """A JSON integer or a string of digits, if it fits 64 bits."""
-    digits = _whole_match(value, "[0-9]+")
     return (
         f"CASE schema_of_variant({value}) WHEN 'BIGINT' THEN try_cast({value} AS bigint) "
-        f"WHEN 'STRING' THEN try_cast({digits} AS bigint) END"
+        f"WHEN 'STRING' THEN try_cast(regexp_extract(string({value}), {_DIGITS}, 0) AS bigint) END"
     )
 
 
-def decimal(value: str) -> str:
-    """Any JSON number or a string of digits, as an exact decimal."""
+def number(value: str) -> str:
+    """Any JSON number or a string of digits."""
     is_fraction = f"schema_of_variant({value}) RLIKE '^(DECIMAL|DOUBLE)'"
-    return f"IF({is_fraction}, try_cast({value} AS decimal(30,10)), {integer(value)})"
-
-
-def date(value: str) -> str:
-    """A real date written as yyyy-mm-dd."""
-    return "try_cast({} AS date)".format(_whole_match(value, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+    return f"IF({is_fraction}, try_cast({value} AS double), {integer(value)})"
 
 
 def is_object(value: str) -> str:
     return f"(try_cast({value} AS {ANY_OBJECT}) IS NOT NULL)"
 
 
-def array_length(value: str) -> str:
-    """The length of a JSON array; null for any other kind."""
-    return f"bigint(array_size(try_cast({value} AS array<{ANY_OBJECT}>)))"
+def is_array(value: str) -> str:
+    return f"(try_cast({value} AS array<{ANY_OBJECT}>) IS NOT NULL)"
 
 
 def kind(value: str) -> str:
-    """The JSON kind of a value: object, array, string, number, boolean, null or absent."""
+    """The JSON kind of a value: object, array, string, number, boolean or null."""
     kinds = {
-        "absent": f"{value} IS NULL",
         "object": is_object(value),
-        "array": f"{array_length(value)} IS NOT NULL",
+        "array": is_array(value),
         "string": f"schema_of_variant({value}) = 'STRING'",
         "boolean": f"schema_of_variant({value}) = 'BOOLEAN'",
         "null": f"is_variant_null({value})",
     }
     return first_label(kinds, otherwise="'number'")
-
-
-def _whole_match(value: str, pattern: str) -> str:
-    """The value's text if all of it fits the pattern, else the empty string."""
-    anchored = literal(rf"\A{pattern}\z")
-    return f"regexp_extract(string({value}), {anchored}, 0)"

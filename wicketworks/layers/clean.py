@@ -5,68 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wicketworks.functions.cricket import BOWLER_EXTRAS
+from wicketworks.functions.dates import iso_date
 from wicketworks.functions.expressions import array, columns, first_label, literal
+from wicketworks.functions.json_text import ANY_KEY, INTEGER, TEXT
 from wicketworks.functions.measures import or_na
-from wicketworks.functions.variants import date, integer, text
 from wicketworks.layers import documents
-from wicketworks.layers.documents import VALUES, VALUES_BY_KEY, record, records
+from wicketworks.layers.documents import integers, texts
 from wicketworks.schema import DELIVERY_CLEAN, MATCH_CLEAN, PLAYER_CLEAN, PLAYER_ROLES
 from wicketworks.sources.warehouse import conform
 
 # The labels of `match_result`. Any other result, such as a draw, is shown as the document has it.
 RESULT_LABELS = {
-    "Result Declared": "declared_winner IS NOT NULL",
-    "Tie": "result = 'tie'",
-    "No Result": "result = 'no result'",
+    "Result Declared": "info.outcome.winner IS NOT NULL",
+    "Tie": "info.outcome.result = 'tie'",
+    "No Result": "info.outcome.result = 'no result'",
+}
+BALL = {
+    **texts(*PLAYER_ROLES),
+    "runs": integers("batter", "extras", "total"),
+    "extras": {ANY_KEY: INTEGER},
+    "wickets": [{**texts("player_out", "kind"), "fielders": [texts("name")]}],
 }
-
-_HEADER_TEXTS = ("match_type", "season", "team_type", "city", "venue", "gender")
-_HEADER_INTEGERS = ("overs", "balls_per_over")
-_BALL = record(
-    *PLAYER_ROLES,
-    runs=record("batter", "extras", "total"),
-    extras=VALUES_BY_KEY,
-    wickets=records("player_out", "kind", fielders=records("name")),
-)
 
 
 def match_rows(raw: DataFrame) -> DataFrame:
     """One typed header per document."""
+    copied = texts("match_type", "season", "team_type", "city", "venue", "gender") | integers("overs", "balls_per_over")
     info = documents.with_info(
         raw,
-        *_HEADER_TEXTS,
-        *_HEADER_INTEGERS,
-        dates=VALUES,
-        teams=VALUES,
-        event=record("name", "match_number", "stage"),
-        outcome=record("winner", "result"),
-        toss=record("winner", "decision"),
-        officials=record(match_referees=VALUES),
-    )
-    fields = columns(
-        **{name: text(f"info.{name}") for name in _HEADER_TEXTS},
-        **{name: integer(f"info.{name}") for name in _HEADER_INTEGERS},
-        event_name=text("info.event.name"),
-        event_number=text("info.event.match_number"),
-        event_stage=text("info.event.stage"),
-        event_date=date("get(info.dates, 0)"),
-        first_team=text("get(info.teams, 0)"),
-        second_team=text("get(info.teams, 1)"),
-        declared_winner=text("info.outcome.winner"),
-        result=text("info.outcome.result"),
-        toss_winner=text("info.toss.winner"),
-        toss_decision=f"initcap({text('info.toss.decision')})",
-        match_referee=text("get(info.officials.match_referees, 0)"),
+        **copied,
+        dates=[TEXT],
+        teams=[TEXT],
+        event=texts("name", "match_number", "stage"),
+        outcome=texts("winner", "result"),
+        toss=texts("winner", "decision"),
+        officials={"match_referees": [TEXT]},
     )
-    derived = columns(
-        match_stage=or_na("coalesce(event_number, event_stage)"),
+    header = columns(
+        **{name: f"info.{name}" for name in copied},
+        event_name="info.event.name",
+        match_stage=or_na("coalesce(info.event.match_number, info.event.stage)"),
         event_year="year(event_date)",
         event_month="month(event_date)",
         event_day="day(event_date)",
-        match_result=first_label(RESULT_LABELS, otherwise="result"),
-        winner=or_na("declared_winner"),
+        first_team="get(info.teams, 0)",
+        second_team="get(info.teams, 1)",
+        match_result=first_label(RESULT_LABELS, otherwise="info.outcome.result"),
+        winner=or_na("info.outcome.winner"),
+        toss_winner="info.toss.winner",
+        toss_decision="initcap(info.toss.decision)",
+        match_referee="get(info.officials.match_referees, 0)",
     )
-    return conform(info.withColumns(fields).withColumns(derived), MATCH_CLEAN)
+    dated = info.withColumns(columns(event_date=iso_date("get(info.dates, 0)")))
+    return conform(dated.withColumns(header), MATCH_CLEAN)
 
 
 def player_rows(raw: DataFrame) -> DataFrame:
@@ -76,13 +67,13 @@ def player_rows(raw: DataFrame) -> DataFrame:
 
 def delivery_rows(raw: DataFrame) -> DataFrame:
     """One row per ball, extras entry and wicket. A ball without extras or wickets has nulls there."""
-    balls = documents.unnest_balls(documents.unnest_innings(documents.with_info(raw), _BALL))
+    balls = documents.unnest_balls(documents.unnest_innings(documents.with_info(raw), BALL))
     fields = columns(
-        **{role: text(f"ball.{role}") for role in PLAYER_ROLES},
-        runs=integer("ball.runs.batter"),
-        extras=integer("ball.runs.extras"),
-        total=integer("ball.runs.total"),
-        player_out_fielders=f"transform(wicket.fielders, each -> struct({text('each.name')} AS name))",
+        **{role: f"ball.{role}" for role in PLAYER_ROLES},
+        runs="ball.runs.batter",
+        extras="ball.runs.extras",
+        total="ball.runs.total",
+        player_out_fielders="wicket.fielders",
         is_legal=f"arrays_overlap(map_keys(ball.extras), {array(map(literal, BOWLER_EXTRAS))}) IS NOT TRUE",
     )
     entries = documents.unnest_wickets(documents.unnest_extras(balls))

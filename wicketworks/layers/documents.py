@@ -1,17 +1,15 @@
-"""Reading raw match documents, whether their roots are variants or JSON text."""
+"""Reading raw match documents, and unnesting their lists into rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from wicketworks.functions.expressions import columns, named
-from wicketworks.functions.variants import ANY_OBJECT, drop_null_tokens, integer, text
+from wicketworks.functions.json_text import ANY_KEY, INTEGER, TEXT, Shape
+from wicketworks.functions.variants import drop_null_tokens
 from wicketworks.operators.parsing import decode
 from wicketworks.schema import DOCUMENT, MATCH_NUMBER
 
-VALUES = "array<variant>"
-VALUES_BY_KEY = "map<string,variant>"
-
 SUMMARY_FIELDS = ("match_type", "season", "team_type", "overs", "city", "venue")
 # Each official's role, with the list under `info.officials` and the place in it that names them.
 OFFICIAL_ROLES = {
@@ -21,17 +19,16 @@ OFFICIAL_ROLES = {
     "first_umpire": ("umpires", 0),
     "second_umpire": ("umpires", 1),
 }
+# The least that can be read of a ball.
+BALL_TOTAL = {"runs": {"total": INTEGER}}
 
 
-def record(*values: str, **nested: str) -> str:
-    """The shape of a JSON object with these single values and these nested shapes."""
-    fields = {**dict.fromkeys(values, "variant"), **nested}
-    return "struct<{}>".format(",".join(f"`{name}`:{shape}" for name, shape in fields.items()))
+def texts(*names: str) -> dict[str, Shape]:
+    return dict.fromkeys(names, TEXT)
 
 
-def records(*values: str, **nested: str) -> str:
-    """The shape of a list of such objects."""
-    return f"array<{record(*values, **nested)}>"
+def integers(*names: str) -> dict[str, Shape]:
+    return dict.fromkeys(names, INTEGER)
 
 
 def joined(lists: str) -> str:
@@ -39,22 +36,20 @@ def joined(lists: str) -> str:
     return f"flatten(array_compact({lists}))"
 
 
-def with_info(raw: DataFrame, *values: str, **nested: str) -> DataFrame:
+def with_info(raw: DataFrame, **fields: Shape) -> DataFrame:
     """Decode the given fields of `info`, and add the match number as a column."""
-    decoded = decode(raw, "info", record(MATCH_NUMBER, *values, **nested))
-    return decoded.withColumns(columns(match_type_number=integer(f"info.{MATCH_NUMBER}")))
+    return decode(raw, "info", {MATCH_NUMBER: INTEGER, **fields}).selectExpr("*", f"info.{MATCH_NUMBER}")
 
 
-def unnest_innings(raw: DataFrame, ball: str, **nested: str) -> DataFrame:
+def unnest_innings(raw: DataFrame, ball: Shape, **fields: Shape) -> DataFrame:
     """One row per innings: the struct `inning`, its `innings_no` and its batting team as `country`.
 
-    Its balls have the shape `ball`.
+    The struct holds the overs, with balls of the shape `ball`, and the given other fields.
     """
-    shape = records("team", overs=records("over", deliveries=f"array<{ball}>"), **nested)
     return (
-        decode(raw, "innings", shape)
+        decode(raw, "innings", [{"team": TEXT, "overs": [{"over": INTEGER, "deliveries": [ball]}], **fields}])
         .selectExpr("*", "posexplode(innings) AS (innings_no, inning)")
-        .withColumns(columns(innings_no="innings_no + 1L", country=text("inning.team")))
+        .withColumns(columns(innings_no="innings_no + 1L", country="inning.team"))
         .drop("innings")
     )
 
@@ -63,9 +58,8 @@ def unnest_balls(innings: DataFrame) -> DataFrame:
     """One row per ball of each innings: the struct `ball`, its `over_no` and its `ball_no`, both from 1."""
     return (
         innings.selectExpr("*", "inline(inning.overs) AS (over_no, balls)")
-        .withColumns(columns(over_no=f"try_add({integer('over_no')}, 1L)"))
         .selectExpr("*", "posexplode(balls) AS (ball_no, ball)")
-        .withColumns(columns(ball_no="ball_no + 1L"))
+        .withColumns(columns(over_no="try_add(over_no, 1L)", ball_no="ball_no + 1L"))
         .drop("inning", "balls")
     )
 
@@ -73,57 +67,48 @@ def unnest_balls(innings: DataFrame) -> DataFrame:
 def unnest_extras(balls: DataFrame) -> DataFrame:
     """One row per entry of `ball.extras`, in key order. A ball without extras keeps one row, with nulls."""
     entry = columns(
-        extra_pos="coalesce(extra_pos, 0L)",
-        extra_type=drop_null_tokens("extra_type"),
-        extra_runs=integer("ball.extras[extra_type]"),
+        extra_pos="coalesce(extra_pos, 0L)", extra_type=drop_null_tokens("extra.key"), extra_runs="extra.value"
     )
-    keys = "posexplode_outer(sort_array(map_keys(ball.extras))) AS (extra_pos, extra_type)"
-    return balls.selectExpr("*", keys).withColumns(entry)
+    entries = "posexplode_outer(sort_array(map_entries(ball.extras))) AS (extra_pos, extra)"
+    return balls.selectExpr("*", entries).withColumns(entry)
 
 
 def unnest_wickets(balls: DataFrame) -> DataFrame:
     """One row per `wicket` in `ball.wickets`. A ball without wickets keeps one row, with nulls."""
-    entry = columns(
-        wicket_pos="coalesce(wicket_pos, 0L)",
-        player_out=text("wicket.player_out"),
-        player_out_kind=text("wicket.kind"),
-    )
+    entry = columns(wicket_pos="coalesce(wicket_pos, 0L)", player_out="wicket.player_out", player_out_kind="wicket.kind")
     return balls.selectExpr("*", "posexplode_outer(ball.wickets) AS (wicket_pos, wicket)").withColumns(entry)
 
 
-def unnest_teams(raw: DataFrame, **nested: str) -> DataFrame:
-    """One row per roster: the team as `country`, the list `names`, and the decoded `info`."""
-    info = with_info(raw, players=f"map<string,{VALUES}>", **nested)
+def unnest_teams(raw: DataFrame, **fields: Shape) -> DataFrame:
+    """One row per roster: the team as `country`, the list `names`, and the given other fields of `info`."""
+    info = with_info(raw, players={ANY_KEY: [TEXT]}, **fields)
     teams = info.selectExpr("*", "explode(info.players) AS (country, names)")
     return teams.withColumns(columns(country=drop_null_tokens("country")))
 
 
-def unnest_rosters(raw: DataFrame, **nested: str) -> DataFrame:
+def unnest_rosters(raw: DataFrame, **fields: Shape) -> DataFrame:
     """One row per name on a roster, as `player_name`."""
-    entries = unnest_teams(raw, **nested).selectExpr("*", "explode(names) AS player_name")
-    return entries.withColumns(columns(player_name=text("player_name"))).drop("names")
+    return unnest_teams(raw, **fields).selectExpr("*", "explode(names) AS player_name").drop("names")
 
 
 def summarise(raw: DataFrame) -> DataFrame:
     """The match number, and format, season, team type, overs and place as text."""
-    fields = named(**{name: text(f"info.{name}") for name in SUMMARY_FIELDS})
-    return with_info(raw, *SUMMARY_FIELDS).select(MATCH_NUMBER, *fields)
+    return with_info(raw, **texts(*SUMMARY_FIELDS)).select("info.*")
 
 
 def officials(raw: DataFrame) -> DataFrame:
     """Each document's referee and umpires, one column per role."""
-    lists = record(**{name: VALUES for name, _ in OFFICIAL_ROLES.values()})
-    roles = {role: text(f"get(info.officials.{name}, {at})") for role, (name, at) in OFFICIAL_ROLES.items()}
+    lists = {name: [TEXT] for name, _ in OFFICIAL_ROLES.values()}
+    roles = {role: f"get(info.officials.{name}, {at})" for role, (name, at) in OFFICIAL_ROLES.items()}
     return with_info(raw, officials=lists).select(*DOCUMENT, MATCH_NUMBER, *named(**roles))
 
 
 def innings_of_match(raw: DataFrame, match_number: int) -> DataFrame:
     """The innings of every document of one match, as JSON text. No other match's innings are parsed."""
     wanted = with_info(raw).where(f"{MATCH_NUMBER} = {match_number:d}").selectExpr("*", "innings AS lists")
-    contents = named(
-        innings="string(innings)",
+    counts = named(
         innings_count="coalesce(array_size(lists), 0L)",
         ball_count=f"coalesce(array_size({joined(joined('lists.overs') + '.deliveries')}), 0L)",
     )
-    counted = decode(wanted, "lists", records(overs=records(deliveries=f"array<{ANY_OBJECT}>")))
-    return counted.select(MATCH_NUMBER, *DOCUMENT, *contents)
+    counted = decode(wanted, "lists", [{"overs": [{"deliveries": [BALL_TOTAL]}]}])
+    return counted.select(MATCH_NUMBER, *DOCUMENT, "innings", *counts)

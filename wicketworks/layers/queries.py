@@ -25,17 +25,17 @@ def query_landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the main fields of every raw document, reading null tokens as null."""
-    return documents.summarise(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return documents.summarise(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def match_officials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each raw document's referee and umpires side by side."""
-    return documents.officials(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return documents.officials(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def match_innings_lookup(spark: SparkSession, data_dir: str, match_number: int = 4667) -> DataFrame:
     """Search the raw documents for one match, and fetch its innings."""
-    return documents.innings_of_match(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT), match_number)
+    return documents.innings_of_match(Extract(spark, data_dir).read(schema.MATCH_RAW), match_number)
 
 
 def match_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wicketworks.functions.expressions import columns, first_label, named, struct
-from wicketworks.functions.variants import integer, text
-from wicketworks.layers.documents import record, with_info
+from wicketworks.functions.json_text import INTEGER, TEXT
+from wicketworks.layers.documents import with_info
 from wicketworks.layers.history import first_loads
 from wicketworks.operators.lookups import lookup_side, splittable
 from wicketworks.operators.parsing import decode
@@ -28,9 +28,9 @@ def classify(raw: DataFrame) -> DataFrame:
     A later document is a `copy` if its roots are the same text, a `collision` if it is a match of another
     format that happens to share the number, and otherwise a `revision`.
     """
-    fingerprint = " || ".join(f"unhex(sha2(string({root}), 256))" for root in ROOTS)
-    described = with_info(raw.withColumns(columns(fingerprint=fingerprint)), "match_type")
-    index = materialize(described.select(*MATCH_LOAD, "fingerprint", *named(match_type=text("info.match_type"))))
+    fingerprint = " || ".join(f"unhex(sha2({root}, 256))" for root in ROOTS)
+    described = with_info(raw.withColumns(columns(fingerprint=fingerprint)), match_type=TEXT)
+    index = materialize(described.select(*MATCH_LOAD, "fingerprint", "info.match_type"))
     firsts = first_loads(index).select(
         MATCH_NUMBER,
         *named(first_load=struct(*LOAD), first_fingerprint="fingerprint", first_match_type="match_type"),
@@ -54,6 +54,6 @@ def documents_to_skip(raw: DataFrame, stored_headers: DataFrame | None = None) -
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
     """Number and load of each match's highest `meta.revision`. The later load wins a tie."""
-    decoded = decode(with_info(raw), "meta", record("revision")).where(f"{MATCH_NUMBER} IS NOT NULL")
-    revisions = decoded.select(*MATCH_LOAD, *named(revision=integer("meta.revision")))
+    decoded = decode(with_info(raw), "meta", {"revision": INTEGER}).where(f"{MATCH_NUMBER} IS NOT NULL")
+    revisions = decoded.select(*MATCH_LOAD, "meta.revision")
     return last_per_key(revisions, [MATCH_NUMBER], ["revision", *LOAD]).drop("revision")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wicketworks.functions.expressions import named, struct
-from wicketworks.functions.variants import text
-from wicketworks.layers.documents import VALUES_BY_KEY, record, unnest_rosters
+from wicketworks.functions.json_text import ANY_KEY, TEXT
+from wicketworks.layers.documents import unnest_rosters
 from wicketworks.operators.graphs import connected_components
 from wicketworks.operators.lookups import splittable
 from wicketworks.session import materialize
@@ -17,8 +17,8 @@ def persons(raw: DataFrame) -> DataFrame:
 
     Ties are followed through any chain of members and codes. An equal name alone ties nothing.
     """
-    rosters = unnest_rosters(raw, registry=record(people=VALUES_BY_KEY))
-    entry = named(node=struct(team="country", player_name="player_name"), code=text("info.registry.people[player_name]"))
+    rosters = unnest_rosters(raw, registry={"people": {ANY_KEY: TEXT}})
+    entry = named(node=struct(team="country", player_name="player_name"), code="info.registry.people[player_name]")
     codes = materialize(rosters.dropna(subset=["country", "player_name"]).select(*entry).distinct())
     # Tying each carrier of a code to just one other keeps a widely shared code from producing all pairs.
     anchors = codes.where("code IS NOT NULL").groupBy("code").agg(*named(anchor="min(node)"))

@@ -32,7 +32,7 @@ def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve roster names across teams and spellings into persons, by their registry codes."""
-    return identity.persons(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return identity.persons(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

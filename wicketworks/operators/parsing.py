@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketworks.functions import variants
-from wicketworks.functions.measures import only_if
+from wicketworks.functions import json_text
 
 
-def decode(rows: DataFrame, column: str, shape: str) -> DataFrame:
-    """Replace a column of variants or of JSON text by its value as `shape`; text that isn't JSON gives null.
-
-    Shapes should name only the fields that are used, and leave their leaves as variants for the readers in
-    `wicketworks.functions.variants`. A part that doesn't fit the shape is null; its neighbours are kept.
-    """
-    if rows.schema[column].dataType.typeName() == "variant":
-        return computed_once(rows, column, f"try_cast({column} AS {shape})")
-    sealed = rows.withColumn("_sealed", F.expr(variants.seal(column)))
-    value = only_if(variants.is_intact("_sealed", column), variants.unseal("_sealed", shape))
-    return computed_once(sealed, column, value).drop("_sealed")
+def decode(rows: DataFrame, column: str, shape: json_text.Shape) -> DataFrame:
+    """Replace a column of JSON text by its value as `shape`. A bad part is null; its neighbours are kept."""
+    return computed_once(rows, column, json_text.read(column, shape))
 
 
 def computed_once(rows: DataFrame, column: str, value: str) -> DataFrame:

@@ -23,7 +23,7 @@ QUARANTINE = {schema.PLAYER_CLEAN: schema.REJECTED_PLAYERS, schema.DELIVERY_CLEA
 
 def load_raw(load: Load, files: DataFrame) -> None:
     """Parse files once, writing good documents to the raw table and the others to its quarantine."""
-    checked = raw.check_documents(files)
+    checked = raw.split_documents(files)
     load.write_split(schema.MATCH_RAW, checked, "reason IS NOT NULL", schema.REJECTED_DOCUMENTS)
 
 

@@ -42,7 +42,7 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the files and documents that the raw load skips, and show the reason for each."""
-    checked = raw.check_documents(match_files(Extract(spark, data_dir).read(schema.LANDED_FILES)))
+    checked = raw.split_documents(match_files(Extract(spark, data_dir).read(schema.LANDED_FILES)))
     load = Warehouse.scratch(spark).rebuild()
     load.write(schema.REJECTED_DOCUMENTS, checked.where("reason IS NOT NULL"))
     rejects = load.written(schema.REJECTED_DOCUMENTS).select(*DOCUMENT, "reason")
@@ -235,7 +235,7 @@ def extend_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT)
+    return Extract(spark, data_dir).read(schema.MATCH_RAW)
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:

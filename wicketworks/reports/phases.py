@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wicketworks.functions.expressions import columns, named
+from wicketworks.functions.json_text import NUMBER, TEXT
 from wicketworks.functions.measures import count, or_na, or_zero, ratio, sums, total
-from wicketworks.functions.variants import decimal, integer, text
-from wicketworks.layers.documents import joined, record, records, unnest_balls, unnest_innings, with_info
+from wicketworks.layers.documents import BALL_TOTAL, joined, texts, unnest_balls, unnest_innings, with_info
 from wicketworks.layers.history import first_loads, of_loads
 from wicketworks.schema import MATCH_LOAD
 
@@ -18,21 +18,19 @@ RAIN_RULE = "D/L"
 def powerplay_scoring(raw: DataFrame) -> DataFrame:
     """Each team's scoring inside and outside powerplays, over the innings that list any."""
     numbered = with_info(raw)
-    ball = record(runs=record("total"), wickets=records("player_out"))
-    # Bounds are written as over.ball, with overs counted from 0.
-    start, end = (f"try_cast({decimal(f'span.`{bound}`')} AS bigint)" for bound in ("from", "to"))
+    ball = {**BALL_TOTAL, "wickets": [texts("player_out")]}
     innings = (
-        unnest_innings(numbered, ball, powerplays=records("from", "to"))
-        .where("country IS NOT NULL AND array_size(inning.powerplays) > 0")
-        .withColumns(columns(spans=f"transform(inning.powerplays, span -> array({start}, {end}))"))
-    )
-    phase = named(
-        team="country", in_powerplay="exists(spans, span -> over_no - 1 BETWEEN span[0] AND span[1]) IS TRUE"
+        unnest_innings(numbered, ball, powerplays=[{"from": NUMBER, "to": NUMBER}])
+        .selectExpr("*", "inning.powerplays")
+        .where("country IS NOT NULL AND array_size(powerplays) > 0")
     )
+    # Bounds are written as over.ball, with overs counted from 0.
+    covers = "over_no - 1 BETWEEN try_cast(span.`from` AS bigint) AND try_cast(span.`to` AS bigint)"
+    phase = named(team="country", in_powerplay=f"exists(powerplays, span -> {covers}) IS TRUE")
     measures = {
         "balls": "count(*)",
-        "total_runs": total(integer("ball.runs.total")),
-        "wickets": total(f"array_size(filter(ball.wickets, each -> {text('each.player_out')} IS NOT NULL))"),
+        "total_runs": total("ball.runs.total"),
+        "wickets": total("array_size(array_compact(ball.wickets.player_out))"),
     }
     per_load = unnest_balls(innings).groupBy(*MATCH_LOAD, *phase).agg(*named(**measures))
     return (
@@ -45,14 +43,14 @@ def powerplay_scoring(raw: DataFrame) -> DataFrame:
 
 def chase_outcomes(raw: DataFrame) -> DataFrame:
     """How often targets are reached, by format and whole required runs per over."""
-    described = with_info(raw, "match_type", outcome=record("method"))
-    innings = unnest_innings(described, record(runs=record("total")), target=record("runs", "overs"))
-    add_ball = f"(runs, ball) -> runs + {or_zero(integer('ball.runs.total'))}"
+    described = with_info(raw, match_type=TEXT, outcome=texts("method"))
+    innings = unnest_innings(described, BALL_TOTAL, target={"runs": NUMBER, "overs": NUMBER})
+    add_ball = f"(runs, ball) -> runs + {or_zero('ball.runs.total')}"
     chase = named(
-        match_type=or_na(text("info.match_type")),
-        method=text("info.outcome.method"),
-        target_runs=decimal("inning.target.runs"),
-        target_overs=decimal("inning.target.overs"),
+        match_type=or_na("info.match_type"),
+        method="info.outcome.method",
+        target_runs="try_cast(inning.target.runs AS decimal(30,10))",
+        target_overs="try_cast(inning.target.overs AS decimal(30,10))",
         score=or_zero(f"aggregate({joined('inning.overs.deliveries')}, 0L, {add_ball})"),
     )
     chases = innings.select(*MATCH_LOAD, *chase).where("target_runs > 0 AND target_overs > 0")

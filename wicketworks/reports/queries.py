@@ -73,12 +73,12 @@ def venue_scoring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def powerplay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's scoring inside and outside powerplays."""
-    return phases.powerplay_scoring(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return phases.powerplay_scoring(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def chase_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often targets are reached, by format and required run rate."""
-    return phases.chase_outcomes(Extract(spark, data_dir).read(schema.MATCH_RAW_TEXT))
+    return phases.chase_outcomes(Extract(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

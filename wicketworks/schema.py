@@ -72,12 +72,9 @@ PLAYER_ROLES = ("bowler", "batter", "non_striker")
 LANDED_FILES = Table(
     "land", "landed_files", {"file_name": "string", "modified_ts": "timestamp_ntz", "file_text": "string"}
 )
-MATCH_RAW = Table(
-    "raw", "match_raw_tbl", {**dict.fromkeys(ROOTS, "variant"), **LINEAGE}, required=(*ROOTS, *LINEAGE)
-)
-# Raw documents with their roots as JSON text, the form in which they are exchanged with other systems.
-MATCH_RAW_TEXT = Table("raw", "match_raw_text", {**strings(*ROOTS), **LINEAGE})
-_SORTED_DOCUMENT = {**MATCH_RAW_TEXT.columns, MATCH_NUMBER: "bigint", **strings("status", "first_file_name")}
+# The three roots are JSON text, so fields that nothing reads yet are kept too.
+MATCH_RAW = Table("raw", "match_raw_tbl", {**strings(*ROOTS), **LINEAGE}, required=(*ROOTS, *LINEAGE))
+_SORTED_DOCUMENT = {**MATCH_RAW.columns, MATCH_NUMBER: "bigint", **strings("status", "first_file_name")}
 FIRST_DOCUMENTS = Table("raw", "first_documents", _SORTED_DOCUMENT, primary_key=MATCH_NUMBER)
 DUPLICATE_DOCUMENTS = Table("raw", "duplicate_documents", _SORTED_DOCUMENT)
 

@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 SQL_DEFAULTS = {
     # A repeated key is legal JSON. The last value wins instead of the whole file being rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Documents use team and player names as keys, so inferring a column per key only slows the raw load.
-    "spark.sql.variant.inferShreddingSchema": "false",
-    "spark.sql.variant.pushVariantIntoScan": "false",
     # Lets a task write a table and its quarantine at once, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Ball-by-ball Parquet expands tenfold or more. So a file of a few megabytes is worth splitting, and is too
@@ -24,6 +21,10 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Most groups are keyed by file and player names, for which the first-level hash map costs more than it saves.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Lets the equal stages of an iterative job share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -15,7 +15,7 @@ from wicketworks.sources.landing import Landing
 
 EXPORTED_AS = {
     schema.LANDED_FILES: "landed_files",
-    schema.MATCH_RAW_TEXT: "raw_matches",
+    schema.MATCH_RAW: "raw_matches",
     schema.MATCH_CLEAN: "match_history",
     schema.PLAYER_CLEAN: "roster_history",
     schema.DELIVERY_CLEAN: "delivery_history",

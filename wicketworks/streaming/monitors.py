@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketworks import schema
-from wicketworks.functions import variants
 from wicketworks.functions.expressions import columns, named
+from wicketworks.functions.json_text import is_json
 from wicketworks.functions.measures import count
 from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import DOCUMENT, LINEAGE, MATCH_LOAD, MATCH_NUMBER, Table, bigints
@@ -46,7 +46,7 @@ def arrival_windows(files: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep `ARRIVAL_WINDOWS` current: files, bytes and unreadable files per refresh interval."""
     measured = files.select(
         "modified_ts",
-        *named(size="bigint(octet_length(file_text))", is_json=variants.is_intact(variants.seal("file_text"), "file_text")),
+        *named(size="bigint(octet_length(file_text))", is_json=is_json("file_text")),
     )
     windows = (
         measured.groupBy(*named(period=f"window(modified_ts, '{runner.REFRESH_INTERVAL}')"))

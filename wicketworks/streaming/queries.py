@@ -36,7 +36,7 @@ def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the raw rows to three consumers, each with its own position, and count what each received."""
-    warehouse, feed = Warehouse.scratch(spark), Extract(spark, data_dir).stream(schema.MATCH_RAW_TEXT)
+    warehouse, feed = Warehouse.scratch(spark), Extract(spark, data_dir).stream(schema.MATCH_RAW)
     wait_for(*(refresh.record_receipts(feed, warehouse, consumer) for consumer in CONSUMERS))
     receipts = stack(labelled(warehouse.read(refresh.receipts_table(name)), consumer=name) for name in CONSUMERS)
     return receipts.groupBy(*receipts.columns).agg(*named(times_received="count(*)"))
@@ -83,7 +83,7 @@ def stream_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    wait_for(refresh.clean_table(Extract(spark, data_dir).stream(schema.MATCH_RAW_TEXT), warehouse, table))
+    wait_for(refresh.clean_table(Extract(spark, data_dir).stream(schema.MATCH_RAW), warehouse, table))
     return warehouse.read(table)
 
 
