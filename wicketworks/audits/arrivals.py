@@ -9,8 +9,10 @@ from wicketworks.functions.cricket import IS_BALL
 from wicketworks.functions.expressions import array, first_label, literal, named, struct
 from wicketworks.functions.measures import count
 from wicketworks.layers.documents import joined
+from wicketworks.operators.lookups import lookup_side
 from wicketworks.operators.parsing import computed_once
 from wicketworks.schema import LOAD, MATCH_LOAD, MATCH_NUMBER
+from wicketworks.session import materialize
 
 LATE_AFTER_DAYS = 7
 
@@ -60,7 +62,7 @@ def changed_balls(deliveries: DataFrame) -> DataFrame:
     )
     return (
         deliveries.where(IS_BALL)
-        .join(ends, list(MATCH_LOAD))
+        .join(lookup_side(materialize(ends)), list(MATCH_LOAD))
         .groupBy(*position)
         .agg(*named(**{each: f"max({ball}) FILTER (WHERE version = '{each}')" for each in ("old", "new")}))
         .where("old IS DISTINCT FROM new")

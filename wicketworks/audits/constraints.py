@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from wicketworks import schema
 from wicketworks.functions.expressions import array, columns, literal, named, over, struct
 from wicketworks.functions.measures import count, only_if, or_zero, total
 from wicketworks.layers import clean, legacy
-from wicketworks.layers.facts import ReadTable
+from wicketworks.layers.facts import ReadTable, listed_for
 from wicketworks.operators import constraints
 from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import MATCH_LOAD, MATCH_NUMBER, Table
@@ -29,19 +30,38 @@ NEEDED_BY_MATCH_FACT = (
 )
 
 
+class _Check(NamedTuple):
+    """A constraint, and the `value` that each row lists for it: a key of the table `owner`, or a fault."""
+
+    table_name: str
+    constraint_kind: str
+    column_name: str
+    owner: str
+    value: str
+
+
 def declared_violations(read: ReadTable, tables: Sequence[Table]) -> DataFrame:
     """The number of rows that break each declared constraint of `tables`; sound constraints give no row.
 
-    Every table is scanned once, and all constraints share the same shuffles: each row lists its keys and its
-    faults, and the rows that hold a key then meet those that use it, under the name of the owning table.
+    Every table is scanned once, and all constraints share the same shuffles: the rows that hold a key meet
+    those that use it under the name of the owning table. A fault has no owner, so nothing ever holds it.
     Foreign keys into tables other than the given ones aren't checked.
     """
-    entries = stack(read(table).selectExpr(f"inline({array(_entries(table, tables))})") for table in tables)
+    checks, listings = [], []
+    for table in tables:
+        own = list(_checks_of(table, tables))
+        listed = read(table).selectExpr(f"posexplode_outer({array(check.value for check in own)}) AS (place, value)")
+        listings.append(listed.where("value IS NOT NULL").selectExpr(f"place + {len(checks)} AS check_no", "value"))
+        checks += own
+    labels = {
+        name: f"{array(literal(getattr(check, name)) for check in checks)}[check_no]" for name in _Check._fields[:-1]
+    }
     is_held = f"max(constraint_kind = 'primary_key') {over(['owner', 'value'])}"
     return (
-        entries.where("value IS NOT NULL")
-        .groupBy(*entries.columns)
+        stack(listings)
+        .groupBy("check_no", "value")
         .count()
+        .withColumns(columns(**labels))
         .withColumns(columns(is_violation=f"IF(constraint_kind = 'primary_key', count > 1, NOT {is_held})"))
         .where("is_violation")
         .groupBy("table_name", "constraint_kind", "column_name")
@@ -49,25 +69,19 @@ def declared_violations(read: ReadTable, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _entries(table: Table, checked: Sequence[Table]) -> Iterator[str]:
-    """What a row lists for each constraint. A fault has no owner, so nothing ever holds it."""
-
-    def entry(kind: str, column: str, value: str, owner: str = "") -> str:
-        labels = {"table_name": table.name, "constraint_kind": kind, "column_name": column, "owner": owner}
-        return struct(**{name: literal(label) for name, label in labels.items()}, value=value)
-
+def _checks_of(table: Table, checked: Sequence[Table]) -> Iterator[_Check]:
     required = table.required
     if table.primary_key:
         required = (table.primary_key, *required)
-        yield entry("primary_key", table.primary_key, table.primary_key, table.name)
+        yield _Check(table.name, "primary_key", table.primary_key, table.name, table.primary_key)
     for column in required:
-        yield entry("not_null", column, only_if(f"{column} IS NULL", "0L"))
+        yield _Check(table.name, "not_null", column, "", only_if(f"{column} IS NULL", "0L"))
     for key in table.foreign_keys:
         if key.parent in checked:
-            yield entry("foreign_key", key.column, key.column, key.parent.name)
+            yield _Check(table.name, "foreign_key", key.column, key.parent.name, key.column)
     for column, limit in table.limits.items():
         too_wide = f"{constraints.size_of(column, table.columns[column])} > {limit}"
-        yield entry("width", column, only_if(too_wide, "0L"))
+        yield _Check(table.name, "width", column, "", only_if(too_wide, "0L"))
 
 
 def missing_values(raw: DataFrame) -> DataFrame:
@@ -103,8 +117,7 @@ def dangling_keys(read: ReadTable, tables: Sequence[Table]) -> DataFrame:
 def dangling_ledger_entries(ledger: DataFrame) -> DataFrame:
     """Matches that a ledger lists for the delivery fact but not for the match fact."""
     (key,) = (key for key in schema.DELIVERY_FACT.foreign_keys if key.parent is schema.MATCH_FACT)
-    children = ledger.where(f"fact_name = '{schema.DELIVERY_FACT.name}'")
-    parents = ledger.where(f"fact_name = '{schema.MATCH_FACT.name}'")
+    children, parents = listed_for(schema.DELIVERY_FACT, ledger), listed_for(schema.MATCH_FACT, ledger)
     return labelled(constraints.orphans(children, "match_id", parents, "match_id"), constraint_name=key.name)
 
 

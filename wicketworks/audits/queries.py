@@ -1,4 +1,4 @@
-"""The audits, run on an extract."""
+"""The audits, run on a warehouse or an extract."""
 
 from __future__ import annotations
 
@@ -8,26 +8,26 @@ from wicketworks import schema
 from wicketworks.audits import arrivals, constraints, reconciliation
 from wicketworks.layers.history import History
 from wicketworks.operators.sets import labelled, stack
-from wicketworks.sources.extract import EXPORTED_AS, Extract
+from wicketworks.sources.extract import EXPORTED_AS, open_tables
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the required values missing from the rows that the raw documents would add."""
-    return constraints.missing_values(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return constraints.missing_values(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated or missing keys in the clean match table and the stored dimensions."""
-    extract = Extract(spark, data_dir)
+    read = open_tables(spark, data_dir).read
     return stack(
-        labelled(constraints.broken_keys(table, extract.read(table)), table_name=EXPORTED_AS[table])
+        labelled(constraints.broken_keys(table, read(table)), table_name=EXPORTED_AS[table])
         for table in (schema.MATCH_CLEAN, schema.TEAM_DIM, schema.PLAYER_DIM, schema.VENUE_DIM)
     )
 
 
 def audit_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that point at a match or a team that doesn't exist."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     tables = (schema.PLAYER_CLEAN, schema.DELIVERY_CLEAN, schema.PLAYER_DIM)
     in_facts = constraints.dangling_ledger_entries(read(schema.LOADED_MATCHES))
     return constraints.dangling_keys(read, tables).unionByName(in_facts)
@@ -35,39 +35,39 @@ def audit_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_column_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find measures and texts that would overflow the declared widths of the fact columns."""
-    return constraints.overflows(Extract(spark, data_dir).read(schema.DELIVERY_CLEAN))
+    return constraints.overflows(open_tables(spark, data_dir).read(schema.DELIVERY_CLEAN))
 
 
 def audit_dropped_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain which matches the legacy match fact silently loses, and why."""
-    return reconciliation.dropped_matches(History.of_extract(spark, data_dir))
+    return reconciliation.dropped_matches(History.at(spark, data_dir))
 
 
 def audit_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find team scores on which the legacy formula, the ball totals and their components disagree."""
-    return reconciliation.score_differences(Extract(spark, data_dir).read(schema.DELIVERY_CLEAN))
+    return reconciliation.score_differences(open_tables(spark, data_dir).read(schema.DELIVERY_CLEAN))
 
 
 def audit_unlisted_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find names in deliveries that are on no roster of their match, and suggest a spelling."""
-    return reconciliation.unlisted_players(History.of_extract(spark, data_dir))
+    return reconciliation.unlisted_players(History.at(spark, data_dir))
 
 
 def audit_shared_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find names listed for several teams, and the delivery rows that a lookup by name would multiply."""
-    return reconciliation.shared_names(History.of_extract(spark, data_dir))
+    return reconciliation.shared_names(History.at(spark, data_dir))
 
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift by counting the fields that raw documents really carry."""
-    return arrivals.field_census(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return arrivals.field_census(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def revision_ball_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which balls changed between the first and the latest load of each re-sent match."""
-    return arrivals.changed_balls(Extract(spark, data_dir).read(schema.DELIVERY_CLEAN))
+    return arrivals.changed_balls(open_tables(spark, data_dir).read(schema.DELIVERY_CLEAN))
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per month how long after the match its documents arrive."""
-    return arrivals.lag_by_month(Extract(spark, data_dir).read(schema.MATCH_CLEAN))
+    return arrivals.lag_by_month(open_tables(spark, data_dir).read(schema.MATCH_CLEAN))

@@ -1,4 +1,4 @@
-"""Finding the ready-made queries: the public functions of each package's `queries` module."""
+"""Finding the ready-made queries: functions that take a session and the folder of an extract."""
 
 from __future__ import annotations
 
@@ -9,12 +9,24 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "streaming", "layers", "audits", "reports", "models")
+# Every public function of these modules is a query.
+MODULES = (
+    "plans.queries",
+    "streaming.queries",
+    "layers.queries",
+    "audits.queries",
+    "reports.queries",
+    "models.queries",
+    "profiles.files",
+    "profiles.raw",
+    "profiles.clean",
+    "profiles.star",
+)
 
 
 @dataclass(frozen=True)
 class Query:
-    """`run` takes a session and an extract's folder. `sql` restates its result, where SQL can."""
+    """`sql` restates the result for DuckDB, where SQL can: the query's name in capitals in its package's `sql`."""
 
     package: str
     run: Callable[[SparkSession, str], DataFrame]
@@ -27,9 +39,10 @@ class Query:
 
 def all_queries() -> dict[str, Query]:
     found = {}
-    for package in PACKAGES:
-        queries, sql = (import_module(f"wicketworks.{package}.{module}") for module in ("queries", "sql"))
-        for name, member in vars(queries).items():
-            if inspect.isfunction(member) and member.__module__ == queries.__name__ and not name.startswith("_"):
+    for path in MODULES:
+        package = path.partition(".")[0]
+        module, sql = import_module(f"wicketworks.{path}"), import_module(f"wicketworks.{package}.sql")
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = Query(package, member, getattr(sql, name.upper(), None))
     return found

@@ -15,8 +15,9 @@ from wicketworks.schema import DELIVERY_CLEAN, MATCH_CLEAN, PLAYER_CLEAN, PLAYER
 from wicketworks.sources.warehouse import conform
 
 # The labels of `match_result`. Any other result, such as a draw, is shown as the document has it.
+RESULT_DECLARED = "Result Declared"
 RESULT_LABELS = {
-    "Result Declared": "info.outcome.winner IS NOT NULL",
+    RESULT_DECLARED: "info.outcome.winner IS NOT NULL",
     "Tie": "info.outcome.result = 'tie'",
     "No Result": "info.outcome.result = 'no result'",
 }

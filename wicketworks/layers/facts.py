@@ -116,3 +116,13 @@ def delivery_fact(matches: DataFrame, deliveries: DataFrame, members: ReadTable)
         is_wicket=cricket.IS_WICKET,
     )
     return keyed.withColumns(fact)
+
+
+def listed_for(fact: Table, ledger: DataFrame) -> DataFrame:
+    """Each `match_id` that a ledger like `schema.LOADED_MATCHES` lists for a fact."""
+    return ledger.where(f"fact_name = '{fact.name}'").select("match_id")
+
+
+def not_loaded(matches: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The headers whose number is no `match_id` in `loaded`."""
+    return matches.join(loaded.selectExpr(f"match_id AS {MATCH_NUMBER}").distinct(), MATCH_NUMBER, "left_anti")

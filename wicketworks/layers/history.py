@@ -21,7 +21,7 @@ from wicketworks.schema import (
     SIDES,
     Table,
 )
-from wicketworks.sources.extract import Extract
+from wicketworks.sources.extract import open_tables
 
 
 class History:
@@ -35,8 +35,9 @@ class History:
         self.read = read
 
     @classmethod
-    def of_extract(cls, spark: SparkSession, folder: str) -> History:
-        return cls(Extract(spark, folder).read)
+    def at(cls, spark: SparkSession, folder: str) -> History:
+        """The history in a warehouse or an extract."""
+        return cls(open_tables(spark, folder).read)
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -31,7 +31,7 @@ ROW_TOTALS = {
     **sums(("runs", "extras", "extra_runs")),
 }
 
-_KEYS = {
+KEYS = {
     **{key: lookup for key, lookup in MATCH_KEYS.items() if key not in FIXED_VALUES},
     "toss_winner_team_id": (schema.TEAM_DIM, ("toss_winner",)),
     "winner_team_id": (schema.TEAM_DIM, ("winner",)),
@@ -77,9 +77,9 @@ def _side_measures(side: str) -> dict[str, str]:
 
 def match_fact(headers: DataFrame, deliveries: DataFrame, read: ReadTable) -> DataFrame:
     """One row per distinct header that has deliveries and whose every key resolves."""
-    natural_keys = sorted({column for _, holders in _KEYS.values() for column in holders})
+    natural_keys = sorted({column for _, holders in KEYS.values() for column in holders})
     described = headers.selectExpr(MATCH_NUMBER, "toss_decision", "match_result", *natural_keys)
-    keyed = with_keys(with_side_measures(described, deliveries), read, _KEYS, "inner")
+    keyed = with_keys(with_side_measures(described, deliveries), read, KEYS, "inner")
     return keyed.withColumns(columns(**FIXED_VALUES))
 
 

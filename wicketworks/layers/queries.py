@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketworks import schema
-from wicketworks.layers import dimensions, documents, legacy, raw
+from wicketworks.layers import clean, dimensions, documents, legacy, raw
 from wicketworks.operators.keys import assign_ids
 from wicketworks.session import materialize
-from wicketworks.sources.extract import Extract
+from wicketworks.sources.extract import Extract, open_tables
 
 
 def list_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files waiting in the match folder, with size and modification time."""
     with Extract(spark, data_dir).landing() as landing:
-        return materialize(landing.listing())
+        return landing.listing()
 
 
 def query_landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,27 +25,32 @@ def query_landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the main fields of every raw document, reading null tokens as null."""
-    return documents.summarise(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return documents.summarise(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def match_officials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each raw document's referee and umpires side by side."""
-    return documents.officials(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return documents.officials(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def match_innings_lookup(spark: SparkSession, data_dir: str, match_number: int = 4667) -> DataFrame:
     """Search the raw documents for one match, and fetch its innings."""
-    return documents.innings_of_match(Extract(spark, data_dir).read(schema.MATCH_RAW), match_number)
+    return documents.innings_of_match(open_tables(spark, data_dir).read(schema.MATCH_RAW), match_number)
 
 
 def match_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Take a quick look at any few rows of the clean match table."""
-    return Extract(spark, data_dir).read(schema.MATCH_CLEAN).limit(rows)
+    return open_tables(spark, data_dir).read(schema.MATCH_CLEAN).limit(rows)
+
+
+def export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the whole clean delivery table as flat rows, for tools that can't take nested lists."""
+    return clean.with_fielders_as_text(open_tables(spark, data_dir).read(schema.DELIVERY_CLEAN))
 
 
 def star_key_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each match's dimension keys, showing where a venue looked up by name alone fans out."""
-    headers = Extract(spark, data_dir).read(schema.MATCH_CLEAN)
+    headers = open_tables(spark, data_dir).read(schema.MATCH_CLEAN)
     days = dimensions.days(dimensions.date_bounds(headers.select("event_date"))).select("full_dt")
     drafts = {
         schema.DATE_DIM: assign_ids(days, "date_id", ["full_dt"]),

@@ -28,6 +28,10 @@ def number(value: str, path: str) -> str:
     return f"CASE WHEN json_type({value}, '{path}') = 'DOUBLE' THEN {fraction} ELSE {integer(value, path)} END"
 
 
+def date(value: str, path: str) -> str:
+    return f"TRY_CAST(regexp_extract({text(value, path)}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AS DATE)"
+
+
 def items(value: str, path: str = "$") -> str:
     return f"coalesce(json_extract({value}, '{path}[*]'), [])"
 
@@ -97,7 +101,7 @@ parsed AS (
     QUALIFY row_number() OVER (PARTITION BY match_type_number ORDER BY {LOAD}) = 1
 ), dated AS (
     SELECT *, {text("info", "$.outcome.winner")} AS declared, {text("info", "$.outcome.result")} AS result,
-        TRY_CAST(regexp_extract({text("info", "$.dates[0]")}, '^\\d{{4}}-\\d\\d-\\d\\d$') AS DATE) AS event_date
+        {date("info", "$.dates[0]")} AS event_date
     FROM raw
 ), match_rows AS (
     SELECT match_type_number, {text("info", "$.event.name")} AS event_name,
@@ -222,6 +226,11 @@ SELECT match_type_number, {DOCUMENT}, raw_matches.innings, len({items("raw.innin
     len({items("raw.innings", "$[*].overs[*].deliveries")}) AS ball_count
 FROM raw JOIN raw_matches USING ({LOAD}) WHERE match_type_number = 4667"""
 
+EXPORT_DELIVERIES = """
+SELECT * RENAME (player_out_fielders AS fielders) FROM (
+    SELECT * REPLACE (nullif(array_to_string([one.name FOR one IN player_out_fielders], '|'), '') AS player_out_fielders)
+    FROM delivery_history)"""
+
 STAR_KEY_PREVIEW = f"""
 WITH {HISTORY}
 SELECT match_type_number AS match_id, event_date - (SELECT min(event_date) FROM match_history) + 1 AS date_id,

@@ -1,4 +1,4 @@
-"""The models, trained and applied on an extract."""
+"""The models, trained and applied on a warehouse or an extract."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketworks import schema
 from wicketworks.layers.history import History
 from wicketworks.models import forecasts, identity, ratings, resources, styles
-from wicketworks.sources.extract import Extract
+from wicketworks.sources.extract import open_tables
 
 # Forecasts learn from the matches before this day and are made for the others.
 FORECAST_FROM = date(2022, 1, 1)
@@ -17,49 +17,49 @@ FORECAST_FROM = date(2022, 1, 1)
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every team from its results, allowing for the strength of its opponents."""
-    return ratings.team_strengths(History.of_extract(spark, data_dir))
+    return ratings.team_strengths(History.at(spark, data_dir))
 
 
 def player_duel_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank players so that dismissing a highly ranked player counts for more."""
-    return ratings.duel_rank(History.of_extract(spark, data_dir))
+    return ratings.duel_rank(History.at(spark, data_dir))
 
 
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each batter's and bowler's runs per ball, adjusted for the opponents they met."""
-    return ratings.player_impact(History.of_extract(spark, data_dir))
+    return ratings.player_impact(History.at(spark, data_dir))
 
 
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve roster names across teams and spellings into persons, by their registry codes."""
-    return identity.persons(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return identity.persons(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group batters into four styles by their shares of dots, singles, fours and sixes."""
-    return styles.batter_styles(History.of_extract(spark, data_dir))
+    return styles.batter_styles(History.at(spark, data_dir))
 
 
 def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the chance that a chase succeeds after every over, learned from earlier matches."""
-    return forecasts.chase_win_probability(History.of_extract(spark, data_dir), FORECAST_FROM)
+    return forecasts.chase_win_probability(History.at(spark, data_dir), FORECAST_FROM)
 
 
 def innings_score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a first innings' final score from its state at halfway."""
-    return forecasts.innings_score(History.of_extract(spark, data_dir), FORECAST_FROM)
+    return forecasts.innings_score(History.at(spark, data_dir), FORECAST_FROM)
 
 
 def match_winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict before the first ball which side wins."""
-    return forecasts.match_winner(History.of_extract(spark, data_dir), FORECAST_FROM)
+    return forecasts.match_winner(History.at(spark, data_dir), FORECAST_FROM)
 
 
 def scoring_resource_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what share of a side's scoring remains with given overs and wickets left."""
-    return resources.curves(History.of_extract(spark, data_dir))
+    return resources.curves(History.at(spark, data_dir))
 
 
 def chase_par_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the score that a chasing side would need after each over if rain ended the match there."""
-    return resources.par_scores(History.of_extract(spark, data_dir))
+    return resources.par_scores(History.at(spark, data_dir))

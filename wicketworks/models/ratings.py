@@ -34,22 +34,16 @@ def team_strengths(history: History, iterations: int = ITERATIONS) -> DataFrame:
         "stack(2, team, opponent, wins, strength, 0D, opponent, team, matches - wins, 0D, strength) "
         "AS (team, opponent, wins, own, theirs)"
     )
-    update = named(
-        **sums(("matches", "wins")),
-        strength="(sum(wins) + 1) / (2 / (max(own) + 1) + sum(matches / (own + theirs)))",
-    )
+    paired = named(**sums(("own", "theirs")))
+    update = named(strength="(sum(wins) + 1) / (2 / (max(own) + 1) + sum(matches / (own + theirs)))")
 
-    def step(strengths: DataFrame) -> DataFrame:
-        return (
-            records.join(strengths.select("team", "strength"), "team")
-            .selectExpr("matches", both_ends)
-            .groupBy("team", "opponent", "matches", "wins")
-            .agg(*named(**sums(("own", "theirs"))))
-            .groupBy("team")
-            .agg(*update)
-        )
+    def step(rated_records: DataFrame) -> DataFrame:
+        # One shuffle serves both aggregations. A team has two rows per opponent, however often they met.
+        heard = rated_records.selectExpr("matches", both_ends).repartition("team")
+        return heard.groupBy("team", "opponent", "matches", "wins").agg(*paired).groupBy("team").agg(*update)
 
-    return iterate(records.selectExpr("team", "1D AS strength").distinct(), step, iterations)
+    totals = materialize(records.groupBy("team").agg(*named(**sums(("matches", "wins")))))
+    return totals.join(iterate(records, totals.selectExpr("team", "1D AS strength"), "team", step, iterations), "team")
 
 
 def duel_rank(history: History, iterations: int = ITERATIONS) -> DataFrame:

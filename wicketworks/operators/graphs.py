@@ -16,11 +16,14 @@ ITERATIONS_PER_CHECKPOINT = 10
 _POOL = 0
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply `step`, which joins a state of fixed size to a graph's links once, cutting the lineage regularly."""
-    is_small = fits_broadcast(state)
+def iterate(
+    links: DataFrame, state: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], times: int
+) -> DataFrame:
+    """Join stored links to a state with one row per `key`, let `step` make the next state of that, and repeat."""
+    # With few nodes, none can have so many distinct links that its partition would need splitting.
+    has_few_nodes = fits_broadcast(state)
     for done in range(1, times + 1):
-        state = step(state.hint("shuffle_hash") if is_small else splittable(state))
+        state = step(links.join(state.hint("shuffle_hash") if has_few_nodes else splittable(state), key))
         if done % ITERATIONS_PER_CHECKPOINT == 0 or done == times:
             state = materialize(state)
     return state
@@ -49,13 +52,14 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     with_pool = flows.selectExpr("id", f"stack(2, to_id, share, {_POOL}L, share * levy) AS (to_id, share)")
     matrix = materialize(with_pool.groupBy("id", "to_id").agg(*named(share="sum(share)")))
 
-    def step(scores: DataFrame) -> DataFrame:
-        return matrix.join(scores, "id").groupBy(*named(id="to_id")).agg(*named(score="sum(share * score)"))
+    def step(scored_links: DataFrame) -> DataFrame:
+        return scored_links.groupBy(*named(id="to_id")).agg(*named(score="sum(share * score)"))
 
     start = nodes.selectExpr("id", f"1D / {size} AS score").union(
         nodes.selectExpr(f"{_POOL}L", f"sum(levy) / {size}")
     )
-    return nodes.join(iterate(start, step, iterations), "id").select("node", "incoming", "outgoing", "score")
+    scores = iterate(matrix, materialize(start), "id", step, iterations)
+    return nodes.join(scores, "id").select("node", "incoming", "outgoing", "score")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

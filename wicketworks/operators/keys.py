@@ -13,6 +13,11 @@ from wicketworks.session import materialize
 ROWS_PER_RANGE = 1_000_000
 
 
+def highest_id(rows: DataFrame, id_column: str) -> int:
+    """The id after which new ones may start: the highest in use, and at least 0."""
+    return rows.selectExpr(f"greatest(max({id_column}), 0)").collect()[0][0]
+
+
 def assign_ids(
     members: DataFrame,
     id_column: str,

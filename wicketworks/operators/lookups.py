@@ -17,7 +17,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 def fits_broadcast(side: DataFrame) -> bool:
     """Measure flat rows against the broadcast limit. File sizes won't do: these tables compress too well."""
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    texts = [or_zero(f"octet_length({name})") for name, kind in side.dtypes if kind == "string"]
+    if nested := [name for name, kind in side.dtypes if "<" in kind]:
+        raise TypeError(f"cannot measure the nested columns {nested}")
+    texts = [or_zero(f"octet_length({name})") for name, kind in side.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{16 * len(side.columns)}L", *texts])
     return side.selectExpr(total(row_bytes)).collect()[0][0] <= limit
 

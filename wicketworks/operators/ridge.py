@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wicketworks.functions.expressions import named
-from wicketworks.operators.lookups import fits_broadcast, splittable
+from wicketworks.functions.measures import sums
+from wicketworks.operators.keys import assign_ids
+from wicketworks.operators.lookups import attach, fits_broadcast, splittable
 from wicketworks.session import materialize
 
 MAX_ITERATIONS = 2000
+_INNER_PRODUCTS = (
+    "max(abs(residual))",
+    "sum(residual * residual / diagonal)",
+    "sum(direction * image)",
+    "sum(residual * image / diagonal)",
+    "sum(image * image / diagonal)",
+)
 
 
 def pair_effects(pairs: DataFrame, penalty: float, tolerance: float, contrast: bool = False) -> DataFrame:
@@ -22,44 +32,42 @@ def pair_effects(pairs: DataFrame, penalty: float, tolerance: float, contrast: b
     diagonally dominant by `penalty`, so no effect is further off than the largest residual over `penalty`.
     """
     sign = -1 if contrast else 1
-    links = materialize(
-        pairs.selectExpr(
-            f"stack(2, one, other, outcome, other, one, {sign} * outcome) AS (node, neighbour, outcome)",
-            "observations",
-        )
-    )
-    totals = links.groupBy("node").agg(*named(observations="sum(observations)", residual="double(sum(outcome))"))
-    diagonal = f"(observations + {float(penalty)!r}D)"
-    state = materialize(totals.selectExpr("*", "0D AS effect", f"residual / {diagonal} AS direction"))
-    is_small = fits_broadcast(state)
+    both_ways = f"stack(2, one, other, outcome, other, one, {sign} * outcome) AS (node, neighbour, outcome)"
+    ends = pairs.selectExpr(both_ways, "observations")
+    totals = ends.groupBy("node").agg(*named(**sums(("observations", "outcome"))))
+    nodes = materialize(assign_ids(totals, "id", ["node"]))
+    numbered = attach(attach(ends, nodes, {"node": "node"}, {"id": "id"}), nodes, {"neighbour": "node"}, {"to_id": "id"})
+    couplings = materialize(numbered.selectExpr("id", "to_id", f"{sign} * observations AS weight"))
+    equations = nodes.selectExpr("id", f"observations + {float(penalty)!r}D AS diagonal", "double(outcome) AS residual")
+    effects = _conjugate_gradients(equations, couplings, penalty * tolerance)
+    return nodes.join(effects, "id").select("node", "observations", "effect")
+
 
+def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residual: float) -> DataFrame:
+    """Solve a symmetric system given by its diagonal and right side, and its other entries as `couplings`.
+
+    An iteration is one matrix product and one aggregation; only that aggregation's five numbers are collected.
+    """
+    state = equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+    as_side = F.broadcast if fits_broadcast(state.select("id", "direction")) else splittable
+    merged = named(**sums(("diagonal", "residual", "effect", "direction", "image")))
     for _ in range(MAX_ITERATIONS):
-        directions = state.select("node", "direction")
-        pulls = links.join(directions.hint("broadcast") if is_small else splittable(directions), "node")
-        pulls = pulls.selectExpr("neighbour AS node", f"{sign} * observations * direction AS image")
-        own = state.selectExpr("*", f"{diagonal} * direction AS image")
-        state = materialize(
-            own.unionByName(pulls, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*named(**{name: f"sum({name})" for name in own.columns if name != "node"}))
+        pulls = couplings.join(as_side(state.select("id", "direction")), "id")
+        terms = state.selectExpr("*", "diagonal * direction AS image").unionByName(
+            pulls.selectExpr("to_id AS id", "weight * direction AS image"), allowMissingColumns=True
         )
-        worst, fit, curvature, cross, image_norm = state.selectExpr(
-            "max(abs(residual))",
-            f"sum(residual * residual / {diagonal})",
-            "sum(direction * image)",
-            f"sum(residual * image / {diagonal})",
-            f"sum(image * image / {diagonal})",
-        ).collect()[0]
-        if not worst or worst <= penalty * tolerance:
-            return state.select("node", "observations", "effect")
+        state = materialize(terms.groupBy("id").agg(*merged))
+        worst, fit, curvature, cross, image_norm = state.selectExpr(*_INNER_PRODUCTS).collect()[0]
+        if not worst or worst <= max_residual:
+            return state.select("id", "effect")
         step = fit / curvature
         momentum = max(0.0, (fit - 2 * step * cross + step * step * image_norm) / fit)
         residual = f"(residual - {step!r}D * image)"
         state = state.selectExpr(
-            "node",
-            "observations",
+            "id",
+            "diagonal",
             f"{residual} AS residual",
             f"effect + {step!r}D * direction AS effect",
-            f"{residual} / {diagonal} + {momentum!r}D * direction AS direction",
+            f"{residual} / diagonal + {momentum!r}D * direction AS direction",
         )
     raise ArithmeticError(f"the effects did not settle within {MAX_ITERATIONS} iterations")

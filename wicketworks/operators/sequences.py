@@ -24,15 +24,10 @@ def collapse_runs(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     """
     chunk = [*group, order[0]]
     within, across = over(chunk, order), over(group, order[:1])
-    scanned = rows.select(
-        *chunk,
-        value,
-        *named(
-            _at=struct(*order),
-            _next=f"lead({struct(*order)}) {within}",
-            _changed=f"{value} <> lag({value}) {within}",
-        ),
-    ).withColumns(columns(_changes=f"count_if(_changed) {over(chunk, ['_at'])}"))
+    steps = columns(
+        _at=struct(*order), _next=f"lead({struct(*order)}) {within}", _changed=f"{value} <> lag({value}) {within}"
+    )
+    scanned = rows.withColumns(steps).withColumns(columns(_changes=f"count_if(_changed) {within}"))
     summary = named(head=f"min({struct('_at', value)})", tail=f"max_by({value}, _at)", changes="max(_changes)")
     context = (
         scanned.groupBy(*chunk)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wicketworks import schema
 from wicketworks.audits.constraints import declared_violations
+from wicketworks.functions.expressions import columns
+from wicketworks.functions.measures import only_if
+from wicketworks.layers.clean import RESULT_DECLARED
 from wicketworks.layers.documents import officials
 from wicketworks.layers.history import History
 from wicketworks.plans import ingest, star
@@ -24,7 +28,14 @@ def load_files(load: Load, files: DataFrame) -> None:
     documents = ingest.keep_new_matches(load, load.written(schema.MATCH_RAW))
     ingest.load_clean(load, documents)
     if load.has_written(schema.MATCH_CLEAN):
-        star.load_star(load, History(load.written), officials(documents))
+        star.load_star(load, History(partial(_read_back, load)), officials(documents))
+
+
+def _read_back(load: Load, table: Table) -> DataFrame:
+    """A clean table without the placeholder for "no winner", which a team could be named like."""
+    if table is not schema.MATCH_CLEAN:
+        return load.written(table)
+    return load.written(table).withColumns(columns(winner=only_if(f"match_result = '{RESULT_DECLARED}'", "winner")))
 
 
 def build_warehouse(landing: Landing, warehouse: Warehouse) -> None:
@@ -33,6 +44,12 @@ def build_warehouse(landing: Landing, warehouse: Warehouse) -> None:
     record_violations(warehouse, schema.STAR_TABLES)
 
 
+def top_up_warehouse(landing: Landing, warehouse: Warehouse, label: str | None = None) -> None:
+    """Load the files that no earlier load has dealt with. To resume a run that failed, repeat its label."""
+    load = warehouse.increment(label)
+    load_files(load, landing.read(ingest.not_yet_loaded(load, landing.listing())))
+
+
 def build_clean_layer(documents: DataFrame, warehouse: Warehouse) -> None:
     """Replace the clean tables with all given documents, re-sent ones too, and record the violations."""
     ingest.load_clean(warehouse.rebuild(), documents)

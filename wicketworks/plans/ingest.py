@@ -13,6 +13,7 @@ from wicketworks.layers import clean, raw, revisions
 from wicketworks.layers.history import History, of_loads
 from wicketworks.operators.constraints import any_null
 from wicketworks.operators.lookups import lookup_side
+from wicketworks.operators.sets import stack
 from wicketworks.schema import LOAD, MATCH_CLEAN, MATCH_NUMBER, Table
 from wicketworks.session import concurrently, materialize
 from wicketworks.sources.warehouse import Load
@@ -21,6 +22,18 @@ from wicketworks.sources.warehouse import Load
 QUARANTINE = {schema.PLAYER_CLEAN: schema.REJECTED_PLAYERS, schema.DELIVERY_CLEAN: schema.REJECTED_DELIVERIES}
 
 
+def not_yet_loaded(load: Load, files: DataFrame) -> DataFrame:
+    """The files, listed or read, of whose name and time neither the raw table nor its quarantine has a trace."""
+    tables = [table for table in (schema.MATCH_RAW, schema.REJECTED_DOCUMENTS) if not load.starts_empty(table)]
+    if not tables:
+        return files
+    key = ["file_name", "modified_ts"]
+    traces = stack(load.before(table).select("stg_file_name", "stg_modified_ts") for table in tables).toDF(*key)
+    # Filtering the history by the files' names spares both the history and the files' contents a shuffle.
+    seen = traces.join(lookup_side(materialize(files.select(*key))), key, "left_semi").distinct()
+    return files.join(lookup_side(materialize(seen)), key, "left_anti")
+
+
 def load_raw(load: Load, files: DataFrame) -> None:
     """Parse files once, writing good documents to the raw table and the others to its quarantine."""
     checked = raw.split_documents(files)

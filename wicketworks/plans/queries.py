@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketworks import schema
@@ -16,13 +14,10 @@ from wicketworks.layers.history import History
 from wicketworks.operators.sets import labelled, row_counts, stack
 from wicketworks.plans import build, ingest, star
 from wicketworks.schema import DOCUMENT, MATCH_NUMBER, SIDES, Table, side_column
-from wicketworks.sources.extract import Extract
+from wicketworks.sources.extract import Extract, open_tables
 from wicketworks.sources.landing import match_files
 from wicketworks.sources.warehouse import Load, Warehouse
 
-# The 30 days with which the date dimension was first set up.
-FIRST_CALENDAR = (date(2023, 10, 12), date(2023, 11, 10))
-
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every table from the landed files, and show each match's scoreboard line."""
@@ -75,6 +70,20 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.with_fielders_as_text(_clean_table(spark, data_dir, schema.DELIVERY_CLEAN))
 
 
+def append_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the raw documents' headers to the stored clean match table, and return the whole table."""
+    load = _increment_on(spark, data_dir, schema.MATCH_CLEAN)
+    ingest.load_clean(load, _documents(spark, data_dir), [schema.MATCH_CLEAN])
+    return load.warehouse.read(schema.MATCH_CLEAN)
+
+
+def drop_resent_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored clean match table by its own first loads, so that its primary key holds."""
+    warehouse = _increment_on(spark, data_dir, schema.MATCH_CLEAN).warehouse
+    warehouse.rebuild().write(schema.MATCH_CLEAN, History(warehouse.read).matches)
+    return warehouse.read(schema.MATCH_CLEAN)
+
+
 def dedup_resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort raw documents into first arrivals, copies, revisions and collisions of match numbers."""
     load = Warehouse.scratch(spark).rebuild()
@@ -86,7 +95,7 @@ def dedup_resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and revised documents into the clean match and delivery tables, and show what changed."""
     load = Warehouse.scratch(spark).rebuild()
-    stored, tables = History.of_extract(spark, data_dir), (schema.MATCH_CLEAN, schema.DELIVERY_CLEAN)
+    stored, tables = History.at(spark, data_dir), (schema.MATCH_CLEAN, schema.DELIVERY_CLEAN)
     changes = ingest.merge_revisions(load, stored, _documents(spark, data_dir), tables)
     balls = load.written(schema.DELIVERY_CLEAN).where(IS_BALL)
     scores = balls.groupBy(MATCH_NUMBER).agg(*named(balls="count(*)", runs="sum(total)"))
@@ -100,10 +109,17 @@ def upsert_revised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the six dimensions and both facts from the clean tables, and report their sizes."""
     warehouse = Warehouse.scratch(spark)
-    build.build_star_schema(History.of_extract(spark, data_dir), warehouse)
+    build.build_star_schema(History.at(spark, data_dir), warehouse)
     return row_counts({table.name: warehouse.read(table) for table in schema.STAR_TABLES})
 
 
+def star_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, and show how many rows break each of its declared constraints."""
+    warehouse = Warehouse.scratch(spark)
+    build.build_star_schema(History.at(spark, data_dir), warehouse)
+    return warehouse.read(schema.CONSTRAINT_VIOLATIONS)
+
+
 def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the team dimension from both sides of every match, numbered and listed in name order."""
     load = Warehouse.scratch(spark).rebuild()
@@ -113,7 +129,7 @@ def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the player dimension: one member per team and player name."""
-    load, history = Warehouse.scratch(spark).rebuild(), History.of_extract(spark, data_dir)
+    load, history = Warehouse.scratch(spark).rebuild(), History.at(spark, data_dir)
     star.load_teams_and_players(load, history.headers, history.rosters)
     players = dimensions.with_team_names(load.written(schema.PLAYER_DIM), load.written(schema.TEAM_DIM))
     return players.select("player_id", "team_id", "team_name", "player_name")
@@ -150,28 +166,28 @@ def dim_referee(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the match fact with each side's true figures, keeping ties, washouts and unplaced matches."""
     load = Warehouse.scratch(spark).rebuild()
-    star.load_match_fact(load, History.of_extract(spark, data_dir))
+    star.load_match_fact(load, History.at(spark, data_dir))
     return views.matches(load.written(schema.MATCH_FACT), load.written)
 
 
 def delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the delivery fact, with players resolved within their team and values that add up."""
     load = Warehouse.scratch(spark).rebuild()
-    star.load_delivery_fact(load, History.of_extract(spark, data_dir))
+    star.load_delivery_fact(load, History.at(spark, data_dir))
     return views.deliveries(load.written(schema.DELIVERY_FACT), load.written)
 
 
 def legacy_match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the match fact by its legacy formulas, defects included, to reproduce existing reports."""
     load = Warehouse.scratch(spark).rebuild()
-    star.load_legacy_match_fact(load, History.of_extract(spark, data_dir))
+    star.load_legacy_match_fact(load, History.at(spark, data_dir))
     return views.matches(load.written(schema.LEGACY_MATCH_FACT), load.written, views.LEGACY_MATCH_COLUMNS)
 
 
 def legacy_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the delivery fact by its legacy lookups on player name alone, to reproduce existing reports."""
     load = Warehouse.scratch(spark).rebuild()
-    star.load_legacy_delivery_fact(load, History.of_extract(spark, data_dir))
+    star.load_legacy_delivery_fact(load, History.at(spark, data_dir))
     return views.legacy_deliveries(load.written(schema.LEGACY_DELIVERY_FACT), load.written)
 
 
@@ -185,7 +201,7 @@ def extend_team_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_player_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add unseen teams, and then unseen players, to the stored dimensions."""
     load = _increment_on(spark, data_dir, schema.TEAM_DIM, schema.PLAYER_DIM)
-    history = History.of_extract(spark, data_dir)
+    history = History.at(spark, data_dir)
     star.load_teams_and_players(load, history.headers, history.rosters)
     players = _with_stored_id(load, schema.PLAYER_DIM)
     by_name = dimensions.with_team_names(players, load.warehouse.read(schema.TEAM_DIM))
@@ -203,7 +219,8 @@ def extend_venue_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch the first 30-day calendar over earlier and later match dates without renumbering it."""
     warehouse = Warehouse.scratch(spark)
-    star.load_members(warehouse.rebuild(), schema.DATE_DIM, dimensions.days_between(spark, *FIRST_CALENDAR))
+    first_days = dimensions.days_between(spark, *dimensions.FIRST_CALENDAR)
+    star.load_members(warehouse.rebuild(), schema.DATE_DIM, first_days)
     load = warehouse.increment()
     star.load_calendar(load, _headers(spark, data_dir))
     days = _with_stored_id(load, schema.DATE_DIM)
@@ -212,7 +229,7 @@ def extend_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the matches that the match fact doesn't hold yet, and show them."""
-    load, history = Warehouse.scratch(spark).increment(), History.of_extract(spark, data_dir)
+    load, history = Warehouse.scratch(spark).increment(), History.at(spark, data_dir)
     star.load_match_fact(load, history, history.read(schema.LOADED_MATCHES))
     columns = (
         *("match_id", "event_date", "team_a", "team_b", "match_type", "venue", "winner"),
@@ -223,7 +240,7 @@ def extend_match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries of matches that the delivery fact doesn't hold yet, and total them per match."""
-    load, history = Warehouse.scratch(spark).increment(), History.of_extract(spark, data_dir)
+    load, history = Warehouse.scratch(spark).increment(), History.at(spark, data_dir)
     star.load_delivery_fact(load, history, history.read(schema.LOADED_MATCHES))
     totals = named(
         fact_rows="count(*)",
@@ -235,11 +252,11 @@ def extend_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).read(schema.MATCH_RAW)
+    return open_tables(spark, data_dir).read(schema.MATCH_RAW)
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).read(schema.MATCH_CLEAN)
+    return open_tables(spark, data_dir).read(schema.MATCH_CLEAN)
 
 
 def _clean_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -252,7 +269,7 @@ def _increment_on(spark: SparkSession, data_dir: str, *tables: Table) -> Load:
     """An increment on a writable copy of some of the extract's tables."""
     warehouse = Warehouse.scratch(spark)
     for table in tables:
-        warehouse.rebuild().write(table, Extract(spark, data_dir).read(table))
+        warehouse.rebuild().write(table, open_tables(spark, data_dir).read(table))
     return warehouse.increment()
 
 

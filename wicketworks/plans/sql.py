@@ -74,6 +74,8 @@ BUILD_CLEAN_LAYER = f"WITH {RAW} " + " UNION ALL ".join(
 CLEAN_MATCH_DETAIL = f"WITH {RAW} SELECT * FROM match_rows"
 CLEAN_PLAYERS = f"WITH {RAW} SELECT * FROM kept_players"
 CLEAN_DELIVERIES = f"WITH {RAW} SELECT * FROM kept_deliveries"
+APPEND_MATCH_HEADERS = f"WITH {RAW} SELECT * FROM match_history UNION ALL SELECT * FROM match_rows"
+DROP_RESENT_HEADERS = f"WITH {HISTORY} SELECT * EXCLUDE (match_id) FROM matches"
 
 DEDUP_RESENT_DOCUMENTS = f"""
 WITH {RAW}
@@ -250,3 +252,21 @@ SELECT match_id, count(*) AS fact_rows, {total("runs")} AS runs, {total("extra_r
     count(*) FILTER (player_out <> 'None') AS dismissals, count(*) - count(batter) AS rows_without_batter
 FROM ({DELIVERY_FACT}) WHERE match_id NOT IN (SELECT match_id FROM loaded_matches WHERE fact_name = 'delivery_fact')
 GROUP BY match_id"""
+
+# A fresh build has sound keys, so only missing and oversize values are left to find.
+STAR_CONSTRAINT_REPORT = f"""
+WITH fact AS ({MATCH_FACT}), missing AS (
+    SELECT event_date IS NULL AS date_id, match_referee IS NULL AS referee_id, team_a IS NULL AS team_a_id,
+        team_b IS NULL AS team_b_id, match_type IS NULL AS match_type_id, venue IS NULL AS venue_id,
+        toss_winner IS NULL AS toss_winner_team_id, toss_decision IS NULL AS toss_decision,
+        match_result IS NULL AS match_result
+    FROM fact
+), faults AS (
+    SELECT 'match_fact' AS table_name, 'not_null' AS constraint_kind, name AS column_name
+    FROM (UNPIVOT missing ON COLUMNS(*)) WHERE value
+    UNION ALL SELECT 'match_fact', 'width', name FROM (UNPIVOT fact ON COLUMNS('_by_team_|^total_overs|^balls_per'))
+    WHERE abs(value) > CASE WHEN name = 'balls_per_over' THEN 9 WHEN name ~ '(overs|wicket).*' THEN 99 ELSE 999 END
+    UNION ALL SELECT 'delivery_fact', 'width', name
+    FROM (UNPIVOT ({DELIVERY_FACT}) ON extra_type, player_out, player_out_kind) WHERE length(value) > 255
+)
+SELECT *, count(*) AS violations FROM faults GROUP BY ALL"""

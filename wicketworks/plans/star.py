@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wicketworks import schema
 from wicketworks.layers import dimensions, facts, legacy
 from wicketworks.layers.history import History, of_loads
-from wicketworks.operators.keys import assign_ids
+from wicketworks.operators.keys import assign_ids, highest_id
 from wicketworks.operators.sets import stack
 from wicketworks.schema import (
     DATE_DIM,
@@ -50,7 +50,7 @@ def _highest_id(load: Load, table: Table) -> int:
     """Ids that only a dangling player points at are taken too, or a new team would inherit that player."""
     holders = (TEAM_DIM, PLAYER_DIM) if table is TEAM_DIM else (table,)
     used = [load.before(each).select(table.primary_key) for each in holders if not load.starts_empty(each)]
-    return stack(used).selectExpr(f"greatest(max({table.primary_key}), 0)").collect()[0][0] if used else 0
+    return highest_id(stack(used), table.primary_key) if used else 0
 
 
 def load_teams(load: Load, matches: DataFrame) -> None:
@@ -113,9 +113,7 @@ def load_star(load: Load, history: History, officials: DataFrame | None = None)
 def pending_matches(load: Load, fact: Table, matches: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The matches that are neither in the fact nor listed for it in a ledger like `schema.LOADED_MATCHES`."""
     loaded = load.before(fact).select("match_id")
-    if ledger is not None:
-        loaded = loaded.union(ledger.where(f"fact_name = '{fact.name}'").select("match_id"))
-    return matches.join(loaded.distinct().toDF(MATCH_NUMBER), MATCH_NUMBER, "left_anti")
+    return facts.not_loaded(matches, loaded if ledger is None else loaded.union(facts.listed_for(fact, ledger)))
 
 
 def load_match_fact(load: Load, history: History, ledger: DataFrame | None = None) -> None:

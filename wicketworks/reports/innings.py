@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wicketworks.functions.cricket import IS_BALL, IS_FOUR, IS_LEGAL_BALL, IS_SIX, IS_WICKET, STANDARD_OVER
 from wicketworks.functions.expressions import array, columns, named, over, struct
-from wicketworks.functions.measures import count, or_na, ratio, total
+from wicketworks.functions.measures import count, or_na, ratio, sums, total
 from wicketworks.layers.history import History
 from wicketworks.schema import MATCH_LOAD
 
@@ -72,20 +72,24 @@ def partnerships(history: History) -> DataFrame:
     """Every innings split at its wickets, with the score at each fall."""
     earlier = over(_INNINGS, ["over_no", "ball_no"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     pair = {"player_1": "least(batter, non_striker)", "player_2": "greatest(batter, non_striker)"}
-    stand = named(
-        opening=f"min({struct('over_no', 'ball_no', **pair)})",
-        balls="count(*)",
-        runs=total("total"),
+    stand_key = [*_INNINGS, "partnership_no", "match_id"]
+    # Finding the opening pair needs a sort, so balls are first reduced to overs by plain hashing.
+    per_over = named(first_ball="min(ball_no)", balls="count(*)", runs=total("total"), falls="count(player_out)")
+    per_stand = named(
+        opening=f"min({struct('over_no', 'first_ball', *pair)})",
+        **sums(("balls", "runs")),
         end_over="max(over_no)",
-        unbroken="count(player_out) = 0",
+        unbroken="sum(falls) = 0",
     )
     end_score = f"sum(runs) {over(_INNINGS, ['partnership_no'])} AS end_score"
     players = [f"opening.{name}" for name in pair]
     return (
         history.counted(history.deliveries.where(IS_BALL))
         .withColumns(columns(partnership_no=f"1 + count(player_out) {earlier}"))
-        .groupBy(*_INNINGS, "partnership_no", "match_id")
-        .agg(*stand)
+        .groupBy(*stand_key, "over_no", *named(**pair))
+        .agg(*per_over)
+        .groupBy(*stand_key)
+        .agg(*per_stand)
         .selectExpr(
             "match_id", "innings_no", "partnership_no", *players, "balls", "runs", end_score, "end_over", "unbroken"
         )

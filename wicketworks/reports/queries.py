@@ -1,4 +1,4 @@
-"""The reports, run on an extract."""
+"""The reports, run on a warehouse or an extract."""
 
 from __future__ import annotations
 
@@ -7,140 +7,140 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketworks import schema
 from wicketworks.layers.history import History
 from wicketworks.reports import batting, bowling, cardinality, innings, phases, squads, teams
-from wicketworks.sources.extract import Extract
+from wicketworks.sources.extract import open_tables
 
 
 def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each team's wins, losses, ties and tosses in each format."""
-    return teams.results(History.of_extract(spark, data_dir))
+    return teams.results(History.at(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the record between every two teams that have met, and their latest meeting."""
-    return teams.head_to_head(History.of_extract(spark, data_dir))
+    return teams.head_to_head(History.at(spark, data_dir))
 
 
 def points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw up each competition's season table with points, net run rate and standing."""
-    return teams.points_table(History.of_extract(spark, data_dir))
+    return teams.points_table(History.at(spark, data_dir))
 
 
 def toss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the toss winner wins, by format and decision."""
-    return teams.toss_impact(History.of_extract(spark, data_dir))
+    return teams.toss_impact(History.at(spark, data_dir))
 
 
 def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each team's runs of two or more wins in a row."""
-    return teams.win_streaks(History.of_extract(spark, data_dir))
+    return teams.win_streaks(History.at(spark, data_dir))
 
 
 def extras_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the extras that each team concedes in each format, by type."""
-    return teams.extras_breakdown(History.of_extract(spark, data_dir))
+    return teams.extras_breakdown(History.at(spark, data_dir))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll matches, runs and sixes up from months to quarters, years and the total."""
-    return teams.calendar_rollup(History.of_extract(spark, data_dir))
+    return teams.calendar_rollup(History.at(spark, data_dir))
 
 
 def innings_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every innings: runs, wickets, balls, extras, boundaries and run rate."""
-    return innings.scorecard(History.of_extract(spark, data_dir))
+    return innings.scorecard(History.at(spark, data_dir))
 
 
 def over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every innings over by over."""
-    return innings.over_progression(History.of_extract(spark, data_dir))
+    return innings.over_progression(History.at(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate low, par and high first-innings scores after each over, per format."""
-    return innings.score_quantiles(History.of_extract(spark, data_dir))
+    return innings.score_quantiles(History.at(spark, data_dir))
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every innings into batting partnerships."""
-    return innings.partnerships(History.of_extract(spark, data_dir))
+    return innings.partnerships(History.at(spark, data_dir))
 
 
 def venue_scoring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile first-innings scores at each venue and format, next to its kind of pitch."""
-    history = History.of_extract(spark, data_dir)
+    history = History.at(spark, data_dir)
     return innings.venue_profile(history, history.read(schema.VENUE_DIM))
 
 
 def powerplay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's scoring inside and outside powerplays."""
-    return phases.powerplay_scoring(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return phases.powerplay_scoring(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def chase_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often targets are reached, by format and required run rate."""
-    return phases.chase_outcomes(Extract(spark, data_dir).read(schema.MATCH_RAW))
+    return phases.chase_outcomes(open_tables(spark, data_dir).read(schema.MATCH_RAW))
 
 
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every batter's line in every innings."""
-    return batting.scorecard(History.of_extract(spark, data_dir))
+    return batting.scorecard(History.at(spark, data_dir))
 
 
 def batting_career(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show career batting figures per player, team and format."""
-    return batting.career(History.of_extract(spark, data_dir))
+    return batting.career(History.at(spark, data_dir))
 
 
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten highest run scorers of every season and format."""
-    return batting.season_top_scorers(History.of_extract(spark, data_dir))
+    return batting.season_top_scorers(History.at(spark, data_dir))
 
 
 def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each batter's form over their latest five innings."""
-    return batting.rolling_form(History.of_extract(spark, data_dir))
+    return batting.rolling_form(History.at(spark, data_dir))
 
 
 def dismissal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how batters get out in each format and year."""
-    return batting.dismissal_mix(History.of_extract(spark, data_dir))
+    return batting.dismissal_mix(History.at(spark, data_dir))
 
 
 def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every bowler's line in every innings."""
-    return bowling.scorecard(History.of_extract(spark, data_dir))
+    return bowling.scorecard(History.at(spark, data_dir))
 
 
 def bowling_career(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show career bowling figures per player, team and format, with maidens and economy."""
-    return bowling.career(History.of_extract(spark, data_dir))
+    return bowling.career(History.at(spark, data_dir))
 
 
 def fielding_career(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit fielders with their catches, stumpings and run-outs."""
-    return bowling.fielding_career(History.of_extract(spark, data_dir))
+    return bowling.fielding_career(History.at(spark, data_dir))
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the record of every batter against every bowler they have faced."""
-    return bowling.matchups(History.of_extract(spark, data_dir))
+    return bowling.matchups(History.at(spark, data_dir))
 
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a dated history of the teams that each player name was listed for."""
-    return squads.team_spells(History.of_extract(spark, data_dir))
+    return squads.team_spells(History.at(spark, data_dir))
 
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often two players were picked together, and how often their team then won."""
-    return squads.teammate_pairs(History.of_extract(spark, data_dir))
+    return squads.teammate_pairs(History.at(spark, data_dir))
 
 
 def approx_distinct_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many batters, bowlers and pairs of them occur, per batting team and overall."""
-    return cardinality.distinct_matchups(Extract(spark, data_dir).read(schema.DELIVERY_CLEAN))
+    return cardinality.distinct_matchups(open_tables(spark, data_dir).read(schema.DELIVERY_CLEAN))
 
 
 def approx_frequent_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batter names that face the most balls: the hot keys of the player lookups."""
-    return cardinality.frequent_batters(Extract(spark, data_dir).read(schema.DELIVERY_CLEAN))
+    return cardinality.frequent_batters(open_tables(spark, data_dir).read(schema.DELIVERY_CLEAN))

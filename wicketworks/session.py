@@ -28,6 +28,7 @@ SQL_DEFAULTS = {
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def create_session(app_name: str = "wicketworks") -> SparkSession:
@@ -36,13 +37,16 @@ def create_session(app_name: str = "wicketworks") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     )
     return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `SQL_DEFAULTS`, leaving alone whatever the session's owner has set."""
-    for key, value in SQL_DEFAULTS.items():
+    # A streaming batch of many files would otherwise start a task for each of them, just to look up its size.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for key, value in (SQL_DEFAULTS | listing_tasks).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

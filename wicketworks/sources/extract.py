@@ -12,6 +12,7 @@ from wicketworks.schema import Table
 from wicketworks.session import configure, shared_folder
 from wicketworks.sources.folders import Folders
 from wicketworks.sources.landing import Landing
+from wicketworks.sources.warehouse import Warehouse
 
 EXPORTED_AS = {
     schema.LANDED_FILES: "landed_files",
@@ -48,3 +49,10 @@ class Extract:
             landing = Landing(self.spark, root)
             landing.restore(self.read(schema.LANDED_FILES))
             yield landing
+
+
+def open_tables(spark: SparkSession, folder: str) -> Warehouse | Extract:
+    """Whichever of the two the folder holds. Both can `read` and `stream` a table."""
+    folders = Folders(spark, str(folder))
+    landmarks = (f"{folders.root}/{table.layer}/{table.name}" for table in (schema.MATCH_RAW, schema.MATCH_CLEAN))
+    return Warehouse(spark, folders.root) if any(map(folders.exists, landmarks)) else Extract(spark, folder)

@@ -23,7 +23,7 @@ BYTES_PER_TASK = 512 * 1024 * 1024
 _ENTRY = "file_name string, is_folder boolean, size_bytes bigint, modified_ts timestamp_ntz"
 _FILE = "file_name string, modified_ts timestamp_ntz, content binary"
 # Paths that Spark's file sources may take for bookkeeping files.
-IS_HIDDEN = "file_name RLIKE '(^|/)[._]|[.]_COPYING_(/|$)'"
+_IS_HIDDEN = "file_name RLIKE '(^|/)[._]|[.]_COPYING_(/|$)'"
 
 
 class Landing:
@@ -39,7 +39,10 @@ class Landing:
         self.prefix = prefix.strip("/")
 
     def listing(self) -> DataFrame:
-        """`file_name`, `folder`, `size_bytes` and `modified_ts` of every file, listed by the executors."""
+        """`file_name`, `folder`, `size_bytes` and `modified_ts` of every file, listed by the executors.
+
+        The listing is stored, so a retried task sees the same files even if more have landed since.
+        """
         entries = self.spark.range(1, numPartitions=1).select(
             *named(
                 file_name=literal(self.prefix),
@@ -53,14 +56,11 @@ class Landing:
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
         entries = entries.mapInArrow(partial(file_tasks.list_folders, self.root, True), _ENTRY)
         folder = "regexp_extract(file_name, '(?s)^(.*)/', 1) AS folder"
-        return entries.where("NOT is_folder").selectExpr("file_name", folder, "size_bytes", "modified_ts")
+        return materialize(entries.where("NOT is_folder").selectExpr("file_name", folder, "size_bytes", "modified_ts"))
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
-        """`file_name`, `modified_ts` and `file_text` of the listed files, by default all that are there now.
-
-        The listing is stored first, so a retried task reads the same files even if more have landed.
-        """
-        listing = materialize(self.listing() if listing is None else listing)
+        """`file_name`, `modified_ts` and `file_text` of the listed files, by default all that are there now."""
+        listing = self.listing() if listing is None else listing
         files, size = listing.selectExpr("count(*)", total("size_bytes")).collect()[0]
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(1, min(files, cores), math.ceil(size / BYTES_PER_TASK))
@@ -88,11 +88,11 @@ class Landing:
             modified_ts=utc_wall_clock("modificationTime"),
             file_text="string(content)",
         )
-        return reader.load(folder).select(*files).where(f"NOT {IS_HIDDEN}")
+        return reader.load(folder).select(*files).where(f"NOT {_IS_HIDDEN}")
 
     def unstreamable(self) -> DataFrame:
         """The listing of the files that Spark's file stream passes over: empty ones and hidden ones."""
-        return self.listing().where(f"size_bytes = 0 OR {IS_HIDDEN}")
+        return self.listing().where(f"size_bytes = 0 OR {_IS_HIDDEN}")
 
     def restore(self, archived_files: DataFrame) -> None:
         """Turn rows as `read` returns them back into real files, to replay an archived landing area."""

@@ -9,7 +9,7 @@ from wicketworks.functions.expressions import named
 from wicketworks.layers import clean, raw, views
 from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import Table
-from wicketworks.sources.extract import Extract
+from wicketworks.sources.extract import Extract, open_tables
 from wicketworks.sources.landing import match_files
 from wicketworks.sources.warehouse import Warehouse
 from wicketworks.streaming import monitors, refresh, totals
@@ -36,7 +36,7 @@ def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the raw rows to three consumers, each with its own position, and count what each received."""
-    warehouse, feed = Warehouse.scratch(spark), Extract(spark, data_dir).stream(schema.MATCH_RAW)
+    warehouse, feed = Warehouse.scratch(spark), open_tables(spark, data_dir).stream(schema.MATCH_RAW)
     wait_for(*(refresh.record_receipts(feed, warehouse, consumer) for consumer in CONSUMERS))
     receipts = stack(labelled(warehouse.read(refresh.receipts_table(name)), consumer=name) for name in CONSUMERS)
     return receipts.groupBy(*receipts.columns).agg(*named(times_received="count(*)"))
@@ -57,6 +57,17 @@ def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.with_fielders_as_text(_clean_table(spark, data_dir, schema.DELIVERY_CLEAN))
 
 
+def stream_idle_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the raw feed into the clean match table and start it again, counting what each run wrote."""
+    warehouse, table, written = Warehouse.scratch(spark), schema.MATCH_CLEAN, []
+    for run in ("first", "restart"):
+        parts_before = len(warehouse.parts(table))
+        wait_for(refresh.clean_table(open_tables(spark, data_dir).stream(schema.MATCH_RAW), warehouse, table))
+        new_rows = warehouse.read_parts(table, warehouse.parts(table)[parts_before:])
+        written.append(labelled(new_rows.selectExpr("count(*) AS rows_written"), run=run))
+    return stack(written)
+
+
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the landing area in five-minute windows: files, bytes and unreadable files."""
     warehouse = Warehouse.scratch(spark)
@@ -67,7 +78,7 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the header, roster and delivery streams to tell which documents have reached all three."""
     warehouse = Warehouse.scratch(spark)
-    wait_for(monitors.load_status(Extract(spark, data_dir).stream, warehouse))
+    wait_for(monitors.load_status(open_tables(spark, data_dir).stream, warehouse))
     return warehouse.read(monitors.LOAD_STATUS)
 
 
@@ -83,11 +94,11 @@ def stream_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    wait_for(refresh.clean_table(Extract(spark, data_dir).stream(schema.MATCH_RAW), warehouse, table))
+    wait_for(refresh.clean_table(open_tables(spark, data_dir).stream(schema.MATCH_RAW), warehouse, table))
     return warehouse.read(table)
 
 
 def _running_totals(spark: SparkSession, data_dir: str, job: totals.RunningTotals) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    wait_for(job.start(Extract(spark, data_dir).stream(job.source), warehouse))
+    wait_for(job.start(open_tables(spark, data_dir).stream(job.source), warehouse))
     return warehouse.read(job.table)

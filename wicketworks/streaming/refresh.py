@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketworks import schema
-from wicketworks.operators.sets import stack
 from wicketworks.plans import build, ingest
 from wicketworks.schema import Table
-from wicketworks.sources.landing import IS_HIDDEN, Landing
+from wicketworks.sources.landing import Landing
 from wicketworks.sources.warehouse import Load, Warehouse
 from wicketworks.streaming import runner
 
@@ -21,7 +20,7 @@ def refresh_warehouse(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Carry each newly landed file through the raw, clean, dimension and fact tables, exactly once."""
-    apply = partial(_with_unstreamable_files, build.load_files, landing)
+    apply = partial(_load_new_files, build.load_files, landing)
     return runner.start("refresh", landing.stream(max_files_per_batch), warehouse, apply, every)
 
 
@@ -29,7 +28,7 @@ def ingest_raw(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Load each newly landed file into the raw table, or its quarantine, exactly once."""
-    apply = partial(_with_unstreamable_files, ingest.load_raw, landing)
+    apply = partial(_load_new_files, ingest.load_raw, landing)
     return runner.start("ingest", landing.stream(max_files_per_batch), warehouse, apply, every)
 
 
@@ -49,11 +48,7 @@ def record_receipts(feed: DataFrame, warehouse: Warehouse, consumer: str, every:
     return runner.start(table.name, lineage, warehouse, lambda load, rows: load.write(table, rows), every)
 
 
-def _with_unstreamable_files(
-    apply: Callable[[Load, DataFrame], None], landing: Landing, load: Load, files: DataFrame
-) -> None:
-    """Add to a batch the empty and hidden files that no earlier batch has dealt with."""
-    loaded = load.before(schema.MATCH_RAW).selectExpr("stg_file_name AS file_name").where(IS_HIDDEN)
-    rejected = load.before(schema.REJECTED_DOCUMENTS).selectExpr("stg_file_name AS file_name")
-    waiting = landing.unstreamable().join(stack([loaded, rejected]), "file_name", "left_anti")
-    apply(load, files.unionByName(landing.read(waiting)))
+def _load_new_files(apply: Callable[[Load, DataFrame], None], landing: Landing, load: Load, files: DataFrame) -> None:
+    """Add to a batch the files that the stream passes over, and leave out those that any load has dealt with."""
+    passed_over = landing.read(ingest.not_yet_loaded(load, landing.unstreamable()))
+    apply(load, ingest.not_yet_loaded(load, files).unionByName(passed_over))

@@ -25,10 +25,16 @@ def start(
     The stream keeps its position under `name` in the warehouse. After a stop Spark repeats the unfinished
     batch with the same rows and number, and so resumes the same load: every row takes effect exactly once.
     """
+
+    def load_batch(batch: DataFrame, number: int) -> None:
+        # The id lives in the checkpoint, so a stream that starts afresh isn't taken for a replay.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(warehouse.increment(f"{name}-{stream_id}-{number}"), batch)
+
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .foreachBatch(lambda batch, number: apply(warehouse.increment(f"{name}-{number}"), batch))
+        .foreachBatch(load_batch)
     )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

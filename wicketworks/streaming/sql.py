@@ -16,6 +16,9 @@ STREAM_CHANGE_FEED = f"""
 SELECT unnest(['match', 'player', 'delivery']) AS consumer, {LINEAGE}, 1::BIGINT AS times_received
 FROM raw_matches"""
 
+STREAM_IDLE_RESTART = """
+SELECT 'first' AS run, count(*) AS rows_written FROM raw_matches UNION ALL SELECT 'restart', 0"""
+
 STREAM_ARRIVAL_WINDOWS = f"""
 WITH {LANDING}
 SELECT time_bucket(INTERVAL 5 MINUTE, modified_ts) AS window_start, count(*) AS files,

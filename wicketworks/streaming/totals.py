@@ -15,7 +15,7 @@ from wicketworks.functions.measures import or_na, total
 from wicketworks.operators.lookups import lookup_side
 from wicketworks.operators.versions import first_per_key, last_per_key
 from wicketworks.reports.teams import POINTS, by_team
-from wicketworks.schema import LOAD, MATCH_NUMBER, Table, bigints, strings
+from wicketworks.schema import LOAD, MATCH_LOAD, MATCH_NUMBER, Table, bigints, strings
 from wicketworks.session import materialize
 from wicketworks.sources.warehouse import Load, Warehouse
 from wicketworks.streaming import runner
@@ -62,7 +62,7 @@ class RunningTotals:
         return runner.start(self.name, versions, warehouse, self._apply, every)
 
     def _apply(self, load: Load, versions: DataFrame) -> None:
-        load.write(self.journal, self._journal_entries(load, self._best(versions)))
+        load.write(self.journal, self._journal_entries(load, self._best_of_batch(versions)))
         changes = {name: total(f"sign * ({value})") for name, value in self.measures.items()}
         totals = self.to_groups(load.written(self.journal)).groupBy(*self.group).agg(*named(**changes))
         if not load.starts_empty(self.table):
@@ -74,6 +74,15 @@ class RunningTotals:
     def _best(self, versions: DataFrame) -> DataFrame:
         return (last_per_key if self.latest_counts else first_per_key)(versions, self.record, LOAD)
 
+    def _best_of_batch(self, versions: DataFrame) -> DataFrame:
+        """Where a match has many records, only the few matches that come in several loads are shuffled."""
+        if self.record == (MATCH_NUMBER,):
+            return self._best(versions)
+        loads = versions.select(*MATCH_LOAD).distinct().groupBy(MATCH_NUMBER).count()
+        resent = lookup_side(materialize(loads.where("count > 1").drop("count")))
+        contested = versions.join(resent, MATCH_NUMBER, "left_semi")
+        return versions.join(resent, MATCH_NUMBER, "left_anti").unionByName(self._best(contested))
+
     def _journal_entries(self, load: Load, arriving: DataFrame) -> DataFrame:
         if load.starts_empty(self.journal):
             return arriving.withColumns(columns(sign="1"))
