@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import messy
+from tests.support import settings
+from wicketworks.operators.lookups import BROADCAST_LIMIT_SETTING
 from wicketworks.session import configure
+from wicketworks.sources.landing import Landing
 from wicketworks.sources.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,3 +44,26 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing_root(tmp_path) -> Path:
+    return tmp_path / "landing area"
+
+
+@pytest.fixture
+def landing(spark, landing_root) -> Landing:
+    return Landing(spark, str(landing_root))
+
+
+@pytest.fixture(scope="session")
+def messy_extract(spark, tmp_path_factory) -> Path:
+    return messy.write_extract(tmp_path_factory.mktemp("messy"), seed=2)
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Take the paths that are meant for tables too large to broadcast."""
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    with settings(spark, dict.fromkeys((*limits, BROADCAST_LIMIT_SETTING), "-1")):
+        yield

@@ -1,15 +1,23 @@
-"""Comparing results, reading plans, and changing settings for the length of a test."""
+"""Comparing results, reading plans, and changing settings or causing a failure for the length of a test."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from wicketworks.operators.sets import row_counts
+from wicketworks.schema import WAREHOUSE_TABLES, Table
+from wicketworks.sources.folders import Folders
+from wicketworks.sources.warehouse import Warehouse
+
 
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB SQL over an extract."""
@@ -64,3 +72,26 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def counts(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, int]:
+    return dict(rows(row_counts({table.name: warehouse.read(table) for table in tables})))
+
+
+def published(warehouse: Warehouse, tables: Iterable[Table] = WAREHOUSE_TABLES) -> list[str]:
+    """Every part of the tables, to show that a run wrote nothing."""
+    return [part.path for table in tables for part in warehouse.parts(table)]
+
+
+@contextmanager
+def failing_at(table: Table):
+    """Let the job inside fail just before its write of `table` becomes visible."""
+    move = Folders.move
+
+    def failing_move(folders: Folders, source: str, target: str) -> None:
+        if f"/{table.name}/" in target:
+            raise OSError("the power went off")
+        move(folders, source, target)
+
+    with patch.object(Folders, "move", failing_move), pytest.raises(Exception, match="the power went off"):
+        yield

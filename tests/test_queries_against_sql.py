@@ -1,16 +1,41 @@
-"""Every query that SQL can state must give what DuckDB gives."""
+"""Every query must run on sample, messy and empty tables, and give what DuckDB gives wherever SQL can state it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests import messy
 from tests.support import assert_same, run_sql
 from wicketworks.catalog import all_queries
 
-STATED = {name: query for name, query in all_queries().items() if query.sql}
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_extract, tmp_path_factory):
+    """The selected comparisons, run a few at a time because each alone leaves most cores idle."""
+    folders = {
+        "sample": data_root / "sf0.01",
+        "messy": messy_extract,
+        "empty": messy.write_extract(tmp_path_factory.mktemp("empty"), seed=None),
+    }
+
+    def compare(name: str, extract: str) -> None:
+        result = QUERIES[name].run(spark, str(folders[extract]))
+        if QUERIES[name].sql:
+            assert_same(result, run_sql(QUERIES[name].sql, folders[extract]))
+        else:
+            result.toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["extract"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_extract(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_same(STATED[name].run(spark, str(folder)), run_sql(STATED[name].sql, folder))
+@pytest.mark.parametrize("extract", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(comparisons, name, extract):
+    comparisons[name, extract].result()

@@ -28,5 +28,6 @@ def batter_styles(history: History, styles: int = 4, min_balls: int = 60, seed:
     if batters.isEmpty():
         return batters.withColumns(columns(style="0L"))
     points = batters.withColumns(columns(features=array(map(or_zero, SHARES))))
-    model = KMeans(k=styles, seed=seed, maxIter=50, predictionCol="style").fit(points)
+    # The row solver, unlike the block one, copes with fewer distinct batters than styles.
+    model = KMeans(k=styles, seed=seed, maxIter=50, solver="row", predictionCol="style").fit(points)
     return model.transform(points).selectExpr(*batters.columns, "bigint(style) AS style")

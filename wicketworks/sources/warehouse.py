@@ -8,6 +8,7 @@ this needs a file system with atomic renames, and one writer per table.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -53,6 +54,8 @@ class Warehouse:
 
     def increment(self, label: str | None = None) -> Load:
         """A load whose writes add to their tables. Repeating a label resumes that load."""
+        if label and not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         return Load(self, ADDED, label or uuid.uuid4().hex)
 
     def read(self, table: Table) -> DataFrame:
