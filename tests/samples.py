@@ -54,7 +54,7 @@ def document(number=1, teams=("Otters", "Wrens"), played=None, revision=1, **inf
     return {"meta": {"revision": revision}, "info": {**header, **info}, "innings": played}
 
 
-def land(root: Path, name: str, content, minute: int = 0) -> None:
+def land(root: Path, name: str, content, minute: float = 0) -> None:
     """Drop a file into the match folder, as indented JSON unless it is given as text or bytes."""
     path = Path(root) / "cricket" / "json" / name
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -50,8 +50,8 @@ def test_bad_records_are_quarantined_with_their_text_and_their_neighbours_load(l
     land(landing_root, "none.json", "[]")
     ingest.load_raw(warehouse.increment(), landing.read())
 
-    raw = warehouse.read(schema.MATCH_RAW)
-    assert [(at, json.loads(info)) for at, info in rows(raw, "stg_file_row_number", "info")] == [(1, good["info"]), (6, "7")]
+    loaded = rows(warehouse.read(schema.MATCH_RAW), "stg_file_row_number", "info")
+    assert [(at, json.loads(info)) for at, info in loaded] == [(1, good["info"]), (6, "7")]
     rejects = rows(warehouse.read(schema.REJECTED_DOCUMENTS), "stg_file_row_number", "reason", "offending_text")
     assert rejects[:2] == [(0, "invalid_json", '"�"'), (0, "invalid_json", "{}{}")]
     assert [(reason, json.loads(text)) for _, reason, text in rejects[2:]] == list(

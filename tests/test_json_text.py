@@ -43,6 +43,11 @@ def test_a_bad_part_leaves_its_neighbours_in_place(spark):
     assert_reads(spark, [{"a": INTEGER}], cases)
 
 
+def test_the_last_of_a_repeated_key_wins(spark):
+    assert_reads(spark, {ANY_KEY: INTEGER}, {'{"a": 1, "a": 2}': {"a": 2}})
+    assert evaluate(spark, f"size({json_text.read('text', {ANY_KEY: INTEGER})})", ['{"a": 1, "a": 2}']) == [1]
+
+
 def test_only_exactly_one_value_is_json(spark):
     good = ["{}", " [1]\r\n", "null", '"x"', '{"a": 1, "a": 2}']
     bad = ["", " ", "{", "{} {}", "{},{}", "{}]", '{}],"x":[{}', "{}]}}", "[1,]", "{'a': 1}", '{"a": NaN}', '"a\tb"']

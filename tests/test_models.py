@@ -129,7 +129,8 @@ def test_forecasts_do_not_see_the_rest_of_the_match(spark, data_root, forecast,
     rewritten = dated.withColumns(columns(total=f"IF(event_date >= '2022-01-01' AND {future}, 0, total)"))
     tables = {schema.MATCH_CLEAN: real.headers, schema.DELIVERY_CLEAN: rewritten.drop("match_id", "event_date")}
     before, after = (
-        dict(rows(forecast(each, date(2022, 1, 1)).where(known), "match_id", shown)) for each in (real, History(tables.get))
+        dict(rows(forecast(each, date(2022, 1, 1)).where(known), "match_id", shown))
+        for each in (real, History(tables.get))
     )
     assert before and after == pytest.approx(before, rel=1e-6)
 
@@ -149,7 +150,8 @@ def test_forecasts_cope_with_no_or_a_single_earlier_match(spark):
 
 def test_resource_curves_never_cross_and_foretell_later_first_innings(spark, large):
     everything = History.at(spark, large)
-    tables = {schema.MATCH_CLEAN: everything.headers.where("event_year < 2022"), schema.DELIVERY_CLEAN: everything.deliveries}
+    earlier = everything.headers.where("event_year < 2022")
+    tables = {schema.MATCH_CLEAN: earlier, schema.DELIVERY_CLEAN: everything.deliveries}
     curves = table(resources.curves(History(tables.get)))
     for _, curve in curves.groupby("overs"):
         shares = curve.pivot(index="overs_left", columns="wickets_left", values="resource_share").to_numpy()

@@ -39,6 +39,12 @@ def test_a_side_is_broadcast_only_if_its_content_fits(spark):
         assert not lookups.fits_broadcast(long)
 
 
+def test_a_large_side_is_not_broadcast_although_spark_underestimates_it(spark):
+    side = spark.range(1).selectExpr("explode(sequence(1, 1000)) AS id")
+    with settings(spark, {lookups.BROADCAST_LIMIT_SETTING: "5000"}):
+        assert "Broadcast" not in plan_of(spark.range(10**9).join(lookups.lookup_side(side), "id"))
+
+
 def test_the_hot_key_of_a_large_lookup_is_split(spark, nothing_is_small):
     facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
     side = spark.range(60_000).groupBy("id").count().withColumnRenamed("id", "key")
@@ -58,7 +64,8 @@ def test_roles_resolve_alike_by_broadcast_and_by_unit(spark, request, is_large):
     if is_large:
         request.getfixturevalue("nothing_is_small")
     side = spark.sql("VALUES (1, 'a', 10), (1, 'b', 11), (2, 'a', 20) AS side(team, name, id)")
-    plays = spark.sql("VALUES (1, 1, 'a', 'b'), (1, 2, 'a', 'b'), (1, NULL, 'a', 'a'), (2, 3, 'z', 'z') AS t(u, t, x, y)")
+    plays = spark.sql("VALUES (1, 1, 'a', 'b'), (1, 2, 'a', 'b'), (1, NULL, 'a', 'a'), (2, 3, 'z', 'z')")
+    plays = plays.toDF("u", "t", "x", "y")
     roles = {"x_id": ("t", "x"), "y_id": ("t", "y")}
     resolved = lookups.attach_roles(plays, side, ("team", "name"), "id", roles, ["u"])
     assert rows(resolved, "t", *roles) == [(None, None, None), (1, 10, 11), (2, 20, None), (3, None, None)]

@@ -136,10 +136,11 @@ def test_a_stop_between_the_facts_is_made_good_and_a_further_run_adds_nothing(aw
 
 def test_each_kind_of_violation_is_counted(spark):
     player = {"player_id": 1, "team_id": 1, "player_name": "Ann"}
+    delivery = {"match_id": 5, "batter_id": 2, "bowler_id": 0}
     tables = {
         TEAM_DIM: [{"team_id": 1, "team_name": "Otters"}, {"team_id": 1}, {"team_name": "Wrens"}],
         PLAYER_DIM: [player, {**player, "player_id": 2, "team_id": 2}],
-        DELIVERY_FACT: [{"match_id": 5, "batter_id": 2, "bowler_id": 0, "player_out": "x" * size} for size in (255, 256)],
+        DELIVERY_FACT: [{**delivery, "player_out": "x" * size} for size in (255, 256)],
     }
     assert rows(declared_violations(lambda table: frame(spark, table, tables[table]), list(tables))) == [
         ("delivery_fact", "foreign_key", "bowler_id", 2),

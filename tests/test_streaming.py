@@ -23,7 +23,7 @@ DATA_TABLES = [table for table in schema.WAREHOUSE_TABLES if table is not schema
 
 
 def land_first_wave(root) -> None:
-    land(root, "1.json", document(1), minute=1)
+    land(root, "1.json", document(1), minute=1.23456789)
     # An empty file, made up for the test.
     land(root, "empty.json", "", minute=2)
 
@@ -85,6 +85,8 @@ def test_batch_loads_and_the_stream_skip_each_others_files(landing, landing_root
     assert contents(warehouse) == built_at_once
 
     land(landing_root, "empty.json", document(5), minute=9)
+    with failing_at(schema.MATCH_FACT):
+        build.top_up_warehouse(landing, warehouse)
     build.top_up_warehouse(landing, warehouse)
     assert rows(warehouse.read(schema.MATCH_FACT), "match_id")[-1] == (5,)
 

@@ -80,6 +80,15 @@ def test_later_rows_supersede_earlier_ones_before_and_after_compaction(spark, wa
     assert len(warehouse.superseded(stock)) == 2
 
 
+def test_a_dimension_compacts_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wicketworks.sources.warehouse.MAX_PARTS", 2)
+    members = Table("test", "members", bigints("id"), natural_key=("id",))
+    for label in ("0", "1", "2", "2"):
+        warehouse.increment(label).write(members, spark.range(int(label), int(label) + 1))
+    assert ids(warehouse, members) == [0, 1, 2]
+    assert [part.kind for part in warehouse.parts(members)] == ["added", "added", "compacted", "added"]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(session.scratch_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

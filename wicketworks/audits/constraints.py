@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketworks import schema
-from wicketworks.functions.expressions import array, columns, literal, named, over, struct
+from wicketworks.functions.expressions import array, columns, literal, named, over
 from wicketworks.functions.measures import count, only_if, or_zero, total
 from wicketworks.layers import clean, legacy
 from wicketworks.layers.facts import ReadTable, listed_for

@@ -34,8 +34,8 @@ def dropped_matches(history: History) -> DataFrame:
     rows = attach(history.headers, played, {MATCH_NUMBER: MATCH_NUMBER}, {"has_deliveries": "true"})
     for column in ("toss_winner", "winner"):
         rows = attach(rows, known_teams, {column: "team_name"}, {f"{column}_is_team": "true"})
-    judged = rows.select(*DOCUMENT, MATCH_NUMBER, *named(reason=first_label(DROP_REASONS)))
-    return judged.where("reason IS NOT NULL")
+    explained = rows.select(*DOCUMENT, MATCH_NUMBER, *named(reason=first_label(DROP_REASONS)))
+    return explained.where("reason IS NOT NULL")
 
 
 def score_differences(deliveries: DataFrame) -> DataFrame:

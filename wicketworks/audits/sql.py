@@ -69,7 +69,7 @@ WITH sides AS (
 )
 
 AUDIT_DROPPED_MATCHES = f"""
-WITH {HISTORY}, judged AS (SELECT {DOCUMENT}, match_type_number,
+WITH {HISTORY}, checked AS (SELECT {DOCUMENT}, match_type_number,
     CASE WHEN match_type_number IS NULL THEN 'no_number' WHEN event_date IS NULL THEN 'no_date'
         WHEN first_team || second_team IS NULL THEN 'no_team' WHEN match_type IS NULL THEN 'no_format'
         WHEN venue IS NULL THEN 'no_venue' WHEN city IS NULL THEN 'no_city'
@@ -77,7 +77,7 @@ WITH {HISTORY}, judged AS (SELECT {DOCUMENT}, match_type_number,
         WHEN (toss_winner IN (SELECT team_name FROM teams)) IS NOT TRUE THEN 'unknown_toss_winner'
         WHEN winner NOT IN (SELECT team_name FROM teams) THEN 'unknown_winner' END AS reason
 FROM match_history)
-SELECT * FROM judged WHERE reason IS NOT NULL"""
+SELECT * FROM checked WHERE reason IS NOT NULL"""
 
 AUDIT_SCORE_RECONCILIATION = f"""
 WITH {HISTORY}

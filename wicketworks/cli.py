@@ -38,8 +38,7 @@ def _parser() -> ArgumentParser:
     result.add_argument("--rows", type=int, default=20, help="rows to print without --output (default: %(default)s)")
 
     command("build", _build, landing, warehouse)
-    top_up = command("top-up", _top_up, landing, warehouse)
-    top_up.add_argument("label", help="a new name for this load, or that of a failed one to resume it")
+    command("top-up", _top_up, landing, warehouse)
     watch = command("refresh", _refresh, landing, warehouse)
     watch.add_argument("--every", default=runner.REFRESH_INTERVAL, help="how often to look (default: %(default)s)")
     watch.add_argument("--until-drained", action="store_true", help="load what is there, then stop")
@@ -61,7 +60,7 @@ def _build(options: Namespace) -> None:
 
 def _top_up(options: Namespace) -> None:
     """Load new and rewritten files in one batch."""
-    build.top_up_warehouse(_landing(options), _warehouse(options), options.label)
+    build.top_up_warehouse(_landing(options), _warehouse(options))
 
 
 def _refresh(options: Namespace) -> None:

@@ -84,12 +84,15 @@ def _strictly(value: str, shape: Shape) -> str:
 
 
 def _is_doubtful(value: str, shape: Shape) -> str:
-    """A test for doubtful strings in a value; empty if the shape has no text."""
+    """A test for doubtful strings and repeated keys in a value; empty if the shape can hold neither."""
     if isinstance(shape, str):
         return f"{value} RLIKE {_DOUBTFUL}" if shape == TEXT else ""
     if isinstance(shape, list):
         test = _is_doubtful("_each", shape[0])
         return test and f"exists({value}, _each -> {test})"
     if ANY_KEY in shape:
-        return _is_doubtful(f"map_values({value})", [shape[ANY_KEY]])
-    return " OR ".join(filter(None, (_is_doubtful(f"{value}.`{name}`", part) for name, part in shape.items())))
+        repeats_a_key = f"array_distinct(map_keys({value})) <> map_keys({value})"
+        tests = [repeats_a_key, _is_doubtful(f"map_values({value})", [shape[ANY_KEY]])]
+    else:
+        tests = [_is_doubtful(f"{value}.`{name}`", part) for name, part in shape.items()]
+    return " OR ".join(filter(None, tests))

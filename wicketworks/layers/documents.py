@@ -75,7 +75,9 @@ def unnest_extras(balls: DataFrame) -> DataFrame:
 
 def unnest_wickets(balls: DataFrame) -> DataFrame:
     """One row per `wicket` in `ball.wickets`. A ball without wickets keeps one row, with nulls."""
-    entry = columns(wicket_pos="coalesce(wicket_pos, 0L)", player_out="wicket.player_out", player_out_kind="wicket.kind")
+    entry = columns(
+        wicket_pos="coalesce(wicket_pos, 0L)", player_out="wicket.player_out", player_out_kind="wicket.kind"
+    )
     return balls.selectExpr("*", "posexplode_outer(ball.wickets) AS (wicket_pos, wicket)").withColumns(entry)
 
 

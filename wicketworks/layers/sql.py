@@ -72,7 +72,7 @@ files AS (
     SELECT file_name, generate_subscripts(found, 1) AS file_row_number, modified_ts,
         sha256(file_text) AS hashkey, unnest(found) AS document
     FROM elements
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN {kind("document")} <> 'object' THEN 'not_object'
         WHEN {kind("document", "$.meta")} <> 'object' THEN 'bad_meta'
         WHEN {kind("document", "$.info")} IN ('absent', 'null') THEN 'bad_info'
@@ -82,7 +82,7 @@ files AS (
     SELECT file_name AS stg_file_name, file_row_number AS stg_file_row_number, hashkey AS stg_file_hashkey,
         modified_ts AS stg_modified_ts, json_extract(document, '$.meta') AS meta,
         json_extract(document, '$.info') AS info, json_extract(document, '$.innings') AS innings
-    FROM judged WHERE reason IS NULL
+    FROM checked WHERE reason IS NULL
 )"""
 
 
@@ -228,7 +228,8 @@ FROM raw JOIN raw_matches USING ({LOAD}) WHERE match_type_number = 4667"""
 
 EXPORT_DELIVERIES = """
 SELECT * RENAME (player_out_fielders AS fielders) FROM (
-    SELECT * REPLACE (nullif(array_to_string([one.name FOR one IN player_out_fielders], '|'), '') AS player_out_fielders)
+    SELECT * REPLACE (
+        nullif(array_to_string([one.name FOR one IN player_out_fielders], '|'), '') AS player_out_fielders)
     FROM delivery_history)"""
 
 STAR_KEY_PREVIEW = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wicketworks.functions.expressions import named
 from wicketworks.operators.keys import assign_ids
-from wicketworks.operators.lookups import attach, fits_broadcast, splittable
+from wicketworks.operators.lookups import attach, fits_broadcast, splittable, too_large
 from wicketworks.session import materialize, scratch_folder
 
 ITERATIONS_PER_CHECKPOINT = 10
@@ -23,7 +23,7 @@ def iterate(
     # With few nodes, none can have so many distinct links that its partition would need splitting.
     has_few_nodes = fits_broadcast(state)
     for done in range(1, times + 1):
-        state = step(links.join(state.hint("shuffle_hash") if has_few_nodes else splittable(state), key))
+        state = step(links.join(state.hint("shuffle_hash") if has_few_nodes else too_large(state), key))
         if done % ITERATIONS_PER_CHECKPOINT == 0 or done == times:
             state = materialize(state)
     return state

@@ -33,9 +33,14 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
+def too_large(side: DataFrame) -> DataFrame:
+    """As `splittable`, and never broadcast, however small Spark estimates the side to be."""
+    return splittable(side).hint("merge")
+
+
 def lookup_side(side: DataFrame) -> DataFrame:
     """Broadcast `side` if it is measured to be small; otherwise leave it to a skew-splitting shuffle join."""
-    return F.broadcast(side) if fits_broadcast(side) else splittable(side)
+    return F.broadcast(side) if fits_broadcast(side) else too_large(side)
 
 
 def attach(
@@ -72,7 +77,7 @@ def attach_roles(
     directories = (
         rows.selectExpr(*unit, f"inline({array(wanted.values())})")
         .distinct()
-        .join(splittable(side), list(key))
+        .join(too_large(side), list(key))
         .groupBy(*unit)
         .agg(*named(_directory=f"map_from_entries(collect_list({struct(key=struct(*key), value=value)}))"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wicketworks.functions.expressions import named
 from wicketworks.functions.measures import sums
 from wicketworks.operators.keys import assign_ids
-from wicketworks.operators.lookups import attach, fits_broadcast, splittable
+from wicketworks.operators.lookups import attach, fits_broadcast, too_large
 from wicketworks.session import materialize
 
 MAX_ITERATIONS = 2000
@@ -36,7 +36,8 @@ def pair_effects(pairs: DataFrame, penalty: float, tolerance: float, contrast: b
     ends = pairs.selectExpr(both_ways, "observations")
     totals = ends.groupBy("node").agg(*named(**sums(("observations", "outcome"))))
     nodes = materialize(assign_ids(totals, "id", ["node"]))
-    numbered = attach(attach(ends, nodes, {"node": "node"}, {"id": "id"}), nodes, {"neighbour": "node"}, {"to_id": "id"})
+    numbered = attach(ends, nodes, {"node": "node"}, {"id": "id"})
+    numbered = attach(numbered, nodes, {"neighbour": "node"}, {"to_id": "id"})
     couplings = materialize(numbered.selectExpr("id", "to_id", f"{sign} * observations AS weight"))
     equations = nodes.selectExpr("id", f"observations + {float(penalty)!r}D AS diagonal", "double(outcome) AS residual")
     effects = _conjugate_gradients(equations, couplings, penalty * tolerance)
@@ -49,7 +50,7 @@ def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residua
     An iteration is one matrix product and one aggregation; only that aggregation's five numbers are collected.
     """
     state = equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
-    as_side = F.broadcast if fits_broadcast(state.select("id", "direction")) else splittable
+    as_side = F.broadcast if fits_broadcast(state.select("id", "direction")) else too_large
     merged = named(**sums(("diagonal", "residual", "effect", "direction", "image")))
     for _ in range(MAX_ITERATIONS):
         pulls = couplings.join(as_side(state.select("id", "direction")), "id")

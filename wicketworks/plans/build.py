@@ -23,8 +23,11 @@ from wicketworks.sources.warehouse import Load, Warehouse
 def load_files(load: Load, files: DataFrame) -> None:
     """Carry files through the raw, clean, dimension and fact tables. Each step reads what the last wrote."""
     ingest.load_raw(load, files)
-    if not load.has_written(schema.MATCH_RAW):
-        return
+    if load.has_written(schema.MATCH_RAW):
+        _carry_on_from_raw(load)
+
+
+def _carry_on_from_raw(load: Load) -> None:
     documents = ingest.keep_new_matches(load, load.written(schema.MATCH_RAW))
     ingest.load_clean(load, documents)
     if load.has_written(schema.MATCH_CLEAN):
@@ -44,9 +47,11 @@ def build_warehouse(landing: Landing, warehouse: Warehouse) -> None:
     record_violations(warehouse, schema.STAR_TABLES)
 
 
-def top_up_warehouse(landing: Landing, warehouse: Warehouse, label: str | None = None) -> None:
-    """Load the files that no earlier load has dealt with. To resume a run that failed, repeat its label."""
-    load = warehouse.increment(label)
+def top_up_warehouse(landing: Landing, warehouse: Warehouse) -> None:
+    """Finish the last load, in case it was interrupted, and then load the files that none has dealt with."""
+    if last_load := warehouse.last_load(schema.MATCH_RAW):
+        _carry_on_from_raw(last_load)
+    load = warehouse.increment()
     load_files(load, landing.read(ingest.not_yet_loaded(load, landing.listing())))
 
 

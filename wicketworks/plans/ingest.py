@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wicketworks import schema
-from wicketworks.functions.expressions import first_label, named
+from wicketworks.functions.expressions import columns, first_label, named
 from wicketworks.layers import clean, raw, revisions
 from wicketworks.layers.history import History, of_loads
 from wicketworks.operators.constraints import any_null
@@ -27,11 +27,13 @@ def not_yet_loaded(load: Load, files: DataFrame) -> DataFrame:
     tables = [table for table in (schema.MATCH_RAW, schema.REJECTED_DOCUMENTS) if not load.starts_empty(table)]
     if not tables:
         return files
-    key = ["file_name", "modified_ts"]
-    traces = stack(load.before(table).select("stg_file_name", "stg_modified_ts") for table in tables).toDF(*key)
+    # Spark's file stream reports times only to the millisecond.
+    key = {"file_name": "file_name", "millis": "unix_millis(timestamp(modified_ts))"}
+    traces = stack(load.before(table).selectExpr("stg_file_name", "stg_modified_ts") for table in tables)
+    traces = traces.toDF("file_name", "modified_ts").select(*named(**key))
     # Filtering the history by the files' names spares both the history and the files' contents a shuffle.
-    seen = traces.join(lookup_side(materialize(files.select(*key))), key, "left_semi").distinct()
-    return files.join(lookup_side(materialize(seen)), key, "left_anti")
+    seen = traces.join(lookup_side(materialize(files.select(*named(**key)))), list(key), "left_semi").distinct()
+    return files.withColumns(columns(**key)).join(lookup_side(materialize(seen)), list(key), "left_anti").drop("millis")
 
 
 def load_raw(load: Load, files: DataFrame) -> None:
@@ -55,8 +57,8 @@ def load_clean(load: Load, documents: DataFrame, tables: Sequence[Table] = schem
 
 def sort_documents(load: Load, documents: DataFrame) -> None:
     """Write each match's first document to one table and all others, with their status, to another."""
-    judged = documents.join(lookup_side(materialize(revisions.classify(documents))), list(LOAD))
-    load.write_split(schema.FIRST_DOCUMENTS, judged, "status <> 'first'", schema.DUPLICATE_DOCUMENTS)
+    labelled = documents.join(lookup_side(materialize(revisions.classify(documents))), list(LOAD))
+    load.write_split(schema.FIRST_DOCUMENTS, labelled, "status <> 'first'", schema.DUPLICATE_DOCUMENTS)
 
 
 def merge_revisions(

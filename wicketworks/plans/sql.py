@@ -55,7 +55,7 @@ FROM loadable"""
 
 LOAD_REJECTS = f"""
 WITH {LANDING}
-SELECT file_name, file_row_number, modified_ts, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, file_row_number, modified_ts, reason FROM checked WHERE reason IS NOT NULL
 UNION ALL SELECT file_name, 0, modified_ts, 'invalid_json' FROM files WHERE content IS NULL"""
 
 BUILD_CLEAN_LAYER = f"WITH {RAW} " + " UNION ALL ".join(

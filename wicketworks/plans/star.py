@@ -15,7 +15,6 @@ from wicketworks.schema import (
     DATE_DIM,
     DELIVERY_FACT,
     MATCH_FACT,
-    MATCH_NUMBER,
     MATCH_TYPE_DIM,
     PLAYER_DIM,
     REFEREE_DIM,

@@ -104,8 +104,8 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dismissals_off_strike(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wickets that fell to someone other than the batter on strike, or that lack a kind."""
-    deliveries = History.at(spark, data_dir).deliveries
-    return deliveries.where(f"{IS_WICKET} AND NOT (player_out = batter AND player_out_kind IS NOT NULL)").select(*_WICKET)
+    wickets = History.at(spark, data_dir).deliveries.where(IS_WICKET)
+    return wickets.where("NOT (player_out = batter AND player_out_kind IS NOT NULL)").select(*_WICKET)
 
 
 def wicket_fielders(spark: SparkSession, data_dir: str) -> DataFrame:

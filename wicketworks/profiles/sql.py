@@ -30,7 +30,7 @@ FROM landed_files GROUP BY ALL"""
 DOCUMENTS_PER_FILE = f"""
 WITH {LANDING}
 SELECT file_name AS stg_file_name, count(*) AS documents, count(*) FILTER (reason IS NULL) AS loadable
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 BULK_FILE_CONTENTS = f"""
 WITH {LANDING}
@@ -165,7 +165,8 @@ WITH {HISTORY}
 SELECT {_WICKET} FROM all_deliveries WHERE is_wicket AND (player_out <> batter OR player_out_kind IS NULL)"""
 
 WICKET_FIELDERS = f"""
-WITH {HISTORY} SELECT {_WICKET}, to_json(player_out_fielders)::VARCHAR AS fielders FROM all_deliveries WHERE is_wicket"""
+WITH {HISTORY}
+SELECT {_WICKET}, to_json(player_out_fielders)::VARCHAR AS fielders FROM all_deliveries WHERE is_wicket"""
 
 # Steps of a star schema load
 

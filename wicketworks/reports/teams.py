@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from wicketworks.functions import cricket
 from wicketworks.functions.cricket import HAS_TWO_SIDES, IS_BALL, IS_EXTRAS_ENTRY, is_a_side
 from wicketworks.functions.dates import is_weekend
-from wicketworks.functions.expressions import columns, named, one_of, over, struct
+from wicketworks.functions.expressions import columns, named, one_of, struct
 from wicketworks.functions.measures import count, or_na, ratio, sums, total
 from wicketworks.layers.facts import attach_side
 from wicketworks.layers.history import History
+from wicketworks.operators.ranks import with_standing
 from wicketworks.operators.sequences import collapse_runs
 from wicketworks.schema import MATCH_LOAD, MATCH_NUMBER
 
@@ -71,8 +72,7 @@ def points_table(history: History) -> DataFrame:
         points=f"sum({POINTS})",
         net_run_rate=f"{cricket.STANDARD_OVER} * ({scored} - {conceded})",
     )
-    standing = f"bigint(rank() {over(COMPETITION, ['points DESC', 'won DESC'])})"
-    return sides.groupBy(*COMPETITION, "team").agg(*record).withColumns(columns(standing=standing))
+    return with_standing(sides.groupBy(*COMPETITION, "team").agg(*record), COMPETITION, ["points", "won"])
 
 
 def toss_impact(history: History) -> DataFrame:

@@ -16,11 +16,10 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets a task write a table and its quarantine at once, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Ball-by-ball Parquet expands tenfold or more. So a file of a few megabytes is worth splitting, and is too
-    # large to broadcast, whereas a size that adaptive execution has measured can be trusted.
+    # Ball-by-ball Parquet expands tenfold or more: a file of a few megabytes is worth splitting, and is too
+    # large to broadcast.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "10",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Most groups are keyed by file and player names, for which the first-level hash map costs more than it saves.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Lets the equal stages of an iterative job share their compiled code.
@@ -28,18 +27,22 @@ SQL_DEFAULTS = {
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Settings that only the creator of a session can make, or should.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The monitors keep a row of state per document, which belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # One refresh compiles about 300 classes, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def create_session(app_name: str = "wicketworks") -> SparkSession:
     """The session of the command line. Master, memory and partition counts come from `spark-submit`."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
-    )
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

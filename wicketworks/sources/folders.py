@@ -13,7 +13,8 @@ class Folders:
     """The file system that holds `root`, with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(root)).toString().rstrip("/")
 
@@ -25,7 +26,10 @@ class Folders:
         if not self.exists(folder):
             return []
         entries = self._files.listStatus(self._path(folder))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # They are fetched as one text, `{path,path}`, since a call into the JVM costs more than listing an entry.
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(path.rpartition("/")[2] for path in listed[1:-1].split(f",{self._files.getScheme()}:") if path)
 
     def create(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

@@ -24,6 +24,8 @@ from wicketworks.sources.folders import Folders
 
 # Kinds of part: more rows, new content for the whole table, and the same content in fewer files.
 ADDED, REPLACED, COMPACTED = "added", "replaced", "compacted"
+# Dimensions and keyed summaries are read in full by every load, so they are compacted beyond this many parts.
+MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,11 @@ class Warehouse:
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         return Load(self, ADDED, label or uuid.uuid4().hex)
 
+    def last_load(self, table: Table) -> Load | None:
+        """The load that wrote the table last, unless the table is empty or has been compacted since."""
+        parts = self.parts(table)
+        return Load(self, parts[-1].kind, parts[-1].label) if parts and parts[-1].kind != COMPACTED else None
+
     def read(self, table: Table) -> DataFrame:
         return self.read_parts(table, _live(self.parts(table)))
 
@@ -140,6 +147,8 @@ class Load:
         """Write `rows` with the table's declared columns. An increment without rows leaves no part."""
         if self.has_written(table):
             return
+        if (table.natural_key or table.upsert_key) and len(self._earlier_parts(table)) >= MAX_PARTS:
+            self.warehouse.compact(table)
         with self.warehouse.folders.temporary("staging") as staging:
             staged = f"{staging}/rows"
             conform(rows, table).write.parquet(staged)

@@ -42,8 +42,9 @@ def start(
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until the queries end. If one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
