@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.samples import delivery_row, frame, header_row, history, roster_row
+from tests.samples import ball, delivery_row, document, frame, header_row, history, innings, land, roster_row
 from tests.support import assert_same, counts, failing_at, published, rows, run_sql
 from wicketworks import schema
 from wicketworks.audits.constraints import declared_violations
@@ -134,6 +134,16 @@ def test_a_stop_between_the_facts_is_made_good_and_a_further_run_adds_nothing(aw
     assert counts(warehouse, [MATCH_FACT, DELIVERY_FACT]) == {"match_fact": 4, "delivery_fact": 4}
 
 
+def test_revisions_reach_the_facts_without_moving_any_id(landing, landing_root, warehouse):
+    corrected = document(1, ("Adders", "Wrens"), [innings("Adders", [ball(runs=6)])], revision=2)
+    land(landing_root, "all.json", [document(1), document(2), corrected, document(1)])
+    build.build_warehouse(landing, warehouse)
+    assert rows(build.apply_revisions(warehouse)) == [(1, "updated"), (2, "kept")]
+    assert rows(warehouse.read(TEAM_DIM)) == [(1, "Otters"), (2, "Wrens"), (3, "Adders")]
+    scoreboard = rows(views.scoreboard(warehouse.read), "match_id", "winner", "score_a", "delivery_rows")
+    assert scoreboard == [(1, "Adders", 6, 1), (2, "Otters", 4, 2)]
+
+
 def test_each_kind_of_violation_is_counted(spark):
     player = {"player_id": 1, "team_id": 1, "player_name": "Ann"}
     delivery = {"match_id": 5, "batter_id": 2, "bowler_id": 0}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import failing_at, published, rows, settings
@@ -89,6 +90,13 @@ def test_a_dimension_compacts_itself(spark, warehouse, monkeypatch):
     assert [part.kind for part in warehouse.parts(members)] == ["added", "added", "compacted", "added"]
 
 
+def test_documents_are_stored_in_small_row_groups(spark, warehouse, tmp_path):
+    documents = Table("test", "documents", bigints("id"), holds_documents=True)
+    warehouse.rebuild().write(documents, spark.range(0, 600, 1, 1))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 3
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(session.scratch_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

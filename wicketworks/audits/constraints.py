@@ -12,10 +12,11 @@ from wicketworks import schema
 from wicketworks.functions.expressions import array, columns, literal, named, over
 from wicketworks.functions.measures import count, only_if, or_zero, total
 from wicketworks.layers import clean, legacy
-from wicketworks.layers.facts import ReadTable, listed_for
+from wicketworks.layers.facts import listed_for
 from wicketworks.operators import constraints
 from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import MATCH_LOAD, MATCH_NUMBER, Table
+from wicketworks.sources.warehouse import ReadTable
 
 # Header columns that the match fact needs for its required keys and texts.
 NEEDED_BY_MATCH_FACT = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketworks import schema
-from wicketworks.audits import arrivals, constraints, reconciliation
+from wicketworks.audits import arrivals, constraints, plausibility, reconciliation
 from wicketworks.layers.history import History
 from wicketworks.operators.sets import labelled, stack
 from wicketworks.sources.extract import EXPORTED_AS, open_tables
@@ -58,6 +58,21 @@ def audit_shared_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.shared_names(History.at(spark, data_dir))
 
 
+def audit_outscored_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find matches whose declared winner didn't score more runs than the loser."""
+    return plausibility.outscored_winners(History.at(spark, data_dir))
+
+
+def audit_over_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find overs with more or fewer legal balls than the match's rules allow."""
+    return plausibility.miscounted_overs(History.at(spark, data_dir))
+
+
+def audit_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rare spellings of team names, each of which would become a team of its own."""
+    return plausibility.misspelt_teams(History.at(spark, data_dir).headers)
+
+
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift by counting the fields that raw documents really carry."""
     return arrivals.field_census(open_tables(spark, data_dir).read(schema.MATCH_RAW))

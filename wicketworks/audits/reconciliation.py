@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wicketworks.functions.cricket import IS_BALL
+from wicketworks.functions.cricket import IS_BALL, folded
 from wicketworks.functions.expressions import array, columns, first_label, named
 from wicketworks.functions.measures import count, or_zero, total
 from wicketworks.layers.dimensions import teams
@@ -24,7 +24,6 @@ DROP_REASONS = {
     "unknown_toss_winner": "toss_winner_is_team IS NULL",
     "unknown_winner": "winner_is_team IS NULL",
 }
-_FOLDED_NAME = "replace(lower(player_name), ' ')"
 
 
 def dropped_matches(history: History) -> DataFrame:
@@ -63,7 +62,7 @@ def unlisted_players(history: History) -> DataFrame:
     `suggestion` is a listed name that differs only in case and spaces.
     """
     listed = history.rosters.select(MATCH_NUMBER, "player_name").distinct()
-    suggestions = listed.groupBy(MATCH_NUMBER, *named(folded=_FOLDED_NAME)).agg(
+    suggestions = listed.groupBy(MATCH_NUMBER, *named(folded=folded("player_name"))).agg(
         *named(suggestion="min(player_name)")
     )
     return (
@@ -71,7 +70,7 @@ def unlisted_players(history: History) -> DataFrame:
         .groupBy(MATCH_NUMBER, "player_name")
         .agg(*named(mentions="count(*)"))
         .join(listed, [MATCH_NUMBER, "player_name"], "left_anti")
-        .withColumns(columns(folded=_FOLDED_NAME))
+        .withColumns(columns(folded=folded("player_name")))
         .join(suggestions, [MATCH_NUMBER, "folded"], "left")
         .drop("folded")
     )

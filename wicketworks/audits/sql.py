@@ -110,6 +110,28 @@ WITH shared AS (
 SELECT *, (SELECT count(*) FROM delivery_history WHERE player_name IN (bowler, batter, non_striker)) AS delivery_rows
 FROM shared"""
 
+AUDIT_OUTSCORED_WINNERS = f"""
+WITH {HISTORY}
+SELECT match_id, winner, {total("total", "is_ball AND country = winner")} AS winner_score,
+    {total("total", "is_ball AND fielding = winner")} AS loser_score
+FROM deliveries WHERE first_team <> second_team
+GROUP BY ALL HAVING winner_score <= loser_score AND bool_or(fielding = winner)"""
+
+AUDIT_OVER_LENGTHS = f"""
+WITH {HISTORY}
+SELECT match_id, innings_no, over_no, count(*) FILTER (is_ball AND is_legal) AS legal_balls,
+    ifnull(balls_per_over, 6) AS expected_balls
+FROM deliveries GROUP BY match_id, innings_no, over_no, balls_per_over
+QUALIFY legal_balls <> expected_balls
+    AND (legal_balls > expected_balls OR over_no < max(over_no) OVER (PARTITION BY match_id, innings_no))"""
+
+AUDIT_TEAM_SPELLINGS = """
+SELECT team_name, count(*) AS headers,
+    first(team_name) OVER (PARTITION BY replace(lower(team_name), ' ', '') ORDER BY headers DESC, team_name)
+        AS usual_name
+FROM (SELECT unnest([first_team, second_team]) AS team_name FROM match_history)
+GROUP BY team_name QUALIFY team_name <> usual_name"""
+
 DOCUMENT_FIELD_CENSUS = f"""
 WITH {RAW}, objects AS (
     SELECT {LOAD}, 'meta' AS place, meta AS object FROM raw

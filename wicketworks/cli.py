@@ -43,6 +43,7 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--every", default=runner.REFRESH_INTERVAL, help="how often to look (default: %(default)s)")
     watch.add_argument("--until-drained", action="store_true", help="load what is there, then stop")
     watch.add_argument("--max-files-per-batch", type=int)
+    command("revise", _revise, warehouse, result)
     command("audit", _audit, warehouse, result)
     command("compact", _compact, warehouse)
     command("sql", _sql, warehouse, result).add_argument("statement")
@@ -71,6 +72,11 @@ def _refresh(options: Namespace) -> None:
     )
 
 
+def _revise(options: Namespace) -> None:
+    """Replace re-sent matches by their latest revisions, and list them."""
+    _deliver(build.apply_revisions(_warehouse(options)).where("change <> 'kept'"), options)
+
+
 def _audit(options: Namespace) -> None:
     """Check all declared constraints, and record the violations."""
     warehouse = _warehouse(options)

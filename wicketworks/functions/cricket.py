@@ -31,6 +31,11 @@ RUNS_CONCEDED = f"({or_zero(only_if(IS_BALL, 'runs'))} + {or_zero(only_if(IS_BOW
 HAS_TWO_SIDES = "first_team <> second_team"
 
 
+def folded(name: str) -> str:
+    """A name without case and spaces, the usual differences between spellings of one team or player."""
+    return f"replace(lower({name}), ' ')"
+
+
 def is_a_side(team: str) -> str:
     return f"{team} IN (first_team, second_team)"
 

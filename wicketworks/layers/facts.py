@@ -5,7 +5,7 @@ The builders get the dimensions from a function `members`, which must give one r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,7 @@ from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.measures import count, only_if, or_na, or_nothing, or_zero, sums, total
 from wicketworks.operators.lookups import attach, attach_roles, lookup_side
 from wicketworks.schema import MATCH_LOAD, MATCH_NUMBER, SIDE_LIMITS, SIDE_MEASURES, SIDES, Table, side_column
-
-ReadTable = Callable[[Table], DataFrame]
+from wicketworks.sources.warehouse import ReadTable
 
 # The keys of the match fact, each with its dimension and the header columns that hold the natural key.
 MATCH_KEYS = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 from wicketworks.functions.cricket import FIELDING_SIDE
 from wicketworks.functions.expressions import named
 from wicketworks.operators.versions import first_per_key
-from wicketworks.schema import (
-    DELIVERY_CLEAN,
-    LOAD,
-    MATCH_CLEAN,
-    MATCH_LOAD,
-    MATCH_NUMBER,
-    PLAYER_CLEAN,
-    SIDES,
-    Table,
-)
+from wicketworks.schema import DELIVERY_CLEAN, LOAD, MATCH_CLEAN, MATCH_LOAD, MATCH_NUMBER, PLAYER_CLEAN, SIDES
 from wicketworks.sources.extract import open_tables
+from wicketworks.sources.warehouse import ReadTable
 
 
 class History:
@@ -31,7 +23,7 @@ class History:
     load together, so one join key never holds more than one document's rows, however often a match is sent.
     """
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    def __init__(self, read: ReadTable):
         self.read = read
 
     @classmethod

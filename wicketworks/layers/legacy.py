@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from wicketworks import schema
 from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.measures import or_nothing, or_zero, sums
-from wicketworks.layers.facts import MATCH_KEYS, ReadTable, with_keys
+from wicketworks.layers.facts import MATCH_KEYS, with_keys
 from wicketworks.operators.lookups import attach, lookup_side, splittable
 from wicketworks.schema import MATCH_NUMBER, PLAYER_ROLES, SIDES, side_column
+from wicketworks.sources.warehouse import ReadTable
 
 # What the legacy match fact states for every match, whatever its referee and format.
 FIXED_VALUES = {"referee_id": "0L", "total_overs": "50L", "balls_per_over": "6L"}

@@ -8,9 +8,9 @@ from wicketworks import schema
 from wicketworks.functions.expressions import named
 from wicketworks.functions.measures import or_zero
 from wicketworks.layers.dimensions import with_team_names
-from wicketworks.layers.facts import ReadTable
 from wicketworks.operators.lookups import attach, lookup_side
 from wicketworks.schema import PLAYER_ROLES, SIDE_LIMITS, SIDES, side_column
+from wicketworks.sources.warehouse import ReadTable
 
 # Each key of the match fact, with its dimension and the attributes it stands for under their shown names.
 _MATCH_ATTRIBUTES = {

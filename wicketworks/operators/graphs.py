@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wicketworks.functions.expressions import named
 from wicketworks.operators.keys import assign_ids
 from wicketworks.operators.lookups import attach, fits_broadcast, splittable, too_large
-from wicketworks.session import materialize, scratch_folder
+from wicketworks.session import materialize, materialize_as_table
 
 ITERATIONS_PER_CHECKPOINT = 10
 # The id of the extra node through which PageRank hands out the share that all nodes get alike.
@@ -69,14 +69,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014) flatten even a long chain in a few iterations.
     """
     one, other = links.columns
-    forest = _stored(_pointing_down(links.select(*named(node=one, root=other))))
+    forest = materialize_as_table(_pointing_down(links.select(*named(node=one, root=other))))
     while not _is_flat(forest):
         both_ways = forest.selectExpr("stack(2, node, root, root, node) AS (node, root)")
         large_star = _with_least(both_ways).where("root > node").selectExpr("root AS node", "least AS root")
-        small_star = _with_least(_stored(large_star.distinct())).selectExpr(
+        small_star = _with_least(materialize_as_table(large_star.distinct())).selectExpr(
             "explode(array(node, root)) AS node", "least AS root"
         )
-        forest = _stored(_pointing_down(small_star))
+        forest = materialize_as_table(_pointing_down(small_star))
     return forest
 
 
@@ -96,10 +96,3 @@ def _is_flat(forest: DataFrame) -> bool:
     roles = forest.selectExpr("stack(2, node, 1, root, 0) AS (node, points)")
     counts = roles.groupBy("node").agg(*named(points="sum(points)", mentions="count(*)"))
     return counts.where("points > 0 AND mentions > 1").isEmpty()
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a table. Unlike a checkpoint it resets size estimates, which self-joins multiply."""
-    folder = scratch_folder(rows.sparkSession, "links")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

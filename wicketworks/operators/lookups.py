@@ -43,6 +43,17 @@ def lookup_side(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else too_large(side)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose `key` isn't wanted, as far as that takes no shuffle; a later join must drop the rest.
+
+    The range of the wanted keys reaches the scan, which lets Parquet skip whole row groups of a long history.
+    """
+    keys = wanted.select(key)
+    lowest, highest = keys.selectExpr(f"min({key})", f"max({key})").collect()[0]
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    return in_range.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else in_range
+
+
 def attach(
     rows: DataFrame, side: DataFrame, on: Mapping[str, str], take: Mapping[str, str], how: str = "left"
 ) -> DataFrame:

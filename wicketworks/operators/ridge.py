@@ -9,7 +9,7 @@ from wicketworks.functions.expressions import named
 from wicketworks.functions.measures import sums
 from wicketworks.operators.keys import assign_ids
 from wicketworks.operators.lookups import attach, fits_broadcast, too_large
-from wicketworks.session import materialize
+from wicketworks.session import materialize, materialize_as_table
 
 MAX_ITERATIONS = 2000
 _INNER_PRODUCTS = (
@@ -35,10 +35,10 @@ def pair_effects(pairs: DataFrame, penalty: float, tolerance: float, contrast: b
     both_ways = f"stack(2, one, other, outcome, other, one, {sign} * outcome) AS (node, neighbour, outcome)"
     ends = pairs.selectExpr(both_ways, "observations")
     totals = ends.groupBy("node").agg(*named(**sums(("observations", "outcome"))))
-    nodes = materialize(assign_ids(totals, "id", ["node"]))
+    nodes = materialize_as_table(assign_ids(totals, "id", ["node"]))
     numbered = attach(ends, nodes, {"node": "node"}, {"id": "id"})
     numbered = attach(numbered, nodes, {"neighbour": "node"}, {"to_id": "id"})
-    couplings = materialize(numbered.selectExpr("id", "to_id", f"{sign} * observations AS weight"))
+    couplings = materialize_as_table(numbered.selectExpr("id", "to_id", f"{sign} * observations AS weight"))
     equations = nodes.selectExpr("id", f"observations + {float(penalty)!r}D AS diagonal", "double(outcome) AS residual")
     effects = _conjugate_gradients(equations, couplings, penalty * tolerance)
     return nodes.join(effects, "id").select("node", "observations", "effect")

@@ -24,21 +24,38 @@ def collapse_runs(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     """
     chunk = [*group, order[0]]
     within, across = over(chunk, order), over(group, order[:1])
-    steps = columns(
-        _at=struct(*order), _next=f"lead({struct(*order)}) {within}", _changed=f"{value} <> lag({value}) {within}"
+    neighbours = columns(
+        _at=struct(*order),
+        _next=f"lead({struct(*order)}) {within}",
+        _head=f"first({struct(at=struct(*order), value=value)}) {within}",
+        _opens=f"{value} <> lag({value}) {within}",
+        _closes=f"{value} <> lead({value}) {within}",
+        _position=f"row_number() {within}",
     )
-    scanned = rows.withColumns(steps).withColumns(columns(_changes=f"count_if(_changed) {within}"))
-    summary = named(head=f"min({struct('_at', value)})", tail=f"max_by({value}, _at)", changes="max(_changes)")
-    context = (
-        scanned.groupBy(*chunk)
-        .agg(*summary)
-        .withColumns(columns(new_runs=f"changes + IF(head.{value} <=> lag(tail) {across}, 0, 1)"))
-        .select(*chunk, *named(_first_run=f"sum(new_runs) {across} - changes", _after=f"lead(head._at) {across}"))
+    scanned = rows.withColumns(neighbours).withColumns(columns(_changes=f"count_if(_opens) {within}"))
+
+    # A chunk's last row is its summary.
+    borders = columns(
+        _chunk_opens=f"NOT (_head.value <=> lag({value}) {across})",
+        _chunk_closes=f"NOT ({value} <=> lead(_head.value) {across})",
+        _after=f"lead(_head.at) {across}",
+        _rows_before=f"sum(_position) {across} - _position",
     )
+    first_run = f"sum(_changes + int(_chunk_opens)) {across} - _changes AS _first_run"
+    context = scanned.where("_next IS NULL").withColumns(borders).selectExpr(*chunk, *borders, first_run)
+
     run = named(
-        length="count(*)", opening="min(_at)", closing="max(_at)", successor="max_by(coalesce(_next, _after), _at)"
+        length="max(_rows_before + _position) - min(_rows_before + _position) + 1",
+        opening="min(_at)",
+        closing="max(_at)",
+        successor="max_by(coalesce(_next, _after), _at)",
+    )
+    return (
+        scanned.join(context, chunk)
+        .where("coalesce(_opens, _chunk_opens) OR coalesce(_closes, _chunk_closes)")
+        .groupBy(*group, *named(run_no="_first_run + _changes"), value)
+        .agg(*run)
     )
-    return scanned.join(context, chunk).groupBy(*group, *named(run_no="_first_run + _changes"), value).agg(*run)
 
 
 def with_trail(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, depth: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +11,14 @@ from wicketworks.audits.constraints import declared_violations
 from wicketworks.functions.expressions import columns
 from wicketworks.functions.measures import only_if
 from wicketworks.layers.clean import RESULT_DECLARED
-from wicketworks.layers.documents import officials
+from wicketworks.layers.documents import officials, with_info
 from wicketworks.layers.history import History
+from wicketworks.operators.lookups import lookup_side
 from wicketworks.plans import ingest, star
-from wicketworks.schema import Table
+from wicketworks.schema import MATCH_NUMBER, Table
+from wicketworks.session import materialize
 from wicketworks.sources.landing import Landing
-from wicketworks.sources.warehouse import Load, Warehouse
+from wicketworks.sources.warehouse import Load, ReadTable, Warehouse
 
 
 def load_files(load: Load, files: DataFrame) -> None:
@@ -31,14 +32,13 @@ def _carry_on_from_raw(load: Load) -> None:
     documents = ingest.keep_new_matches(load, load.written(schema.MATCH_RAW))
     ingest.load_clean(load, documents)
     if load.has_written(schema.MATCH_CLEAN):
-        star.load_star(load, History(partial(_read_back, load)), officials(documents))
+        star.load_star(load, _as_loaded(load.written), officials(documents))
 
 
-def _read_back(load: Load, table: Table) -> DataFrame:
-    """A clean table without the placeholder for "no winner", which a team could be named like."""
-    if table is not schema.MATCH_CLEAN:
-        return load.written(table)
-    return load.written(table).withColumns(columns(winner=only_if(f"match_result = '{RESULT_DECLARED}'", "winner")))
+def _as_loaded(read: ReadTable) -> History:
+    """Clean tables that came from documents, without the placeholder for "no winner": a team may be called NA."""
+    winner = columns(winner=only_if(f"match_result = '{RESULT_DECLARED}'", "winner"))
+    return History(lambda table: read(table).withColumns(winner) if table is schema.MATCH_CLEAN else read(table))
 
 
 def build_warehouse(landing: Landing, warehouse: Warehouse) -> None:
@@ -55,6 +55,20 @@ def top_up_warehouse(landing: Landing, warehouse: Warehouse) -> None:
     load_files(load, landing.read(ingest.not_yet_loaded(load, landing.listing())))
 
 
+def apply_revisions(warehouse: Warehouse) -> DataFrame:
+    """Let each re-sent match's latest revision replace it in the clean tables and facts. No id changes.
+
+    Returns each `match_id` with its `change`.
+    """
+    resent = warehouse.read(schema.SKIPPED_DOCUMENTS).select(MATCH_NUMBER).distinct()
+    numbered = with_info(warehouse.read(schema.MATCH_RAW).selectExpr("*", "info AS info_text"))
+    versions = numbered.join(lookup_side(resent), MATCH_NUMBER, "left_semi")
+    documents = materialize(versions.selectExpr("meta", "info_text AS info", "innings", *schema.LINEAGE))
+    changes = ingest.merge_revisions(warehouse.rebuild(), History(warehouse.read), documents)
+    star.load_star(warehouse.increment(), _as_loaded(warehouse.read), officials(documents), warehouse.rebuild())
+    return changes
+
+
 def build_clean_layer(documents: DataFrame, warehouse: Warehouse) -> None:
     """Replace the clean tables with all given documents, re-sent ones too, and record the violations."""
     ingest.load_clean(warehouse.rebuild(), documents)

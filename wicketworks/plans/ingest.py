@@ -14,7 +14,7 @@ from wicketworks.layers.history import History, of_loads
 from wicketworks.operators.constraints import any_null
 from wicketworks.operators.lookups import lookup_side
 from wicketworks.operators.sets import stack
-from wicketworks.schema import LOAD, MATCH_CLEAN, MATCH_NUMBER, Table
+from wicketworks.schema import LOAD, MATCH_CLEAN, MATCH_LOAD, MATCH_NUMBER, Table
 from wicketworks.session import concurrently, materialize
 from wicketworks.sources.warehouse import Load
 
@@ -69,13 +69,16 @@ def merge_revisions(
     `load` must be a rebuild, and may be of the warehouse that `stored` reads. Returns each `match_id` with
     its `change`: inserted, updated or kept.
     """
+    if load.adds:
+        raise ValueError("a merge rewrites its tables, so it needs a rebuild")
     latest = materialize(revisions.latest_revisions(documents))
     incoming = documents.join(lookup_side(latest.select(*LOAD)), list(LOAD), "left_semi")
     numbers = latest.selectExpr(MATCH_NUMBER, "true AS is_incoming")
-    untouched = stored.matches.join(numbers, MATCH_NUMBER, "left_anti")
+    untouched = materialize(stored.matches.join(numbers, MATCH_NUMBER, "left_anti"))
+    untouched_loads = lookup_side(untouched.select(*MATCH_LOAD))
 
     def merge(table: Table) -> None:
-        kept = untouched if table is MATCH_CLEAN else of_loads(stored.read(table), untouched)
+        kept = untouched if table is MATCH_CLEAN else of_loads(stored.read(table), untouched_loads)
         _write_clean(load, table, kept.unionByName(clean.FLATTEN[table](incoming)))
 
     concurrently(load.spark, *(partial(merge, table) for table in tables))

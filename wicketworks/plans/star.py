@@ -10,11 +10,13 @@ from wicketworks import schema
 from wicketworks.layers import dimensions, facts, legacy
 from wicketworks.layers.history import History, of_loads
 from wicketworks.operators.keys import assign_ids, highest_id
+from wicketworks.operators.lookups import narrowed_to
 from wicketworks.operators.sets import stack
 from wicketworks.schema import (
     DATE_DIM,
     DELIVERY_FACT,
     MATCH_FACT,
+    MATCH_NUMBER,
     MATCH_TYPE_DIM,
     PLAYER_DIM,
     REFEREE_DIM,
@@ -94,18 +96,19 @@ def load_dimensions(
     concurrently(load.spark, *jobs)
 
 
-def load_star(load: Load, history: History, officials: DataFrame | None = None) -> None:
+def load_star(load: Load, history: History, officials: DataFrame | None = None, fact_load: Load | None = None) -> None:
     """Load all six dimensions and then both facts with the first loads in `history`.
 
-    Without `officials`, the referee dimension gets just the match referees that the headers name.
+    Without `officials`, the referee dimension gets just the match referees that the headers name. A separate
+    `fact_load` lets the facts be replaced while the dimensions are only extended.
     """
-    matches, deliveries, members = materialize(history.matches), history.deliveries, partial(stored_members, load)
-    rosters = of_loads(history.rosters, matches)
-    load_dimensions(load, matches, rosters, matches if officials is None else officials)
+    matches = materialize(history.matches)
+    load_dimensions(load, matches, of_loads(history.rosters, matches), matches if officials is None else officials)
+    deliveries, members, write = history.deliveries, partial(stored_members, load), (fact_load or load).write
     concurrently(
         load.spark,
-        lambda: load.write(MATCH_FACT, facts.match_fact(matches, deliveries, members)),
-        lambda: load.write(DELIVERY_FACT, facts.delivery_fact(matches, deliveries, members)),
+        lambda: write(MATCH_FACT, facts.match_fact(matches, deliveries, members)),
+        lambda: write(DELIVERY_FACT, facts.delivery_fact(matches, deliveries, members)),
     )
 
 
@@ -119,7 +122,8 @@ def load_match_fact(load: Load, history: History, ledger: DataFrame | None = Non
     """Add the matches that the match fact lacks, with their dimension members. Nothing is updated."""
     matches = materialize(pending_matches(load, MATCH_FACT, history.matches, ledger))
     load_dimensions(load, matches, officials=matches)
-    load.write(MATCH_FACT, facts.match_fact(matches, history.deliveries, partial(stored_members, load)))
+    deliveries = narrowed_to(history.deliveries, matches, MATCH_NUMBER) if load.adds else history.deliveries
+    load.write(MATCH_FACT, facts.match_fact(matches, deliveries, partial(stored_members, load)))
 
 
 def load_delivery_fact(load: Load, history: History, ledger: DataFrame | None = None) -> None:

@@ -45,7 +45,9 @@ def over_states(history: History, where: str = "true", header: Sequence[str] = (
     }
     so_far = over(_INNINGS, ["over_no"])
     running = {name: f"sum({of}) {so_far}" for name, of in zip(("score", "wickets", "legal_balls"), measures)}
-    return history.tally(["innings_no", "over_no"], measures, where, header).withColumns(columns(**running))
+    overs = history.tally(["innings_no", "over_no"], measures, where, header)
+    # Keeping each match together lets callers add windows over both innings without another shuffle.
+    return overs.repartition(*MATCH_LOAD).withColumns(columns(**running))
 
 
 def over_progression(history: History) -> DataFrame:

@@ -15,7 +15,8 @@ def team_spells(history: History) -> DataFrame:
     """A dated history of the teams that each name was listed for, clubs and nations apart."""
     player, order = ["player_name", "team_type"], ["event_date", "match_id", "country"]
     appearances = history.counted(history.rosters, "event_date", "team_type").select(*player, *order)
-    distinct = appearances.dropna().distinct().selectExpr("*", "country AS team")
+    # Partitioned by day, the appearances are deduplicated and scanned after the same shuffle.
+    distinct = appearances.dropna().repartition(*player, "event_date").distinct().selectExpr("*", "country AS team")
     spell = named(
         spell_no="run_no",
         team="team",

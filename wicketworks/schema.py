@@ -38,6 +38,7 @@ class Table:
     limits: Mapping[str, int] = field(default_factory=dict)
     upsert_key: tuple[str, ...] = ()
     live_if: str | None = None
+    holds_documents: bool = False
 
     @property
     def ddl(self) -> str:
@@ -73,10 +74,12 @@ LANDED_FILES = Table(
     "land", "landed_files", {"file_name": "string", "modified_ts": "timestamp_ntz", "file_text": "string"}
 )
 # The three roots are JSON text, so fields that nothing reads yet are kept too.
-MATCH_RAW = Table("raw", "match_raw_tbl", {**strings(*ROOTS), **LINEAGE}, required=(*ROOTS, *LINEAGE))
+MATCH_RAW = Table(
+    "raw", "match_raw_tbl", {**strings(*ROOTS), **LINEAGE}, required=(*ROOTS, *LINEAGE), holds_documents=True
+)
 _SORTED_DOCUMENT = {**MATCH_RAW.columns, MATCH_NUMBER: "bigint", **strings("status", "first_file_name")}
-FIRST_DOCUMENTS = Table("raw", "first_documents", _SORTED_DOCUMENT, primary_key=MATCH_NUMBER)
-DUPLICATE_DOCUMENTS = Table("raw", "duplicate_documents", _SORTED_DOCUMENT)
+FIRST_DOCUMENTS = Table("raw", "first_documents", _SORTED_DOCUMENT, primary_key=MATCH_NUMBER, holds_documents=True)
+DUPLICATE_DOCUMENTS = Table("raw", "duplicate_documents", _SORTED_DOCUMENT, holds_documents=True)
 
 # Clean layer. `country` is the name of a team, be it a nation or a club.
 
@@ -271,7 +274,7 @@ LOADED_MATCHES = Table("consumption", "loaded_matches", {"match_id": "bigint", "
 # What loads set aside, and what they find
 
 REJECTED_DOCUMENTS = Table(
-    "quarantine", "rejected_documents", {**LINEAGE, **strings("reason", "offending_text")}
+    "quarantine", "rejected_documents", {**LINEAGE, **strings("reason", "offending_text")}, holds_documents=True
 )
 SKIPPED_DOCUMENTS = Table(
     "quarantine", "skipped_documents", {**LINEAGE, MATCH_NUMBER: "bigint", "reason": "string"}

@@ -35,6 +35,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Lets Spark remove the checkpoints that a long-running stream no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles about 300 classes, and the next one needs the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -79,6 +81,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As `materialize`, through Parquet: slower to start, quicker to scan often, and of a size known to Spark."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs together, so that small ones don't leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(jobs)) as pool:

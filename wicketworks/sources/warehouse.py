@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wicketworks.operators.versions import last_per_key
@@ -22,10 +22,14 @@ from wicketworks.schema import Table
 from wicketworks.session import configure, scratch_folder
 from wicketworks.sources.folders import Folders
 
+type ReadTable = Callable[[Table], DataFrame]
+
 # Kinds of part: more rows, new content for the whole table, and the same content in fewer files.
 ADDED, REPLACED, COMPACTED = "added", "replaced", "compacted"
 # Dimensions and keyed summaries are read in full by every load, so they are compacted beyond this many parts.
 MAX_PARTS = 32
+# Readers fetch thousands of rows of a row group at once, which for whole documents could be gigabytes.
+DOCUMENTS_PER_ROW_GROUP = 256
 
 
 @dataclass(frozen=True)
@@ -129,6 +133,11 @@ class Load:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def adds(self) -> bool:
+        """Whether this load adds to its tables rather than replacing them."""
+        return self.kind == ADDED
+
     def starts_empty(self, table: Table) -> bool:
         return not self._earlier_parts(table)
 
@@ -151,8 +160,8 @@ class Load:
             self.warehouse.compact(table)
         with self.warehouse.folders.temporary("staging") as staging:
             staged = f"{staging}/rows"
-            conform(rows, table).write.parquet(staged)
-            if self.kind != ADDED or not self.spark.read.schema(table.ddl).parquet(staged).isEmpty():
+            _writer(conform(rows, table), table).parquet(staged)
+            if not self.adds or not self.spark.read.schema(table.ddl).parquet(staged).isEmpty():
                 self._publish(table, staged)
 
     def write_split(self, table: Table, rows: DataFrame, divert_if: str, divert_to: Table) -> None:
@@ -163,11 +172,11 @@ class Load:
         columns = _declared(marked, {**table.columns, **divert_to.columns, "diverted": "boolean"})
         folders = self.warehouse.folders
         with folders.temporary("staging") as staging:
-            marked.selectExpr(*columns).write.partitionBy("diverted").parquet(f"{staging}/rows")
+            _writer(marked.selectExpr(*columns), table).partitionBy("diverted").parquet(f"{staging}/rows")
             # The main table goes last, so its part vouches for both.
             for target, diverted in ((divert_to, "true"), (table, "false")):
                 staged = f"{staging}/rows/diverted={diverted}"
-                if self.kind != ADDED:
+                if not self.adds:
                     folders.create(staged)
                 if folders.exists(staged) and not self.has_written(target):
                     self._publish(target, staged)
@@ -181,7 +190,7 @@ class Load:
         return [part for part in self.warehouse.parts(table) if part.label == self.label]
 
     def _earlier_parts(self, table: Table) -> list[Part]:
-        if self.kind != ADDED:
+        if not self.adds:
             return []
         return _live(list(takewhile(lambda part: part.label != self.label, self.warehouse.parts(table))))
 
@@ -191,6 +200,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*_declared(rows, dict(table.columns)))
 
 
+def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    if table.holds_documents:
+        return rows.write.option("parquet.block.row.count.limit", DOCUMENTS_PER_ROW_GROUP)
+    return rows.write
+
+
 def _declared(rows: DataFrame, columns: dict[str, str]) -> list[str]:
     sources = {name: f"`{name}`" for name in rows.columns}
     return [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items()]
