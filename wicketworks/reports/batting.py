@@ -11,6 +11,7 @@ from wicketworks.functions.expressions import columns, named, over, struct
 from wicketworks.functions.measures import count, only_if, or_na, ratio, sums, total
 from wicketworks.layers.history import History
 from wicketworks.operators.sequences import with_trail
+from wicketworks.schema import MATCH_LOAD
 
 
 def _lines(history: History, by: Sequence[str] = (), header: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +34,7 @@ def _lines(history: History, by: Sequence[str] = (), header: Sequence[str] = ())
     return (
         pairs.selectExpr("*", "explode(array_distinct(array(batter, non_striker, fall.player_out))) AS player_name")
         .where("player_name IS NOT NULL")
-        .groupBy("match_id", "innings_no", *by, *header, "player_name")
+        .groupBy(*MATCH_LOAD, "match_id", "innings_no", *by, *header, "player_name")
         .agg(*line)
     )
 

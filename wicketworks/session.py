@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Most groups are keyed by file and player names, for which the first-level hash map costs more than it saves.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Keeps a sketch per team in memory, instead of sorting a task's rows once it has seen 128 teams.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Lets the equal stages of an iterative job share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # Split the partitions of a hot join key even where that costs a further shuffle.
