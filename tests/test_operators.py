@@ -138,5 +138,5 @@ def test_ridge_effects_equal_the_dense_solution(spark, contrast):
         matrix += observations * np.outer(design, design)
         target += outcome * design
     frame = spark.createDataFrame(pairs, "one int, other int, observations long, outcome double")
-    effects = rows(pair_effects(frame, penalty=2, tolerance=1e-6, contrast=contrast), "node", "effect")
+    effects = rows(pair_effects(frame, penalty=2, tolerance="1e-6", contrast=contrast), "node", "effect")
     assert [effect for _, effect in effects] == pytest.approx(np.linalg.solve(matrix, target), abs=1e-6)

@@ -91,16 +91,26 @@ def test_batch_loads_and_the_stream_skip_each_others_files(landing, landing_root
     assert rows(warehouse.read(schema.MATCH_FACT), "match_id")[-1] == (5,)
 
 
-def test_a_watching_stream_loads_files_in_bounded_batches(landing, landing_root, warehouse):
-    for number in (1, 2):
-        land(landing_root, f"{number}.json", document(number), minute=number)
+def test_a_watching_stream_cuts_batches_by_time_and_never_within_an_instant(landing, landing_root, warehouse):
+    for number, minute in enumerate([1, 1, 1, 2]):
+        land(landing_root, f"{number}.json", document(number), minute)
     query = refresh.ingest_raw(landing, warehouse, every="1 second", max_files_per_batch=1)
     try:
         query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    assert len(warehouse.parts(schema.MATCH_RAW)) == 2
+    raw = schema.MATCH_RAW
+    assert [warehouse.read_parts(raw, [part]).count() for part in warehouse.parts(raw)] == [3, 1]
+
+
+def test_an_empty_file_is_quarantined_and_loads_once_it_has_been_rewritten(landing, landing_root, warehouse):
+    land(landing_root, "1.json", "", minute=1)
+    wait_for(refresh.ingest_raw(landing, warehouse))
+    land(landing_root, "1.json", document(1), minute=2)
+    land(landing_root, "2.json", document(2), minute=3)
+    wait_for(refresh.ingest_raw(landing, warehouse))
+    assert list(counts(warehouse, [schema.MATCH_RAW, schema.REJECTED_DOCUMENTS]).values()) == [2, 1]
 
 
 def test_each_consumer_of_the_raw_table_keeps_its_own_position(spark, warehouse):

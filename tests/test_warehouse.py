@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -26,6 +27,11 @@ def test_columns_bind_by_name_and_unlisted_ones_are_null(spark, warehouse):
     assert rows(warehouse.read(NUMBERS)) == [(7, None)]
 
 
+def test_rows_without_a_required_column_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="note"):
+        warehouse.increment().write(replace(NUMBERS, required=("note",)), spark.range(1))
+
+
 def test_increments_add_and_a_rebuild_replaces_even_from_the_table_itself(spark, warehouse):
     warehouse.increment().write(NUMBERS, spark.range(2))
     warehouse.increment().write(NUMBERS, spark.range(2, 4))

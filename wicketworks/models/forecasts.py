@@ -98,7 +98,7 @@ def match_winner(history: History, forecast_from: date) -> DataFrame:
         .groupBy(*named(one="first_team", other="second_team"))
         .agg(*named(observations="count(*)", outcome="sum(int(first_team_won) - 0.5D)"))
     )
-    ratings = pair_effects(meetings, TEAM_RATING_PENALTY, tolerance=0.005, contrast=True)
+    ratings = pair_effects(meetings, TEAM_RATING_PENALTY, tolerance="0.005", contrast=True)
     later = decided.where(f"NOT {_is_before(forecast_from)}").drop("event_date")
     rated = later
     for side in SIDES.values():

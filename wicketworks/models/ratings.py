@@ -17,8 +17,8 @@ ITERATIONS = 20
 DAMPING = 0.85
 # A player's effect is shrunk as if they had also played this many average balls.
 IMPACT_PENALTY = 100
-# Effects are solved to within this share of the mean runs per ball.
-IMPACT_PRECISION = 0.002
+# The greatest relative error of a player's adjusted runs.
+IMPACT_PRECISION = 0.005
 
 
 def team_strengths(history: History, iterations: int = ITERATIONS) -> DataFrame:
@@ -65,5 +65,6 @@ def player_impact(history: History) -> DataFrame:
         observations="observations",
         outcome=f"runs - observations * {mean!r}D",
     )
-    effects = pair_effects(duels.select(*pairs), IMPACT_PENALTY, IMPACT_PRECISION * abs(mean))
-    return effects.selectExpr("node.*", "observations AS balls", f"{mean!r}D + effect AS adjusted_runs")
+    adjusted_runs = f"({mean!r}D + effect)"
+    effects = pair_effects(duels.select(*pairs), IMPACT_PENALTY, f"{IMPACT_PRECISION} * abs({adjusted_runs}) + 1e-12")
+    return effects.selectExpr("node.*", "observations AS balls", f"{adjusted_runs} AS adjusted_runs")

@@ -13,7 +13,6 @@ from wicketworks.session import materialize, materialize_as_table
 
 MAX_ITERATIONS = 2000
 _INNER_PRODUCTS = (
-    "max(abs(residual))",
     "sum(residual * residual / diagonal)",
     "sum(direction * image)",
     "sum(residual * image / diagonal)",
@@ -21,12 +20,12 @@ _INNER_PRODUCTS = (
 )
 
 
-def pair_effects(pairs: DataFrame, penalty: float, tolerance: float, contrast: bool = False) -> DataFrame:
+def pair_effects(pairs: DataFrame, penalty: float, tolerance: str, contrast: bool = False) -> DataFrame:
     """Fit `outcome = effect(one) + effect(other)`, or their difference if `contrast` is set.
 
     `pairs` has the nodes `one` and `other`, their number of `observations` and the summed `outcome`. The
     result has each `node`, its `observations` and the `effect` that minimises the squared errors plus
-    `penalty` times the squared effects, to within `tolerance`.
+    `penalty` times the squared effects, to within `tolerance`, an expression that may use `effect`.
 
     The normal equations are solved by conjugate gradients with a diagonal preconditioner. Their matrix is
     diagonally dominant by `penalty`, so no effect is further off than the largest residual over `penalty`.
@@ -40,26 +39,27 @@ def pair_effects(pairs: DataFrame, penalty: float, tolerance: float, contrast: b
     numbered = attach(numbered, nodes, {"neighbour": "node"}, {"to_id": "id"})
     couplings = materialize_as_table(numbered.selectExpr("id", "to_id", f"{sign} * observations AS weight"))
     equations = nodes.selectExpr("id", f"observations + {float(penalty)!r}D AS diagonal", "double(outcome) AS residual")
-    effects = _conjugate_gradients(equations, couplings, penalty * tolerance)
+    effects = _conjugate_gradients(equations, couplings, f"{penalty} * min({tolerance})")
     return nodes.join(effects, "id").select("node", "observations", "effect")
 
 
-def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residual: float) -> DataFrame:
+def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residual: str) -> DataFrame:
     """Solve a symmetric system given by its diagonal and right side, and its other entries as `couplings`.
 
-    An iteration is one matrix product and one aggregation; only that aggregation's five numbers are collected.
+    An iteration is one matrix product and one aggregation; only that aggregation's five values are collected.
     """
     state = equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
     as_side = F.broadcast if fits_broadcast(state.select("id", "direction")) else too_large
     merged = named(**sums(("diagonal", "residual", "effect", "direction", "image")))
+    is_too_far = f"max(abs(residual)) > {max_residual}"
     for _ in range(MAX_ITERATIONS):
         pulls = couplings.join(as_side(state.select("id", "direction")), "id")
         terms = state.selectExpr("*", "diagonal * direction AS image").unionByName(
             pulls.selectExpr("to_id AS id", "weight * direction AS image"), allowMissingColumns=True
         )
         state = materialize(terms.groupBy("id").agg(*merged))
-        worst, fit, curvature, cross, image_norm = state.selectExpr(*_INNER_PRODUCTS).collect()[0]
-        if not worst or worst <= max_residual:
+        is_open, fit, curvature, cross, image_norm = state.selectExpr(is_too_far, *_INNER_PRODUCTS).collect()[0]
+        if not is_open:
             return state.select("id", "effect")
         step = fit / curvature
         momentum = max(0.0, (fit - 2 * step * cross + step * step * image_norm) / fit)

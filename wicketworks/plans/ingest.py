@@ -22,18 +22,14 @@ from wicketworks.sources.warehouse import Load
 QUARANTINE = {schema.PLAYER_CLEAN: schema.REJECTED_PLAYERS, schema.DELIVERY_CLEAN: schema.REJECTED_DELIVERIES}
 
 
-def not_yet_loaded(load: Load, files: DataFrame) -> DataFrame:
-    """The files, listed or read, of whose name and time neither the raw table nor its quarantine has a trace."""
+def not_yet_loaded(load: Load, listing: DataFrame) -> DataFrame:
+    """The listed files of whose name and time neither the raw table nor its quarantine has a trace."""
     tables = [table for table in (schema.MATCH_RAW, schema.REJECTED_DOCUMENTS) if not load.starts_empty(table)]
     if not tables:
-        return files
-    # Spark's file stream reports times only to the millisecond.
-    key = {"file_name": "file_name", "millis": "unix_millis(timestamp(modified_ts))"}
-    traces = stack(load.before(table).selectExpr("stg_file_name", "stg_modified_ts") for table in tables)
-    traces = traces.toDF("file_name", "modified_ts").select(*named(**key))
-    # Filtering the history by the files' names spares both the history and the files' contents a shuffle.
-    seen = traces.join(lookup_side(materialize(files.select(*named(**key)))), list(key), "left_semi").distinct()
-    return files.withColumns(columns(**key)).join(lookup_side(materialize(seen)), list(key), "left_anti").drop("millis")
+        return listing
+    key = {"file_name": "stg_file_name", "modified_ts": "stg_modified_ts"}
+    traces = stack(load.before(table).select(*named(**key)) for table in tables)
+    return materialize(listing.join(traces.distinct(), list(key), "left_anti"))
 
 
 def load_raw(load: Load, files: DataFrame) -> None:

@@ -52,8 +52,9 @@ def create_session(app_name: str = "wicketworks") -> SparkSession:
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `SQL_DEFAULTS`, leaving alone whatever the session's owner has set."""
     # A streaming batch of many files would otherwise start a task for each of them, just to look up its size.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    for key, value in (SQL_DEFAULTS | listing_tasks).items():
+    listing_tasks = max(32, spark.sparkContext.defaultParallelism)
+    defaults = SQL_DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

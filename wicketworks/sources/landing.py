@@ -70,8 +70,8 @@ class Landing:
             .selectExpr("file_name", "modified_ts", "string(content) AS file_text")
         )
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Each newly landed file once, oldest first, except for those in `unstreamable`."""
+    def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the `modified_ts` of each newly landed file, oldest first. It reads no content."""
         folder = f"{self.root}/{self.prefix}"
         self.folders.create(folder)
         reader = (
@@ -83,16 +83,17 @@ class Landing:
         )
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        files = named(
-            file_name=f"substr(path, {len(self.root) + 2})",
-            modified_ts=utc_wall_clock("modificationTime"),
-            file_text="string(content)",
-        )
-        return reader.load(folder).select(*files).where(f"NOT {_IS_HIDDEN}")
+        return reader.load(folder).select(*named(modified_ts=utc_wall_clock("modificationTime")))
+
+    def listing_up_to(self, arrivals: DataFrame) -> DataFrame:
+        """The files that are no newer than a batch of `arrivals`, and those that the stream never reports.
 
-    def unstreamable(self) -> DataFrame:
-        """The listing of the files that Spark's file stream passes over: empty ones and hidden ones."""
-        return self.listing().where(f"size_bytes = 0 OR {_IS_HIDDEN}")
+        Cutting by time keeps files of the same instant in one batch, so batching can't change which is first.
+        Spark's stream reports times to the millisecond, and passes over empty and hidden files.
+        """
+        horizon = arrivals.selectExpr("string(max(modified_ts) + INTERVAL 1 MILLISECOND)").collect()[0][0]
+        is_due = f"modified_ts < TIMESTAMP_NTZ '{horizon}'" if horizon else "false"
+        return self.listing().where(f"{is_due} OR size_bytes = 0 OR {_IS_HIDDEN}")
 
     def restore(self, archived_files: DataFrame) -> None:
         """Turn rows as `read` returns them back into real files, to replay an archived landing area."""

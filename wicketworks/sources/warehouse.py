@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -109,7 +109,7 @@ class Warehouse:
 
     def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            return conform(self.spark.range(0).drop("id"), table).limit(0)
+            return self.spark.sql(f"SELECT {', '.join(_declared([], table.columns))} LIMIT 0")
         rows = self.spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
         if table.upsert_key and len(parts) > 1:
             versions = rows.withColumn("_file", F.col("_metadata.file_path"))
@@ -169,7 +169,7 @@ class Load:
         if self.has_written(table):
             return
         marked = rows.selectExpr("*", f"({divert_if}) IS TRUE AS diverted")
-        columns = _declared(marked, {**table.columns, **divert_to.columns, "diverted": "boolean"})
+        columns = _declared(marked.columns, {**table.columns, **divert_to.columns, "diverted": "boolean"})
         folders = self.warehouse.folders
         with folders.temporary("staging") as staging:
             _writer(marked.selectExpr(*columns), table).partitionBy("diverted").parquet(f"{staging}/rows")
@@ -196,8 +196,10 @@ class Load:
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns, bound by name and cast to their types. Those that `rows` lack are null."""
-    return rows.selectExpr(*_declared(rows, dict(table.columns)))
+    """The table's columns, bound by name and cast to their types. Optional ones that `rows` lack are null."""
+    if absent := {table.primary_key, *table.required} - {None, *rows.columns}:
+        raise ValueError(f"the rows for {table.name} lack the columns {sorted(absent)}")
+    return rows.selectExpr(*_declared(rows.columns, table.columns))
 
 
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
@@ -206,8 +208,8 @@ def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     return rows.write
 
 
-def _declared(rows: DataFrame, columns: dict[str, str]) -> list[str]:
-    sources = {name: f"`{name}`" for name in rows.columns}
+def _declared(present: Sequence[str], columns: Mapping[str, str]) -> list[str]:
+    sources = {name: f"`{name}`" for name in present}
     return [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items()]
 
 

@@ -20,16 +20,16 @@ def refresh_warehouse(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Carry each newly landed file through the raw, clean, dimension and fact tables, exactly once."""
-    apply = partial(_load_new_files, build.load_files, landing)
-    return runner.start("refresh", landing.stream(max_files_per_batch), warehouse, apply, every)
+    apply = partial(_load_due_files, build.load_files, landing)
+    return runner.start("refresh", landing.arrivals(max_files_per_batch), warehouse, apply, every)
 
 
 def ingest_raw(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Load each newly landed file into the raw table, or its quarantine, exactly once."""
-    apply = partial(_load_new_files, ingest.load_raw, landing)
-    return runner.start("ingest", landing.stream(max_files_per_batch), warehouse, apply, every)
+    apply = partial(_load_due_files, ingest.load_raw, landing)
+    return runner.start("ingest", landing.arrivals(max_files_per_batch), warehouse, apply, every)
 
 
 def clean_table(feed: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
@@ -48,7 +48,5 @@ def record_receipts(feed: DataFrame, warehouse: Warehouse, consumer: str, every:
     return runner.start(table.name, lineage, warehouse, lambda load, rows: load.write(table, rows), every)
 
 
-def _load_new_files(apply: Callable[[Load, DataFrame], None], landing: Landing, load: Load, files: DataFrame) -> None:
-    """Add to a batch the files that the stream passes over, and leave out those that any load has dealt with."""
-    passed_over = landing.read(ingest.not_yet_loaded(load, landing.unstreamable()))
-    apply(load, ingest.not_yet_loaded(load, files).unionByName(passed_over))
+def _load_due_files(apply: Callable[[Load, DataFrame], None], landing: Landing, load: Load, batch: DataFrame) -> None:
+    apply(load, landing.read(ingest.not_yet_loaded(load, landing.listing_up_to(batch))))
