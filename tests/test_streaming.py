@@ -7,7 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import append_file, document, land, raw_frame
+from tests.samples import START, append_file, document, land, raw_frame
 from tests.support import assert_same, counts, failing_at, published, rows, run_sql
 from wicketworks import schema
 from wicketworks.audits.constraints import declared_violations
@@ -133,6 +133,17 @@ def test_each_consumer_of_the_raw_table_keeps_its_own_position(spark, warehouse)
     assert published(warehouse) == before
 
 
+def test_the_arrival_monitor_can_follow_real_files(landing, landing_root, warehouse):
+    # The second file is cut off on purpose.
+    for minute, text in ((0, "{}"), (4, '{"é'), (5, "[]")):
+        land(landing_root, f"a b/{minute}.json", text, minute)
+    wait_for(monitors.arrival_windows(match_files(landing.arrivals()), warehouse))
+    assert rows(warehouse.read(monitors.ARRIVAL_WINDOWS)) == [
+        (START, 2, 6, 4, 1),
+        (START.replace(minute=5), 1, 2, 2, 0),
+    ]
+
+
 def running(job: totals.RunningTotals):
     return lambda source, warehouse: job.start(source.stream(job.source), warehouse)
 

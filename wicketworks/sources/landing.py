@@ -71,7 +71,10 @@ class Landing:
         )
 
     def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the `modified_ts` of each newly landed file, oldest first. It reads no content."""
+        """A stream of newly landed files, oldest first, with the columns of `read`.
+
+        Spark reports their times to the millisecond, and passes over empty and hidden files.
+        """
         folder = f"{self.root}/{self.prefix}"
         self.folders.create(folder)
         reader = (
@@ -83,13 +86,17 @@ class Landing:
         )
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.load(folder).select(*named(modified_ts=utc_wall_clock("modificationTime")))
+        files = named(
+            file_name=f"substr(path, {len(self.root) + 2})",
+            modified_ts=utc_wall_clock("modificationTime"),
+            file_text="string(content)",
+        )
+        return reader.load(folder).select(*files)
 
     def listing_up_to(self, arrivals: DataFrame) -> DataFrame:
         """The files that are no newer than a batch of `arrivals`, and those that the stream never reports.
 
         Cutting by time keeps files of the same instant in one batch, so batching can't change which is first.
-        Spark's stream reports times to the millisecond, and passes over empty and hidden files.
         """
         horizon = arrivals.selectExpr("string(max(modified_ts) + INTERVAL 1 MILLISECOND)").collect()[0][0]
         is_due = f"modified_ts < TIMESTAMP_NTZ '{horizon}'" if horizon else "false"

@@ -20,16 +20,14 @@ def refresh_warehouse(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Carry each newly landed file through the raw, clean, dimension and fact tables, exactly once."""
-    apply = partial(_load_due_files, build.load_files, landing)
-    return runner.start("refresh", landing.arrivals(max_files_per_batch), warehouse, apply, every)
+    return _watch("refresh", build.load_files, landing, warehouse, every, max_files_per_batch)
 
 
 def ingest_raw(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Load each newly landed file into the raw table, or its quarantine, exactly once."""
-    apply = partial(_load_due_files, ingest.load_raw, landing)
-    return runner.start("ingest", landing.arrivals(max_files_per_batch), warehouse, apply, every)
+    return _watch("ingest", ingest.load_raw, landing, warehouse, every, max_files_per_batch)
 
 
 def clean_table(feed: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
@@ -48,5 +46,18 @@ def record_receipts(feed: DataFrame, warehouse: Warehouse, consumer: str, every:
     return runner.start(table.name, lineage, warehouse, lambda load, rows: load.write(table, rows), every)
 
 
-def _load_due_files(apply: Callable[[Load, DataFrame], None], landing: Landing, load: Load, batch: DataFrame) -> None:
-    apply(load, landing.read(ingest.not_yet_loaded(load, landing.listing_up_to(batch))))
+def _watch(
+    name: str,
+    load_files: Callable[[Load, DataFrame], None],
+    landing: Landing,
+    warehouse: Warehouse,
+    every: str | None,
+    max_files_per_batch: int | None,
+) -> StreamingQuery:
+    """The stream only tells how far time has come. Which files are new is settled by what the warehouse holds."""
+
+    def load_due_files(load: Load, arrivals: DataFrame) -> None:
+        load_files(load, landing.read(ingest.not_yet_loaded(load, landing.listing_up_to(arrivals))))
+
+    times = landing.arrivals(max_files_per_batch).select("modified_ts")
+    return runner.start(name, times, warehouse, load_due_files, every)
