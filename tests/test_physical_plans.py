@@ -47,3 +47,10 @@ def test_deliveries_are_pruned_and_aggregated_before_their_first_shuffle(extract
     assert "partial_sum" in first_stage
     assert "PushedFilters: [IsNotNull(extra_pos)" in first_stage
     assert "bowler#" not in first_stage
+
+
+@pytest.mark.parametrize("name", ["batter_rolling_form", "batting_career", "approx_distinct_matchups"])
+def test_deliveries_are_scanned_once_although_the_plan_branches(spark, extract, name):
+    result = DECLARATIVE[name].run(spark, extract.folder)
+    result.collect()
+    assert len(re.findall(r"FileScan parquet \[[^]]*batter#", plan_of(result))) == 1

@@ -80,6 +80,16 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy_extract
     assert_same(query.run(spark, str(messy_extract)), run_sql(query.sql, messy_extract))
 
 
+def test_teams_are_listed_in_name_order(spark, messy_extract):
+    names = [row.team_name for row in all_queries()["dim_team"].run(spark, str(messy_extract)).collect()]
+    assert len(names) > 1 and names == sorted(names)
+
+
+def test_the_preview_shows_ten_different_rows_of_the_table(spark, messy_extract):
+    shown = set(rows(all_queries()["match_preview"].run(spark, str(messy_extract))))
+    assert len(shown) == 10 and shown <= set(rows(run_sql("SELECT * FROM match_history", messy_extract)))
+
+
 def test_dimensions_grow_once_and_stored_members_stay_as_they_are(spark, awkward, warehouse):
     stored = {
         TEAM_DIM: [{"team_id": 3, "team_name": "Wrens"}, {"team_id": 5, "team_name": "Wrens"}],

@@ -38,6 +38,7 @@ class Query:
 
 
 def all_queries() -> dict[str, Query]:
+    """Every query by name, in the order of `MODULES`."""
     found = {}
     for path in MODULES:
         package = path.partition(".")[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ def columns(**expressions: str) -> dict[str, Column]:
 
 
 def literal(text: str) -> str:
+    """A text as a quoted and escaped SQL constant."""
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
@@ -27,6 +28,7 @@ def one_of(value: str, texts: Iterable[str]) -> str:
 
 
 def struct(*names: str, **expressions: str) -> str:
+    """A struct of the named columns, followed by each expression under its keyword's name."""
     return "struct({})".format(", ".join([*names, *(f"{sql} AS `{name}`" for name, sql in expressions.items())]))
 
 
@@ -40,10 +42,10 @@ def first_label(conditions: Mapping[str, str], otherwise: str = "NULL") -> str:
     return f"CASE {branches} ELSE {otherwise} END"
 
 
-def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
+def over(partition: Iterable[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The window clause that follows a window function."""
-    ordering = ", ".join(order)
-    return f"OVER (PARTITION BY {', '.join(partition)} {f'ORDER BY {ordering}' if ordering else ''} {frame})"
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"
 
 
 def let(name: str, value: str, body: str) -> str:

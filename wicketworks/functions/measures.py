@@ -20,6 +20,7 @@ def or_nothing(value: str) -> str:
 
 
 def only_if(condition: str, value: str) -> str:
+    """The value where the condition holds, and null elsewhere."""
     return f"IF({condition}, {value}, NULL)"
 
 

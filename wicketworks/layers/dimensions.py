@@ -23,6 +23,7 @@ def team_names(matches: DataFrame) -> DataFrame:
 
 
 def teams(matches: DataFrame) -> DataFrame:
+    """One member per name on either side of a match."""
     return team_names(matches).dropna().distinct()
 
 
@@ -38,6 +39,7 @@ def venues(matches: DataFrame) -> DataFrame:
 
 
 def match_types(matches: DataFrame) -> DataFrame:
+    """One member per format."""
     return matches.select("match_type").dropna().distinct()
 
 

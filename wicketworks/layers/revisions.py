@@ -8,7 +8,7 @@ from wicketworks.functions.expressions import columns, first_label, named, struc
 from wicketworks.functions.json_text import INTEGER, TEXT
 from wicketworks.layers.documents import with_info
 from wicketworks.layers.history import first_loads
-from wicketworks.operators.lookups import lookup_side, splittable
+from wicketworks.operators.lookups import narrowed_to, splittable
 from wicketworks.operators.parsing import decode
 from wicketworks.operators.versions import last_per_key
 from wicketworks.schema import DOCUMENT, LINEAGE, LOAD, MATCH_LOAD, MATCH_NUMBER, ROOTS
@@ -44,9 +44,7 @@ def documents_to_skip(raw: DataFrame, stored_headers: DataFrame | None = None) -
     index = materialize(with_info(raw).select(*LINEAGE, MATCH_NUMBER))
     new = first_loads(index)
     if stored_headers is not None:
-        # Filtering the history by the batch's numbers spares it a shuffle.
-        arriving = lookup_side(index.select(MATCH_NUMBER).distinct())
-        known = stored_headers.select(MATCH_NUMBER).join(arriving, MATCH_NUMBER, "left_semi")
+        known = narrowed_to(stored_headers.select(MATCH_NUMBER), index, MATCH_NUMBER)
         new = new.join(known.distinct(), MATCH_NUMBER, "left_anti")
     reason = columns(reason=f"IF({MATCH_NUMBER} IS NULL, 'no_number', 'resent')")
     return index.join(new.select(*LOAD), list(LOAD), "left_anti").withColumns(reason)

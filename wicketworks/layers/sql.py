@@ -8,6 +8,7 @@ from __future__ import annotations
 
 
 def text(value: str, path: str = "$") -> str:
+    """The string or integer at a path of a JSON value, as text."""
     string = f"json_extract_string({value}, '{path}')"
     is_text = f"json_type({value}, '{path}') IN ('VARCHAR', 'BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_text} THEN {no_token(string)} END"
@@ -18,6 +19,7 @@ def no_token(string: str) -> str:
 
 
 def integer(value: str, path: str = "$") -> str:
+    """The integer or string of digits at a path of a JSON value."""
     string, json_type = f"json_extract_string({value}, '{path}')", f"json_type({value}, '{path}')"
     is_digits = f"{json_type} = 'VARCHAR' AND regexp_full_match({string}, '[0-9]+')"
     return f"CASE WHEN {json_type} IN ('BIGINT', 'UBIGINT') OR {is_digits} THEN TRY_CAST({string} AS BIGINT) END"
@@ -33,10 +35,12 @@ def date(value: str, path: str) -> str:
 
 
 def items(value: str, path: str = "$") -> str:
+    """The elements of the array at a path; none if it isn't an array."""
     return f"coalesce(json_extract({value}, '{path}[*]'), [])"
 
 
 def keys(value: str, path: str = "$") -> str:
+    """The sorted keys of the object at a path; none if it isn't an object."""
     return f"list_sort(coalesce(json_keys({value}, '{path}'), []))"
 
 

@@ -23,13 +23,10 @@ _MATCH_ATTRIBUTES = {
     "toss_winner_team_id": (schema.TEAM_DIM, {"toss_winner": "team_name"}),
     "winner_team_id": (schema.TEAM_DIM, {"winner": "team_name"}),
 }
-_MATCH_DETAILS = (
-    *("team_a", "team_b", "match_type", "venue", "city", "total_overs", "balls_per_over"),
-    *SIDE_LIMITS,
-    *("toss_winner", "toss_decision", "match_result", "winner"),
-)
-MATCH_COLUMNS = ("match_id", "event_date", "match_referee", *_MATCH_DETAILS)
-LEGACY_MATCH_COLUMNS = ("match_id", "event_date", "referee_id", *_MATCH_DETAILS)
+_SETTING = ("team_a", "team_b", "match_type", "venue", "city", "total_overs", "balls_per_over")
+_OUTCOME = ("toss_winner", "toss_decision", "match_result", "winner")
+MATCH_COLUMNS = ("match_id", "event_date", "match_referee", *_SETTING, *SIDE_LIMITS, *_OUTCOME)
+LEGACY_MATCH_COLUMNS = ("match_id", "event_date", "referee_id", *_SETTING, *SIDE_LIMITS, *_OUTCOME)
 _DELIVERY_OUTCOME = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
 
 

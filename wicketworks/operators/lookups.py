@@ -48,8 +48,8 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The range of the wanted keys reaches the scan, which lets Parquet skip whole row groups of a long history.
     """
-    keys = wanted.select(key)
-    lowest, highest = keys.selectExpr(f"min({key})", f"max({key})").collect()[0]
+    keys = wanted.select(key).distinct()
+    lowest, highest = wanted.selectExpr(f"min({key})", f"max({key})").collect()[0]
     in_range = rows.where(F.col(key).between(lowest, highest))
     return in_range.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else in_range
 

@@ -69,19 +69,25 @@ def with_trail(rows: DataFrame, group: Sequence[str], order: Sequence[str], valu
     latest = array(f"lag({value}, {back}) {within}" for back in range(depth))
     scanned = rows.withColumns(
         columns(
-            _position=f"row_number() {within}", _total=f"sum({value}) {within}", _recent=f"array_compact({latest})"
+            _position=f"row_number() {within}",
+            _is_last=f"lead({value}) {within} IS NULL",
+            _total=f"sum({value}) {within}",
+            _recent=f"array_compact({latest})",
         )
     )
-    tails = "collect_list(tail) " + over(group, order[:1], f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING")
+
+    # A chunk's last row is its summary.
+    tails = "collect_list(_recent) " + over(group, order[:1], f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING")
     carried = named(
-        _earlier_total=f"sum(total) {across} - total",
+        _earlier_total=f"sum(_total) {across} - _total",
         _earlier=f"slice(flatten(reverse({tails})), 1, {depth})",
         _earlier_chunk=f"lag({order[0]}) {across}",
     )
-    summaries = scanned.groupBy(*chunk).agg(*named(total=f"sum({value})", tail="max_by(_recent, _position)"))
+    context = scanned.where("_is_last").select(*chunk, *carried)
+
     trail = named(
         running_total="_earlier_total + _total",
         recent=f"slice(concat(_recent, _earlier), 1, {depth})",
         previous=f"IF(_position > 1, {order[0]}, _earlier_chunk)",
     )
-    return scanned.join(summaries.select(*chunk, *carried), chunk).select(*rows.columns, *trail)
+    return scanned.join(context, chunk).select(*rows.columns, *trail)

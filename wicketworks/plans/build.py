@@ -82,4 +82,5 @@ def build_star_schema(history: History, warehouse: Warehouse) -> None:
 
 
 def record_violations(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Replace `schema.CONSTRAINT_VIOLATIONS` with the findings on the tables' present rows."""
     warehouse.rebuild().write(schema.CONSTRAINT_VIOLATIONS, declared_violations(warehouse.read, tables))

@@ -100,9 +100,9 @@ def upsert_revised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     balls = load.written(schema.DELIVERY_CLEAN).where(IS_BALL)
     scores = balls.groupBy(MATCH_NUMBER).agg(*named(balls="count(*)", runs="sum(total)"))
     merged = load.written(schema.MATCH_CLEAN).join(scores, MATCH_NUMBER, "left")
+    totals = named(balls=or_zero("balls"), total_runs=or_zero("runs"))
     return changes.join(merged.withColumnRenamed(MATCH_NUMBER, "match_id"), "match_id").select(
-        *("match_id", "change", "stg_file_name", "city", "winner"),
-        *named(balls=or_zero("balls"), total_runs=or_zero("runs")),
+        "match_id", "change", "stg_file_name", "city", "winner", *totals
     )
 
 
@@ -231,11 +231,9 @@ def extend_match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the matches that the match fact doesn't hold yet, and show them."""
     load, history = Warehouse.scratch(spark).increment(), History.at(spark, data_dir)
     star.load_match_fact(load, history, history.read(schema.LOADED_MATCHES))
-    columns = (
-        *("match_id", "event_date", "team_a", "team_b", "match_type", "venue", "winner"),
-        *(side_column(name, side) for side in SIDES for name in ("bowls_played", "total_score", "wicket_lost")),
-    )
-    return views.matches(load.written(schema.MATCH_FACT), load.warehouse.read, columns)
+    header = ("match_id", "event_date", "team_a", "team_b", "match_type", "venue", "winner")
+    measures = [side_column(name, side) for side in SIDES for name in ("bowls_played", "total_score", "wicket_lost")]
+    return views.matches(load.written(schema.MATCH_FACT), load.warehouse.read, (*header, *measures))
 
 
 def extend_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:

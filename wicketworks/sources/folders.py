@@ -35,6 +35,7 @@ class Folders:
         self._files.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
+        """Rename a folder to a path that doesn't exist yet."""
         self.create(target.rpartition("/")[0])
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

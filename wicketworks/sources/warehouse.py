@@ -70,6 +70,7 @@ class Warehouse:
         return Load(self, parts[-1].kind, parts[-1].label) if parts and parts[-1].kind != COMPACTED else None
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows as of now; later writes don't change the result. An unwritten table is empty."""
         return self.read_parts(table, _live(self.parts(table)))
 
     def stream(self, table: Table) -> DataFrame:
@@ -108,6 +109,7 @@ class Warehouse:
         return parts
 
     def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of the given parts. In a table with an upsert key, the latest part wins."""
         if not parts:
             return self.spark.sql(f"SELECT {', '.join(_declared([], table.columns))} LIMIT 0")
         rows = self.spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
@@ -139,6 +141,7 @@ class Load:
         return self.kind == ADDED
 
     def starts_empty(self, table: Table) -> bool:
+        """Whether `before` has no rows to offer, which takes no job to find out."""
         return not self._earlier_parts(table)
 
     def before(self, table: Table) -> DataFrame:

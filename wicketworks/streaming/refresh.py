@@ -36,6 +36,7 @@ def clean_table(feed: DataFrame, warehouse: Warehouse, table: Table, every: str
 
 
 def receipts_table(consumer: str) -> Table:
+    """Where `record_receipts` notes the lineage of the documents that a consumer got."""
     return Table("audit", f"{consumer}_receipts", schema.LINEAGE)
 
 

@@ -6,13 +6,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketworks import schema
 from wicketworks.functions.cricket import IS_BALL
 from wicketworks.functions.expressions import columns, named, struct
 from wicketworks.functions.measures import or_na, total
-from wicketworks.operators.lookups import lookup_side
+from wicketworks.operators.lookups import fits_broadcast, narrowed_to
 from wicketworks.operators.versions import first_per_key, last_per_key
 from wicketworks.reports.teams import POINTS, by_team
 from wicketworks.schema import LOAD, MATCH_LOAD, MATCH_NUMBER, Table, bigints, strings
@@ -26,8 +27,8 @@ class RunningTotals:
     """Sums per `group` over one version of each record: that of its earliest or its latest load.
 
     A journal notes each version that starts to count with sign 1, and each that stops with sign -1. A batch
-    adds its own journal entries to the stored totals of the groups that they touch. It shuffles nothing but
-    its own matches, and keeps no state in memory that would grow with the history.
+    adds its own journal entries to the stored totals of the groups that they touch. Of the journal it shuffles
+    only its own matches, and no state is kept in memory that would grow with the history.
     """
 
     name: str
@@ -43,11 +44,13 @@ class RunningTotals:
 
     @property
     def journal(self) -> Table:
+        """The versions that started or stopped counting."""
         kept = {name: self.source.columns[name] for name in self._version_columns}
         return Table("consumption", f"{self.name}_journal", {**kept, "sign": "bigint"})
 
     @property
     def table(self) -> Table:
+        """The present totals."""
         layout = {**strings(*self.group), **bigints(*self.measures)}
         counter = next(iter(self.measures))
         return Table("consumption", self.name, layout, upsert_key=self.group, live_if=f"{counter} > 0")
@@ -79,16 +82,18 @@ class RunningTotals:
         if self.record == (MATCH_NUMBER,):
             return self._best(versions)
         loads = versions.select(*MATCH_LOAD).distinct().groupBy(MATCH_NUMBER).count()
-        resent = lookup_side(materialize(loads.where("count > 1").drop("count")))
-        contested = versions.join(resent, MATCH_NUMBER, "left_semi")
-        return versions.join(resent, MATCH_NUMBER, "left_anti").unionByName(self._best(contested))
+        resent = materialize(loads.where("count > 1").drop("count"))
+        if not fits_broadcast(resent):
+            return self._best(versions)
+        contested = versions.join(F.broadcast(resent), MATCH_NUMBER, "left_semi")
+        return versions.join(F.broadcast(resent), MATCH_NUMBER, "left_anti").unionByName(self._best(contested))
 
     def _journal_entries(self, load: Load, arriving: DataFrame) -> DataFrame:
+        """The arriving versions that beat the counted ones, and the counted ones that they push out."""
         if load.starts_empty(self.journal):
             return arriving.withColumns(columns(sign="1"))
         arriving = materialize(arriving)
-        matches = lookup_side(arriving.select(MATCH_NUMBER).distinct())
-        counted = self._best(load.before(self.journal).join(matches, MATCH_NUMBER, "left_semi"))
+        counted = self._best(narrowed_to(load.before(self.journal), arriving, MATCH_NUMBER))
         version = struct(*self._version_columns)
         challengers = arriving.select(*self.record, *named(new=version, new_load=struct(*LOAD)))
         holders = counted.select(*self.record, *named(old=version, old_load=struct(*LOAD)))
