@@ -5,10 +5,14 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from tests.samples import document, land
+from tests.support import rows
 from wicketworks import cli
+from wicketworks.layers import views
+from wicketworks.plans import queries
+from wicketworks.sources.warehouse import Warehouse
 
 
-def test_build_refresh_compact_and_query(spark, landing_root, tmp_path, capsys, monkeypatch):
+def test_build_refresh_compact_query_and_export(spark, landing_root, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "create_session", lambda: spark)
     landing, warehouse = str(landing_root), str(tmp_path / "warehouse")
 
@@ -28,6 +32,11 @@ def test_build_refresh_compact_and_query(spark, landing_root, tmp_path, capsys,
     results = pq.read_table(tmp_path / "results").to_pylist()
     assert {row["team"]: row["won"] for row in results} == {"Otters": 2, "Wrens": 0}
 
+    extract = str(tmp_path / "extract")
+    output_of("export", landing, warehouse, extract)
+    assert rows(queries.build_warehouse(spark, extract)) == rows(views.scoreboard(Warehouse(spark, warehouse).read))
+    assert queries.extend_match_fact(spark, extract).isEmpty()
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])

@@ -11,6 +11,7 @@ from wicketworks import schema
 from wicketworks.catalog import all_queries
 from wicketworks.plans import build
 from wicketworks.session import create_session
+from wicketworks.sources.extract import export
 from wicketworks.sources.landing import MATCH_FOLDER, Landing
 from wicketworks.sources.warehouse import Warehouse
 from wicketworks.streaming import refresh, runner
@@ -46,6 +47,7 @@ def _parser() -> ArgumentParser:
     command("revise", _revise, warehouse, result)
     command("audit", _audit, warehouse, result)
     command("compact", _compact, warehouse)
+    command("export", _export, landing, warehouse).add_argument("extract", help="a new folder")
     command("sql", _sql, warehouse, result).add_argument("statement")
     command("list", _list)
     run = command("run", _run, result)
@@ -93,6 +95,11 @@ def _compact(options: Namespace) -> None:
             print(folder)
 
 
+def _export(options: Namespace) -> None:
+    """Write an extract, on which loads can be replayed and queries run somewhere else."""
+    export(_landing(options), _warehouse(options), options.extract)
+
+
 def _sql(options: Namespace) -> None:
     """Run Spark SQL over the warehouse's tables."""
     warehouse = _warehouse(options)

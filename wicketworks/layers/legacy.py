@@ -15,6 +15,7 @@ from wicketworks.functions.measures import or_nothing, or_zero, sums
 from wicketworks.layers.facts import MATCH_KEYS, with_keys
 from wicketworks.operators.lookups import attach, lookup_side, splittable
 from wicketworks.schema import MATCH_NUMBER, PLAYER_ROLES, SIDES, side_column
+from wicketworks.session import materialize
 from wicketworks.sources.warehouse import ReadTable
 
 # What the legacy match fact states for every match, whatever its referee and format.
@@ -46,12 +47,12 @@ def with_side_measures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     are multiplied by the count, so a match sent a thousand times costs no million pairs.
     """
     copies = headers.groupBy(*headers.columns).agg(*named(copies="count(*)"))
-    per_match = deliveries.groupBy(MATCH_NUMBER).agg(*named(match_rows="count(*)"))
-    per_team = splittable(deliveries.groupBy(MATCH_NUMBER, "country").agg(*named(**ROW_TOTALS)))
+    per_team = materialize(deliveries.groupBy(MATCH_NUMBER, "country").agg(*named(**ROW_TOTALS)))
+    per_match = per_team.groupBy(MATCH_NUMBER).agg(*named(match_rows="sum(row_count)"))
     rows = copies.join(splittable(per_match), MATCH_NUMBER)
     for side, team in SIDES.items():
         on = {MATCH_NUMBER: MATCH_NUMBER, team: "country"}
-        rows = attach(rows, per_team, on, dict(zip(ROW_TOTALS, ROW_TOTALS)))
+        rows = attach(rows, splittable(per_team), on, dict(zip(ROW_TOTALS, ROW_TOTALS)))
         rows = rows.withColumns(columns(**_side_measures(side))).drop(*ROW_TOTALS)
     return rows.withColumnRenamed(MATCH_NUMBER, "match_id")
 

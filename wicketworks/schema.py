@@ -71,7 +71,10 @@ PLAYER_ROLES = ("bowler", "batter", "non_striker")
 # Land and raw layers
 
 LANDED_FILES = Table(
-    "land", "landed_files", {"file_name": "string", "modified_ts": "timestamp_ntz", "file_text": "string"}
+    "land",
+    "landed_files",
+    {"file_name": "string", "modified_ts": "timestamp_ntz", "file_text": "string"},
+    holds_documents=True,
 )
 # The three roots are JSON text, so fields that nothing reads yet are kept too.
 MATCH_RAW = Table(

@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketworks import schema
+from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import Table
 from wicketworks.session import configure, shared_folder
 from wicketworks.sources.folders import Folders
 from wicketworks.sources.landing import Landing
-from wicketworks.sources.warehouse import Warehouse
+from wicketworks.sources.warehouse import Warehouse, conform, writer_for
 
 EXPORTED_AS = {
     schema.LANDED_FILES: "landed_files",
@@ -51,6 +52,18 @@ class Extract:
             yield landing
 
 
+def export(landing: Landing, warehouse: Warehouse, folder: str) -> None:
+    """Write an extract of a warehouse and its landing area. None of its tables may exist in `folder` yet."""
+    ledger = stack(
+        labelled(warehouse.read(fact).select("match_id").distinct(), fact_name=fact.name)
+        for fact in (schema.MATCH_FACT, schema.DELIVERY_FACT)
+    )
+    derived = {schema.LANDED_FILES: landing.read(), schema.LOADED_MATCHES: ledger}
+    for table, name in EXPORTED_AS.items():
+        rows = derived[table] if table in derived else warehouse.read(table)
+        writer_for(conform(rows, table), table).parquet(f"{folder}/{name}.parquet")
+
+
 def open_tables(spark: SparkSession, folder: str) -> Warehouse | Extract:
     """Whichever of the two the folder holds. Both can `read` and `stream` a table."""
     folders = Folders(spark, str(folder))

@@ -29,7 +29,8 @@ class Folders:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # They are fetched as one text, `{path,path}`, since a call into the JVM costs more than listing an entry.
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(path.rpartition("/")[2] for path in listed[1:-1].split(f",{self._files.getScheme()}:") if path)
+        scheme = self.root.partition(":")[0]
+        return sorted(path.rpartition("/")[2] for path in listed[1:-1].split(f",{scheme}:") if path)
 
     def create(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

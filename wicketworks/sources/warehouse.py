@@ -163,7 +163,7 @@ class Load:
             self.warehouse.compact(table)
         with self.warehouse.folders.temporary("staging") as staging:
             staged = f"{staging}/rows"
-            _writer(conform(rows, table), table).parquet(staged)
+            writer_for(conform(rows, table), table).parquet(staged)
             if not self.adds or not self.spark.read.schema(table.ddl).parquet(staged).isEmpty():
                 self._publish(table, staged)
 
@@ -175,7 +175,7 @@ class Load:
         columns = _declared(marked.columns, {**table.columns, **divert_to.columns, "diverted": "boolean"})
         folders = self.warehouse.folders
         with folders.temporary("staging") as staging:
-            _writer(marked.selectExpr(*columns), table).partitionBy("diverted").parquet(f"{staging}/rows")
+            writer_for(marked.selectExpr(*columns), table).partitionBy("diverted").parquet(f"{staging}/rows")
             # The main table goes last, so its part vouches for both.
             for target, diverted in ((divert_to, "true"), (table, "false")):
                 staged = f"{staging}/rows/diverted={diverted}"
@@ -205,7 +205,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*_declared(rows.columns, table.columns))
 
 
-def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+def writer_for(rows: DataFrame, table: Table) -> DataFrameWriter:
+    """A writer with the Parquet layout that suits the table."""
     if table.holds_documents:
         return rows.write.option("parquet.block.row.count.limit", DOCUMENTS_PER_ROW_GROUP)
     return rows.write
