@@ -34,6 +34,14 @@ def test_a_single_file_can_be_read_and_a_missing_folder_is_empty(spark, landing_
     assert Landing(spark, str(landing_root), "nowhere").read().isEmpty()
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_an_archive_is_restored_exactly(spark, landing, is_mounted):
+    files = [("cricket/json/a b/1.gz", START.replace(microsecond=123456), "é\r\n"), ("cricket/json/b", START, "")]
+    landing.folders.is_mounted = is_mounted
+    landing.restore(frame(spark, schema.LANDED_FILES, [dict(zip(schema.LANDED_FILES.columns, row)) for row in files]))
+    assert rows(landing.read()) == files
+
+
 def test_an_archive_cannot_write_outside_the_landing_root(spark, landing, tmp_path):
     archive = frame(spark, schema.LANDED_FILES, [{"file_name": "../out", "modified_ts": START, "file_text": "x"}])
     with pytest.raises(Exception, match="not a plain path"):

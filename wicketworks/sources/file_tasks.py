@@ -63,21 +63,20 @@ def read_files(root: str, batches: Batches) -> Batches:
                 contents, size = [], 0
 
 
-def write_files(root: str, batches: Batches) -> Batches:
-    """Write files with their modification times, and pass on their names. A retry writes the same bytes."""
+def write_files(root: str, set_times: bool, batches: Batches) -> Batches:
+    """Write files, and pass on their names. A retry writes the same bytes again."""
     files, base = _open(root)
-    if not isinstance(files, fs.LocalFileSystem):
-        raise ValueError(f"modification times can only be restored on a mounted file system, not on {root}")
     for batch in batches:
         times = batch["modified_ts"].cast(pa.int64()).to_pylist()
         for name, micros, content in zip(batch["file_name"].to_pylist(), times, batch["file_text"]):
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"{name!r} is not a plain path below the landing root")
             path = f"{base}/{name}"
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            with open(path, "wb") as file:
+            files.create_dir(path.rpartition("/")[0])
+            with files.open_output_stream(path, compression=None) as file:
                 file.write(content.as_buffer())
-            os.utime(path, ns=(micros * 1000, micros * 1000))
+            if set_times:
+                os.utime(path, ns=(micros * 1000, micros * 1000))
         yield batch.select(["file_name"])
 
 

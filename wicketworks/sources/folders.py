@@ -17,6 +17,8 @@ class Folders:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(root)).toString().rstrip("/")
+        self._scheme = self.root.partition(":")[0]
+        self.is_mounted = self._scheme == "file"
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -29,8 +31,7 @@ class Folders:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # They are fetched as one text, `{path,path}`, since a call into the JVM costs more than listing an entry.
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        scheme = self.root.partition(":")[0]
-        return sorted(path.rpartition("/")[2] for path in listed[1:-1].split(f",{scheme}:") if path)
+        return sorted(path.rpartition("/")[2] for path in listed[1:-1].split(f",{self._scheme}:") if path)
 
     def create(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketworks.functions.dates import utc_wall_clock
 from wicketworks.functions.expressions import literal, named
 from wicketworks.functions.measures import total
+from wicketworks.operators.lookups import too_large
 from wicketworks.session import configure, materialize
 from wicketworks.sources import file_tasks
 from wicketworks.sources.folders import Folders
@@ -37,6 +38,7 @@ class Landing:
         self.folders = Folders(spark, root)
         self.root = self.folders.root
         self.prefix = prefix.strip("/")
+        self._archived_times: DataFrame | None = None
 
     def listing(self) -> DataFrame:
         """`file_name`, `folder`, `size_bytes` and `modified_ts` of every file, listed by the executors.
@@ -55,6 +57,8 @@ class Landing:
             entries = entries.mapInArrow(partial(file_tasks.list_folders, self.root, False), _ENTRY)
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
         entries = entries.mapInArrow(partial(file_tasks.list_folders, self.root, True), _ENTRY)
+        if self._archived_times is not None:
+            entries = entries.drop("modified_ts").join(too_large(self._archived_times), "file_name")
         folder = "regexp_extract(file_name, '(?s)^(.*)/', 1) AS folder"
         return materialize(entries.where("NOT is_folder").selectExpr("file_name", folder, "size_bytes", "modified_ts"))
 
@@ -103,9 +107,14 @@ class Landing:
         return self.listing().where(f"{is_due} OR size_bytes = 0 OR {_IS_HIDDEN}")
 
     def restore(self, archived_files: DataFrame) -> None:
-        """Turn rows as `read` returns them back into real files, to replay an archived landing area."""
-        written = archived_files.mapInArrow(partial(file_tasks.write_files, self.root), "file_name string")
-        written.write.format("noop").mode("append").save()
+        """Turn rows as `read` returns them back into real files, to replay an archived landing area.
+
+        Tasks can set modification times only on a mounted volume. Elsewhere `listing` takes them from the rows.
+        """
+        write = partial(file_tasks.write_files, self.root, self.folders.is_mounted)
+        archived_files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+        if not self.folders.is_mounted:
+            self._archived_times = archived_files.select("file_name", "modified_ts")
 
 
 def match_files(files: DataFrame) -> DataFrame:
