@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketworks.functions.expressions import array, columns, named, struct
@@ -14,14 +14,17 @@ BROADCAST_LIMIT_SETTING = "spark.wicketworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(side: DataFrame) -> bool:
     """Measure flat rows against the broadcast limit. File sizes won't do: these tables compress too well."""
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if nested := [name for name, kind in side.dtypes if "<" in kind]:
         raise TypeError(f"cannot measure the nested columns {nested}")
     texts = [or_zero(f"octet_length({name})") for name, kind in side.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{16 * len(side.columns)}L", *texts])
-    return side.selectExpr(total(row_bytes)).collect()[0][0] <= limit
+    return side.selectExpr(total(row_bytes)).collect()[0][0] <= broadcast_limit(side.sparkSession)
 
 
 def splittable(side: DataFrame) -> DataFrame:

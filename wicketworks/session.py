@@ -84,10 +84,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """As `materialize`, through Parquet: slower to start, quicker to scan often, and of a size known to Spark."""
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

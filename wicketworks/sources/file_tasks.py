@@ -35,7 +35,7 @@ BYTES_PER_BATCH = 4 * 1024 * 1024
 
 def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder among the entries by what it holds, or by itself if it turns out to be a file."""
-    files, base = _open(root)
+    files, base = file_system(root)
     for batch in batches:
         is_folder = compute.field("is_folder")
         yield batch.filter(~is_folder).cast(ENTRY)
@@ -50,7 +50,7 @@ def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
 
 def read_files(root: str, batches: Batches) -> Batches:
     """Fetch the content of listed files, a few megabytes at a time."""
-    files, base = _open(root)
+    files, base = file_system(root)
     for batch in batches:
         contents, size = [], 0
         for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
@@ -65,7 +65,7 @@ def read_files(root: str, batches: Batches) -> Batches:
 
 def write_files(root: str, set_times: bool, batches: Batches) -> Batches:
     """Write files, and pass on their names. A retry writes the same bytes again."""
-    files, base = _open(root)
+    files, base = file_system(root)
     for batch in batches:
         times = batch["modified_ts"].cast(pa.int64()).to_pylist()
         for name, micros, content in zip(batch["file_name"].to_pylist(), times, batch["file_text"]):
@@ -90,7 +90,7 @@ def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=ENTRY)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def file_system(root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a Hadoop location, which is unescaped and calls S3 `s3a`."""
     scheme, _, location = root.partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
