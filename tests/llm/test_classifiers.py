@@ -86,13 +86,22 @@ def test_disguised_insults_are_caught_by_a_model_of_plain_ones(spark, insulting)
     assert flagged == [(at,) for at in range(len(pairs))]
 
 
-@CLASSIFIERS
-def test_held_out_accuracy(spark, data_root, query, target):
-    folder = str(data_root / "sf0.1")
-    judged = query(spark, folder).where("held_out").join(queries.table(spark, folder, "labels"), "doc_id")
-    (_, false_alarms), (_, recall) = rows(judged.groupBy(target.column).avg("predicted"))
-    print(false_alarms, recall)
-    assert false_alarms <= 0.03 and recall >= 0.95
+def held_out(spark, folder, query):
+    return query(spark, str(folder)).where("held_out").join(queries.table(spark, str(folder), "labels"), "doc_id")
+
+
+def test_held_out_accuracy_of_quality(spark, data_root):
+    judged = held_out(spark, data_root / "sf0.1", queries.quality_verdicts)
+    (_, false_alarms), (_, recall) = rows(judged.groupBy("quality").avg("predicted"))
+    assert false_alarms <= 0.03 and recall >= 0.99
+
+
+def test_held_out_accuracy_of_toxicity(spark, data_root):
+    judged = held_out(spark, data_root / "sf0.1", queries.toxicity_verdicts)
+    shares = (f"avg(predicted) FILTER (WHERE {case})" for case in ("toxic = 0", "toxic = 1", "toxic * quality = 1"))
+    false_alarms, recall, recall_on_prose = judged.selectExpr(*shares).first()
+    # Some junk is labelled toxic although it holds no toxic word, which puts 6% of all recall out of reach.
+    assert false_alarms <= 0.01 and recall >= 0.9 and recall_on_prose >= 0.98
 
 
 @CLASSIFIERS

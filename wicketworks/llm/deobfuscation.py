@@ -48,6 +48,8 @@ DOUBLING_COST = 9.0
 STRETCHING_COST = 0.3
 # A doubled letter is suspicious if the character model charges more than this for it.
 UNUSUAL_COST = 6.0
+# This share of all characters is taken to be foreign to the corpus, so that a word isn't changed for being unknown.
+FOREIGN_SHARE = 0.01
 
 # The model sees 32 classes of characters: a word's boundary, a to z, any digit, and four for all other letters.
 ORDER = 4
@@ -71,7 +73,7 @@ _CLASS_OF_CODE = np.array([_class_of(chr(code)) for code in range(_LAST_CODE + 1
 def fit_character_model(documents: DataFrame) -> Broadcast:
     """The cost of each class of character after each three others within a word, from the `text` of all rows.
 
-    The table has a fixed size of 4 MiB. Witten-Bell interpolation leaves no character impossible.
+    The table has a fixed size of 4 MiB. Shorter contexts are blended in by Witten-Bell interpolation.
     """
     counted = documents.select(text_of("text").alias("text")).mapInArrow(_count, "gram bigint, count bigint")
     totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
@@ -82,6 +84,7 @@ def fit_character_model(documents: DataFrame) -> Broadcast:
         seen = counts.reshape(-1, *[_CLASSES] * order).sum(axis=0)
         novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
         probabilities = (seen + novelty * probabilities) / (seen.sum(axis=-1, keepdims=True) + novelty)
+    probabilities = (1 - FOREIGN_SHARE) * probabilities + FOREIGN_SHARE / _CLASSES
     return documents.sparkSession.sparkContext.broadcast(-np.log(probabilities).astype(np.float32).ravel())
 
 

@@ -21,12 +21,14 @@ from wicketworks.llm.words import ALPHANUMERIC, Words
 from wicketworks.session import materialize_as_table
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-# A cue multiplies the odds of toxicity by at least this much, with a G-statistic that chance reaches once in 1,000.
+# A cue multiplies the odds of toxicity by at least this much, with a G-statistic that chance reaches once in 10,000.
 LEAST_ODDS_RATIO = 4
-LEAST_EVIDENCE = 10.8
+LEAST_EVIDENCE = 15.1
 # Cue counts are scaled by the root of the number of distinct words, as if every text had this many more.
-PIVOT_WORDS = 100
-L1_PENALTY, L2_PENALTY = 0.3, 0.02
+PIVOT_WORDS = 20
+# However often a word is repeated, it counts less than this many times.
+SATURATION = 3
+L1_PENALTY, L2_PENALTY = 0.03, 0.005
 GRADIENT_STEPS = 600
 
 
@@ -89,8 +91,8 @@ class _Bags:
         words = Words(texts, ALPHANUMERIC)
         encoded = pa.array(words.hashes()).dictionary_encode()
         numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-        pairs = np.sort(np.repeat(np.arange(len(texts)), words.counts) << 32 | numbers)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        pairs, times = np.unique(np.repeat(np.arange(len(texts)), words.counts) << 32 | numbers, return_counts=True)
+        self.emphasis = SATURATION * times / (times + SATURATION - 1)
         self.texts, self.row, self.word = len(texts), pairs >> 32, pairs & 0xFFFFFFFF
 
         somewhere = np.zeros(size, np.int64)
@@ -106,7 +108,8 @@ class _Bags:
         telling = np.flatnonzero(is_cue.any(axis=1)[self.word])
         which, feature = np.nonzero(is_cue[self.word[telling]])
         found = self.row[telling[which]] << 32 | at[self.word[telling[which]], feature]
-        found, counts = np.unique(found, return_counts=True)
+        found, cell = np.unique(found, return_inverse=True)
+        counts = np.bincount(cell, self.emphasis[telling[which]])
         scales = np.sqrt(PIVOT_WORDS / (PIVOT_WORDS + np.bincount(self.row, minlength=self.texts)))
         return found >> 32, found & 0xFFFFFFFF, counts * scales[found >> 32]
 
