@@ -24,7 +24,7 @@ from wicketworks.llm.token_files import read_token_files, write_token_files
 from wicketworks.llm.tokens import Encoder, tokenize, vocabulary_file
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r,.'aAsZ19é×Σ\u0301\u00a0\u0085\u3000北😀\x1c", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r,.#-:'aAsZ19éÉß×÷Σ\u0301\u00a0\u0085\u3000北😀\x1c", "'ll", "the", "  ", "<|endoftext|>"]
 
 
 @cache

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
+from collections.abc import Iterator
 from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -21,9 +24,14 @@ ID_TYPE = np.dtype("<u4")
 CACHED_FRAGMENTS = 800_000
 LONGEST_CACHED_FRAGMENT = 48
 _SLICE_BYTES = 3 << 20
-_FRAGMENTS_PER_CALL = 500
+_FRAGMENTS_PER_CALL = 100
+_LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
 # Has every kind of cut, beside the characters that tokenizers like to join with their neighbours.
-_PROBE = "It's one, two.\nThree  four.\n\n\tFive,six... 7.5 (é) É ok!\n x,\n'll e.g. \" z ,.end\n"
+_PROBE = (
+    "It's one, two.\nThree  four.\n\n\tFive,six... 7.5 (é) É. camelCase!\n x,\n'll e.g. \" z ,.end\n"
+    f"a!b\"c#d$e%f&g(h)i*j+k-l/m:n;o {_LATIN_LETTERS}"
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -55,18 +63,22 @@ class Encoder:
     """Gives the tokenizer's own ids, but asks it only about fragments of text that it hasn't seen.
 
     Texts are cut where a word-splitting tokenizer cuts anyway: before white space that follows something else,
-    and between a letter and a comma or full stop. A tokenizer that reads a probe text differently once it is
-    cut up gets whole texts.
+    and between a letter and punctuation. A plain word is one piece to such a tokenizer, and goes straight to its
+    model. A tokenizer that reads a probe text differently in this way gets whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
+        self.spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
         self.cache: dict[bytes, bytes] = {}
         self.may_cut = True
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.may_cut = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        probe = " ".join([_PROBE, *map(str, self.tokenizer.get_added_tokens_decoder().values())])
+        whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
+        self.may_cut = self.encode(pa.array([probe]))[0].tolist() == whole
+        self.cache.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which the texts start and end among them."""
@@ -83,26 +95,44 @@ class Encoder:
 
     def _look_up(self, fragments: list[bytes]) -> list[bytes]:
         found = list(map(self.cache.get, fragments))
-        for missing in batched([at for at, ids in enumerate(found) if ids is None], _FRAGMENTS_PER_CALL):
-            texts = [fragments[at].decode() for at in missing]
-            encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * ID_TYPE.itemsize
-            for at, (start, end) in zip(missing, pairwise(bounds.tolist())):
-                found[at] = ids[start:end]
-                if len(fragments[at]) <= LONGEST_CACHED_FRAGMENT:
-                    self.cache[fragments[at]] = found[at]
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        for at, ids in self._ask({at: fragments[at].decode() for at in missing}):
+            found[at] = ids
+            if len(fragments[at]) <= LONGEST_CACHED_FRAGMENT:
+                self.cache[fragments[at]] = ids
         # Frequent fragments were seen early, so the latest entries go first.
         if len(self.cache) > CACHED_FRAGMENTS:
             for _ in range(len(self.cache) - CACHED_FRAGMENTS * 3 // 4):
                 self.cache.popitem()
         return found
 
+    def _ask(self, texts: dict[int, str]) -> Iterator[tuple[int, bytes]]:
+        others, tokenize_word = [], self.tokenizer.model.tokenize
+        for at, text in texts.items():
+            if self.may_cut and _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in tokenize_word(text.translate(self.spelling))]
+                yield at, struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(at)
+        for some in batched(others, _FRAGMENTS_PER_CALL):
+            encoding = self.tokenizer.encode([texts[at] for at in some], is_pretokenized=True, add_special_tokens=False)
+            packed = np.array(encoding.ids, ID_TYPE).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
+            yield from zip(some, (packed[start:end] for start, end in pairwise(bounds.tolist())))
+
+    def _spelt(self, text: str) -> str:
+        """A text as the tokenizer's model gets to see it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
 
 def _safe_cuts(second_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Whether text may be cut between the bytes `last` and `following`. U+00C0 to U+07FF hold no white space."""
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
     after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    after_letter |= (second_last == 0xC3) & ((last | 0x20) != "÷".encode()[1])
     before_blank = (following == ord(" ")) | (following == ord("\n"))
-    before_stop = (following == ord(",")) | (following == ord("."))
-    return (after_visible & before_blank) | (after_letter & before_stop)
+    before_mark = (following >= ord("!")) & (following <= ord("/")) & (following != ord("'"))
+    before_mark |= (following == ord(":")) | (following == ord(";"))
+    return (after_visible & before_blank) | (after_letter & before_mark)
