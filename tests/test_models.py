@@ -174,3 +174,19 @@ def test_par_rises_to_the_first_innings_score(spark):
     chase = table(resources.par_scores(history(spark, [header_row(1, overs=4, balls_per_over=1)], [], balls)))
     assert list(chase.sort_values("over_no")["par_score"]) == pytest.approx([10, 20, 30, 40], abs=1)
     assert chase["par_score"].max() == 40 and not chase["is_ahead"].any()
+
+
+def test_every_chase_keeps_its_overs(spark):
+    """Match 1 is very long, 2 outlasts its header, 3 has no curve for lack of a full over, and 4 no first innings."""
+    headers = [header_row(number, overs=overs, balls_per_over=1) for number, overs in ((1, 1000), (2, 2), (4, 10**12))]
+    played = {(1, 1): 1000, (1, 2): 1000, (2, 1): 3, (2, 2): 3, (3, 1): 2, (3, 2): 2, (4, 2): 1}
+    balls = [
+        delivery_row(number, innings_no=innings_no, over_no=over_no + 1, runs=5)
+        for (number, innings_no), overs in played.items()
+        for over_no in range(overs)
+    ]
+    chases = table(resources.par_scores(history(spark, [*headers, header_row(3)], [], balls)))
+    pars = chases.sort_values("over_no").groupby("match_id")["par_score"].agg(list)
+    assert pars.map(len).to_dict() == {1: 1000, 2: 3, 3: 2, 4: 1}
+    assert (pars[1][-1], pars[2][-1]) == (5000, 15) and pars[1][499] == pytest.approx(2500, rel=0.1)
+    assert np.isnan(pars[3] + pars[4]).all()

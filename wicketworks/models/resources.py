@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from wicketworks.functions.cricket import STANDARD_OVER, WICKETS_PER_INNINGS
 from wicketworks.functions.expressions import columns, named, over
-from wicketworks.functions.measures import or_zero, ratio
+from wicketworks.functions.measures import ratio
 from wicketworks.layers.history import History
+from wicketworks.operators.lookups import splittable
 from wicketworks.reports.innings import over_states
-from wicketworks.schema import MATCH_FACT
+from wicketworks.schema import MATCH_LOAD
 from wicketworks.session import materialize
 
 # Send the curve fit along with the tasks, so that executors need no copy of the package.
@@ -23,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _STATE = ["overs", "overs_left", "wickets_left"]
 _CURVE = (
     "overs bigint, overs_left bigint, wickets_left bigint, overs_observed bigint, "
-    "observed_runs double, expected_runs double, resource_share double"
+    "observed_runs double, expected_runs double, resource_share double, rate double, ceiling double"
 )
 
 
@@ -32,7 +33,8 @@ def curves(history: History) -> DataFrame:
 
     Every completed over of both innings is a step from one state to the next, so chases and innings cut short
     teach as much as full ones. Spark reduces all overs to counts per step, at most 65 for each over of a
-    format, and the curves are fitted to those.
+    format, and the curves are fitted to those. There is a row for each number of overs left that play has passed
+    through; for any other, the expected runs are `ceiling * (1 - exp(-rate * overs_left / ceiling))`.
     """
     return _curves(_states(history))
 
@@ -40,19 +42,22 @@ def curves(history: History) -> DataFrame:
 def par_scores(history: History) -> DataFrame:
     """After each over of a chase, the score that would tie the match if play ended there.
 
-    It is the first innings' score, scaled by the shares of their resources that the two sides have used.
+    It is the first innings' score, scaled by the shares of their resources that the two sides have used. It is null
+    where that can't be known: without a first innings, or in a format of which no over was ever completed.
     """
     states = materialize(_states(history))
-    shares = _curves(states).select(*_STATE, "resource_share")
+    starts = _curves(states).where("overs_left = overs")
+    all_runs = f"max(expected_runs) {over(['overs'])} AS all_runs"
+    shapes = starts.selectExpr("overs", "wickets_left", "rate", "ceiling", all_runs)
     first_innings = {
         name: f"max_by({value}, IF(innings_no = 1, over_no, NULL)) {over(['match_id'])}"
         for name, value in {"first_score": "score", "first_used": "resources_used"}.items()
     }
     return (
-        states.join(shares, _STATE, "left")
-        .withColumns(columns(resources_used=f"1 - {or_zero('resource_share')}"))
+        states.join(splittable(shapes), ["overs", "wickets_left"], "left")
+        .withColumns(columns(resources_used="1 + ceiling * expm1(-rate * overs_left / ceiling) / all_runs"))
         .withColumns(columns(**first_innings))
-        .where("innings_no = 2 AND first_used > 0")
+        .where("innings_no = 2")
         .withColumns(columns(par_score=f"floor(first_score * {ratio('resources_used', 'first_used')})"))
         .selectExpr(
             "match_id", "over_no", "score", "wickets", "resources_used", "par_score", "score > par_score AS is_ahead"
@@ -61,7 +66,11 @@ def par_scores(history: History) -> DataFrame:
 
 
 def _states(history: History) -> DataFrame:
-    """The state after each over of the two main innings of limited-overs matches."""
+    """The state after each over of the two main innings of limited-overs matches.
+
+    A match that went on beyond the `overs` of its header is taken to be as long as it was played.
+    """
+    length = columns(overs=f"greatest(overs, max(over_no) {over(MATCH_LOAD)}, 1)")
     state = named(
         overs_left="overs - over_no",
         wickets_left=f"greatest({WICKETS_PER_INNINGS} - wickets, 0)",
@@ -70,7 +79,8 @@ def _states(history: History) -> DataFrame:
     )
     return (
         over_states(history, "innings_no IN (1, 2)", ["overs", "balls_per_over"])
-        .where(f"over_no BETWEEN 1 AND overs AND overs <= {MATCH_FACT.limits['total_overs']}")
+        .where("overs IS NOT NULL")
+        .withColumns(length)
         .select("match_id", "innings_no", "over_no", "overs", "over_runs", "score", "wickets", *state)
     )
 
@@ -87,41 +97,44 @@ def _curves(states: DataFrame) -> DataFrame:
 def _fit_format(steps: pd.DataFrame) -> pd.DataFrame:
     """One format's table. A state from which no over was ever bowled takes its value from the last fit."""
     overs = int(steps["overs"].iloc[0])
-    seen = np.zeros((overs + 1, WICKETS_PER_INNINGS + 1), dtype=np.int64)
-    np.add.at(seen, (steps["overs_left"] + 1, steps["wickets_before"]), steps["times"])
+    levels = np.unique([0, overs, *steps["overs_left"], *(steps["overs_left"] + 1)])
+    steps = steps.assign(level=np.searchsorted(levels, steps["overs_left"])).sort_values("level")
+    seen = np.zeros((len(levels), WICKETS_PER_INNINGS + 1), dtype=np.int64)
+    np.add.at(seen, (steps["level"] + 1, steps["wickets_before"]), steps["times"])
     expected = np.zeros(seen.shape)
     for _ in range(3):
         observed = np.where(seen > 0, 0.0, expected)
-        for step in steps.sort_values("overs_left").itertuples():
-            start = (step.overs_left + 1, step.wickets_before)
-            observed[start] += (step.runs + step.times * observed[step.overs_left, step.wickets_left]) / seen[start]
-        expected = _saturating_fit(observed, seen)
-    overs_left, wickets_left = np.indices(seen.shape)
+        for step in steps.itertuples():
+            start = (step.level + 1, step.wickets_before)
+            observed[start] += (step.runs + step.times * observed[step.level, step.wickets_left]) / seen[start]
+        rate, ceilings = _saturating_fit(levels, observed, seen)
+        expected = _saturating(levels, rate, ceilings) * (np.arange(len(ceilings)) > 0)
+    level, wickets_left = np.indices(seen.shape)
     table = {
-        "overs_left": overs_left,
+        "overs_left": levels[level],
         "wickets_left": wickets_left,
         "overs_observed": seen,
         "observed_runs": np.where(seen > 0, observed, np.nan),
         "expected_runs": expected,
-        "resource_share": expected / expected[-1, -1],
+        "resource_share": expected / expected[levels == overs, -1],
+        "rate": rate * (wickets_left > 0),
+        "ceiling": ceilings[wickets_left],
     }
     return pd.DataFrame({"overs": overs, **{name: values.ravel() for name, values in table.items()}})
 
 
-def _saturating_fit(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The least-squares curves `ceiling * (1 - exp(-rate * overs / ceiling))` (Duckworth and Lewis, 1998).
+def _saturating(overs_left: np.ndarray, rate: float, ceilings: np.ndarray) -> np.ndarray:
+    return -ceilings * np.expm1(-rate * overs_left[:, None] / ceilings)
+
+
+def _saturating_fit(overs_left: np.ndarray, runs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The rate, and a ceiling per number of wickets, of the least-squares curves (Duckworth and Lewis, 1998).
 
     The rate is shared and the ceiling never falls with more wickets in hand, so the curves can't cross.
     """
-    overs_left = np.arange(len(runs))[:, None]
-    ceilings = np.geomspace(1, 20_000, 300)
-    best_error, best = np.inf, None
+    grid, fits = np.geomspace(1, 20_000, 300), []
     for rate in np.geomspace(1, 40, 150):
-        candidates = -ceilings * np.expm1(-rate * overs_left / ceilings)
+        candidates = _saturating(overs_left, rate, grid)
         misfit = weights.T @ candidates**2 - 2 * (weights * runs).T @ candidates
-        fitted = candidates[:, np.maximum.accumulate(misfit.argmin(axis=1))]
-        error = (weights * (fitted - runs) ** 2).sum()
-        if error < best_error:
-            best_error, best = error, fitted
-    best[:, 0] = 0
-    return best
+        fits.append((rate, grid[np.maximum.accumulate(misfit.argmin(axis=1))]))
+    return min(fits, key=lambda fit: (weights * (_saturating(overs_left, *fit) - runs) ** 2).sum())
