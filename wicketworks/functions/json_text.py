@@ -10,6 +10,7 @@ a string. If it stumbles or finds a doubtful string, the text is read again, str
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from wicketworks.functions import variants
 from wicketworks.functions.expressions import first_label, let, literal, struct
@@ -21,21 +22,32 @@ TEXT, INTEGER, NUMBER = "string", "bigint", "double"
 ANY_KEY = "*"
 
 _READERS = {TEXT: variants.text, INTEGER: variants.integer, NUMBER: variants.number}
-_STANDARD_JSON_ONLY = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
-)
-# Null tokens, and what `from_json` makes of a boolean, an array, an object, a fraction or a huge integer.
-_WHOLE_WORDS = "|".join(map(re.escape, (*variants.NULL_TOKENS, "true", "false")))
-_DOUBTFUL = literal(rf"\A(?:(?:{_WHOLE_WORDS})\z|[\[{{-]|[0-9]+[.eE][-+0-9eE]+\z|[0-9]{{19}})")
-
-
-def read(json_text: str, shape: Shape) -> str:
+# Standard JSON only, but of any size.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+# What `from_json` makes of an array, an object, a fraction or a huge integer.
+_NO_STRING = r"[\[{-]|[0-9]+[.eE][-+0-9eE]+\z|[0-9]{19}"
+
+
+def read(json_text: str, shape: Shape, null_tokens: Sequence[str] = variants.NULL_TOKENS) -> str:
     """The value of the text as `shape`. Nothing is found in a text that isn't exactly one JSON value."""
-    is_sound = f"_quick IS NOT NULL AND ({_is_doubtful('_quick', shape) or 'false'}) IS NOT TRUE"
-    strict = let("_loose", variants.parse(json_text, data_type(shape, "variant")), _strictly("_loose", shape))
+    whole_words = "|".join(map(re.escape, (*null_tokens, "true", "false")))
+    is_doubtful = _is_doubtful("_quick", shape, literal(rf"\A(?:(?:{whole_words})\z|{_NO_STRING})"))
+    is_sound = f"_quick IS NOT NULL AND ({is_doubtful or 'false'}) IS NOT TRUE"
+    loose = variants.parse(json_text, data_type(shape, "variant"))
+    strict = let("_loose", loose, _strictly("_loose", shape, null_tokens))
     return let("_quick", quick_value(json_text, data_type(shape)), f"IF({is_sound}, _quick, {strict})")
 
 
+def from_json(json_text: str, spark_type: str) -> str:
+    options = ", ".join(literal(text) for option in _PARSER_OPTIONS.items() for text in option)
+    return f"from_json({json_text}, '{spark_type}', map({options}))"
+
+
 def quick_value(json_text: str, spark_type: str) -> str:
     """What `from_json` reads, or null unless the text is exactly one value and all of it fits `spark_type`.
 
@@ -46,12 +58,28 @@ def quick_value(json_text: str, spark_type: str) -> str:
     layout = f"struct<sealed:map<string,array<{spark_type}>>,corrupt:string>"
     is_intact = f"_parsed.corrupt IS NULL AND map_keys(_parsed.sealed) = array('values', {seal})"
     value = only_if(f"{is_intact} AND array_size(_parsed.sealed['values']) = 1", "_parsed.sealed['values'][0]")
-    return let("_parsed", f"from_json({wrapped}, '{layout}', {_STANDARD_JSON_ONLY})", value)
+    return let("_parsed", from_json(wrapped, layout), value)
+
+
+def elements(json_text: str) -> str:
+    """The elements of an array, or else the value itself, each as text; null unless the text is one JSON value.
+
+    As with `from_json`, a string loses its quotes and a JSON null is null.
+    """
+    is_array = f"{json_text} RLIKE {literal(r'\A[ \t\r\n]*\[')}"
+    listed = quick_value(f"IF({is_array}, {json_text}, concat('[', {json_text}, ']'))", "array<string>")
+    return let("_listed", listed, only_if(f"array_size(_listed) = 1 OR {is_array}", "_listed"))
+
+
+def quoted(string: str) -> str:
+    """The JSON text of a string."""
+    return let("_listed", f"to_json(array({string}))", "substr(_listed, 2, length(_listed) - 2)")
 
 
 def is_json(json_text: str) -> str:
     """Whether a text is exactly one JSON value, give or take white space."""
-    return f"({quick_value(json_text, variants.ANY_OBJECT)} IS NOT NULL OR {variants.parse(json_text)} IS NOT NULL)"
+    skimmed = (quick_value(json_text, kind) for kind in (variants.ANY_OBJECT, f"array<{variants.ANY_OBJECT}>"))
+    return "({})".format(" OR ".join(f"{value} IS NOT NULL" for value in (*skimmed, elements(json_text))))
 
 
 def kind(json_value: str) -> str:
@@ -72,27 +100,27 @@ def data_type(shape: Shape, leaf_type: str | None = None) -> str:
     return "struct<{}>".format(",".join(f"`{name}`:{data_type(part, leaf_type)}" for name, part in shape.items()))
 
 
-def _strictly(value: str, shape: Shape) -> str:
+def _strictly(value: str, shape: Shape, null_tokens: Sequence[str]) -> str:
     """Apply the strict readers to a value that has the shape but variants for leaves."""
     if isinstance(shape, str):
-        return _READERS[shape](value)
+        return _READERS[shape](value, null_tokens)
     if isinstance(shape, list):
-        return f"transform({value}, _each -> {_strictly('_each', shape[0])})"
+        return f"transform({value}, _each -> {_strictly('_each', shape[0], null_tokens)})"
     if ANY_KEY in shape:
-        return f"transform_values({value}, (_key, _each) -> {_strictly('_each', shape[ANY_KEY])})"
-    return struct(**{name: _strictly(f"{value}.`{name}`", part) for name, part in shape.items()})
+        return f"transform_values({value}, (_key, _each) -> {_strictly('_each', shape[ANY_KEY], null_tokens)})"
+    return struct(**{name: _strictly(f"{value}.`{name}`", part, null_tokens) for name, part in shape.items()})
 
 
-def _is_doubtful(value: str, shape: Shape) -> str:
+def _is_doubtful(value: str, shape: Shape, pattern: str) -> str:
     """A test for doubtful strings and repeated keys in a value; empty if the shape can hold neither."""
     if isinstance(shape, str):
-        return f"{value} RLIKE {_DOUBTFUL}" if shape == TEXT else ""
+        return f"{value} RLIKE {pattern}" if shape == TEXT else ""
     if isinstance(shape, list):
-        test = _is_doubtful("_each", shape[0])
+        test = _is_doubtful("_each", shape[0], pattern)
         return test and f"exists({value}, _each -> {test})"
     if ANY_KEY in shape:
         repeats_a_key = f"array_distinct(map_keys({value})) <> map_keys({value})"
-        tests = [repeats_a_key, _is_doubtful(f"map_values({value})", [shape[ANY_KEY]])]
+        tests = [repeats_a_key, _is_doubtful(f"map_values({value})", [shape[ANY_KEY]], pattern)]
     else:
-        tests = [_is_doubtful(f"{value}.`{name}`", part) for name, part in shape.items()]
+        tests = [_is_doubtful(f"{value}.`{name}`", part, pattern) for name, part in shape.items()]
     return " OR ".join(filter(None, tests))

@@ -6,6 +6,8 @@ give null for a value of the wrong JSON kind, and never raise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from wicketworks.functions.expressions import first_label, let, literal, one_of
 from wicketworks.functions.measures import only_if
 
@@ -30,33 +32,29 @@ def parse(json_text: str, data_type: str = "variant") -> str:
     return let("_sealed", f"try_parse_json(concat('[', {json_text}, ',', {seal}, ']'))", value)
 
 
-def field(value: str, name: str) -> str:
-    """A field of an object, still as a variant; null if it is absent."""
-    return f"try_variant_get({value}, '$.{name}')"
-
-
-def drop_null_tokens(string: str) -> str:
-    return only_if(f"NOT {one_of(string, NULL_TOKENS)}", string)
+def drop_null_tokens(string: str, null_tokens: Sequence[str]) -> str:
+    return only_if(f"NOT {one_of(string, null_tokens)}", string) if null_tokens else string
 
 
-def text(value: str) -> str:
+def text(value: str, null_tokens: Sequence[str]) -> str:
     """A JSON string that is no null token, or the digits of an integer."""
     written = only_if(f"schema_of_variant({value}) IN ('STRING', 'BIGINT')", f"string({value})")
-    return let("_written", written, drop_null_tokens("_written"))
+    return let("_written", written, drop_null_tokens("_written", null_tokens))
 
 
-def integer(value: str) -> str:
-    """A JSON integer or a string of digits, if it fits 64 bits."""
+def integer(value: str, null_tokens: Sequence[str]) -> str:
+    """A JSON integer or a string of digits that is no null token, if it fits 64 bits."""
+    string = drop_null_tokens(f"string({value})", list(filter(str.isdigit, null_tokens)))
     return (
         f"CASE schema_of_variant({value}) WHEN 'BIGINT' THEN try_cast({value} AS bigint) "
-        f"WHEN 'STRING' THEN try_cast(regexp_extract(string({value}), {_DIGITS}, 0) AS bigint) END"
+        f"WHEN 'STRING' THEN try_cast(regexp_extract({string}, {_DIGITS}, 0) AS bigint) END"
     )
 
 
-def number(value: str) -> str:
-    """Any JSON number or a string of digits."""
+def number(value: str, null_tokens: Sequence[str]) -> str:
+    """Any JSON number or a string of digits that is no null token."""
     is_fraction = f"schema_of_variant({value}) RLIKE '^(DECIMAL|DOUBLE)'"
-    return f"IF({is_fraction}, try_cast({value} AS double), {integer(value)})"
+    return f"IF({is_fraction}, try_cast({value} AS double), {integer(value, null_tokens)})"
 
 
 def is_object(value: str) -> str:

@@ -8,6 +8,7 @@ from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.json_text import ANY_KEY, INTEGER, TEXT, Shape
 from wicketworks.functions.variants import drop_null_tokens
 from wicketworks.operators.parsing import decode
+from wicketworks.options import ReadOptions
 from wicketworks.schema import DOCUMENT, MATCH_NUMBER
 
 SUMMARY_FIELDS = ("match_type", "season", "team_type", "overs", "city", "venue")
@@ -38,6 +39,9 @@ def joined(lists: str) -> str:
 
 def with_info(raw: DataFrame, **fields: Shape) -> DataFrame:
     """Decode the given fields of `info`, and add the match number as a column."""
+    if match_id := ReadOptions.of(raw).match_id:
+        decoded = decode(raw, "info", {MATCH_NUMBER: INTEGER, "match_type": TEXT, **fields})
+        return decoded.selectExpr("*", f"bigint({match_id}) AS {MATCH_NUMBER}")
     return decode(raw, "info", {MATCH_NUMBER: INTEGER, **fields}).selectExpr("*", f"info.{MATCH_NUMBER}")
 
 
@@ -66,9 +70,8 @@ def unnest_balls(innings: DataFrame) -> DataFrame:
 
 def unnest_extras(balls: DataFrame) -> DataFrame:
     """One row per entry of `ball.extras`, in key order. A ball without extras keeps one row, with nulls."""
-    entry = columns(
-        extra_pos="coalesce(extra_pos, 0L)", extra_type=drop_null_tokens("extra.key"), extra_runs="extra.value"
-    )
+    extra_type = drop_null_tokens("extra.key", ReadOptions.of(balls).null_tokens)
+    entry = columns(extra_pos="coalesce(extra_pos, 0L)", extra_type=extra_type, extra_runs="extra.value")
     entries = "posexplode_outer(sort_array(map_entries(ball.extras))) AS (extra_pos, extra)"
     return balls.selectExpr("*", entries).withColumns(entry)
 
@@ -85,7 +88,7 @@ def unnest_teams(raw: DataFrame, **fields: Shape) -> DataFrame:
     """One row per roster: the team as `country`, the list `names`, and the given other fields of `info`."""
     info = with_info(raw, players={ANY_KEY: [TEXT]}, **fields)
     teams = info.selectExpr("*", "explode(info.players) AS (country, names)")
-    return teams.withColumns(columns(country=drop_null_tokens("country")))
+    return teams.withColumns(columns(country=drop_null_tokens("country", ReadOptions.of(raw).null_tokens)))
 
 
 def unnest_rosters(raw: DataFrame, **fields: Shape) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketworks.functions import json_text
+from wicketworks.options import ReadOptions
 
 
 def decode(rows: DataFrame, column: str, shape: json_text.Shape) -> DataFrame:
     """Replace a column of JSON text by its value as `shape`. A bad part is null; its neighbours are kept."""
-    return computed_once(rows, column, json_text.read(column, shape))
+    return computed_once(rows, column, json_text.read(column, shape, ReadOptions.of(rows).null_tokens))
 
 
 def computed_once(rows: DataFrame, column: str, value: str) -> DataFrame:
