@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tests import messy
 from tests.support import settings
 from wicketworks.operators.lookups import BROADCAST_LIMIT_SETTING
-from wicketworks.session import configure
+from wicketworks.session import TUNING, configure
 from wicketworks.sources.landing import Landing
 from wicketworks.sources.warehouse import Warehouse
 
@@ -18,6 +18,7 @@ from wicketworks.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -39,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

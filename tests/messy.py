@@ -46,8 +46,15 @@ def _tables(random: Random) -> dict:
     rosters.append(samples.roster_row(1, "Strays", "Ann"))
     deliveries.append(samples.delivery_row(2, runs=-1200, over_no=120))
     venue = {"venue_name": "Mill Lane", "city": "NA"}
+    files = _landed_files(random)
+    # Earlier, some files were missing, and some had another's text at the same or another time.
+    rewritten = [
+        {**file, "file_text": other["file_text"], "modified_ts": file["modified_ts"] + timedelta(seconds=at % 3 - 1)}
+        for at, (file, other) in enumerate(zip(files[1::3], files[2::3]))
+    ]
     return {
-        schema.LANDED_FILES: _landed_files(random),
+        schema.LANDED_FILES: files,
+        schema.EARLIER_FILES: files[::3] + rewritten,
         schema.MATCH_RAW: _raw_rows(random),
         schema.MATCH_CLEAN: headers,
         schema.PLAYER_CLEAN: rosters,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
@@ -74,6 +75,24 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_read(spark: SparkSession):
+    """Gives a function that tells afterwards how many rows the jobs inside have read from their sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def counts(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, int]:
     return dict(rows(row_counts({table.name: warehouse.read(table) for table in tables})))
 

@@ -6,12 +6,15 @@ import json
 from datetime import timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.samples import START, ball, delivery_row, document, frame, header_row, history, innings, land, raw_frame
 from tests.support import counts, rows
 from wicketworks import schema
-from wicketworks.layers import clean
+from wicketworks.layers import clean, raw
 from wicketworks.layers.history import History
+from wicketworks.options import ReadOptions
 from wicketworks.plans import build, ingest
 from wicketworks.sources.landing import Landing
 
@@ -74,6 +77,46 @@ def test_a_string_that_holds_json_is_no_object_or_array(landing, landing_root, w
     assert rows(warehouse.read(schema.REJECTED_DOCUMENTS), "reason") == [("bad_innings",), ("bad_meta",)]
 
 
+LEAVES = st.sampled_from(["2.0", "1e2", "-0", "1" * 25, "true", "null", '"{}"', '" é"', r'"\"\u005d"', '"😀"', "[ ]"])
+OBJECTS = st.recursive(
+    LEAVES,
+    lambda values: st.lists(st.tuples(st.sampled_from(['"z"', '"a"']), values).map(": ".join), max_size=3).map(
+        lambda fields: f"{{{', '.join(fields)}}}"
+    ),
+).map(lambda value: f'{{"x": {value}}}')
+
+
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.tuples(OBJECTS, OBJECTS, OBJECTS), min_size=15, max_size=15))
+def test_a_document_is_stored_alike_whatever_stands_beside_it(spark, documents):
+    texts = [f'{{"meta": {meta}, "info": {info}, "innings": [{first}]}}' for meta, info, first in documents]
+    layouts = ("{}", "[{}]", "[{}, 5]", "\n [{}]", " {}")
+    files = [
+        {"file_name": str(at), "modified_ts": START, "file_text": layout.format(text)}
+        for at, text in enumerate(texts)
+        for layout in layouts
+    ]
+    loaded = raw.split_documents(frame(spark, schema.LANDED_FILES, files)).where("reason IS NULL")
+    assert rows(loaded.groupBy("stg_file_name", *schema.ROOTS).count(), "count") == [(len(layouts),)] * len(texts)
+
+
+def test_valid_files_of_any_size_are_not_called_invalid(landing, landing_root, warehouse):
+    land(landing_root, "long.json", [document(1, notes="x" * 20_000_001), 5])
+    land(landing_root, "deep.json", json.dumps(document(2, notes="deep")).replace('"deep"', "[" * 1100 + "]" * 1100))
+    ingest.load_raw(warehouse.increment(), landing.read())
+    assert rows(raw.load_manifest(warehouse.read(schema.MATCH_RAW)), "match_type_number") == [(1,)]
+    assert rows(warehouse.read(schema.REJECTED_DOCUMENTS), "reason") == [("not_object",), ("too_deep",)]
+
+
+def test_null_tokens_and_the_match_id_are_options(spark, landing_root, warehouse):
+    played = [innings("Otters", [ball(extras={"N/A": 1}), ball(bowler="N/A")])]
+    land(landing_root, "1.json", [document(1, played=played, city="N/A"), document(1, match_type="ODI", city="null")])
+    options = ReadOptions(["N/A"], "info.match_type_number + IF(info.match_type = 'ODI', 1000, 0)")
+    build.top_up_warehouse(Landing(spark, str(landing_root), options=options), warehouse)
+    assert rows(warehouse.read(schema.MATCH_CLEAN), "match_type_number", "city") == [(1, None), (1001, "null")]
+    assert rows(warehouse.read(schema.DELIVERY_FACT).where("match_id = 1"), "extra_type", "extra_runs") == [("None", 1)]
+
+
 def test_raw_keeps_unknown_fields_and_keys_files_by_content(landing, landing_root, warehouse):
     content = document(weather={"celsius": 30.9, "notes": ["dry", None]})
     for name, text in {"a": json.dumps(content), "b": json.dumps(content), "c": json.dumps(content, indent=4)}.items():

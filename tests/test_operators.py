@@ -8,8 +8,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.support import plan_of, rows, settings
+from tests.support import plan_of, rows, rows_read, settings
 from wicketworks.operators import lookups
+from wicketworks.operators.sieve import Sieve
 from wicketworks.operators.graphs import connected_components, pagerank
 from wicketworks.operators.keys import assign_ids
 from wicketworks.operators.ridge import pair_effects
@@ -66,12 +67,33 @@ def test_roles_resolve_alike_by_broadcast_and_by_unit(spark, request, is_large):
     side = spark.sql("VALUES (1, 'a', 10), (1, 'b', 11), (2, 'a', 20) AS side(team, name, id)")
     plays = spark.sql("VALUES (1, 1, 'a', 'b'), (1, 2, 'a', 'b'), (1, NULL, 'a', 'a'), (2, 3, 'z', 'z')")
     plays = plays.toDF("u", "t", "x", "y")
-    roles = {"x_id": ("t", "x"), "y_id": ("t", "y")}
-    resolved = lookups.attach_roles(plays, side, ("team", "name"), "id", roles, ["u"])
-    assert rows(resolved, "t", *roles) == [(None, None, None), (1, 10, 11), (2, 20, None), (3, None, None)]
+    lookup = lookups.Lookup(side, ["team", "name"], ["id"], {("t", "x"): ("x_id",), ("t", "y"): ("y_id",)})
+    resolved = lookups.attach_roles(plays, [lookup], ["u"])
+    assert rows(resolved, "t", "x_id", "y_id") == [(None, None, None), (1, 10, 11), (2, 20, None), (3, None, None)]
     assert ("Broadcast" in plan_of(resolved)) != is_large
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_sieve_is_exact_and_lets_few_other_rows_through_its_filter(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    wide = spark.range(5000).selectExpr("nullif(id, 0) AS key", "id AS payload")
+    sieve = Sieve(wide.where("payload % 25 = 0").select("key"))
+    assert rows(sieve.inside(wide), "payload") == [(at,) for at in range(0, 5000, 25)]
+    assert rows(sieve.outside(wide), "payload") == [(at,) for at in range(5000) if at % 25]
+    assert 200 <= sieve.candidates(wide).count() < 400
+    assert "Exchange hashpartitioning" not in plan_of(sieve.outside(wide))
+
+
+def test_one_old_key_does_not_widen_a_scan(spark, tmp_path):
+    spark.range(0, 10_000, 1, 10).write.parquet(str(tmp_path / "long"))
+    wanted = spark.range(9900, 10_000).union(spark.range(5, 6))
+    narrowed = lookups.narrowed_to(spark.read.parquet(str(tmp_path / "long")), wanted, "id")
+    with rows_read(spark) as scanned:
+        assert len(narrowed.collect()) == 101
+    assert scanned() < 2500
+
+
 def events(seed: int) -> list[tuple]:
     """Sorted (group, day, serial, value), with one group that holds most rows and some crowded days."""
     random = Random(seed)
@@ -128,8 +150,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert rows(found) == [(node, 0) for node in range(1, 51)] + [(node, 100) for node in range(101, 200)]
 
 
-@pytest.mark.parametrize("contrast", [False, True])
-def test_ridge_effects_equal_the_dense_solution(spark, contrast):
+@pytest.mark.parametrize("contrast, is_large", [(False, False), (True, False), (False, True)])
+def test_ridge_effects_equal_the_dense_solution(spark, request, contrast, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
     random = Random(5)
     pairs = [(*random.sample(range(8), 2), random.choice([1, 3, 5000]), random.uniform(-9, 9)) for _ in range(20)]
     matrix, target = 2.0 * np.eye(8), np.zeros(8)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import plan_of
 from wicketworks import schema
 from wicketworks.catalog import all_queries
-from wicketworks.layers import clean, raw
+from wicketworks.layers import clean, facts, legacy, raw, views
 from wicketworks.layers.history import History
+from wicketworks.plans import star
 from wicketworks.reports import innings
 from wicketworks.sources.extract import Extract
 
@@ -54,3 +56,26 @@ def test_deliveries_are_scanned_once_although_the_plan_branches(spark, extract,
     result = DECLARATIVE[name].run(spark, extract.folder)
     result.collect()
     assert len(re.findall(r"FileScan parquet \[[^]]*batter#", plan_of(result))) == 1
+
+
+def ball_sized_shuffles(result: DataFrame) -> int:
+    """How many exchanges of the final plan carry `over_no`, which no aggregate of the deliveries has."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        return (node.nodeName() == "Exchange" and "over_no" in node.output().toString()) + sum(map(below, children))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_the_delivery_facts_are_built_and_read_back_with_one_shuffle_each(extract, warehouse, nothing_is_small):
+    history, read = History(extract.read), warehouse.read
+    star.load_delivery_fact(warehouse.rebuild(), history)
+    assert ball_sized_shuffles(facts.delivery_fact(history.matches, history.deliveries, read)) == 1
+    assert ball_sized_shuffles(views.deliveries(read(schema.DELIVERY_FACT), read)) == 1
+    star.load_legacy_delivery_fact(warehouse.rebuild(), history)
+    assert ball_sized_shuffles(legacy.delivery_fact(history.deliveries, read)) == 1
+    assert ball_sized_shuffles(views.legacy_deliveries(read(schema.LEGACY_DELIVERY_FACT), read)) == 1

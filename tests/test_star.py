@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.samples import ball, delivery_row, document, frame, header_row, history, innings, land, roster_row
-from tests.support import assert_same, counts, failing_at, published, rows, run_sql
+from tests.support import assert_same, counts, failing_at, published, rows, rows_read, run_sql
 from wicketworks import schema
 from wicketworks.audits.constraints import declared_violations
 from wicketworks.catalog import all_queries
@@ -74,7 +74,20 @@ def test_a_rebuild_replaces_every_table(spark, awkward, warehouse):
     assert set(counts(warehouse, schema.STAR_TABLES).values()) == {0}
 
 
-@pytest.mark.parametrize("name", ["delivery_fact", "match_fact", "dedup_resent_documents", "player_duel_rank"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_warehouse",
+        "delivery_fact",
+        "legacy_delivery_fact",
+        "match_fact",
+        "extend_star_schema",
+        "dedup_resent_documents",
+        "upsert_revised_matches",
+        "stream_batting_totals",
+        "player_duel_rank",
+    ],
+)
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, messy_extract, nothing_is_small, name):
     query = all_queries()[name]
     assert_same(query.run(spark, str(messy_extract)), run_sql(query.sql, messy_extract))
@@ -154,6 +167,50 @@ def test_revisions_reach_the_facts_without_moving_any_id(landing, landing_root,
     assert scoreboard == [(1, "Adders", 6, 1), (2, "Otters", 4, 2)]
 
 
+def assert_report_is_current(warehouse) -> None:
+    report = rows(warehouse.read(schema.CONSTRAINT_VIOLATIONS))
+    assert report and report == rows(declared_violations(warehouse.read, schema.STAR_TABLES))
+
+
+def test_a_revision_touches_only_its_range_and_keeps_the_quarantine(spark, landing, landing_root, warehouse):
+    faulty = [innings("Otters", [ball(), ball(bowler="")])]
+    far = [document(100_000 + number, city=None, toss=None) for number in range(3000)]
+    land(landing_root, "far.json", far, minute=-10)
+    build.build_warehouse(landing, warehouse)
+    land(landing_root, "near.json", [document(1, played=faulty, venue=None), document(2, played=faulty)])
+    land(landing_root, "again.json", [document(1, revision=2), document(2, revision=9, match_type="ODI")], minute=1)
+    build.top_up_warehouse(landing, warehouse)
+    assert_report_is_current(warehouse)
+    far_files = {path for path in warehouse.read(DELIVERY_FACT).inputFiles() if "match_range=1" in path}
+
+    with failing_at(DELIVERY_FACT):
+        build.apply_revisions(warehouse)
+    with rows_read(spark) as scanned:
+        build.apply_revisions(warehouse)
+    assert scanned() < len(far)
+    assert far_files and far_files < set(warehouse.read(DELIVERY_FACT).inputFiles())
+    scoreboard = rows(views.scoreboard(warehouse.read), "match_id", "match_type", "score_a")
+    assert scoreboard[:2] == [(1, "T20", 4), (2, "T20", 0)] and len(scoreboard) == 2 + len(far)
+    assert rows(warehouse.read(schema.REJECTED_DELIVERIES), "match_type_number") == [(2,)]
+    assert_report_is_current(warehouse)
+
+    before = published(warehouse)
+    assert build.apply_revisions(warehouse).isEmpty() and published(warehouse) == before
+
+
+def test_extending_the_star_survives_stops_and_keeps_the_report_current(awkward, warehouse):
+    awkward.headers = awkward.headers.replace("Rae", None)
+    for table in (DELIVERY_FACT, schema.CONSTRAINT_VIOLATIONS):
+        with failing_at(table):
+            star.extend_star(warehouse, awkward)
+    star.extend_star(warehouse, awkward)
+    assert counts(warehouse, [MATCH_FACT, DELIVERY_FACT]) == {"match_fact": 4, "delivery_fact": 4}
+    assert_report_is_current(warehouse)
+    before = published(warehouse)
+    star.extend_star(warehouse, awkward)
+    assert published(warehouse) == before
+
+
 def test_each_kind_of_violation_is_counted(spark):
     player = {"player_id": 1, "team_id": 1, "player_name": "Ann"}
     delivery = {"match_id": 5, "batter_id": 2, "bowler_id": 0}

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import START, append_file, document, land, raw_frame
-from tests.support import assert_same, counts, failing_at, published, rows, run_sql
+from tests.support import assert_same, counts, failing_at, published, rows, rows_read, run_sql
 from wicketworks import schema
 from wicketworks.audits.constraints import declared_violations
 from wicketworks.layers import views
-from wicketworks.plans import build
+from wicketworks.plans import build, ingest, ledger
 from wicketworks.sources.extract import EXPORTED_AS, Extract
 from wicketworks.sources.landing import Landing, match_files
 from wicketworks.sources.warehouse import Warehouse
@@ -96,12 +96,54 @@ def test_a_watching_stream_cuts_batches_by_time_and_never_within_an_instant(land
         land(landing_root, f"{number}.json", document(number), minute)
     query = refresh.ingest_raw(landing, warehouse, every="1 second", max_files_per_batch=1)
     try:
-        query.processAllAvailable()
-        assert query.isActive
+        while not query.lastProgress:
+            assert not query.awaitTermination(0.2)
+        land(landing_root, "_later.json", document(9), minute=3)
+        triggers = query.lastProgress.batchId
+        while query.lastProgress.batchId < triggers + 2:
+            assert not query.awaitTermination(0.2)
     finally:
         query.stop()
     raw = schema.MATCH_RAW
-    assert [warehouse.read_parts(raw, [part]).count() for part in warehouse.parts(raw)] == [3, 1]
+    assert [warehouse.read_parts(raw, [part]).count() for part in warehouse.parts(raw)] == [3, 1, 1]
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_a_hidden_file_waits_for_its_turn(landing, landing_root, warehouse, max_files):
+    for minute, (name, number) in enumerate({"a.json": 1, "b.json": 2, "_c.json": 2}.items()):
+        land(landing_root, name, document(number), minute)
+    wait_for(refresh.refresh_warehouse(landing, warehouse, max_files_per_batch=max_files))
+    counted = rows(warehouse.read(schema.MATCH_CLEAN), "stg_file_name")
+    assert counted == [("cricket/json/a.json",), ("cricket/json/b.json",)]
+
+
+def test_an_upload_loads_once_after_it_has_been_renamed(landing, landing_root, warehouse):
+    land(landing_root, "1.json._COPYING_", document(1))
+    wait_for(refresh.ingest_raw(landing, warehouse))
+    assert published(warehouse) == []
+    (landing_root / "cricket/json/1.json._COPYING_").rename(landing_root / "cricket/json/1.json")
+    wait_for(refresh.ingest_raw(landing, warehouse))
+    assert rows(warehouse.read(schema.MATCH_RAW), "stg_file_name") == [("cricket/json/1.json",)]
+
+
+def test_a_stopped_load_is_finished_even_if_one_of_its_files_is_gone(landing, landing_root, warehouse):
+    land_first_wave(landing_root)
+    with failing_at(schema.REJECTED_DOCUMENTS):
+        ledger.load_new_files(landing, warehouse, ingest.load_raw)
+    (landing_root / "cricket/json/empty.json").unlink()
+    ledger.load_new_files(landing, warehouse, ingest.load_raw)
+    assert warehouse.read(schema.MATCH_RAW).count() == 1
+
+
+def test_one_new_file_costs_no_scan_of_the_history(spark, landing, landing_root, warehouse):
+    old = [document(number) for number in range(5000)]
+    land(landing_root, "old.json", old, minute=-10_000)
+    build.build_warehouse(landing, warehouse)
+    land(landing_root, "new.json", document(100_000))
+    with rows_read(spark) as scanned:
+        build.top_up_warehouse(landing, warehouse)
+    assert 0 < scanned() < 500
+    assert warehouse.read(schema.MATCH_FACT).count() == len(old) + 1
 
 
 def test_an_empty_file_is_quarantined_and_loads_once_it_has_been_rewritten(landing, landing_root, warehouse):

@@ -12,6 +12,7 @@ import pytest
 from tests.support import failing_at, published, rows, settings
 from wicketworks import session
 from wicketworks.schema import Table, bigints
+from wicketworks.sources.warehouse import MATCHES_PER_RANGE, Warehouse
 
 NUMBERS = Table("test", "numbers", {"id": "bigint", "note": "string"})
 ODD_NUMBERS = Table("test", "odd_numbers", bigints("id"))
@@ -96,6 +97,31 @@ def test_a_dimension_compacts_itself(spark, warehouse, monkeypatch):
     assert [part.kind for part in warehouse.parts(members)] == ["added", "added", "compacted", "added"]
 
 
+def test_added_parts_are_merged_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wicketworks.sources.warehouse.MAX_PARTS", 2)
+    for number in range(5):
+        warehouse.increment().write(NUMBERS, spark.range(number, number + 1))
+    assert ids(warehouse) == [0, 1, 2, 3, 4]
+    live = [part for part in warehouse.parts(NUMBERS) if part.path not in warehouse.superseded(NUMBERS)]
+    assert [warehouse.read_parts(NUMBERS, [part]).count() for part in live] == [2, 2, 1]
+
+
+def test_a_patch_replaces_or_empties_its_ranges_and_no_others(spark, warehouse):
+    ranged, far, farther = replace(NUMBERS, ranged_by="id"), MATCHES_PER_RANGE, 2 * MATCHES_PER_RANGE
+
+    def numbers(*values: int):
+        return spark.sql("SELECT explode(?) AS id", [list(values)])
+
+    warehouse.increment().write(ranged, numbers(1, 2, far, farther))
+    warehouse.patch(numbers(1, far)).write(ranged, numbers(3))
+    warehouse.increment().write(ranged, numbers(4))
+    assert ids(warehouse, ranged) == [3, 4, farther]
+    assert [path.rpartition("/")[2] for path in warehouse.superseded(ranged)] == ["match_range=0", "match_range=1"]
+    assert rows(warehouse.increment().before(ranged, near=numbers(9)), "id") == [(3,), (4,)]
+    with pytest.raises(ValueError, match="outside the ranges"):
+        warehouse.patch(numbers(1)).write(ranged, numbers(farther))
+
+
 def test_documents_are_stored_in_small_row_groups(spark, warehouse, tmp_path):
     documents = Table("test", "documents", bigints("id"), holds_documents=True)
     warehouse.rebuild().write(documents, spark.range(0, 600, 1, 1))
@@ -114,6 +140,8 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(cluster)
 
 
-def test_settings_of_the_session_owner_are_left_alone(spark):
-    with settings(spark, {"spark.sql.files.openCostInBytes": "8m"}):
-        assert session.configure(spark).conf.get("spark.sql.files.openCostInBytes") == "8m"
+def test_opening_a_warehouse_sets_only_what_results_depend_on(spark, tmp_path):
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        before = spark.conf.getAll
+        Warehouse(spark, str(tmp_path))
+        assert spark.conf.getAll == before | {"spark.sql.variant.allowDuplicateKeys": "true"}

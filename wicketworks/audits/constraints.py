@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,36 +41,50 @@ class _Check(NamedTuple):
     value: str
 
 
-def declared_violations(read: ReadTable, tables: Sequence[Table]) -> DataFrame:
+def declared_violations(
+    read: ReadTable, tables: Sequence[Table], stored: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
     """The number of rows that break each declared constraint of `tables`; sound constraints give no row.
 
     Every table is scanned once, and all constraints share the same shuffles: the rows that hold a key meet
     those that use it under the name of the owning table. A fault has no owner, so nothing ever holds it.
-    Foreign keys into tables other than the given ones aren't checked.
+
+    If the rows are additions to `stored` ones, the result is how much each number grows. Foreign keys into tables
+    that are neither given nor stored aren't checked.
     """
+    stored = stored or {}
+    known = list(dict.fromkeys([*tables, *stored]))
     checks, listings = [], []
-    for table in tables:
-        own = list(_checks_of(table, tables))
-        listed = read(table).selectExpr(f"posexplode_outer({array(check.value for check in own)}) AS (place, value)")
-        listings.append(listed.where("value IS NOT NULL").selectExpr(f"place + {len(checks)} AS check_no", "value"))
+    for table in known:
+        own = list(_checks_of(table, known))
+        if table in tables:
+            values = f"posexplode_outer({array(check.value for check in own)}) AS (place, value)"
+            listed = named(check_no=f"place + {len(checks)}", value="value", is_new="true")
+            listings.append(read(table).selectExpr(values).select(*listed))
+        if table in stored:
+            held = named(check_no=str(len(checks)), value=table.primary_key, is_new="false")
+            listings.append(stored[table].select(*held))
         checks += own
     labels = {
         name: f"{array(literal(getattr(check, name)) for check in checks)}[check_no]" for name in _Check._fields[:-1]
     }
     is_held = f"max(constraint_kind = 'primary_key') {over(['owner', 'value'])}"
+    repeats = "IF(added + earlier > 1, added + earlier, 0) - IF(earlier > 1, earlier, 0)"
     return (
         stack(listings)
+        .where("value IS NOT NULL")
         .groupBy("check_no", "value")
-        .count()
+        .agg(*named(added=count("is_new"), earlier=count("NOT is_new")))
         .withColumns(columns(**labels))
-        .withColumns(columns(is_violation=f"IF(constraint_kind = 'primary_key', count > 1, NOT {is_held})"))
-        .where("is_violation")
+        .withColumns(columns(violations=f"IF(constraint_kind = 'primary_key', {repeats}, IF({is_held}, 0, added))"))
+        .where("violations > 0")
         .groupBy("table_name", "constraint_kind", "column_name")
-        .agg(*named(violations="sum(count)"))
+        .agg(*named(violations="sum(violations)"))
     )
 
 
 def _checks_of(table: Table, checked: Sequence[Table]) -> Iterator[_Check]:
+    """The primary key comes first."""
     required = table.required
     if table.primary_key:
         required = (table.primary_key, *required)

@@ -8,7 +8,8 @@ from wicketworks import schema
 from wicketworks.audits import arrivals, constraints, plausibility, reconciliation
 from wicketworks.layers.history import History
 from wicketworks.operators.sets import labelled, stack
-from wicketworks.sources.extract import EXPORTED_AS, open_tables
+from wicketworks.sources.extract import EXPORTED_AS, Extract, open_tables
+from wicketworks.sources.landing import match_files
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,12 @@ def audit_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.misspelt_teams(History.at(spark, data_dir).headers)
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every match from the landing area to the facts, to show where it is stuck or a newer version waits."""
+    read = Extract(spark, data_dir).read
+    return reconciliation.progress_through_layers(match_files(read(schema.LANDED_FILES)), read)
+
+
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift by counting the fields that raw documents really carry."""
     return arrivals.field_census(open_tables(spark, data_dir).read(schema.MATCH_RAW))

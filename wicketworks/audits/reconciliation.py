@@ -1,16 +1,22 @@
-"""Where the clean tables disagree with each other, and what that does to the legacy facts."""
+"""Where the layers and the clean tables disagree with each other, and what that does to the legacy facts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wicketworks import schema
 from wicketworks.functions.cricket import IS_BALL, folded
 from wicketworks.functions.expressions import array, columns, first_label, named
-from wicketworks.functions.measures import count, or_zero, total
+from wicketworks.functions.measures import count, only_if, or_zero, total
 from wicketworks.layers.dimensions import teams
+from wicketworks.layers.documents import with_info
+from wicketworks.layers.facts import listed_for
 from wicketworks.layers.history import History
+from wicketworks.layers.raw import split_documents
 from wicketworks.operators.lookups import attach, splittable
+from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import DOCUMENT, MATCH_NUMBER, PLAYER_ROLES
+from wicketworks.sources.warehouse import ReadTable
 
 # Why the legacy match fact drops a header, in order of precedence.
 DROP_REASONS = {
@@ -24,6 +30,44 @@ DROP_REASONS = {
     "unknown_toss_winner": "toss_winner_is_team IS NULL",
     "unknown_winner": "winner_is_team IS NULL",
 }
+# How far a match has come, in order of precedence. One that fits none has only landed.
+PROGRESS = {
+    "no_header": "(in_match_fact OR in_delivery_fact) AND clean_headers = 0",
+    "loaded": "in_match_fact AND in_delivery_fact",
+    "half_loaded": "in_match_fact OR in_delivery_fact",
+    "clean": "clean_headers > 0",
+    "raw": "raw_documents > 0",
+}
+
+
+def progress_through_layers(files: DataFrame, read: ReadTable) -> DataFrame:
+    """Each match's versions in every layer, its `status`, and whether one newer than all its headers is waiting.
+
+    The layers are stacked and counted in one aggregation, so no join multiplies a match that was sent many times.
+    """
+    versions = {
+        "landed_documents": with_info(split_documents(files).where("reason IS NULL")),
+        "raw_documents": with_info(read(schema.MATCH_RAW)),
+        "clean_headers": read(schema.MATCH_CLEAN),
+    }
+    ledger, undated = read(schema.LOADED_MATCHES), named(**{MATCH_NUMBER: "match_id"}, stg_modified_ts="NULL")
+    facts = {
+        f"in_{fact.name}": listed_for(fact, ledger).select(*undated)
+        for fact in (schema.MATCH_FACT, schema.DELIVERY_FACT)
+    }
+    sightings = stack(
+        labelled(rows.selectExpr(f"{MATCH_NUMBER} AS match_id", "stg_modified_ts"), layer=layer)
+        for layer, rows in (versions | facts).items()
+    )
+    waiting, cleaned = (only_if(f"layer {test} 'clean_headers'", "stg_modified_ts") for test in ("<>", "="))
+    measures = named(
+        **{layer: count(f"layer = '{layer}'") for layer in versions},
+        **{layer: f"bool_or(layer = '{layer}')" for layer in facts},
+        newer_waiting=f"(max({waiting}) > max({cleaned})) IS TRUE",
+    )
+    matches = sightings.where("match_id IS NOT NULL").groupBy("match_id").agg(*measures)
+    status = named(status=first_label(PROGRESS, otherwise="'landed'"))
+    return matches.select("match_id", *versions, *facts, *status, "newer_waiting")
 
 
 def dropped_matches(history: History) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wicketworks.layers.sql import DOCUMENT, HISTORY, LATEST_LOAD, LOAD, RAW, entry, keys, kind, total
+from wicketworks.layers.sql import DOCUMENT, HISTORY, LANDING, LATEST_LOAD, LOAD, RAW, entry, integer, keys, kind, total
 
 AUDIT_NOT_NULL = f"WITH {RAW} " + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows_checked,
@@ -162,3 +162,25 @@ SELECT date_trunc('month', stg_modified_ts)::DATE AS load_month, count(*) AS doc
     count(DISTINCT (stg_file_name, stg_modified_ts)) AS files, count(*) FILTER (days > 7) AS late_documents,
     median(days)::DOUBLE AS median_lag_days, max(days) AS max_lag_days
 FROM (SELECT *, stg_modified_ts::DATE - event_date AS days FROM match_history) GROUP BY ALL"""
+
+RECONCILE_LAYERS = f"""
+WITH {LANDING}, {RAW}, landed AS (
+    SELECT {integer("info", "$.match_type_number")} AS match_id, count(*) AS n, max(stg_modified_ts) AS newest
+    FROM loadable GROUP BY 1
+), loaded AS (
+    SELECT match_type_number AS match_id, count(*) AS n, max(stg_modified_ts) AS newest FROM raw GROUP BY 1
+), cleaned AS (
+    SELECT match_type_number AS match_id, count(*) AS n, max(stg_modified_ts) AS newest FROM match_history GROUP BY 1
+), listed AS (
+    SELECT match_id, list(fact_name) AS facts FROM loaded_matches
+    WHERE fact_name IN ('match_fact', 'delivery_fact') GROUP BY 1
+)
+SELECT match_id, ifnull(landed.n, 0) AS landed_documents, ifnull(loaded.n, 0) AS raw_documents,
+    ifnull(cleaned.n, 0) AS clean_headers, ifnull('match_fact' IN facts, false) AS in_match_fact,
+    ifnull('delivery_fact' IN facts, false) AS in_delivery_fact,
+    CASE WHEN facts IS NULL THEN IF(clean_headers > 0, 'clean', IF(raw_documents > 0, 'raw', 'landed'))
+        WHEN clean_headers = 0 THEN 'no_header'
+        ELSE IF(in_match_fact AND in_delivery_fact, 'loaded', 'half_loaded') END AS status,
+    ifnull(greatest(landed.newest, loaded.newest) > cleaned.newest, false) AS newer_waiting
+FROM landed FULL JOIN loaded USING (match_id) FULL JOIN cleaned USING (match_id) FULL JOIN listed USING (match_id)
+WHERE match_id IS NOT NULL"""

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from wicketworks import schema
 from wicketworks.catalog import all_queries
-from wicketworks.plans import build
+from wicketworks.functions.variants import NULL_TOKENS
+from wicketworks.options import ReadOptions
+from wicketworks.plans import build, violations
 from wicketworks.session import create_session
 from wicketworks.sources.extract import export
 from wicketworks.sources.landing import MATCH_FOLDER, Landing
@@ -31,7 +33,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    landing, warehouse, result = (ArgumentParser(add_help=False) for _ in range(3))
+    reading, warehouse, result = (ArgumentParser(add_help=False) for _ in range(3))
+    reading.add_argument("--null-tokens", nargs="*", default=NULL_TOKENS, help="the strings that mean no value")
+    reading.add_argument("--match-id", help="an SQL expression over info.match_type_number and info.match_type")
+    landing = ArgumentParser(add_help=False, parents=[reading])
     landing.add_argument("landing", help="the root of the landing area")
     landing.add_argument("--prefix", default=MATCH_FOLDER, help="where the match files are (default: %(default)s)")
     warehouse.add_argument("warehouse", help="the root of the warehouse")
@@ -44,7 +49,7 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--every", default=runner.REFRESH_INTERVAL, help="how often to look (default: %(default)s)")
     watch.add_argument("--until-drained", action="store_true", help="load what is there, then stop")
     watch.add_argument("--max-files-per-batch", type=int)
-    command("revise", _revise, warehouse, result)
+    command("revise", _revise, warehouse, reading, result)
     command("audit", _audit, warehouse, result)
     command("compact", _compact, warehouse)
     command("export", _export, landing, warehouse).add_argument("extract", help="a new folder")
@@ -76,13 +81,13 @@ def _refresh(options: Namespace) -> None:
 
 def _revise(options: Namespace) -> None:
     """Replace re-sent matches by their latest revisions, and list them."""
-    _deliver(build.apply_revisions(_warehouse(options)).where("change <> 'kept'"), options)
+    _deliver(build.apply_revisions(_warehouse(options), _reading(options)).where("change <> 'kept'"), options)
 
 
 def _audit(options: Namespace) -> None:
     """Check all declared constraints, and record the violations."""
     warehouse = _warehouse(options)
-    build.record_violations(warehouse, (schema.MATCH_RAW, *schema.CLEAN_TABLES, *schema.STAR_TABLES))
+    violations.record_violations(warehouse, (schema.MATCH_RAW, *schema.CLEAN_TABLES, *schema.STAR_TABLES))
     _deliver(warehouse.read(schema.CONSTRAINT_VIOLATIONS), options)
 
 
@@ -119,7 +124,11 @@ def _run(options: Namespace) -> None:
 
 
 def _landing(options: Namespace) -> Landing:
-    return Landing(create_session(), options.landing, options.prefix)
+    return Landing(create_session(), options.landing, options.prefix, _reading(options))
+
+
+def _reading(options: Namespace) -> ReadOptions:
+    return ReadOptions(options.null_tokens, options.match_id)
 
 
 def _warehouse(options: Namespace) -> Warehouse:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from wicketworks import schema
 from wicketworks.functions import cricket
 from wicketworks.functions.cricket import IS_BALL, by_side
-from wicketworks.functions.expressions import columns, named
+from wicketworks.functions.expressions import array, columns, named
 from wicketworks.functions.measures import count, only_if, or_na, or_nothing, or_zero, sums, total
-from wicketworks.operators.lookups import attach, attach_roles, lookup_side
+from wicketworks.operators.lookups import Lookup, attach, attach_roles, lookup_side
 from wicketworks.schema import MATCH_LOAD, MATCH_NUMBER, SIDE_LIMITS, SIDE_MEASURES, SIDES, Table, side_column
 from wicketworks.sources.warehouse import ReadTable
 
@@ -93,18 +93,22 @@ def delivery_fact(matches: DataFrame, deliveries: DataFrame, members: ReadTable)
         team_id=by_side("country", "team_a_id", "team_b_id"),
         fielding_team_id=by_side("country", "team_b_id", "team_a_id"),
     )
-    keyed = attach_roles(
-        deliveries.join(lookup_side(sides), list(MATCH_LOAD)).withColumns(teams),
+    names = deliveries.selectExpr(*MATCH_LOAD, f"explode({array(schema.PLAYER_ROLES)}) AS player_name").distinct()
+    players = Lookup(
         members(schema.PLAYER_DIM),
         key=schema.PLAYER_DIM.natural_key,
-        value="player_id",
+        values=["player_id"],
         roles={
-            "bowler_id": ("fielding_team_id", "bowler"),
-            "batter_id": ("team_id", "batter"),
-            "non_striker_id": ("team_id", "non_striker"),
+            ("fielding_team_id", "bowler"): ("bowler_id",),
+            ("team_id", "batter"): ("batter_id",),
+            ("team_id", "non_striker"): ("non_striker_id",),
         },
-        unit=MATCH_LOAD,
+        mentions=names.join(sides, list(MATCH_LOAD)).selectExpr(
+            *MATCH_LOAD, f"explode({array(team_keys)}) AS team_id", "player_name"
+        ),
     )
+    sided = deliveries.join(lookup_side(sides), list(MATCH_LOAD)).withColumns(teams)
+    keyed = attach_roles(sided, [players], unit=MATCH_LOAD)
     fact = columns(
         match_id=MATCH_NUMBER,
         runs=or_zero(only_if(IS_BALL, "runs")),

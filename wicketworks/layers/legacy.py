@@ -13,7 +13,7 @@ from wicketworks import schema
 from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.measures import or_nothing, or_zero, sums
 from wicketworks.layers.facts import MATCH_KEYS, with_keys
-from wicketworks.operators.lookups import attach, lookup_side, splittable
+from wicketworks.operators.lookups import Lookup, attach, attach_roles, splittable
 from wicketworks.schema import MATCH_NUMBER, PLAYER_ROLES, SIDES, side_column
 from wicketworks.session import materialize
 from wicketworks.sources.warehouse import ReadTable
@@ -38,18 +38,21 @@ KEYS = {
     "toss_winner_team_id": (schema.TEAM_DIM, ("toss_winner",)),
     "winner_team_id": (schema.TEAM_DIM, ("winner",)),
 }
+# The header columns by which the legacy match fact tells its rows apart, beside the match number.
+HEADER = (*(column for _, holders in KEYS.values() for column in holders), "toss_decision", "match_result")
 
 
 def with_side_measures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each distinct header with both sides' measures over all pairs of it and a delivery row of its number.
+    """Each distinct `HEADER` with both sides' measures over all pairs of it and a delivery row of its number.
 
     The pairs are never formed. Equal headers are counted, deliveries are totalled per team, and the totals
-    are multiplied by the count, so a match sent a thousand times costs no million pairs.
+    are multiplied by the count, so a match sent a thousand times costs no million pairs. A match without
+    deliveries has null `match_rows`, and 0 for every measure.
     """
-    copies = headers.groupBy(*headers.columns).agg(*named(copies="count(*)"))
+    copies = headers.groupBy(MATCH_NUMBER, *HEADER).agg(*named(copies="count(*)"))
     per_team = materialize(deliveries.groupBy(MATCH_NUMBER, "country").agg(*named(**ROW_TOTALS)))
     per_match = per_team.groupBy(MATCH_NUMBER).agg(*named(match_rows="sum(row_count)"))
-    rows = copies.join(splittable(per_match), MATCH_NUMBER)
+    rows = copies.join(splittable(per_match), MATCH_NUMBER, "left")
     for side, team in SIDES.items():
         on = {MATCH_NUMBER: MATCH_NUMBER, team: "country"}
         rows = attach(rows, splittable(per_team), on, dict(zip(ROW_TOTALS, ROW_TOTALS)))
@@ -59,7 +62,7 @@ def with_side_measures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def _side_measures(side: str) -> dict[str, str]:
     """Rows of any other team add 0 to the side's measures, which turns a null sum into 0."""
-    zero_from_others = f"IF(match_rows > {or_zero('row_count')}, 0, NULL)"
+    zero_from_others = "IF(match_rows = row_count, NULL, 0)"
 
     def summed(name: str) -> str:
         return f"copies * coalesce({name}, {zero_from_others})"
@@ -79,18 +82,16 @@ def _side_measures(side: str) -> dict[str, str]:
 
 def match_fact(headers: DataFrame, deliveries: DataFrame, read: ReadTable) -> DataFrame:
     """One row per distinct header that has deliveries and whose every key resolves."""
-    natural_keys = sorted({column for _, holders in KEYS.values() for column in holders})
-    described = headers.selectExpr(MATCH_NUMBER, "toss_decision", "match_result", *natural_keys)
-    keyed = with_keys(with_side_measures(described, deliveries), read, KEYS, "inner")
+    keyed = with_keys(with_side_measures(headers, deliveries).where("match_rows > 0"), read, KEYS, "inner")
     return keyed.withColumns(columns(**FIXED_VALUES))
 
 
 def delivery_fact(deliveries: DataFrame, read: ReadTable) -> DataFrame:
     """Delivery rows keyed by player name alone: a shared name multiplies a row, an unknown one drops it."""
-    players = lookup_side(read(schema.PLAYER_DIM))
-    rows = attach(deliveries, read(schema.TEAM_DIM), {"country": "team_name"}, {"team_id": "team_id"}, "inner")
-    for role in PLAYER_ROLES:
-        rows = attach(rows, players, {role: "player_name"}, {f"{role}_id": "player_id"}, "inner")
+    teams = Lookup(read(schema.TEAM_DIM), ["team_name"], ["team_id"], {("country",): ("team_id",)})
+    roles = {(role,): (f"{role}_id",) for role in PLAYER_ROLES}
+    players = Lookup(read(schema.PLAYER_DIM), ["player_name"], ["player_id"], roles)
+    rows = attach_roles(deliveries, [teams, players], schema.LOAD, "inner")
     return rows.withColumns(columns(match_id=MATCH_NUMBER, **PLACEHOLDERS))
 
 

@@ -39,9 +39,13 @@ def classify(raw: DataFrame) -> DataFrame:
     return index.join(splittable(firsts), MATCH_NUMBER, "left").select(*DOCUMENT, MATCH_NUMBER, *verdict)
 
 
-def documents_to_skip(raw: DataFrame, stored_headers: DataFrame | None = None) -> DataFrame:
-    """Lineage and `reason` of the documents that bring no new match: `no_number` or `resent`."""
-    index = materialize(with_info(raw).select(*LINEAGE, MATCH_NUMBER))
+def numbered_lineage(raw: DataFrame) -> DataFrame:
+    """Each document's lineage and match number, stored."""
+    return materialize(with_info(raw).select(*LINEAGE, MATCH_NUMBER))
+
+
+def documents_to_skip(index: DataFrame, stored_headers: DataFrame | None = None) -> DataFrame:
+    """The rows of `numbered_lineage` that bring no new match, with the `reason`: `no_number` or `resent`."""
     new = first_loads(index)
     if stored_headers is not None:
         known = narrowed_to(stored_headers.select(MATCH_NUMBER), index, MATCH_NUMBER)

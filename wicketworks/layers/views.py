@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from wicketworks import schema
-from wicketworks.functions.expressions import named
+from wicketworks.functions.expressions import array, literal, named, struct
 from wicketworks.functions.measures import or_zero
 from wicketworks.layers.dimensions import with_team_names
-from wicketworks.operators.lookups import attach, lookup_side
+from wicketworks.operators.lookups import Lookup, attach, attach_roles
+from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import PLAYER_ROLES, SIDE_LIMITS, SIDES, side_column
 from wicketworks.sources.warehouse import ReadTable
 
@@ -40,22 +43,18 @@ def matches(fact: DataFrame, read: ReadTable, columns: tuple[str, ...] = MATCH_C
 
 def deliveries(fact: DataFrame, read: ReadTable) -> DataFrame:
     """The delivery fact with the names of its team and players."""
-    players = lookup_side(read(schema.PLAYER_DIM))
-    for role in PLAYER_ROLES:
-        fact = attach(fact, players, {f"{role}_id": "player_id"}, {role: "player_name"})
+    roles = {(f"{role}_id",): (role,) for role in PLAYER_ROLES}
+    players = Lookup(read(schema.PLAYER_DIM), ["player_id"], ["player_name"], roles)
     position = ("match_id", "innings_no", "over_no", "ball_no", "extra_pos", "wicket_pos", "is_legal")
-    return _with_team(fact, read).selectExpr(*position, "team", *PLAYER_ROLES, *_DELIVERY_OUTCOME)
+    return _with_names(fact, read, players).selectExpr(*position, "team", *PLAYER_ROLES, *_DELIVERY_OUTCOME)
 
 
 def legacy_deliveries(fact: DataFrame, read: ReadTable) -> DataFrame:
     """The legacy delivery fact with each player's own team, which shows where a name was mismatched."""
-    players = lookup_side(with_team_names(read(schema.PLAYER_DIM), read(schema.TEAM_DIM)))
-    people = []
-    for role in PLAYER_ROLES:
-        take = {role: "player_name", f"{role}_team": "team_name"}
-        fact = attach(fact, players, {f"{role}_id": "player_id"}, take)
-        people += take
-    return _with_team(fact, read).selectExpr("match_id", "team", *people, "over_no", *_DELIVERY_OUTCOME)
+    roles = {(f"{role}_id",): (role, f"{role}_team") for role in PLAYER_ROLES}
+    side = with_team_names(read(schema.PLAYER_DIM), read(schema.TEAM_DIM))
+    rows = _with_names(fact, read, Lookup(side, ["player_id"], ["player_name", "team_name"], roles))
+    return rows.selectExpr("match_id", "team", *chain.from_iterable(roles.values()), "over_no", *_DELIVERY_OUTCOME)
 
 
 def scoreboard(read: ReadTable) -> DataFrame:
@@ -70,5 +69,52 @@ def scoreboard(read: ReadTable) -> DataFrame:
     )
 
 
-def _with_team(fact: DataFrame, read: ReadTable) -> DataFrame:
-    return attach(fact, read(schema.TEAM_DIM), {"team_id": "team_id"}, {"team": "team_name"})
+def document_outcomes(loads: DataFrame, read: ReadTable) -> DataFrame:
+    """For each `run_no`, match number and load: whether it is the version `in_facts`, and if so what they hold."""
+    header = ("team_a", "team_b", "venue")
+    totals = read(schema.DELIVERY_FACT).groupBy("match_id").agg(*named(bat_runs="sum(runs)", delivery_rows="count(*)"))
+    facts = matches(read(schema.MATCH_FACT), read, ("match_id", *header)).join(totals, "match_id", "left")
+    counted = read(schema.MATCH_CLEAN).selectExpr(*schema.LOAD, f"{schema.MATCH_NUMBER} AS match_id")
+    outcomes = counted.join(facts.fillna(0, ["bat_runs", "delivery_rows"]), "match_id").drop("match_id")
+    origin = named(
+        **{name.removeprefix("stg_"): name for name in ("stg_file_name", "stg_modified_ts", "stg_file_row_number")},
+        match_id=schema.MATCH_NUMBER,
+        in_facts="delivery_rows IS NOT NULL",
+    )
+    rows = loads.join(outcomes, list(schema.LOAD), "left")
+    return rows.select("run_no", *origin, *header, "bat_runs", "delivery_rows")
+
+
+def member_references(read: ReadTable, earlier: ReadTable) -> DataFrame:
+    """How many fact rows of each match point at each team, venue and player, by role.
+
+    `stored_id` is the member's id if the `earlier` dimensions held it already.
+    """
+    teams, players, venues = schema.TEAM_DIM, schema.PLAYER_DIM, schema.VENUE_DIM
+    roles = {
+        schema.MATCH_FACT: {"first_team": "team_a_id", "second_team": "team_b_id", "venue": "venue_id"},
+        schema.DELIVERY_FACT: {"country": "team_id", **{role: f"{role}_id" for role in PLAYER_ROLES}},
+    }
+    described = {
+        teams: read(teams).selectExpr("team_id", "team_name", "string(NULL)"),
+        players: with_team_names(read(players), read(teams)).select("player_id", "player_name", "team_name"),
+        venues: read(venues).select("venue_id", "venue_name", "city"),
+    }
+
+    def references(fact: schema.Table) -> DataFrame:
+        parents = {key.column: literal(key.parent.name) for key in fact.foreign_keys}
+        keys = (struct(role=literal(role), dimension=parents[key], id=key) for role, key in roles[fact].items())
+        return read(fact).selectExpr("match_id", f"inline({array(keys)})")
+
+    def members(table: schema.Table) -> DataFrame:
+        rows = labelled(described[table].toDF("id", "member_name", "member_of"), dimension=table.name)
+        return attach(rows, earlier(table), {"id": table.primary_key}, {"stored_id": table.primary_key})
+
+    counts = stack(map(references, roles)).groupBy("match_id", "role", "dimension", "id").count()
+    resolved = counts.join(stack(map(members, described)), ["dimension", "id"], "left")
+    return resolved.selectExpr("match_id", "role", "member_name", "member_of", "stored_id", "count AS fact_rows")
+
+
+def _with_names(fact: DataFrame, read: ReadTable, players: Lookup) -> DataFrame:
+    teams = Lookup(read(schema.TEAM_DIM), ["team_id"], ["team_name"], {("team_id",): ("team",)})
+    return attach_roles(fact, [teams, players], unit=["match_id"])

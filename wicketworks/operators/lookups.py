@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketworks.functions.expressions import array, columns, named, struct
+from wicketworks.functions.expressions import array, literal, named, over, struct
 from wicketworks.functions.measures import or_zero, total
 
 BROADCAST_LIMIT_SETTING = "spark.wicketworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+MAX_SCAN_RANGES = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -49,12 +52,24 @@ def lookup_side(side: DataFrame) -> DataFrame:
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose `key` isn't wanted, as far as that takes no shuffle; a later join must drop the rest.
 
-    The range of the wanted keys reaches the scan, which lets Parquet skip whole row groups of a long history.
+    Keys that are measured to be few are cut into ranges at their widest gaps. The ranges reach the scan, so Parquet
+    skips the row groups between an old key and the new ones. Of more keys only the overall range is used.
     """
-    keys = wanted.select(key).distinct()
-    lowest, highest = wanted.selectExpr(f"min({key})", f"max({key})").collect()[0]
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    return in_range.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else in_range
+    keys, kind = wanted.select(key).dropna().distinct(), dict(rows.dtypes)[key]
+    if are_few := fits_broadcast(keys):
+        ordered = keys.coalesce(1).selectExpr("*", "spark_partition_id() AS _all")
+        ordered = ordered.selectExpr(
+            key, f"lag({key}) {over(['_all'], [key])} AS _before", f"max({key}) {over(['_all'])} AS _highest"
+        )
+        gap = F.levenshtein(key, "_before") if kind == "string" else F.try_subtract(key, "_before")
+        widest = ordered.orderBy(gap.desc_nulls_first()).limit(MAX_SCAN_RANGES)
+        cuts = widest.orderBy(key).selectExpr(f"string({key})", "string(nvl(_before, _highest))").collect()
+        ranges = [(cut[0], following[1]) for cut, following in zip(cuts, cuts[1:] + cuts[:1])]
+    else:
+        ranges = wanted.selectExpr(f"string(min({key})) AS low", f"string(max({key})) AS high").dropna().collect()
+    tests = (f"{key} >= {literal(low)}::{kind} AND {key} <= {literal(high)}::{kind}" for low, high in ranges)
+    in_range = rows.where(" OR ".join(tests) or "false")
+    return in_range.join(F.broadcast(keys), key, "left_semi") if are_few else in_range
 
 
 def attach(
@@ -68,32 +83,51 @@ def attach(
     return rows.join(renamed, list(on), how)
 
 
-def attach_roles(
-    rows: DataFrame,
-    side: DataFrame,
-    key: Sequence[str],
-    value: str,
-    roles: Mapping[str, Sequence[str]],
-    unit: Sequence[str],
-) -> DataFrame:
-    """Look up `value` by the unique `key` of `side`, once per role; null where there is none.
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """Finds the `values` of `side` by its `key`. `roles` maps columns that hold a key to the names of its values.
+
+    `mentions` lists each unit with at least the keys that it holds, for rows that are too costly to compute twice.
+    """
+
+    side: DataFrame
+    key: Sequence[str]
+    values: Sequence[str]
+    roles: Mapping[tuple[str, ...], tuple[str, ...]]
+    mentions: DataFrame | None = None
+
+    def key_in(self, holders: Sequence[str]) -> str:
+        return struct(**dict(zip(self.key, holders)))
+
+    def directories(self, rows: DataFrame, unit: Sequence[str], name: str) -> DataFrame:
+        """For each unit of the rows, a map from the keys that it mentions to their values."""
+        mentions = self.mentions
+        if mentions is None:
+            mentions = rows.selectExpr(*unit, f"inline({array(map(self.key_in, self.roles))})")
+        found = mentions.distinct().join(too_large(self.side), list(self.key)).repartition(*unit)
+        by_key = found.groupBy(*unit, *self.key).agg(*named(_values=f"collect_list({struct(*self.values)})"))
+        entries = f"map_from_entries(collect_list(struct({struct(*self.key)}, _values)))"
+        return by_key.groupBy(*unit).agg(*named(**{name: entries}))
+
+
+def attach_roles(rows: DataFrame, lookups: Sequence[Lookup], unit: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to each lookup's side once per role, as a `left` or an `inner` join.
 
-    `roles` maps each new column to the columns of `rows` that hold its key. A side too large to broadcast
-    would cost one skewed shuffle of `rows` per role. Instead, each `unit`, a non-null group of rows that
-    mentions few keys, gets a small map of just those keys, and `rows` are shuffled once, evenly, by unit.
+    Sides too large to broadcast would cost one skewed shuffle of `rows` per role. Instead, each `unit`, a non-null
+    group of rows that mentions few keys, gets small maps of just those keys, and `rows` are shuffled once, by unit.
     """
-    if fits_broadcast(side):
-        for name, holders in roles.items():
-            rows = attach(rows, F.broadcast(side), dict(zip(holders, key)), {name: value})
-        return rows
-
-    wanted = {name: struct(**dict(zip(key, holders))) for name, holders in roles.items()}
-    directories = (
-        rows.selectExpr(*unit, f"inline({array(wanted.values())})")
-        .distinct()
-        .join(too_large(side), list(key))
-        .groupBy(*unit)
-        .agg(*named(_directory=f"map_from_entries(collect_list({struct(key=struct(*key), value=value)}))"))
-    )
-    found = {name: f"try_element_at(_directory, {role_key})" for name, role_key in wanted.items()}
-    return rows.join(directories, list(unit), "left").withColumns(columns(**found)).drop("_directory")
+    large = {lookup: f"_directory_{at}" for at, lookup in enumerate(lookups) if not fits_broadcast(lookup.side)}
+    if large:
+        directories = (lookup.directories(rows, unit, name) for lookup, name in large.items())
+        together = reduce(lambda some, more: some.join(more, list(unit), "full"), directories)
+        rows = rows.join(too_large(together), list(unit), "left")
+    unnest = {"left": "inline_outer", "inner": "inline"}[how]
+    for lookup in lookups:
+        for holders, names in lookup.roles.items():
+            if lookup in large:
+                found = f"try_element_at({large[lookup]}, {lookup.key_in(holders)})"
+                rows = rows.selectExpr("*", f"{unnest}({found}) AS ({', '.join(names)})")
+            else:
+                on, take = dict(zip(holders, lookup.key)), dict(zip(names, lookup.values))
+                rows = attach(rows, F.broadcast(lookup.side), on, take, how)
+    return rows.drop(*large.values())

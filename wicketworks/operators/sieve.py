@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wicketworks.functions.expressions import named
 from wicketworks.operators.lookups import broadcast_limit, fits_broadcast, too_large
-from wicketworks.session import materialize
+from wicketworks.session import materialize, materialize_as_table
 
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
@@ -32,10 +32,11 @@ class Sieve:
         return self._join(rows if self._is_small else self.candidates(rows), "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in the set."""
+        """The rows whose key is not in the set. The exact join runs once, however often the result is used."""
         if self._is_small:
             return self._join(rows, "left_anti")
-        return self._probe(rows, "left_anti").union(self._join(self.candidates(rows), "left_anti"))
+        false_alarms = materialize_as_table(self._join(self.candidates(rows), "left_anti"))
+        return self._probe(rows, "left_anti").union(false_alarms)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set, and a few others. Never shuffles `rows`."""

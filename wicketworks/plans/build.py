@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from wicketworks import schema
-from wicketworks.audits.constraints import declared_violations
 from wicketworks.functions.expressions import columns
+from wicketworks.functions.json_text import TEXT
 from wicketworks.functions.measures import only_if
 from wicketworks.layers.clean import RESULT_DECLARED
 from wicketworks.layers.documents import officials, with_info
 from wicketworks.layers.history import History
-from wicketworks.operators.lookups import lookup_side
-from wicketworks.plans import ingest, star
-from wicketworks.schema import MATCH_NUMBER, Table
+from wicketworks.operators.lookups import narrowed_to, splittable
+from wicketworks.operators.sieve import Sieve
+from wicketworks.options import ReadOptions
+from wicketworks.plans import ingest, ledger, star, violations
+from wicketworks.schema import LOAD, MATCH_NUMBER
 from wicketworks.session import materialize
 from wicketworks.sources.landing import Landing
 from wicketworks.sources.warehouse import Load, ReadTable, Warehouse
@@ -24,12 +24,9 @@ from wicketworks.sources.warehouse import Load, ReadTable, Warehouse
 def load_files(load: Load, files: DataFrame) -> None:
     """Carry files through the raw, clean, dimension and fact tables. Each step reads what the last wrote."""
     ingest.load_raw(load, files)
-    if load.has_written(schema.MATCH_RAW):
-        _carry_on_from_raw(load)
-
-
-def _carry_on_from_raw(load: Load) -> None:
-    documents = ingest.keep_new_matches(load, load.written(schema.MATCH_RAW))
+    if not load.has_written(schema.MATCH_RAW):
+        return
+    documents = ingest.keep_new_matches(load, ReadOptions.of(files).attach(load.written(schema.MATCH_RAW)))
     ingest.load_clean(load, documents)
     if load.has_written(schema.MATCH_CLEAN):
         star.load_star(load, _as_loaded(load.written), officials(documents))
@@ -43,44 +40,49 @@ def _as_loaded(read: ReadTable) -> History:
 
 def build_warehouse(landing: Landing, warehouse: Warehouse) -> None:
     """Replace every table with what the landed files hold, and record the constraint violations."""
-    load_files(warehouse.rebuild(), landing.read())
-    record_violations(warehouse, schema.STAR_TABLES)
+    ledger.load_all_files(landing, warehouse, load_files)
 
 
-def top_up_warehouse(landing: Landing, warehouse: Warehouse) -> None:
-    """Finish the last load, in case it was interrupted, and then load the files that none has dealt with."""
-    if last_load := warehouse.last_load(schema.MATCH_RAW):
-        _carry_on_from_raw(last_load)
-    load = warehouse.increment()
-    load_files(load, landing.read(ingest.not_yet_loaded(load, landing.listing())))
+def top_up_warehouse(landing: Landing, warehouse: Warehouse, max_files_per_load: int | None = None) -> None:
+    """Finish the last load, in case it was interrupted, and then load the files whose name and time none has seen."""
+    ledger.load_new_files(landing, warehouse, load_files, max_files_per_load)
 
 
-def apply_revisions(warehouse: Warehouse) -> DataFrame:
-    """Let each re-sent match's latest revision replace it in the clean tables and facts. No id changes.
+def apply_revisions(warehouse: Warehouse, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """Let the latest revision of each match that was re-sent since the last run replace it. No id changes.
 
-    Returns each `match_id` with its `change`.
+    A document of another format that merely shares the number is no revision. Only the ranges of those matches are
+    read and rewritten, in the clean tables and the facts; the result has each of their `match_id`s and its `change`.
     """
-    resent = warehouse.read(schema.SKIPPED_DOCUMENTS).select(MATCH_NUMBER).distinct()
-    numbered = with_info(warehouse.read(schema.MATCH_RAW).selectExpr("*", "info AS info_text"))
-    versions = numbered.join(lookup_side(resent), MATCH_NUMBER, "left_semi")
-    documents = materialize(versions.selectExpr("meta", "info_text AS info", "innings", *schema.LINEAGE))
-    changes = ingest.merge_revisions(warehouse.rebuild(), History(warehouse.read), documents)
-    star.load_star(warehouse.increment(), _as_loaded(warehouse.read), officials(documents), warehouse.rebuild())
+    violations.catch_up(warehouse)
+    resent = warehouse.read(schema.SKIPPED_DOCUMENTS).where("reason = 'resent'")
+    resent = materialize(resent.join(warehouse.read(schema.WEIGHED_DOCUMENTS), list(LOAD), "left_anti"))
+    patch, increment = warehouse.patch(resent.select(MATCH_NUMBER)), warehouse.increment()
+    stored = History(patch.replaced)
+    if not patch.ranges:
+        return stored.headers.selectExpr(f"{MATCH_NUMBER} AS match_id", "'kept' AS change")
+
+    contested = materialize(stored.matches.join(resent.select(MATCH_NUMBER).distinct(), MATCH_NUMBER, "left_semi"))
+    loads = resent.select(*LOAD).union(contested.select(*LOAD))
+    raw = narrowed_to(warehouse.read(schema.MATCH_RAW), loads, "stg_file_name")
+    versions = options.attach(materialize(Sieve(loads).inside(raw)))
+    formats = splittable(contested.select(MATCH_NUMBER, "match_type"))
+    foreign = with_info(versions, match_type=TEXT).join(formats, MATCH_NUMBER)
+    foreign = foreign.where("info.match_type IS DISTINCT FROM match_type").select(*LOAD)
+    documents = Sieve(materialize(foreign)).outside(versions)
+
+    changes = ingest.merge_revisions(patch, stored, documents)
+    star.load_star(increment, _as_loaded(patch.written), officials(documents), patch)
+    increment.write(schema.WEIGHED_DOCUMENTS, resent)
     return changes
 
 
 def build_clean_layer(documents: DataFrame, warehouse: Warehouse) -> None:
     """Replace the clean tables with all given documents, re-sent ones too, and record the violations."""
     ingest.load_clean(warehouse.rebuild(), documents)
-    record_violations(warehouse, schema.CLEAN_TABLES)
+    violations.record_violations(warehouse, schema.CLEAN_TABLES)
 
 
 def build_star_schema(history: History, warehouse: Warehouse) -> None:
     """Replace the dimensions and facts, and record the constraint violations."""
     star.load_star(warehouse.rebuild(), history)
-    record_violations(warehouse, schema.STAR_TABLES)
-
-
-def record_violations(warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    """Replace `schema.CONSTRAINT_VIOLATIONS` with the findings on the tables' present rows."""
-    warehouse.rebuild().write(schema.CONSTRAINT_VIOLATIONS, declared_violations(warehouse.read, tables))

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wicketworks import schema
-from wicketworks.functions.expressions import first_label, named
+from wicketworks.functions.expressions import columns, first_label, named
 from wicketworks.layers import clean, raw, revisions
-from wicketworks.layers.history import History, of_loads
+from wicketworks.layers.documents import with_info
+from wicketworks.layers.history import History
 from wicketworks.operators.constraints import any_null
 from wicketworks.operators.lookups import lookup_side
-from wicketworks.operators.sets import stack
+from wicketworks.operators.sieve import Sieve
 from wicketworks.schema import LOAD, MATCH_CLEAN, MATCH_LOAD, MATCH_NUMBER, Table
 from wicketworks.session import concurrently, materialize
 from wicketworks.sources.warehouse import Load
@@ -22,16 +23,6 @@ from wicketworks.sources.warehouse import Load
 QUARANTINE = {schema.PLAYER_CLEAN: schema.REJECTED_PLAYERS, schema.DELIVERY_CLEAN: schema.REJECTED_DELIVERIES}
 
 
-def not_yet_loaded(load: Load, listing: DataFrame) -> DataFrame:
-    """The listed files of whose name and time neither the raw table nor its quarantine has a trace."""
-    tables = [table for table in (schema.MATCH_RAW, schema.REJECTED_DOCUMENTS) if not load.starts_empty(table)]
-    if not tables:
-        return listing
-    key = {"file_name": "stg_file_name", "modified_ts": "stg_modified_ts"}
-    traces = stack(load.before(table).select(*named(**key)) for table in tables)
-    return materialize(listing.join(traces.distinct(), list(key), "left_anti"))
-
-
 def load_raw(load: Load, files: DataFrame) -> None:
     """Parse files once, writing good documents to the raw table and the others to its quarantine."""
     checked = raw.split_documents(files)
@@ -40,10 +31,11 @@ def load_raw(load: Load, files: DataFrame) -> None:
 
 def keep_new_matches(load: Load, documents: DataFrame) -> DataFrame:
     """Record which documents repeat a match or have no number, and return the others."""
-    stored = None if load.starts_empty(MATCH_CLEAN) else load.before(MATCH_CLEAN)
-    load.write(schema.SKIPPED_DOCUMENTS, revisions.documents_to_skip(documents, stored))
-    skipped = load.written(schema.SKIPPED_DOCUMENTS).select(*LOAD)
-    return documents.join(lookup_side(skipped), list(LOAD), "left_anti")
+    if not load.has_written(schema.SKIPPED_DOCUMENTS):
+        index = revisions.numbered_lineage(documents)
+        stored = None if load.starts_empty(MATCH_CLEAN) else load.before(MATCH_CLEAN, near=index.select(MATCH_NUMBER))
+        load.write(schema.SKIPPED_DOCUMENTS, revisions.documents_to_skip(index, stored))
+    return Sieve(load.written(schema.SKIPPED_DOCUMENTS).select(*LOAD)).outside(documents)
 
 
 def load_clean(load: Load, documents: DataFrame, tables: Sequence[Table] = schema.CLEAN_TABLES) -> None:
@@ -53,8 +45,16 @@ def load_clean(load: Load, documents: DataFrame, tables: Sequence[Table] = schem
 
 def sort_documents(load: Load, documents: DataFrame) -> None:
     """Write each match's first document to one table and all others, with their status, to another."""
-    labelled = documents.join(lookup_side(materialize(revisions.classify(documents))), list(LOAD))
-    load.write_split(schema.FIRST_DOCUMENTS, labelled, "status <> 'first'", schema.DUPLICATE_DOCUMENTS)
+    others = materialize(revisions.classify(documents).where("status <> 'first'"))
+    sieve = Sieve(others.select(*LOAD))
+    firsts = with_info(sieve.outside(documents).withColumns(columns(info_text="info")))
+    firsts = firsts.withColumns(columns(info="info_text", status="'first'", first_file_name="stg_file_name"))
+    duplicates = sieve.candidates(documents).join(lookup_side(others), list(LOAD))
+    concurrently(
+        load.spark,
+        partial(load.write, schema.FIRST_DOCUMENTS, firsts),
+        partial(load.write, schema.DUPLICATE_DOCUMENTS, duplicates),
+    )
 
 
 def merge_revisions(
@@ -62,19 +62,20 @@ def merge_revisions(
 ) -> DataFrame:
     """Rewrite the clean tables so that each match's latest incoming revision replaces the stored one.
 
-    `load` must be a rebuild, and may be of the warehouse that `stored` reads. Returns each `match_id` with
-    its `change`: inserted, updated or kept.
+    `load` is a rebuild, or a patch of the documents' ranges with `stored` as the rows that it replaces. Quarantined
+    rows of other matches stay. Returns each `match_id` with its `change`: inserted, updated or kept.
     """
     if load.adds:
-        raise ValueError("a merge rewrites its tables, so it needs a rebuild")
+        raise ValueError("a merge rewrites its tables, so it needs a rebuild or a patch")
     latest = materialize(revisions.latest_revisions(documents))
-    incoming = documents.join(lookup_side(latest.select(*LOAD)), list(LOAD), "left_semi")
+    incoming = _only_loads(documents, latest)
     numbers = latest.selectExpr(MATCH_NUMBER, "true AS is_incoming")
     untouched = materialize(stored.matches.join(numbers, MATCH_NUMBER, "left_anti"))
-    untouched_loads = lookup_side(untouched.select(*MATCH_LOAD))
 
     def merge(table: Table) -> None:
-        kept = untouched if table is MATCH_CLEAN else of_loads(stored.read(table), untouched_loads)
+        kept = untouched if table is MATCH_CLEAN else _only_loads(stored.read(table), untouched, MATCH_LOAD)
+        if table in QUARANTINE:
+            kept = kept.unionByName(load.replaced(QUARANTINE[table]).join(numbers, MATCH_NUMBER, "left_anti"))
         _write_clean(load, table, kept.unionByName(clean.FLATTEN[table](incoming)))
 
     concurrently(load.spark, *(partial(merge, table) for table in tables))
@@ -83,6 +84,12 @@ def merge_revisions(
     return both.select(*named(match_id=MATCH_NUMBER, change=change))
 
 
+def _only_loads(rows: DataFrame, wanted: DataFrame, key: Sequence[str] = LOAD) -> DataFrame:
+    """Most loads are wanted, so the others are sieved out, and the rows that stay are not shuffled."""
+    unwanted = materialize(rows.select(*key).distinct().join(wanted, list(key), "left_anti"))
+    return Sieve(unwanted).outside(rows)
+
+
 def _flatten_into(load: Load, table: Table, documents: DataFrame) -> None:
     _write_clean(load, table, clean.FLATTEN[table](documents))
 

@@ -12,7 +12,7 @@ from wicketworks.functions.measures import count, or_zero, sums
 from wicketworks.layers import clean, dimensions, documents, raw, views
 from wicketworks.layers.history import History
 from wicketworks.operators.sets import labelled, row_counts, stack
-from wicketworks.plans import build, ingest, star
+from wicketworks.plans import build, ingest, star, violations
 from wicketworks.schema import DOCUMENT, MATCH_NUMBER, SIDES, Table, side_column
 from wicketworks.sources.extract import Extract, open_tables
 from wicketworks.sources.landing import match_files
@@ -27,6 +27,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.scoreboard(warehouse.read)
 
 
+def top_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an earlier state of the landing area, top up from the present one, and trace each loaded document."""
+    warehouse, runs = Warehouse.scratch(spark), []
+    for run_no, archive in enumerate((schema.EARLIER_FILES, schema.LANDED_FILES), start=1):
+        parts_before = len(warehouse.parts(schema.MATCH_RAW))
+        with Extract(spark, data_dir).landing(archive) as landing:
+            build.top_up_warehouse(landing, warehouse)
+        loaded = warehouse.read_parts(schema.MATCH_RAW, warehouse.parts(schema.MATCH_RAW)[parts_before:])
+        runs.append(documents.with_info(loaded).selectExpr(f"{run_no}L AS run_no", *schema.MATCH_LOAD))
+    return views.document_outcomes(stack(runs), warehouse.read)
+
+
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into the raw table, carrying on past bad ones, and list what it holds."""
     load = Warehouse.scratch(spark).increment()
@@ -193,7 +205,7 @@ def legacy_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_team_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add unseen teams to the stored team dimension."""
-    load = _increment_on(spark, data_dir, schema.TEAM_DIM)
+    load = _increment_on(spark, data_dir, *star.id_holders(schema.TEAM_DIM))
     star.load_teams(load, _headers(spark, data_dir))
     return _with_stored_id(load, schema.TEAM_DIM).select("team_id", "stored_id", "team_name")
 
@@ -249,6 +261,15 @@ def extend_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.written(schema.DELIVERY_FACT).groupBy("match_id").agg(*totals)
 
 
+def extend_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the stored dimensions, append both facts against their ids, and show which members the new rows use."""
+    stored, history = (schema.TEAM_DIM, schema.PLAYER_DIM, schema.VENUE_DIM), History.at(spark, data_dir)
+    warehouse = _increment_on(spark, data_dir, *stored).warehouse
+    violations.record_violations(warehouse, stored)
+    star.extend_star(warehouse, history, history.read(schema.LOADED_MATCHES))
+    return views.member_references(warehouse.read, history.read)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir).read(schema.MATCH_RAW)
 

@@ -47,6 +47,24 @@ SELECT match_type_number AS match_id, event_date, match_type, venue, first_team
 FROM match_rows SEMI JOIN first_raw USING ({LOAD}) LEFT JOIN kept_deliveries USING (match_type_number, {LOAD})
 GROUP BY ALL"""
 
+TOP_UP_WAREHOUSE = f"""
+WITH taken AS (
+    SELECT 1::BIGINT AS run_no, * FROM earlier_files
+    UNION ALL SELECT 2, * FROM landed_files ANTI JOIN earlier_files USING (file_name, modified_ts)
+), {LANDING.replace("FROM landed_files", "FROM taken")}, {flattened("loadable")}, ranked AS (
+    SELECT *, match_type_number IS NOT NULL
+        AND row_number() OVER (PARTITION BY match_type_number ORDER BY run_no, {LOAD}) = 1 AS in_facts
+    FROM match_rows JOIN taken ON file_name = stg_file_name AND modified_ts = stg_modified_ts
+), totals AS (
+    SELECT {LOAD}, {total("runs", "extra_pos = 0 AND wicket_pos = 0")} AS runs, count(*) AS kept
+    FROM kept_deliveries GROUP BY ALL
+)
+SELECT run_no, file_name, modified_ts, stg_file_row_number AS file_row_number, match_type_number AS match_id, in_facts,
+    IF(in_facts, first_team, NULL) AS team_a, IF(in_facts, second_team, NULL) AS team_b,
+    IF(in_facts, venue, NULL) AS venue, IF(in_facts, ifnull(runs, 0), NULL) AS bat_runs,
+    IF(in_facts, ifnull(kept, 0), NULL) AS delivery_rows
+FROM ranked LEFT JOIN totals USING ({LOAD})"""
+
 LOAD_RAW = f"""
 WITH {LANDING}
 SELECT {LINEAGE}, {integer("meta", "$.revision")} AS revision,
@@ -216,9 +234,9 @@ FROM delivery_history
 WHERE country IN (SELECT team_name FROM teams)"""
 
 EXTEND_TEAM_DIM = f"""
-WITH {HISTORY}
+WITH {HISTORY}, used AS (SELECT team_id FROM known_teams UNION SELECT team_id FROM known_players)
 SELECT team_id, team_id AS stored_id, team_name FROM known_teams
-UNION ALL SELECT {_ids_after("known_teams", "team_id", "team_name")}, NULL, team_name
+UNION ALL SELECT {_ids_after("used", "team_id", "team_name")}, NULL, team_name
 FROM teams ANTI JOIN known_teams USING (team_name)"""
 
 EXTEND_PLAYER_DIM = f"""
@@ -253,6 +271,34 @@ SELECT match_id, count(*) AS fact_rows, {total("runs")} AS runs, {total("extra_r
 FROM ({DELIVERY_FACT}) WHERE match_id NOT IN (SELECT match_id FROM loaded_matches WHERE fact_name = 'delivery_fact')
 GROUP BY match_id"""
 
+EXTEND_STAR_SCHEMA = f"""
+WITH {HISTORY}, new_matches AS (
+    FROM matches WHERE match_id NOT IN (SELECT match_id FROM loaded_matches WHERE fact_name = 'match_fact')
+), new_rows AS (
+    SELECT *, CASE WHEN country IN (first_team, second_team) THEN country END AS team FROM deliveries
+    WHERE match_id NOT IN (SELECT match_id FROM loaded_matches WHERE fact_name = 'delivery_fact')
+), sides(match_id, role, name) AS (
+    SELECT match_id, unnest(['first_team', 'second_team']), unnest([first_team, second_team]) FROM new_matches
+    UNION ALL SELECT match_id, 'country', team FROM new_rows
+), people(match_id, role, name, side) AS (
+    SELECT match_id, unnest(['batter', 'non_striker', 'bowler']), unnest([batter, non_striker, bowler]),
+        unnest([team, team, fielding])
+    FROM new_rows
+), listed AS (
+    SELECT team_name, player_name, min(player_id) AS stored_id FROM (
+        SELECT team_name, player_name, player_id FROM known_players JOIN known_teams USING (team_id)
+        UNION ALL SELECT country, player_name, NULL FROM rosters)
+    GROUP BY ALL
+), used(match_id, role, member_name, member_of, stored_id) AS (
+    SELECT match_id, role, player_name, team_name, stored_id
+    FROM people LEFT JOIN listed ON team_name = side AND player_name = name
+    UNION ALL SELECT *, NULL, (SELECT min(team_id) FROM known_teams WHERE team_name = name) FROM sides
+    UNION ALL SELECT match_id, 'venue', venue, IF(venue IS NULL, NULL, ifnull(city, 'NA')),
+        (SELECT min(venue_id) FROM known_venues WHERE venue_name = venue AND city = ifnull(new_matches.city, 'NA'))
+    FROM new_matches
+)
+SELECT *, count(*) AS fact_rows FROM used GROUP BY ALL"""
+
 # A fresh build has sound keys, so only missing and oversize values are left to find.
 STAR_CONSTRAINT_REPORT = f"""
 WITH fact AS ({MATCH_FACT}), missing AS (

@@ -12,6 +12,7 @@ from wicketworks.layers.history import History, of_loads
 from wicketworks.operators.keys import assign_ids, highest_id
 from wicketworks.operators.lookups import narrowed_to
 from wicketworks.operators.sets import stack
+from wicketworks.plans.violations import catch_up, update_violations
 from wicketworks.schema import (
     DATE_DIM,
     DELIVERY_FACT,
@@ -25,7 +26,7 @@ from wicketworks.schema import (
     Table,
 )
 from wicketworks.session import concurrently, materialize
-from wicketworks.sources.warehouse import Load
+from wicketworks.sources.warehouse import Load, Warehouse
 
 
 def load_members(load: Load, table: Table, members: DataFrame) -> None:
@@ -47,10 +48,13 @@ def stored_members(load: Load, table: Table) -> DataFrame:
     return dimensions.lowest_ids(table, dimension)
 
 
+def id_holders(table: Table) -> tuple[Table, ...]:
+    """Where a dimension's ids are in use. A dangling player's counts, or a new team would inherit that player."""
+    return (TEAM_DIM, PLAYER_DIM) if table is TEAM_DIM else (table,)
+
+
 def _highest_id(load: Load, table: Table) -> int:
-    """Ids that only a dangling player points at are taken too, or a new team would inherit that player."""
-    holders = (TEAM_DIM, PLAYER_DIM) if table is TEAM_DIM else (table,)
-    used = [load.before(each).select(table.primary_key) for each in holders if not load.starts_empty(each)]
+    used = [load.before(each).select(table.primary_key) for each in id_holders(table) if not load.starts_empty(each)]
     return highest_id(stack(used), table.primary_key) if used else 0
 
 
@@ -97,7 +101,7 @@ def load_dimensions(
 
 
 def load_star(load: Load, history: History, officials: DataFrame | None = None, fact_load: Load | None = None) -> None:
-    """Load all six dimensions and then both facts with the first loads in `history`.
+    """Load all six dimensions and then both facts with the first loads in `history`, and report their violations.
 
     Without `officials`, the referee dimension gets just the match referees that the headers name. A separate
     `fact_load` lets the facts be replaced while the dimensions are only extended.
@@ -110,6 +114,23 @@ def load_star(load: Load, history: History, officials: DataFrame | None = None,
         lambda: write(MATCH_FACT, facts.match_fact(matches, deliveries, members)),
         lambda: write(DELIVERY_FACT, facts.delivery_fact(matches, deliveries, members)),
     )
+    update_violations(load)
+    if fact_load:
+        update_violations(fact_load)
+
+
+def extend_star(warehouse: Warehouse, history: History, ledger: DataFrame | None = None) -> None:
+    """Extend the stored dimensions, append to each fact the matches that it lacks, and report their violations.
+
+    Every step adds only what is missing, so the next run completes one that stopped, and a further one adds nothing.
+    """
+    catch_up(warehouse, ledger)
+    load, matches = warehouse.increment(), materialize(history.matches)
+    load_dimensions(load, matches, of_loads(history.rosters, matches), matches)
+    for fact, build in ((MATCH_FACT, facts.match_fact), (DELIVERY_FACT, facts.delivery_fact)):
+        pending = materialize(pending_matches(load, fact, matches, ledger))
+        load.write(fact, build(pending, _deliveries_near(load, history, pending), partial(stored_members, load)))
+    update_violations(load, ledger)
 
 
 def pending_matches(load: Load, fact: Table, matches: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -122,19 +143,28 @@ def load_match_fact(load: Load, history: History, ledger: DataFrame | None = Non
     """Add the matches that the match fact lacks, with their dimension members. Nothing is updated."""
     matches = materialize(pending_matches(load, MATCH_FACT, history.matches, ledger))
     load_dimensions(load, matches, officials=matches)
-    deliveries = narrowed_to(history.deliveries, matches, MATCH_NUMBER) if load.adds else history.deliveries
+    deliveries = _deliveries_near(load, history, matches)
     load.write(MATCH_FACT, facts.match_fact(matches, deliveries, partial(stored_members, load)))
 
 
 def load_delivery_fact(load: Load, history: History, ledger: DataFrame | None = None) -> None:
     """Add the deliveries of the matches that the delivery fact lacks, each match whole or not at all.
 
-    The match fact plays no part, so this completes a run that stopped between the two facts.
+    The match fact plays no part, so this completes a run that stopped between the two facts. The players of matches
+    that the fact holds are in the dimension already, so only the other rosters are read.
     """
-    matches = materialize(history.matches)
-    load_teams_and_players(load, matches, of_loads(history.rosters, matches))
-    pending = pending_matches(load, DELIVERY_FACT, matches, ledger)
-    load.write(DELIVERY_FACT, facts.delivery_fact(pending, history.deliveries, partial(stored_members, load)))
+    matches = materialize(pending_matches(load, DELIVERY_FACT, history.matches))
+    is_first = load.starts_empty(DELIVERY_FACT)
+    rosters = history.rosters if is_first else narrowed_to(history.rosters, matches, MATCH_NUMBER)
+    load_teams_and_players(load, matches, of_loads(rosters, matches))
+    if ledger is not None:
+        matches = materialize(facts.not_loaded(matches, facts.listed_for(DELIVERY_FACT, ledger)))
+    deliveries = _deliveries_near(load, history, matches)
+    load.write(DELIVERY_FACT, facts.delivery_fact(matches, deliveries, partial(stored_members, load)))
+
+
+def _deliveries_near(load: Load, history: History, matches: DataFrame) -> DataFrame:
+    return narrowed_to(history.deliveries, matches, MATCH_NUMBER) if load.adds else history.deliveries
 
 
 def load_legacy_match_fact(load: Load, history: History) -> None:

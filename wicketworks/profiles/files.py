@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketworks import schema
 from wicketworks.functions.expressions import named
 from wicketworks.layers.documents import with_info
-from wicketworks.layers.raw import split_documents
+from wicketworks.layers.raw import file_documents, split_documents
 from wicketworks.operators.lookups import splittable
+from wicketworks.operators.parsing import computed_once
 from wicketworks.plans import ingest
 from wicketworks.schema import DOCUMENT, MATCH_NUMBER
 from wicketworks.session import materialize
@@ -26,8 +27,13 @@ def landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents in each readable file, and those among them that would load."""
-    counts = named(documents="count(*)", loadable="count(*) - count(reason)")
-    return _documents(spark, data_dir).groupBy("stg_file_name").agg(*counts)
+    files = match_files(Extract(spark, data_dir).read(schema.LANDED_FILES))
+    counts = named(
+        stg_file_name="file_name",
+        documents="bigint(size(reasons))",
+        loadable="bigint(size(reasons) - size(array_compact(reasons)))",
+    )
+    return computed_once(files, "reasons", f"({file_documents()}).reason").where("reasons IS NOT NULL").select(*counts)
 
 
 def bulk_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ FROM landed_files GROUP BY ALL"""
 
 DOCUMENTS_PER_FILE = f"""
 WITH {LANDING}
-SELECT file_name AS stg_file_name, count(*) AS documents, count(*) FILTER (reason IS NULL) AS loadable
-FROM checked GROUP BY ALL"""
+SELECT file_name AS stg_file_name, count(file_row_number) AS documents,
+    count(file_row_number) FILTER (reason IS NULL) AS loadable
+FROM elements LEFT JOIN checked USING (file_name) GROUP BY ALL"""
 
 BULK_FILE_CONTENTS = f"""
 WITH {LANDING}
@@ -205,14 +206,15 @@ GROUP BY ALL"""
 
 MISSTATED_MATCH_LENGTHS = f"""
 SELECT {DOCUMENT}, overs, balls_per_over, 50::BIGINT AS stated_total_overs, 6::BIGINT AS stated_balls_per_over
-FROM match_history WHERE overs <> 50 OR balls_per_over <> 6"""
+FROM match_history WHERE overs IS DISTINCT FROM 50 OR balls_per_over IS DISTINCT FROM 6"""
 
 
 def _legacy_measures(*names: str) -> str:
     measures = per_side(**{name: LEGACY_SIDE_MEASURES[name] for name in names})
     return f"""
-SELECT match_type_number AS match_id, first_team, second_team, {measures}
-FROM match_history JOIN delivery_history USING (match_type_number) GROUP BY ALL"""
+SELECT match_type_number AS match_id, event_date, first_team, second_team, match_type, venue, city, toss_winner,
+    winner, toss_decision, match_result, {measures}
+FROM match_history LEFT JOIN delivery_history USING (match_type_number) GROUP BY ALL"""
 
 
 LEGACY_OVERS = _legacy_measures("overs_played")

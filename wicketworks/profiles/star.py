@@ -11,6 +11,7 @@ from wicketworks.layers.history import History
 from wicketworks.operators.keys import assign_ids, highest_id
 from wicketworks.operators.lookups import splittable
 from wicketworks.operators.sets import labelled, stack
+from wicketworks.plans import star
 from wicketworks.schema import DOCUMENT, MATCH_LOAD, MATCH_NUMBER, SIDES, side_column
 
 
@@ -23,9 +24,9 @@ def unseen_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids the teams that the stored dimension lacks would get."""
     history = History.at(spark, data_dir)
-    stored = history.read(schema.TEAM_DIM)
-    unseen = dimensions.teams(history.headers).subtract(stored.select("team_name"))
-    return assign_ids(unseen, "team_id", ["team_name"], after=highest_id(stored, "team_id"))
+    unseen = dimensions.teams(history.headers).subtract(history.read(schema.TEAM_DIM).select("team_name"))
+    used = stack(history.read(table).select("team_id") for table in star.id_holders(schema.TEAM_DIM))
+    return assign_ids(unseen, "team_id", ["team_name"], after=highest_id(used, "team_id"))
 
 
 def roster_team_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def misstated_match_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the headers whose overs or balls per over differ from what the legacy match fact states."""
     headers = History.at(spark, data_dir).headers.select(*DOCUMENT, "overs", "balls_per_over")
     stated = named(**{f"stated_{name}": legacy.FIXED_VALUES[name] for name in ("total_overs", "balls_per_over")})
-    return headers.select("*", *stated).where("overs <> stated_total_overs OR balls_per_over <> stated_balls_per_over")
+    differs = "overs IS DISTINCT FROM stated_total_overs OR balls_per_over IS DISTINCT FROM stated_balls_per_over"
+    return headers.select("*", *stated).where(differs)
 
 
 def legacy_overs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +101,5 @@ def _stored_keys(spark: SparkSession, data_dir: str, dimension: schema.Table) ->
 
 def _legacy_measures(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     history = History.at(spark, data_dir)
-    rows = legacy.with_side_measures(history.headers.select(MATCH_NUMBER, *SIDES.values()), history.deliveries)
-    return rows.select("match_id", *SIDES.values(), *(side_column(name, side) for side in SIDES for name in measures))
+    rows = legacy.with_side_measures(history.headers, history.deliveries)
+    return rows.select("match_id", *legacy.HEADER, *(side_column(name, side) for side in SIDES for name in measures))

@@ -25,7 +25,8 @@ class Table:
 
     `limits` gives the greatest absolute value of a number, or the greatest length of a text, that the
     table's consumers can hold. In a table with an `upsert_key`, a written row supersedes the older row with
-    that key, and `live_if` tells a row that still counts from one that records a removal.
+    that key, and `live_if` tells a row that still counts from one that records a removal. A table that is
+    `ranged_by` a match number is partitioned by ranges of it.
     """
 
     layer: str
@@ -39,6 +40,7 @@ class Table:
     upsert_key: tuple[str, ...] = ()
     live_if: str | None = None
     holds_documents: bool = False
+    ranged_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -76,6 +78,13 @@ LANDED_FILES = Table(
     {"file_name": "string", "modified_ts": "timestamp_ntz", "file_text": "string"},
     holds_documents=True,
 )
+# The landing area as an earlier load saw it.
+EARLIER_FILES = Table("land", "earlier_files", LANDED_FILES.columns, holds_documents=True)
+# The files that loads have taken, and for each day whose files were all taken, a digest of their names and times.
+SEEN_FILES = Table(
+    "land", "seen_files", {"file_name": "string", "modified_ts": "timestamp_ntz", "day": "date", "size_bytes": "bigint"}
+)
+SETTLED_DAYS = Table("land", "settled_days", {"day": "date", "digest": "bigint"})
 # The three roots are JSON text, so fields that nothing reads yet are kept too.
 MATCH_RAW = Table(
     "raw", "match_raw_tbl", {**strings(*ROOTS), **LINEAGE}, required=(*ROOTS, *LINEAGE), holds_documents=True
@@ -103,6 +112,7 @@ MATCH_CLEAN = Table(
         "match_referee": "string",
     },
     primary_key=MATCH_NUMBER,
+    ranged_by=MATCH_NUMBER,
 )
 PLAYER_CLEAN = Table(
     "clean",
@@ -110,6 +120,7 @@ PLAYER_CLEAN = Table(
     {MATCH_NUMBER: "bigint", **strings("country", "player_name"), **LINEAGE},
     required=(MATCH_NUMBER, "country", "player_name"),
     foreign_keys=(ForeignKey("fk_match_id", MATCH_NUMBER, MATCH_CLEAN),),
+    ranged_by=MATCH_NUMBER,
 )
 DELIVERY_CLEAN = Table(
     "clean",
@@ -130,6 +141,7 @@ DELIVERY_CLEAN = Table(
     },
     required=(MATCH_NUMBER, "country", "over_no", *PLAYER_ROLES),
     foreign_keys=(ForeignKey("fk_delivery_match_id", MATCH_NUMBER, MATCH_CLEAN),),
+    ranged_by=MATCH_NUMBER,
 )
 
 # Consumption layer: dimensions
@@ -246,6 +258,7 @@ MATCH_FACT = Table(
         ForeignKey("fk_winner_team", "winner_team_id", TEAM_DIM),
     ),
     limits={"total_overs": 999, "balls_per_over": 9, **SIDE_LIMITS},
+    ranged_by="match_id",
 )
 _DELIVERY_TEXTS = ("extra_type", "player_out", "player_out_kind")
 _DELIVERY_COLUMNS = {
@@ -268,6 +281,7 @@ DELIVERY_FACT = Table(
         *(ForeignKey(f"fk_{role}", f"{role}_id", PLAYER_DIM) for role in PLAYER_ROLES),
     ),
     limits=dict.fromkeys(_DELIVERY_TEXTS, 255),
+    ranged_by="match_id",
 )
 LEGACY_MATCH_FACT = Table("consumption", "legacy_match_fact", MATCH_FACT.columns)
 LEGACY_DELIVERY_FACT = Table("consumption", "legacy_delivery_fact", _DELIVERY_COLUMNS)
@@ -282,8 +296,10 @@ REJECTED_DOCUMENTS = Table(
 SKIPPED_DOCUMENTS = Table(
     "quarantine", "skipped_documents", {**LINEAGE, MATCH_NUMBER: "bigint", "reason": "string"}
 )
-REJECTED_PLAYERS = Table("quarantine", "rejected_players", PLAYER_CLEAN.columns)
-REJECTED_DELIVERIES = Table("quarantine", "rejected_deliveries", DELIVERY_CLEAN.columns)
+REJECTED_PLAYERS = Table("quarantine", "rejected_players", PLAYER_CLEAN.columns, ranged_by=MATCH_NUMBER)
+REJECTED_DELIVERIES = Table("quarantine", "rejected_deliveries", DELIVERY_CLEAN.columns, ranged_by=MATCH_NUMBER)
+# The skipped documents that have been weighed as revisions.
+WEIGHED_DOCUMENTS = Table("audit", "weighed_documents", {name: LINEAGE[name] for name in LOAD})
 CONSTRAINT_VIOLATIONS = Table(
     "audit",
     "constraint_violations",
@@ -294,4 +310,5 @@ CLEAN_TABLES = (MATCH_CLEAN, PLAYER_CLEAN, DELIVERY_CLEAN)
 DIMENSIONS = (DATE_DIM, REFEREE_DIM, TEAM_DIM, PLAYER_DIM, VENUE_DIM, MATCH_TYPE_DIM)
 STAR_TABLES = (*DIMENSIONS, MATCH_FACT, DELIVERY_FACT)
 QUARANTINE_TABLES = (REJECTED_DOCUMENTS, SKIPPED_DOCUMENTS, REJECTED_PLAYERS, REJECTED_DELIVERIES)
-WAREHOUSE_TABLES = (MATCH_RAW, *CLEAN_TABLES, *STAR_TABLES, *QUARANTINE_TABLES, CONSTRAINT_VIOLATIONS)
+LEDGERS = (SEEN_FILES, SETTLED_DAYS, WEIGHED_DOCUMENTS)
+WAREHOUSE_TABLES = (MATCH_RAW, *CLEAN_TABLES, *STAR_TABLES, *QUARANTINE_TABLES, *LEDGERS, CONSTRAINT_VIOLATIONS)

@@ -11,9 +11,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SQL_DEFAULTS = {
-    # A repeated key is legal JSON. The last value wins instead of the whole file being rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# A repeated key is legal JSON. With this the last value wins, instead of the whole text being unreadable.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# What makes the jobs faster without changing any result. The creator of a session may want to apply it.
+TUNING = {
     # Lets a task write a table and its quarantine at once, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Ball-by-ball Parquet expands tenfold or more: a file of a few megabytes is worth splitting, and is too
@@ -28,15 +29,6 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-# Settings that only the creator of a session can make, or should.
-STARTUP_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The monitors keep a row of state per document, which belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Lets Spark remove the checkpoints that a long-running stream no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles about 300 classes, and the next one needs the same again.
@@ -46,17 +38,14 @@ STARTUP_DEFAULTS = {
 
 def create_session(app_name: str = "wicketworks") -> SparkSession:
     """The session of the command line. Master, memory and partition counts come from `spark-submit`."""
-    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate())
+    settings = TUNING | {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    return configure(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SQL_DEFAULTS`, leaving alone whatever the session's owner has set."""
-    # A streaming batch of many files would otherwise start a task for each of them, just to look up its size.
-    listing_tasks = max(32, spark.sparkContext.defaultParallelism)
-    defaults = SQL_DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Apply `REQUIRED_SETTINGS`, on which results depend. The library changes no other setting of a session."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
     return spark
 
 

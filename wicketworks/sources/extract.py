@@ -17,6 +17,7 @@ from wicketworks.sources.warehouse import Warehouse, conform, writer_for
 
 EXPORTED_AS = {
     schema.LANDED_FILES: "landed_files",
+    schema.EARLIER_FILES: "earlier_files",
     schema.MATCH_RAW: "raw_matches",
     schema.MATCH_CLEAN: "match_history",
     schema.PLAYER_CLEAN: "roster_history",
@@ -44,11 +45,11 @@ class Extract:
         return self.spark.readStream.schema(table.ddl).parquet(pattern)
 
     @contextmanager
-    def landing(self) -> Iterator[Landing]:
-        """The archived landing area as real files in the shared folder, for as long as the block runs."""
+    def landing(self, archive: Table = schema.LANDED_FILES) -> Iterator[Landing]:
+        """An archived landing area as real files in the shared folder, for as long as the block runs."""
         with Folders(self.spark, shared_folder(self.spark)).temporary("landing") as root:
             landing = Landing(self.spark, root)
-            landing.restore(self.read(schema.LANDED_FILES))
+            landing.restore(self.read(archive))
             yield landing
 
 
@@ -58,7 +59,13 @@ def export(landing: Landing, warehouse: Warehouse, folder: str) -> None:
         labelled(warehouse.read(fact).select("match_id").distinct(), fact_name=fact.name)
         for fact in (schema.MATCH_FACT, schema.DELIVERY_FACT)
     )
-    derived = {schema.LANDED_FILES: landing.read(), schema.LOADED_MATCHES: ledger}
+    listing = landing.listing()
+    seen = listing.join(warehouse.read(schema.SEEN_FILES), ["file_name", "modified_ts"], "left_semi")
+    derived = {
+        schema.LANDED_FILES: landing.read(listing),
+        schema.EARLIER_FILES: landing.read(seen),
+        schema.LOADED_MATCHES: ledger,
+    }
     for table, name in EXPORTED_AS.items():
         rows = derived[table] if table in derived else warehouse.read(table)
         writer_for(conform(rows, table), table).parquet(f"{folder}/{name}.parquet")

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,26 +41,23 @@ def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
         is_folder = compute.field("is_folder")
         yield batch.filter(~is_folder).cast(ENTRY)
         for folder in batch.filter(is_folder)["file_name"].to_pylist():
-            found = [files.get_file_info(f"{base}/{folder}".rstrip("/"))]
-            if not found[0].is_file:
-                selector = fs.FileSelector(found[0].path, allow_not_found=True, recursive=recursive)
-                found = files.get_file_info(selector)
-            for start in range(0, len(found), ENTRIES_PER_BATCH):
-                yield _entries(found[start : start + ENTRIES_PER_BATCH], base)
+            itself = files.get_file_info(f"{base}/{folder}".rstrip("/"))
+            found = [itself] if itself.is_file else _walk(files, itself, recursive)
+            for some in batched(found, ENTRIES_PER_BATCH):
+                yield _entries(some, base)
 
 
 def read_files(root: str, batches: Batches) -> Batches:
-    """Fetch the content of listed files, a few megabytes at a time."""
+    """Fetch the content of listed files, a few megabytes at a time. Files that have been removed since are left out."""
     files, base = file_system(root)
     for batch in batches:
         contents, size = [], 0
         for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
-            with files.open_input_file(f"{base}/{name}") as file:
-                contents.append(file.read())
-            size += len(contents[-1])
+            contents.append(_content(files, f"{base}/{name}"))
+            size += len(contents[-1] or b"")
             if size >= BYTES_PER_BATCH or end == len(batch):
                 listed = batch.slice(end - len(contents), len(contents))
-                yield pa.record_batch([listed["file_name"], listed["modified_ts"], contents], schema=FILE)
+                yield pa.record_batch([listed["file_name"], listed["modified_ts"], contents], schema=FILE).drop_null()
                 contents, size = [], 0
 
 
@@ -80,7 +78,27 @@ def write_files(root: str, set_times: bool, batches: Batches) -> Batches:
         yield batch.select(["file_name"])
 
 
-def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+def _walk(files: fs.FileSystem, folder: fs.FileInfo, recursive: bool) -> Iterator[fs.FileInfo]:
+    """What a folder holds. A mounted volume is read entry by entry; Arrow lists other storage only all at once."""
+    if not isinstance(files, fs.LocalFileSystem):
+        yield from files.get_file_info(fs.FileSelector(folder.path, allow_not_found=True, recursive=recursive))
+    elif folder.type == fs.FileType.Directory:
+        with os.scandir(folder.path) as entries:
+            for found in (files.get_file_info(entry.path) for entry in entries):
+                yield found
+                if recursive:
+                    yield from _walk(files, found, recursive)
+
+
+def _content(files: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with files.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
+def _entries(found: Sequence[fs.FileInfo], base: str) -> pa.RecordBatch:
     columns = [
         [entry.path[len(base) + 1 :] for entry in found],
         [not entry.is_file for entry in found],

@@ -11,6 +11,7 @@ from wicketworks.functions.dates import utc_wall_clock
 from wicketworks.functions.expressions import literal, named
 from wicketworks.functions.measures import total
 from wicketworks.operators.lookups import too_large
+from wicketworks.options import ReadOptions
 from wicketworks.session import configure, materialize
 from wicketworks.sources import file_tasks
 from wicketworks.sources.folders import Folders
@@ -23,18 +24,21 @@ BYTES_PER_TASK = 512 * 1024 * 1024
 
 _ENTRY = "file_name string, is_folder boolean, size_bytes bigint, modified_ts timestamp_ntz"
 _FILE = "file_name string, modified_ts timestamp_ntz, content binary"
-# Paths that Spark's file sources may take for bookkeeping files.
-_IS_HIDDEN = "file_name RLIKE '(^|/)[._]|[.]_COPYING_(/|$)'"
+# Hadoop's tools upload under such a name, and rename the file once it is whole.
+IS_UNFINISHED_UPLOAD = "file_name RLIKE '[.]_COPYING_(/|$)'"
 
 
 class Landing:
     """The files at `prefix`, a folder or a single file, below a landing root.
 
-    Files are named by their path below the root, and their times are in UTC.
+    Files are named by their path below the root, and their times are in UTC. Loads read their documents by `options`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = MATCH_FOLDER):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = MATCH_FOLDER, options: ReadOptions = ReadOptions()
+    ):
         self.spark = configure(spark)
+        self.options = options
         self.folders = Folders(spark, root)
         self.root = self.folders.root
         self.prefix = prefix.strip("/")
@@ -72,6 +76,7 @@ class Landing:
             listing.repartition(tasks, "file_name")
             .mapInArrow(partial(file_tasks.read_files, self.root), _FILE)
             .selectExpr("file_name", "modified_ts", "string(content) AS file_text")
+            .transform(self.options.attach, "file_name")
         )
 
     def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
@@ -97,15 +102,6 @@ class Landing:
         )
         return reader.load(folder).select(*files)
 
-    def listing_up_to(self, arrivals: DataFrame) -> DataFrame:
-        """The files that are no newer than a batch of `arrivals`, and those that the stream never reports.
-
-        Cutting by time keeps files of the same instant in one batch, so batching can't change which is first.
-        """
-        horizon = arrivals.selectExpr("string(max(modified_ts) + INTERVAL 1 MILLISECOND)").collect()[0][0]
-        is_due = f"modified_ts < TIMESTAMP_NTZ '{horizon}'" if horizon else "false"
-        return self.listing().where(f"{is_due} OR size_bytes = 0 OR {_IS_HIDDEN}")
-
     def restore(self, archived_files: DataFrame) -> None:
         """Turn rows as `read` returns them back into real files, to replay an archived landing area.
 

@@ -4,6 +4,9 @@ A table is the folder `<root>/<layer>/<name>`. Each write is staged and then ren
 part, so readers see all of a write or none of it. The table's rows are those of its latest complete part
 plus the parts added since. Published parts are never changed or removed. Like Spark's streaming checkpoints,
 this needs a file system with atomic renames, and one writer per table.
+
+The parts of clean tables and facts are partitioned by ranges of match numbers, so that a job on some matches
+reads, or replaces, only their ranges.
 """
 
 from __future__ import annotations
@@ -11,10 +14,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wicketworks.operators.versions import last_per_key
@@ -24,10 +27,14 @@ from wicketworks.sources.folders import Folders
 
 type ReadTable = Callable[[Table], DataFrame]
 
-# Kinds of part: more rows, new content for the whole table, and the same content in fewer files.
-ADDED, REPLACED, COMPACTED = "added", "replaced", "compacted"
-# Dimensions and keyed summaries are read in full by every load, so they are compacted beyond this many parts.
+# Kinds of part that loads write: more rows, new content for the whole table, and for just the ranges in the part.
+ADDED, REPLACED, PATCHED = "added", "replaced", "patched"
+# Kinds that hold old rows in fewer files: those of the whole table, and those of the added parts just before.
+COMPACTED, MERGED = "compacted", "merged"
+# So many added parts in a row are rewritten as one.
 MAX_PARTS = 32
+# Neighbouring match numbers share a range. Ranges wrap around, so that scattered numbers make no more folders.
+RANGE, MATCHES_PER_RANGE, RANGES = "match_range", 65_536, 512
 # Readers fetch thousands of rows of a row group at once, which for whole documents could be gigabytes.
 DOCUMENTS_PER_ROW_GROUP = 256
 
@@ -64,10 +71,16 @@ class Warehouse:
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         return Load(self, ADDED, label or uuid.uuid4().hex)
 
+    def patch(self, matches: DataFrame) -> Load:
+        """A load whose writes replace just the ranges of the match numbers in the only column of `matches`."""
+        return Load(self, PATCHED, uuid.uuid4().hex, _ranges_of(matches))
+
     def last_load(self, table: Table) -> Load | None:
-        """The load that wrote the table last, unless the table is empty or has been compacted since."""
-        parts = self.parts(table)
-        return Load(self, parts[-1].kind, parts[-1].label) if parts and parts[-1].kind != COMPACTED else None
+        """The load that wrote the table last, if any has."""
+        for part in reversed(self.parts(table)):
+            if part.kind not in (COMPACTED, MERGED):
+                return Load(self, part.kind, part.label, self.ranges_in(part.path) if part.kind == PATCHED else None)
+        return None
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now; later writes don't change the result. An unwritten table is empty."""
@@ -76,7 +89,7 @@ class Warehouse:
     def stream(self, table: Table) -> DataFrame:
         """The rows written to an append-only table, as they are published. Compaction adds none."""
         reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.path(table)}/*-{{{ADDED},{REPLACED}}}-*")
+        return reader.parquet(f"{self.path(table)}/*-{{{ADDED},{REPLACED},{PATCHED}}}-*")
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Make the tables' present rows available to `spark.sql` under their names."""
@@ -91,7 +104,9 @@ class Warehouse:
     def superseded(self, table: Table) -> list[str]:
         """The folders that batch reads no longer touch, for a retention policy to expire."""
         parts = self.parts(table)
-        return [part.path for part in parts[: len(parts) - len(_live(parts))]]
+        live = _live(parts)
+        ranges = {f"{part.path}/{name}" for part in live for name in self.ranges_in(part.path)}
+        return [part.path for part in parts if part not in live] + sorted(ranges - {*self._folders_of(table, live)})
 
     def path(self, table: Table) -> str:
         return f"{self.folders.root}/{table.layer}/{table.name}"
@@ -108,16 +123,30 @@ class Warehouse:
                 parts.append(Part(f"{self.path(table)}/{name}", int(number), kind, label))
         return parts
 
-    def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows of the given parts. In a table with an upsert key, the latest part wins."""
-        if not parts:
+    def ranges_in(self, folder: str) -> frozenset[str]:
+        return frozenset(name for name in self.folders.children(folder) if name.startswith(f"{RANGE}="))
+
+    def read_parts(self, table: Table, parts: Sequence[Part], ranges: frozenset[str] | None = None) -> DataFrame:
+        """The rows of the given parts, or of some of their ranges. With an upsert key, the latest part wins."""
+        if not (folders := self._folders_of(table, parts, ranges)):
             return self.spark.sql(f"SELECT {', '.join(_declared([], table.columns))} LIMIT 0")
-        rows = self.spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
+        rows = self.spark.read.schema(table.ddl).parquet(*folders, recursiveFileLookup=True)
         if table.upsert_key and len(parts) > 1:
             versions = rows.withColumn("_file", F.col("_metadata.file_path"))
             rows = last_per_key(versions, table.upsert_key, ["_file"]).drop("_file")
         return rows.where(table.live_if) if table.live_if else rows
 
+    def _folders_of(self, table: Table, parts: Sequence[Part], ranges: frozenset[str] | None = None) -> list[str]:
+        if not table.ranged_by:
+            return [part.path for part in parts]
+        folders, patched = [], frozenset()
+        for part in reversed(parts):
+            held = self.ranges_in(part.path)
+            folders += [f"{part.path}/{name}" for name in sorted(held - patched) if ranges is None or name in ranges]
+            if part.kind == PATCHED:
+                patched |= held
+        return folders
+
 
 @dataclass(frozen=True)
 class Load:
@@ -130,6 +159,7 @@ class Load:
     warehouse: Warehouse
     kind: str
     label: str
+    ranges: frozenset[str] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -140,13 +170,25 @@ class Load:
         """Whether this load adds to its tables rather than replacing them."""
         return self.kind == ADDED
 
+    def replacing(self) -> Load:
+        """This load, for writing a small table anew."""
+        return replace(self, kind=REPLACED, ranges=None)
+
     def starts_empty(self, table: Table) -> bool:
         """Whether `before` has no rows to offer, which takes no job to find out."""
-        return not self._earlier_parts(table)
+        return not self._kept_parts(table)
+
+    def before(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The rows that this load builds on, or those in the ranges of the match numbers in `near`'s only column.
+
+        There are none for a rebuild, nor in a table that is patched.
+        """
+        parts = self._kept_parts(table)
+        return self.warehouse.read_parts(table, parts, _ranges_of(near) if parts and near is not None else None)
 
-    def before(self, table: Table) -> DataFrame:
-        """The rows that this load adds to; none for a rebuild."""
-        return self.warehouse.read_parts(table, self._earlier_parts(table))
+    def replaced(self, table: Table) -> DataFrame:
+        """The rows whose place a rebuild's or a patch's write takes."""
+        return self.warehouse.read_parts(table, [] if self.adds else self._earlier_parts(table), self.ranges)
 
     def has_written(self, table: Table) -> bool:
         return bool(self._own_parts(table))
@@ -159,11 +201,10 @@ class Load:
         """Write `rows` with the table's declared columns. An increment without rows leaves no part."""
         if self.has_written(table):
             return
-        if (table.natural_key or table.upsert_key) and len(self._earlier_parts(table)) >= MAX_PARTS:
-            self.warehouse.compact(table)
+        self._tidy(table)
         with self.warehouse.folders.temporary("staging") as staging:
             staged = f"{staging}/rows"
-            writer_for(conform(rows, table), table).parquet(staged)
+            _partitioned_writer(conform(rows, table), table).parquet(staged)
             if not self.adds or not self.spark.read.schema(table.ddl).parquet(staged).isEmpty():
                 self._publish(table, staged)
 
@@ -171,11 +212,13 @@ class Load:
         """Write two tables from a single pass over `rows`: `divert_to` if `divert_if` holds, else `table`."""
         if self.has_written(table):
             return
+        self._tidy(table)
+        self._tidy(divert_to)
         marked = rows.selectExpr("*", f"({divert_if}) IS TRUE AS diverted")
         columns = _declared(marked.columns, {**table.columns, **divert_to.columns, "diverted": "boolean"})
         folders = self.warehouse.folders
         with folders.temporary("staging") as staging:
-            writer_for(marked.selectExpr(*columns), table).partitionBy("diverted").parquet(f"{staging}/rows")
+            _partitioned_writer(marked.selectExpr(*columns), table, "diverted").parquet(f"{staging}/rows")
             # The main table goes last, so its part vouches for both.
             for target, diverted in ((divert_to, "true"), (table, "false")):
                 staged = f"{staging}/rows/diverted={diverted}"
@@ -184,7 +227,22 @@ class Load:
                 if folders.exists(staged) and not self.has_written(target):
                     self._publish(target, staged)
 
+    def _tidy(self, table: Table) -> None:
+        """Dimensions and totals are read in full by every load, and compacted. Other rows are merged only once."""
+        added = list(takewhile(lambda part: part.kind == ADDED, reversed(self.warehouse.parts(table))))
+        if not self.adds or len(added) < MAX_PARTS:
+            return
+        if table.natural_key or table.live_if:
+            self.warehouse.compact(table)
+        else:
+            Load(self.warehouse, MERGED, uuid.uuid4().hex).write(table, self.warehouse.read_parts(table, added))
+
     def _publish(self, table: Table, staged: str) -> None:
+        if self.kind == PATCHED:
+            if not table.ranged_by or not self.warehouse.ranges_in(staged) <= self.ranges:
+                raise ValueError(f"the rows for {table.name} lie outside the ranges of the patch")
+            for name in self.ranges:
+                self.warehouse.folders.create(f"{staged}/{name}")
         number = max((part.number for part in self.warehouse.parts(table)), default=0) + 1
         name = f"{number:09d}-{self.kind}-{self.label}"
         self.warehouse.folders.move(staged, f"{self.warehouse.path(table)}/{name}")
@@ -192,9 +250,10 @@ class Load:
     def _own_parts(self, table: Table) -> list[Part]:
         return [part for part in self.warehouse.parts(table) if part.label == self.label]
 
+    def _kept_parts(self, table: Table) -> list[Part]:
+        return self._earlier_parts(table) if self.adds or (self.kind == PATCHED and not table.ranged_by) else []
+
     def _earlier_parts(self, table: Table) -> list[Part]:
-        if not self.adds:
-            return []
         return _live(list(takewhile(lambda part: part.label != self.label, self.warehouse.parts(table))))
 
 
@@ -212,11 +271,34 @@ def writer_for(rows: DataFrame, table: Table) -> DataFrameWriter:
     return rows.write
 
 
+def _partitioned_writer(rows: DataFrame, table: Table, *leading: str) -> DataFrameWriter:
+    if table.ranged_by:
+        return writer_for(rows.withColumn(RANGE, _range_of(table.ranged_by)), table).partitionBy(*leading, RANGE)
+    return writer_for(rows, table).partitionBy(*leading)
+
+
+def _range_of(match_number: str) -> Column:
+    return F.expr(f"pmod(coalesce({match_number}, 0) DIV {MATCHES_PER_RANGE}, {RANGES})")
+
+
+def _ranges_of(matches: DataFrame) -> frozenset[str]:
+    """The folder names of the ranges, of which there are at most `RANGES`, that hold these match numbers."""
+    (column,) = matches.columns
+    return frozenset(f"{RANGE}={number}" for (number,) in matches.select(_range_of(column)).distinct().collect())
+
+
 def _declared(present: Sequence[str], columns: Mapping[str, str]) -> list[str]:
     sources = {name: f"`{name}`" for name in present}
     return [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items()]
 
 
 def _live(parts: list[Part]) -> list[Part]:
-    """The latest complete part and those after it."""
-    return parts[max((index for index, part in enumerate(parts) if part.kind != ADDED), default=0) :]
+    """The latest complete part and those after it, except the ones that were merged."""
+    live: list[Part] = []
+    for part in parts:
+        if part.kind in (REPLACED, COMPACTED):
+            live.clear()
+        while part.kind == MERGED and live and live[-1].kind == ADDED:
+            live.pop()
+        live.append(part)
+    return live

@@ -1,7 +1,6 @@
 """Stored summaries of what is arriving.
 
-These are streaming aggregations without a watermark, because a row counts however late it comes. Each batch
-writes only the groups that it changed.
+There is no watermark, because a row counts however late it comes. Each batch writes only the groups that it changed.
 """
 
 from __future__ import annotations
@@ -14,10 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wicketworks import schema
 from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.json_text import is_json
-from wicketworks.functions.measures import count
+from wicketworks.functions.measures import count, sums
+from wicketworks.layers.history import of_loads
+from wicketworks.operators.lookups import narrowed_to
 from wicketworks.operators.sets import labelled, stack
 from wicketworks.schema import DOCUMENT, LINEAGE, MATCH_LOAD, MATCH_NUMBER, Table, bigints
-from wicketworks.sources.warehouse import Warehouse
+from wicketworks.session import materialize
+from wicketworks.sources.warehouse import Load, Warehouse
 from wicketworks.streaming import runner
 
 # The column that counts a load's rows in each clean table.
@@ -39,6 +41,7 @@ LOAD_STATUS = Table(
         "is_complete": "boolean",
     },
     upsert_key=MATCH_LOAD,
+    ranged_by=MATCH_NUMBER,
 )
 
 
@@ -60,7 +63,8 @@ def arrival_windows(files: DataFrame, warehouse: Warehouse, every: str | None =
         )
         .withColumns(columns(window_start="period.start"))
     )
-    return _keep_current(ARRIVAL_WINDOWS, windows, warehouse, every)
+    table = ARRIVAL_WINDOWS
+    return runner.start(table.name, windows, warehouse, lambda load, rows: load.write(table, rows), every, "update")
 
 
 def load_status(
@@ -68,17 +72,18 @@ def load_status(
 ) -> StreamingQuery:
     """Keep `LOAD_STATUS` current: which documents have reached all three clean tables.
 
-    The streams are stacked and counted rather than joined, so the state is three numbers per document.
+    The streams are stacked rather than joined, and each batch adds its counts to the stored ones of its own
+    documents, so the stream itself keeps no state.
     """
     arrivals = stack(labelled(stream(table).select(*MATCH_LOAD), kind=name) for name, table in _ROW_COUNTS.items())
-    status = (
-        arrivals.where(f"{MATCH_NUMBER} IS NOT NULL")
-        .groupBy(*MATCH_LOAD)
-        .agg(*named(**{name: count(f"kind = '{name}'") for name in _ROW_COUNTS}))
-        .withColumns(columns(is_complete=f"least({', '.join(_ROW_COUNTS)}) > 0"))
-    )
-    return _keep_current(LOAD_STATUS, status, warehouse, every)
+    return runner.start(LOAD_STATUS.name, arrivals.where(f"{MATCH_NUMBER} IS NOT NULL"), warehouse, _add_counts, every)
 
 
-def _keep_current(table: Table, groups: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    return runner.start(table.name, groups, warehouse, lambda load, rows: load.write(table, rows), every, "update")
+def _add_counts(load: Load, arrivals: DataFrame) -> None:
+    counts = arrivals.groupBy(*MATCH_LOAD).agg(*named(**{name: count(f"kind = '{name}'") for name in _ROW_COUNTS}))
+    if not load.starts_empty(LOAD_STATUS):
+        counts = materialize(counts)
+        nearby = narrowed_to(load.before(LOAD_STATUS, near=counts.select(MATCH_NUMBER)), counts, MATCH_NUMBER)
+        stored = of_loads(nearby, counts).select(*counts.columns)
+        counts = counts.union(stored).groupBy(*MATCH_LOAD).agg(*named(**sums(_ROW_COUNTS)))
+    load.write(LOAD_STATUS, counts.withColumns(columns(is_complete=f"least({', '.join(_ROW_COUNTS)}) > 0")))

@@ -1,18 +1,21 @@
-"""Following the landing area and the raw table. The transformations are those of the batch jobs."""
+"""Following the landing area and the raw table. The transformations are those of the batch jobs.
+
+Spark's file source is not used for the landing area: it lists in one process, remembers every name, and passes
+over empty, hidden and rewritten files. At each trigger the executors list it once, and the ledger tells what is new.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketworks import schema
-from wicketworks.plans import build, ingest
+from wicketworks.plans import build, ingest, ledger
 from wicketworks.schema import Table
 from wicketworks.sources.landing import Landing
-from wicketworks.sources.warehouse import Load, Warehouse
+from wicketworks.sources.warehouse import Warehouse
 from wicketworks.streaming import runner
 
 
@@ -20,14 +23,14 @@ def refresh_warehouse(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Carry each newly landed file through the raw, clean, dimension and fact tables, exactly once."""
-    return _watch("refresh", build.load_files, landing, warehouse, every, max_files_per_batch)
+    return _watch(build.load_files, landing, warehouse, every, max_files_per_batch)
 
 
 def ingest_raw(
     landing: Landing, warehouse: Warehouse, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Load each newly landed file into the raw table, or its quarantine, exactly once."""
-    return _watch("ingest", ingest.load_raw, landing, warehouse, every, max_files_per_batch)
+    return _watch(ingest.load_raw, landing, warehouse, every, max_files_per_batch)
 
 
 def clean_table(feed: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
@@ -48,17 +51,6 @@ def record_receipts(feed: DataFrame, warehouse: Warehouse, consumer: str, every:
 
 
 def _watch(
-    name: str,
-    load_files: Callable[[Load, DataFrame], None],
-    landing: Landing,
-    warehouse: Warehouse,
-    every: str | None,
-    max_files_per_batch: int | None,
+    load_files: ledger.LoadFiles, landing: Landing, warehouse: Warehouse, every: str | None, max_files: int | None
 ) -> StreamingQuery:
-    """The stream only tells how far time has come. Which files are new is settled by what the warehouse holds."""
-
-    def load_due_files(load: Load, arrivals: DataFrame) -> None:
-        load_files(load, landing.read(ingest.not_yet_loaded(load, landing.listing_up_to(arrivals))))
-
-    times = landing.arrivals(max_files_per_batch).select("modified_ts")
-    return runner.start(name, times, warehouse, load_due_files, every)
+    return runner.poll(landing.spark, partial(ledger.load_new_files, landing, warehouse, load_files, max_files), every)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wicketworks.session import scratch_folder
 from wicketworks.sources.warehouse import Load, Warehouse
 
 REFRESH_INTERVAL = "5 minutes"
@@ -31,12 +32,19 @@ def start(
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(warehouse.increment(f"{name}-{stream_id}-{number}"), batch)
 
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .foreachBatch(load_batch)
-    )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(load_batch)
+    return _start(writer, warehouse.checkpoint_path(name), every)
+
+
+def poll(spark: SparkSession, job: Callable[[], None], every: str | None = None) -> StreamingQuery:
+    """Run a job that keeps its own position at each trigger: `every` so often, or if that is None, once."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _start(ticks.writeStream.foreachBatch(lambda tick, number: job()), scratch_folder(spark, "poll"), every)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.option("checkpointLocation", checkpoint).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

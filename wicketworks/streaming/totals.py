@@ -27,8 +27,8 @@ class RunningTotals:
     """Sums per `group` over one version of each record: that of its earliest or its latest load.
 
     A journal notes each version that starts to count with sign 1, and each that stops with sign -1. A batch
-    adds its own journal entries to the stored totals of the groups that they touch. Of the journal it shuffles
-    only its own matches, and no state is kept in memory that would grow with the history.
+    adds its own journal entries to the stored totals of the groups that they touch. Of the journal it reads
+    only its own matches' ranges, and no state is kept in memory that would grow with the history.
     """
 
     name: str
@@ -46,7 +46,7 @@ class RunningTotals:
     def journal(self) -> Table:
         """The versions that started or stopped counting."""
         kept = {name: self.source.columns[name] for name in self._version_columns}
-        return Table("consumption", f"{self.name}_journal", {**kept, "sign": "bigint"})
+        return Table("consumption", f"{self.name}_journal", {**kept, "sign": "bigint"}, ranged_by=MATCH_NUMBER)
 
     @property
     def table(self) -> Table:
@@ -93,7 +93,8 @@ class RunningTotals:
         if load.starts_empty(self.journal):
             return arriving.withColumns(columns(sign="1"))
         arriving = materialize(arriving)
-        counted = self._best(narrowed_to(load.before(self.journal), arriving, MATCH_NUMBER))
+        journal = load.before(self.journal, near=arriving.select(MATCH_NUMBER))
+        counted = self._best(narrowed_to(journal, arriving, MATCH_NUMBER))
         version = struct(*self._version_columns)
         challengers = arriving.select(*self.record, *named(new=version, new_load=struct(*LOAD)))
         holders = counted.select(*self.record, *named(old=version, old_load=struct(*LOAD)))
