@@ -50,13 +50,15 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(spark, monkeypatch,
     assert found and found == sorted(pair for pair in near if pair[1] >= 40)
 
 
-def test_the_query_matches_brute_force(spark, sample, tmp_path):
+def test_the_query_matches_brute_force(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(minhash, "LINKS_PER_TASK", 100)
     original = prose(1, 150)
     variants = [(2000 + seed, edited(original, seed, seed % 16)) for seed in range(60)]
     chain = [(3000 + step, " ".join(f"w{at}" for at in range(4 * step, 4 * step + 50))) for step in range(40)]
     exactly_at_the_threshold = [(4000, "a b c d e f"), (4001, "A B\tC d  e"), (4002, "p q r s t"), (4003, "p q r s")]
     short = [(5000, "ONE"), (5001, "one one"), (5002, "one one one"), (5003, ""), (None, original)]
     documents = read_table(sample, "documents") + odd_rows() + variants + chain + exactly_at_the_threshold + short
+    documents += [(6000 + seed, f"{prose(3, 40)} {prose(100 + seed, seed % 12)}") for seed in range(100)]
     found = queries.near_duplicate_groups(spark, write_tables(tmp_path, documents=documents))
     assert rows(found) == brute_force(documents, 2)
 

@@ -50,10 +50,14 @@ class Layout:
 
 
 class HammingIndex:
-    """Indexes stored rows of `id` and `signature`. Only buckets with more than one member are kept."""
+    """Indexes stored rows of `id` and `signature`. Only buckets with more than one member are kept.
 
-    def __init__(self, signatures: DataFrame, layout: Layout):
-        self.signatures = splittable(signatures.select("id", "signature"))
+    Pairs must also meet `condition`, in which the rows' further columns have the prefixes `one_` and `other_`.
+    """
+
+    def __init__(self, signatures: DataFrame, layout: Layout, condition: str = "true"):
+        self.signatures = splittable(signatures)
+        self.condition = condition
         self.layout = layout
         left_out = combinations(range(layout.chunk_symbols), layout.chunk_errors)
         masks = [f"{layout.spread((1 << layout.bits) - 1, places)}L" for places in left_out]
@@ -81,14 +85,16 @@ class HammingIndex:
         pairs = self.members.join(splittable(hubs), "bucket").where("id <> hub.id")
         pairs = pairs.selectExpr("id AS one", "hub.id AS other", "hub.rank").distinct()
         for end in ("one", "other"):
-            pairs = attach(pairs, self.signatures, {end: "id"}, {f"{end}_signature": "signature"}, "inner")
-        return pairs.where(self._is_near()).groupBy("one").agg(*named(other="min(struct(rank, other)).other"))
+            pairs = attach(pairs, self.signatures, {end: "id"}, self._columns_of(end), "inner")
+        near = pairs.where(f"({self.condition}) AND {self._is_near()}")
+        return near.groupBy("one").agg(*named(other="min(struct(rank, other)).other"))
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
         """Every pair (`one`, `other`) within the radius, except those that `roots` already puts into one group.
 
         `roots` has each `node` with its `root`; any other id is its own. The largest group of a bucket is never
-        compared with itself, and large buckets are cut into tiles that different tasks compare.
+        compared with itself, and large buckets are cut into tiles that different tasks compare. A pair counts only
+        in the first chunk in which it meets.
         """
         grouped = attach(self.members, splittable(roots), {"id": "node"}, {"root": "root"})
         grouped = grouped.withColumn("root", F.coalesce("root", "id"))
@@ -100,27 +106,33 @@ class HammingIndex:
         tiles = f"ceil(size / {MEMBERS_PER_TILE})"
         outsiders = members.where("root <> main").select(
             "bucket",
-            *named(tile=f"explode(sequence(0L, {tiles} - 1))", one="id", one_root="root", one_signature="signature"),
+            *named(tile=f"explode(sequence(0L, {tiles} - 1))", one="id", one_root="root"),
+            *named(**self._columns_of("one")),
         )
         everyone = members.select(
             "bucket",
             "chunk",
             "main",
-            *named(tile=f"pmod(xxhash64(id), {tiles})", other="id", other_root="root", other_signature="signature"),
+            *named(tile=f"pmod(xxhash64(id), {tiles})", other="id", other_root="root"),
+            *named(**self._columns_of("other")),
         )
-        close = (f"WHEN {errors} <= {self.layout.chunk_errors} THEN {at}" for at, errors in enumerate(self._errors()))
-        is_first_meeting = f"chunk = CASE {' '.join(close)} END"
+        errors = (self._errors(f"one_signature[{at}]", f"other_signature[{at}]") for at in range(self.layout.chunks))
+        first_close = " ".join(f"WHEN {n} <= {self.layout.chunk_errors} THEN {at}" for at, n in enumerate(errors))
         pairs = outsiders.join(everyone, ["bucket", "tile"]).where(
-            f"(other_root = main OR one_root < other_root) AND {is_first_meeting} AND {self._is_near()}"
+            f"(other_root = main OR one_root < other_root) AND chunk = CASE {first_close} END "
+            f"AND ({self.condition}) AND {self._is_near()}"
         )
         return pairs.select(*named(one="greatest(one, other)", other="least(one, other)")).distinct()
 
+    def _columns_of(self, end: str) -> dict[str, str]:
+        return {f"{end}_{name}": name for name in self.signatures.columns if name != "id"}
+
     def _is_near(self) -> str:
-        return f"{' + '.join(self._errors())} <= {self.layout.radius}"
+        errors = f"zip_with(one_signature, other_signature, (ours, theirs) -> {self._errors('ours', 'theirs')})"
+        return f"aggregate({errors}, 0, (distance, more) -> distance + more) <= {self.layout.radius}"
 
-    def _errors(self) -> list[str]:
-        """Per chunk, how many symbols differ. Adding ones to a symbol's low bits carries any into its top bit."""
+    def _errors(self, one: str, other: str) -> str:
+        """How many symbols of two chunks differ. Adding ones to a symbol's low bits carries any into its top bit."""
         top = 1 << (self.layout.bits - 1)
-        low, high = self.layout.spread(top - 1), self.layout.spread(top)
-        differences = (f"(one_signature[{at}] ^ other_signature[{at}])" for at in range(self.layout.chunks))
-        return [f"bit_count(((({bits} & {low}L) + {low}L) | {bits}) & {high}L)" for bits in differences]
+        low, high, bits = self.layout.spread(top - 1), self.layout.spread(top), f"({one} ^ {other})"
+        return f"bit_count(((({bits} & {low}L) + {low}L) | {bits}) & {high}L)"

@@ -19,7 +19,10 @@ from wicketworks.operators.lookups import attach, splittable
 from wicketworks.operators.sieve import Sieve
 from wicketworks.session import materialize_as_table
 
-_SKETCH = "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
+LINKS_PER_TASK = 1_000_000
+
+_SKETCH = "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>, parity array<bigint>"
+_PARITY_WORDS = 16
 _SHINGLES_PER_STEP = 512
 
 
@@ -40,13 +43,14 @@ def near_duplicates(
     texts = ids_and_texts(documents)
     sketches = materialize_as_table(texts.mapInArrow(partial(_sketch, shingle_words, layout), _SKETCH))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = materialize_as_table(linkable.groupBy("digest").agg(*named(id="min(doc_id)", signature="first(signature)")))
+    alike = {name: f"first({name})" for name in ("n_shingles", "signature", "parity")}
+    sets = materialize_as_table(linkable.groupBy("digest").agg(*named(id="min(doc_id)", **alike)))
     copies = linkable.select("doc_id", "digest").join(splittable(sets.select("digest", "id")), "digest")
 
-    index = HammingIndex(sets, layout)
+    index = HammingIndex(sets.drop("digest"), layout, _could_be_similar(percent))
     confirmed = partial(_confirmed, texts, shingle_words, percent)
-    roots = connected_components(copies.select("doc_id", "id").union(confirmed(index.pairs_with_hubs())))
-    roots = connected_components(roots.union(confirmed(index.pairs_across(roots))))
+    roots = _components(copies.select("doc_id", "id").where("doc_id <> id").union(confirmed(index.pairs_with_hubs())))
+    roots = _components(roots.union(confirmed(index.pairs_across(roots))))
     return attach(sketches, splittable(roots), {"doc_id": "node"}, {"root": "root"}).selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
@@ -74,22 +78,41 @@ def _sketch(shingle_words: int, layout: Layout, batches: Batches) -> Batches:
         shingles = shingle_hashes(words.hashes(), words_left(words.counts), shingle_words)
         counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
         minima = np.full((len(batch), layout.symbols), np.iinfo(np.uint32).max, np.uint32)
-        sizes, digests = [], []
+        sizes, digests, parities = [], [], []
         for least, first, count in zip(minima, words.offsets.tolist(), counts.tolist()):
             ordered = np.sort(shingles[first : first + count])
             distinct = np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
             sizes.append(len(distinct))
             digests.append(hashlib.blake2b(distinct, digest_size=16).digest())
+            cells = np.bincount((distinct >> 32).view(np.int64) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS)
+            parities.append(np.packbits(cells & 1))
             for start in range(0, len(distinct), _SHINGLES_PER_STEP):
                 some = distinct[start : start + _SHINGLES_PER_STEP].astype(np.uint32)
                 np.minimum(least, (multipliers[:, None] * some).min(axis=1), out=least)
         symbols = (mix(minima.astype(np.uint64)) >> (64 - layout.bits)).view(np.int64)
         chunks = (symbols.reshape(len(batch), layout.chunks, -1) << shifts).sum(axis=2)
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "signature": matrix_array(chunks)}
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": sizes,
+                "digest": digests,
+                "signature": matrix_array(chunks),
+                "parity": matrix_array(np.array(parities).view(np.int64)),
+            }
         )
 
 
+def _could_be_similar(percent: int) -> str:
+    """A test that every similar pair passes, but few short texts that merely share a header or a passage.
+
+    Each shingle flips one bit of its set's parity, so two sets differ in at least as many shingles as their
+    parities differ in bits (Sandes, Teodoro and Melo, 2020), and as their sizes differ.
+    """
+    flipped = " + ".join(f"bit_count(one_parity[{at}] ^ other_parity[{at}])" for at in range(_PARITY_WORDS))
+    differing = f"greatest({flipped}, abs(one_n_shingles - other_n_shingles))"
+    return f"{differing} * {100 + percent} <= (one_n_shingles + other_n_shingles) * {100 - percent}"
+
+
 def _confirmed(texts: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
     """The pairs that are similar enough. Only the texts that they name are shuffled."""
     pairs = materialize_as_table(pairs)
@@ -114,3 +137,22 @@ def _compare(shingle_words: int, percent: int, batches: Batches) -> Batches:
     for batch in slices(batches, "one_text"):
         similar = map(is_similar, as_list(batch["one_text"]), as_list(batch["other_text"]))
         yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Tasks first contract a bounded share of the links each, which leaves the star algorithm fewer iterations."""
+    links = materialize_as_table(links.toDF("node", "root"))
+    shares = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return connected_components(shares.mapInArrow(_contract, "node bigint, root bigint"))
+
+
+def _contract(batches: Batches) -> Batches:
+    """Hook the greater root of each link under the lesser, and shorten the paths, until no link joins two roots."""
+    links = np.hstack([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while ((lesser := roots[ends].min(axis=0)) != (greater := roots[ends].max(axis=0))).any():
+        np.minimum.at(roots, greater, lesser)
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
