@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -71,3 +72,21 @@ def nothing_is_small(spark):
     limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     with settings(spark, dict.fromkeys((*limits, BROADCAST_LIMIT_SETTING), "-1")):
         yield
+
+
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """Keep dropping shuffle outputs, as the loss of an executor does."""
+    finished = Event()
+
+    def keep_losing() -> None:
+        shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+        host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+        while not finished.wait(0.7):
+            shuffles.removeOutputsOnHost(host)
+
+    thread = Thread(target=keep_losing)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -2,31 +2,12 @@
 
 from __future__ import annotations
 
-from threading import Event, Thread
-
 import pytest
 
 from tests.support import assert_same, run_sql
 from wicketworks.catalog import all_queries
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    finished = Event()
-
-    def keep_losing() -> None:
-        shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-        host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
-        while not finished.wait(0.7):
-            shuffles.removeOutputsOnHost(host)
-
-    thread = Thread(target=keep_losing)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["build_warehouse", "stream_batting_totals", "player_identity_clusters"])
 def test_results_survive(spark, messy_extract, vanishing_shuffles, name):
     query = all_queries()[name]

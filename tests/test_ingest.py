@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import timedelta
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +19,7 @@ from wicketworks.layers import clean, raw
 from wicketworks.layers.history import History
 from wicketworks.options import ReadOptions
 from wicketworks.plans import build, ingest
+from wicketworks.sources import file_tasks
 from wicketworks.sources.landing import Landing
 
 
@@ -30,6 +34,17 @@ def test_listing_has_empty_hidden_and_deep_files_but_none_from_other_folders(lan
     ]
 
 
+def test_a_flat_folder_is_listed_a_batch_at_a_time(tmp_path, monkeypatch):
+    for number in range(5):
+        (tmp_path / str(number)).touch()
+    entries = os.scandir(tmp_path)
+    monkeypatch.setattr(file_tasks, "ENTRIES_PER_BATCH", 2)
+    monkeypatch.setattr(file_tasks, "os", Mock(scandir=lambda path: entries))
+    top = pa.RecordBatch.from_pylist([{"file_name": "", "is_folder": True}], file_tasks.ENTRY)
+    batches = filter(len, file_tasks.list_folders(f"file:{tmp_path}", False, iter([top])))
+    assert (len(next(batches)), len(list(entries))) == (2, 3)
+
+
 def test_a_single_file_can_be_read_and_a_missing_folder_is_empty(spark, landing_root):
     land(landing_root, "1.json", "one")
     land(landing_root, "2.json", "two")

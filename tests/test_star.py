@@ -165,6 +165,8 @@ def test_revisions_reach_the_facts_without_moving_any_id(landing, landing_root,
     assert rows(warehouse.read(TEAM_DIM)) == [(1, "Otters"), (2, "Wrens"), (3, "Adders")]
     scoreboard = rows(views.scoreboard(warehouse.read), "match_id", "winner", "score_a", "delivery_rows")
     assert scoreboard == [(1, "Adders", 6, 1), (2, "Otters", 4, 2)]
+    build.build_warehouse(landing, warehouse)
+    assert warehouse.read(schema.WEIGHED_DOCUMENTS).isEmpty()
 
 
 def assert_report_is_current(warehouse) -> None:

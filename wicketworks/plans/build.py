@@ -40,6 +40,9 @@ def _as_loaded(read: ReadTable) -> History:
 
 def build_warehouse(landing: Landing, warehouse: Warehouse) -> None:
     """Replace every table with what the landed files hold, and record the constraint violations."""
+    if warehouse.parts(schema.WEIGHED_DOCUMENTS):
+        # First loads count again, so every revision is open again.
+        warehouse.rebuild().write(schema.WEIGHED_DOCUMENTS, warehouse.read(schema.WEIGHED_DOCUMENTS).limit(0))
     ledger.load_all_files(landing, warehouse, load_files)
 
 
