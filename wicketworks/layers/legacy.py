@@ -43,13 +43,13 @@ HEADER = (*(column for _, holders in KEYS.values() for column in holders), "toss
 
 
 def with_side_measures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each distinct `HEADER` with both sides' measures over all pairs of it and a delivery row of its number.
+    """Each distinct header with both sides' measures over all pairs of it and a delivery row of its number.
 
     The pairs are never formed. Equal headers are counted, deliveries are totalled per team, and the totals
     are multiplied by the count, so a match sent a thousand times costs no million pairs. A match without
     deliveries has null `match_rows`, and 0 for every measure.
     """
-    copies = headers.groupBy(MATCH_NUMBER, *HEADER).agg(*named(copies="count(*)"))
+    copies = headers.groupBy(*headers.columns).agg(*named(copies="count(*)"))
     per_team = materialize(deliveries.groupBy(MATCH_NUMBER, "country").agg(*named(**ROW_TOTALS)))
     per_match = per_team.groupBy(MATCH_NUMBER).agg(*named(match_rows="sum(row_count)"))
     rows = copies.join(splittable(per_match), MATCH_NUMBER, "left")
@@ -82,7 +82,8 @@ def _side_measures(side: str) -> dict[str, str]:
 
 def match_fact(headers: DataFrame, deliveries: DataFrame, read: ReadTable) -> DataFrame:
     """One row per distinct header that has deliveries and whose every key resolves."""
-    keyed = with_keys(with_side_measures(headers, deliveries).where("match_rows > 0"), read, KEYS, "inner")
+    measured = with_side_measures(headers.select(MATCH_NUMBER, *HEADER), deliveries)
+    keyed = with_keys(measured.where("match_rows > 0"), read, KEYS, "inner")
     return keyed.withColumns(columns(**FIXED_VALUES))
 
 

@@ -101,5 +101,5 @@ def _stored_keys(spark: SparkSession, data_dir: str, dimension: schema.Table) ->
 
 def _legacy_measures(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     history = History.at(spark, data_dir)
-    rows = legacy.with_side_measures(history.headers, history.deliveries)
+    rows = legacy.with_side_measures(history.headers.select(MATCH_NUMBER, *legacy.HEADER), history.deliveries)
     return rows.select("match_id", *legacy.HEADER, *(side_column(name, side) for side in SIDES for name in measures))
