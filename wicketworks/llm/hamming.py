@@ -3,6 +3,9 @@
 A signature is cut into m chunks. Two signatures that differ in fewer than m * (e + 1) symbols must, by the
 pigeonhole principle, have a chunk with at most e differences. Each chunk is therefore indexed once for every
 choice of e symbols to leave out, and every such pair meets in some bucket.
+
+Similar signatures meet in most of their buckets. So that they are shuffled and compared about once, buckets with the
+same hub, their most central member, are pooled into one neighbourhood.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from wicketworks.operators.sieve import Sieve
 from wicketworks.session import materialize_as_table
 
 ENTRIES_PER_TASK = 1_000_000
-MEMBERS_PER_TILE = 256
+MEMBERS_PER_TILE = 2048
 
 
 @dataclass(frozen=True)
@@ -67,23 +70,21 @@ class HammingIndex:
             .repartition(tasks)
             .selectExpr("id", "posexplode(signature) AS (chunk, symbols)")
             .selectExpr("*", f"explode({array(masks)}) AS mask")
-            .selectExpr("xxhash64(chunk, mask, symbols & mask) AS bucket", "chunk", "id")
+            .selectExpr("xxhash64(chunk, mask, symbols & mask) AS bucket", "id")
         )
         shared = materialize_as_table(entries.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"))
         likely = Sieve(shared.select("bucket")).candidates(entries)
-        self.members = materialize_as_table(likely.join(splittable(shared), "bucket"))
+        members = materialize_as_table(likely.join(splittable(shared), "bucket"))
 
-    def pairs_with_hubs(self) -> DataFrame:
-        """At most one pair (`one`, `other`) within the radius per id: with the most central hub of its buckets.
+        # An id is as central as its buckets are large, so a crowd of variants gathers around its original.
+        weighted = members.join(splittable(members.groupBy("id").agg(*named(weight="sum(size)"))), "id")
+        hubs = weighted.groupBy("bucket").agg(*named(best="min(struct(-weight AS rank, id AS hub))"))
+        pooled = members.join(splittable(hubs), "bucket").select("best.*", "id")
+        self.neighbours = materialize_as_table(pooled.distinct())
 
-        An id is as central as its buckets are large, and a bucket's hub is its most central member. A crowd of
-        variants thus gathers around its original, at a cost that is linear in its size.
-        """
-        weights = self.members.groupBy("id").agg(*named(weight="sum(size)"))
-        weighted = self.members.join(splittable(weights), "id")
-        hubs = weighted.groupBy("bucket").agg(*named(hub="min(struct(-weight AS rank, id))"))
-        pairs = self.members.join(splittable(hubs), "bucket").where("id <> hub.id")
-        pairs = pairs.selectExpr("id AS one", "hub.id AS other", "hub.rank").distinct()
+    def pairs_with_hubs(self) -> DataFrame:
+        """At most one pair (`one`, `other`) per id: with the most central of its hubs that lies within the radius."""
+        pairs = self.neighbours.where("id <> hub").selectExpr("id AS one", "hub AS other", "rank")
         for end in ("one", "other"):
             pairs = attach(pairs, self.signatures, {end: "id"}, self._columns_of(end), "inner")
         near = pairs.where(f"({self.condition}) AND {self._is_near()}")
@@ -92,35 +93,24 @@ class HammingIndex:
     def pairs_across(self, roots: DataFrame) -> DataFrame:
         """Every pair (`one`, `other`) within the radius, except those that `roots` already puts into one group.
 
-        `roots` has each `node` with its `root`; any other id is its own. The largest group of a bucket is never
-        compared with itself, and large buckets are cut into tiles that different tasks compare. A pair counts only
-        in the first chunk in which it meets.
+        `roots` has each `node` with its `root`; any other id is its own. The largest group of a neighbourhood is
+        never compared with itself, and large neighbourhoods are cut into tiles that different tasks compare.
         """
-        grouped = attach(self.members, splittable(roots), {"id": "node"}, {"root": "root"})
+        grouped = attach(self.neighbours, splittable(roots), {"id": "node"}, {"root": "root"})
         grouped = grouped.withColumn("root", F.coalesce("root", "id"))
-        shares = grouped.groupBy("bucket", "root").count()
-        mixed = shares.groupBy("bucket").agg(*named(main="max(struct(count, root)).root", groups="count(*)"))
-        members = grouped.join(splittable(mixed.where("groups > 1")), "bucket")
-        members = materialize_as_table(members).join(self.signatures, "id")
+        make_up = named(main="max(struct(count, root)).root", size="sum(count)", groups="count(*)")
+        mixed = grouped.groupBy("hub", "root").count().groupBy("hub").agg(*make_up).where("groups > 1")
+        members = materialize_as_table(grouped.join(splittable(mixed), "hub")).join(self.signatures, "id")
+
+        def as_end(rows: DataFrame, end: str, tile: str) -> DataFrame:
+            own = {end: "id", f"{end}_root": "root", f"{end}_is_main": "root = main", **self._columns_of(end)}
+            return rows.select("hub", *named(tile=tile, **own))
 
         tiles = f"ceil(size / {MEMBERS_PER_TILE})"
-        outsiders = members.where("root <> main").select(
-            "bucket",
-            *named(tile=f"explode(sequence(0L, {tiles} - 1))", one="id", one_root="root"),
-            *named(**self._columns_of("one")),
-        )
-        everyone = members.select(
-            "bucket",
-            "chunk",
-            "main",
-            *named(tile=f"pmod(xxhash64(id), {tiles})", other="id", other_root="root"),
-            *named(**self._columns_of("other")),
-        )
-        errors = (self._errors(f"one_signature[{at}]", f"other_signature[{at}]") for at in range(self.layout.chunks))
-        first_close = " ".join(f"WHEN {n} <= {self.layout.chunk_errors} THEN {at}" for at, n in enumerate(errors))
-        pairs = outsiders.join(everyone, ["bucket", "tile"]).where(
-            f"(other_root = main OR one_root < other_root) AND chunk = CASE {first_close} END "
-            f"AND ({self.condition}) AND {self._is_near()}"
+        outsiders = as_end(members.where("root <> main"), "one", f"explode(sequence(0L, {tiles} - 1))")
+        everyone = as_end(members, "other", f"pmod(xxhash64(id), {tiles})")
+        pairs = outsiders.join(everyone, ["hub", "tile"]).where(
+            f"(other_is_main OR one_root < other_root) AND ({self.condition}) AND {self._is_near()}"
         )
         return pairs.select(*named(one="greatest(one, other)", other="least(one, other)")).distinct()
 
