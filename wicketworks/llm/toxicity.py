@@ -52,7 +52,9 @@ def fit_toxicity_model(
     Without examples there are no cues, and nothing is toxic.
     """
     characters = fit_character_model(documents)
-    chosen = labels.selectExpr("doc_id", "double(label) AS label").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labels = materialize_as_table(labels.selectExpr("doc_id", "double(label) AS label"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    chosen = labels.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
     examples = ids_and_texts(documents).join(F.broadcast(materialize_as_table(chosen)), "doc_id")
     cues = _select_cues(examples, characters, max_cues)
     schema = "doc_id bigint, label double, cues array<bigint>, amounts array<double>"
