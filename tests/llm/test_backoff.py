@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -68,7 +69,7 @@ def test_many_blocks_and_buckets(spark, monkeypatch, order, corpus):
 def test_the_ngrams_are_shuffled_once(spark):
     scores = backoff_scores(frame(spark, [(1, prose(1, 50)), (2, prose(1, 60))]))
     scores.collect()
-    assert "ReusedExchange" in plan_of(scores)
+    assert "ReusedExchange" in plan_of(scores) and not re.search(r"hashpartitioning\(\w*bucket", plan_of(scores))
 
 
 def test_no_documents(spark):

@@ -29,9 +29,10 @@ BLOCK_BYTES = 6 << 20
 # An n-gram is known by its bucket and this many further bits of a 64-bit hash.
 FINGERPRINT_BITS = 48
 
-_BLOCKS = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, words binary"
-_NGRAMS = "bucket bigint, source bigint, keys binary, counts binary"
-_FOUND = "asker bigint, part bigint, found binary"
+_TEXT_COMPRESSION_LEVEL = 7
+_BLOCKS = "doc_ids array<bigint>, n_words bigint, lengths binary, words binary"
+_NGRAMS = "bucket int, source bigint, keys binary, counts binary"
+_FOUND = "asker bigint, part int, found binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, matched array<bigint>"
 
 
@@ -44,6 +45,10 @@ class _Keying:
     def key_bits(self) -> int:
         return min(64, self.bucket_bits + FINGERPRINT_BITS)
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket, so that no task gets several."""
+        return rows.repartitionById(1 << self.bucket_bits, "bucket")
+
 
 def backoff_scores(
     documents: DataFrame, corpus: DataFrame | None = None, order: int = 3, bucket_ngrams: int = 4_000_000
@@ -69,7 +74,7 @@ def backoff_scores(
     # Once a document is left out, an n-gram that the corpus has only once is unknown to the one that asks for it.
     table = _count_table(ngrams, 2) if is_self_scored else _count_table(_exploded(counted, keying), 1)
     wanted = ngrams.toDF("wanted_bucket", "asker", "wanted", "own_counts").groupBy("wanted_bucket")
-    found = wanted.cogroup(table.groupBy("bucket")).applyInArrow(_join_counts, _FOUND)
+    found = wanted.cogroup(keying.by_bucket(table).groupBy("bucket")).applyInArrow(_join_counts, _FOUND)
 
     def sum_per_document(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, keying, corpus_words, is_self_scored)
@@ -79,14 +84,14 @@ def backoff_scores(
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
-    """The documents as word numbers, a few megabytes to a row. Stored, so that a block id keeps its meaning."""
-    blocks = ids_and_texts(documents).mapInArrow(_number_words, _BLOCKS)
+    """The documents' words, compressed, a few megabytes to a row. Stored, so that block ids keep their meaning."""
+    blocks = ids_and_texts(documents).mapInArrow(_compress_words, _BLOCKS)
     return materialize_as_table(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _exploded(blocks: DataFrame, keying: _Keying) -> DataFrame:
     """The n-grams, shuffled by bucket. The count table and the join read this one shuffle."""
-    return blocks.mapInArrow(partial(_explode, keying), _NGRAMS).repartition("bucket")
+    return keying.by_bucket(blocks.mapInArrow(partial(_explode, keying), _NGRAMS))
 
 
 def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
@@ -103,31 +108,26 @@ def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
         kept = counts >= least
         yield pa.record_batch({"bucket": bucket, "keys": [_pack_keys(keys[kept])], "counts": [_pack(counts[kept])]})
 
-    return ngrams.groupBy("bucket").applyInArrow(add_up, "bucket bigint, keys binary, counts binary")
+    return ngrams.groupBy("bucket").applyInArrow(add_up, "bucket int, keys binary, counts binary")
 
 
-def _number_words(batches: Batches) -> Batches:
+def _compress_words(batches: Batches) -> Batches:
     for batch in slices(batches, size=BLOCK_BYTES):
         words = Words(batch["text"], ALPHANUMERIC)
-        encoded = pa.array(words.hashes()).dictionary_encode()
-        numbers = encoded.indices.to_numpy()
-        # Small numbers for frequent words compress best.
-        by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "n_words": [len(numbers)],
+                "n_words": [len(words.starts)],
                 "lengths": [_pack(words.counts)],
-                "vocabulary": [_pack(encoded.dictionary.to_numpy()[by_frequency])],
-                "words": [_pack(np.argsort(by_frequency)[numbers])],
+                "words": [zstandard.compress(b" ".join(words.text.split()), _TEXT_COMPRESSION_LEVEL)],
             }
         )
 
 
 def _ngrams_of(block: pa.Table | pa.RecordBatch, keying: _Keying) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1, the last words and the keys of all n-grams of a block."""
-    lengths, vocabulary, words = (_unpack(block[name][0].as_py()) for name in ("lengths", "vocabulary", "words"))
-    hashes, left = vocabulary[words], words_left(lengths.view(np.int64))
+    hashes = Words(pa.array([zstandard.decompress(block["words"][0].as_py())]), ALPHANUMERIC).hashes()
+    left = words_left(_unpack(block["lengths"][0].as_py()).view(np.int64))
     for size in range(1, keying.order + 1):
         first = np.flatnonzero(left >= size)
         yield first + size - 1, shingle_hashes(hashes, left, size)[first] >> (64 - keying.key_bits)
@@ -137,7 +137,7 @@ def _explode(keying: _Keying, batches: Batches) -> Batches:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, counts = np.unique(np.concatenate([keys for _, keys in _ngrams_of(block, keying)]), return_counts=True)
         if len(keys):
-            buckets = (keys >> (keying.key_bits - keying.bucket_bits)).view(np.int64)
+            buckets = (keys >> (keying.key_bits - keying.bucket_bits)).astype(np.int32)
             firsts = _run_starts(buckets)
             yield pa.record_batch(
                 {
