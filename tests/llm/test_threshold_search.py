@@ -9,18 +9,22 @@ from hypothesis import strategies as st
 from tests.llm.corpus import read_table, write_tables
 from tests.support import assert_same, rows, run_sql
 from wicketworks.llm import queries, sql
-from wicketworks.llm.threshold_search import SortedLists, quantise, top_inner_products
+from wicketworks.llm.threshold_search import HIGHEST_SCORE, LOWEST_SCORE, SortedLists, quantise, top_inner_products
+
+
+def inner_product(query: list[int], row: list[int]) -> int:
+    return max(LOWEST_SCORE, min(sum(a * b for a, b in zip(query, row)), HIGHEST_SCORE))
 
 
 def brute_force(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(vectors.items()):
-        scored = [(-sum(a * b for a, b in zip(query, row)), at) for at, row in vectors.items() if at != query_id]
+        scored = [(-inner_product(query, row), at) for at, row in vectors.items() if at != query_id]
         found += [(query_id, rank, at, -score) for rank, (score, at) in enumerate(sorted(scored)[:k], start=1)]
     return found
 
 
-@given(st.integers(0, 10**6), st.integers(4, 60), st.integers(1, 4), st.sampled_from([1, 3, 1000, 2**29]))
+@given(st.integers(0, 10**6), st.integers(4, 60), st.integers(1, 4), st.sampled_from([1, 3, 1000, 2**29, 2**32, 2**62]))
 def test_sorted_lists_find_the_best_rows_and_break_ties_by_id(seed, size, width, largest):
     matrix, ids = np.random.default_rng(seed).integers(-largest, largest + 1, (size, width)), np.arange(size)
     best, scores, _ = SortedLists(ids, matrix).search(ids, matrix, 3)
@@ -37,7 +41,7 @@ def test_the_search_stops_early_when_the_bound_allows():
 def test_many_shards_and_blocks_with_odd_vectors(spark):
     usable = {at: [at % 7 - 3, at % 5 - 2, 1] for at in range(40)} | {at: [3, 3, 3] for at in range(40, 60)}
     usable |= {60: [], 61: [9], 62: [1, 1, 1, 8], -50: [-(2**30), 0, 0]}
-    unusable = [(70, None), (71, [1.0, None]), (72, [np.nan]), (73, [-np.inf]), (74, [1e30]), (None, [9.0])]
+    unusable = [(70, None), (71, [1.0, None]), (72, [np.nan]), (73, [-np.inf]), (None, [9.0])]
     given_rows = [(at, [part + 0.5 for part in row]) for at, row in usable.items()] * 2 + unusable
     vectors = quantise(spark.createDataFrame(given_rows, "vec_id long, embedding array<double>"), scale=1)
     assert rows(top_inner_products(vectors, vectors, 4, shard_rows=5, block_rows=20)) == brute_force(usable, 4)
@@ -45,6 +49,13 @@ def test_many_shards_and_blocks_with_odd_vectors(spark):
     assert rows(top_inner_products(few, few, 4, 1, 1)) == brute_force({at: usable[at] for at in (1, 2)}, 4)
 
 
+def test_vectors_take_part_however_long_they_are(spark):
+    given_rows = [(0, [1.0, 3.0]), (1, [2.0**50, 1.0]), (2, [1e308, 0.0]), (3, [-1e30, 0.0]), (4, [1.0, -(2.0**50)])]
+    expected = {0: [2, 6], 1: [2**51, 2], 2: [2**63 - 1, 0], 3: [-(2**63), 0], 4: [2, -(2**51)]}
+    vectors = quantise(spark.createDataFrame(given_rows, "vec_id long, embedding array<double>"), scale=2)
+    assert rows(top_inner_products(vectors, vectors, 4)) == brute_force(expected, 4)
+
+
 def test_the_query_matches_sql(spark, sample, tmp_path):
     embeddings = read_table(sample, "embeddings")
     embeddings += [(1000 + at, embeddings[0][1]) for at in range(120)] + [(2000, None), (2050, [np.nan] * 64)]

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from wicketworks.llm.batches import as_matrix
 from wicketworks.session import materialize_as_table
 
-_NO_SCORE = -np.iinfo(np.int64).max
+# Scores beyond a long are held at these bounds, which leave a lower value free to mark an empty place.
+HIGHEST_SCORE, LOWEST_SCORE = 2**63 - 1, 2 - 2**63
+_NO_SCORE = LOWEST_SCORE - 1
+# Doubles are much faster than integers, and exact while the terms of a sum stay well below 2**53 together.
+_EXACT_IN_DOUBLES = 2.0**52
 _QUERIES_PER_SCAN = 64
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Stored rows of `vec_id` and `vector`, in which each component x of `embedding` is floor(scale * x).
 
-    Rows take no part if they lack an id or a vector, hold a null or non-finite component, or are so long (2**31
-    after scaling) that a score could overflow 64 bits. Of rows that share an id, the least vector counts.
+    Rows take no part if they lack an id or a vector, or hold a null or non-finite component. A component beyond a
+    long is held at the nearest long. Of rows that share an id, the least vector counts.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> double(x) * {scale}) AS x")
-    # A null component makes the sum null, and NaN counts as greater than any number.
-    usable = scaled.where("vec_id IS NOT NULL AND aggregate(x, 0D, (sum, part) -> sum + part * part) < pow(2, 62)")
-    vectors = usable.groupBy("vec_id").agg(F.expr("min(transform(x, part -> floor(part))) AS vector"))
-    return materialize_as_table(vectors)
+    # NaN counts as greater than infinity.
+    usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('infinity'))")
+    vector = F.expr(f"min(transform(embedding, x -> floor(double(x) * {scale}))) AS vector")
+    return materialize_as_table(usable.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(vector))
 
 
 def top_inner_products(
@@ -33,7 +36,8 @@ def top_inner_products(
     """Each query's `k` best rows, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both inputs are as `quantise` returns them. A query never finds the row with its own id, ties go to the smaller
-    vec_id, and a shorter vector is read as if it ended in zeros.
+    vec_id, and a shorter vector is read as if it ended in zeros. Scores are exact from `LOWEST_SCORE` to
+    `HIGHEST_SCORE`; any beyond count as the nearer of the two.
 
     Rows are hashed into shards and queries into blocks, and a task searches one shard for one block. It passes on
     only k rows per query, so neither a task nor a final group grows with the number of equal vectors.
@@ -79,7 +83,7 @@ class SortedLists:
         self.ids, self.rows = ids, rows
         self.order = np.argsort(rows, axis=0)
         self.values = np.take_along_axis(rows, self.order, axis=0).astype(np.float64)
-        self.largest = int(np.abs(rows).max(initial=0))
+        self.largest = np.abs(self.values).max(initial=0)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of each query's best k rows, and the number of rows that had to be scored.
@@ -105,15 +109,13 @@ class SortedLists:
             terms = weights * np.where(weights > 0, self.values[-depth], self.values[depth - 1])
             # The margin covers rounding. A bound that equals the k-th score could still win the tie.
             bounds = terms.sum(axis=1) + np.abs(terms).sum(axis=1) * 2.0**-40
-            active = active[(bounds >= scores[active, -1]) | (scores[active, -1] == _NO_SCORE)]
+            active = active[(bounds >= scores[active, -1]) | (scores[active, -1] <= LOWEST_SCORE)]
         return ids, scores, len(unseen) - int(unseen.sum())
 
     def _best_among(
         self, rows: np.ndarray, query_ids: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        # Doubles are much faster, and exact while no sum can reach 2**53.
-        exact = np.float64 if self.largest * int(np.abs(weights).sum(axis=1).max()) < 2**53 else np.int64
-        products = (weights.astype(exact) @ self.rows[rows].astype(exact).T).astype(np.int64)
+        products = self._products(weights, self.rows[rows])
         products[query_ids[:, None] == self.ids[rows]] = _NO_SCORE
         ids, scores = np.zeros((2, len(weights), k), np.int64)
         for place in range(k):
@@ -121,3 +123,15 @@ class SortedLists:
             ids[:, place], scores[:, place] = self.ids[rows[best[1]]], products[best]
             products[best] = _NO_SCORE
         return ids, scores
+
+    def _products(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each query's score for each row. Only the scores that doubles could round are redone in whole numbers."""
+        ours, theirs = weights.astype(np.float64), rows.astype(np.float64).T
+        if self.largest * np.abs(ours).sum(axis=1).max() < _EXACT_IN_DOUBLES:
+            return (ours @ theirs).astype(np.int64)
+        is_large = np.abs(ours) @ np.abs(theirs) >= _EXACT_IN_DOUBLES
+        products = np.where(is_large, 0, ours @ theirs).astype(np.int64)
+        for query in np.flatnonzero(is_large.any(axis=1)):
+            exact = rows[is_large[query]].astype(object) @ weights[query].astype(object)
+            products[query, is_large[query]] = exact.clip(LOWEST_SCORE, HIGHEST_SCORE)
+        return products
