@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import groupby
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,12 +11,13 @@ import pytest
 
 from tests.support import plan_of, rows, rows_read, settings
 from wicketworks.operators import lookups
-from wicketworks.operators.sieve import Sieve
-from wicketworks.operators.graphs import connected_components, pagerank
+from wicketworks.operators.graphs import connected_components, iterate, pagerank
 from wicketworks.operators.keys import assign_ids
 from wicketworks.operators.ridge import pair_effects
 from wicketworks.operators.sequences import collapse_runs, with_trail
+from wicketworks.operators.sieve import Sieve
 from wicketworks.operators.versions import first_per_key
+from wicketworks.session import shared_folder
 
 
 @pytest.mark.parametrize("rows_per_range", [7, 1000])
@@ -143,6 +145,24 @@ def test_pagerank_equals_the_dense_iteration(spark):
     assert [score for _, score in rows(ranked, "node", "score")] == pytest.approx(scores, rel=1e-12)
 
 
+def test_the_links_of_a_busy_node_stay_in_their_tasks(spark):
+    def busiest_task(joined):
+        per_task = joined.selectExpr("id", "spark_partition_id() AS task").groupBy("id", "task").count()
+        return per_task.groupBy("id").max("count")
+
+    links = spark.range(0, 8000, 1, 8).selectExpr("id DIV 8000 AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows(iterate(links, spark.range(3), "id", busiest_task, times=1)) == [(0, 1000)]
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("table-*"))
+    found = connected_components(spark.range(5).selectExpr("id", "id + 1"))
+    assert before < (after := set(shared.glob("table-*"))) and len(after - before) == 1
+    assert rows(found) == [(node, 0) for node in range(1, 6)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(4).sample(range(100, 200), 100)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(50)), (300, 300), (7, 50)]

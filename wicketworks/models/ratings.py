@@ -38,8 +38,8 @@ def team_strengths(history: History, iterations: int = ITERATIONS) -> DataFrame:
     update = named(strength="(sum(wins) + 1) / (2 / (max(own) + 1) + sum(matches / (own + theirs)))")
 
     def step(rated_records: DataFrame) -> DataFrame:
-        # One shuffle serves both aggregations. A team has two rows per opponent, however often they met.
-        heard = rated_records.selectExpr("matches", both_ends).repartition("team")
+        # Rows meet by pairing, and each task sums its own pairings, so a team's opponents never gather in one task.
+        heard = rated_records.selectExpr("matches", both_ends)
         return heard.groupBy("team", "opponent", "matches", "wins").agg(*paired).groupBy("team").agg(*update)
 
     totals = materialize(records.groupBy("team").agg(*named(**sums(("matches", "wins")))))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wicketworks.functions.expressions import named
 from wicketworks.operators.keys import assign_ids
 from wicketworks.operators.lookups import attach, fits_broadcast, splittable, too_large
-from wicketworks.session import materialize, materialize_as_table
+from wicketworks.session import materialize, materialize_as_table, temporary_table
 
 ITERATIONS_PER_CHECKPOINT = 10
 # The id of the extra node through which PageRank hands out the share that all nodes get alike.
@@ -19,11 +21,14 @@ _POOL = 0
 def iterate(
     links: DataFrame, state: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], times: int
 ) -> DataFrame:
-    """Join stored links to a state with one row per `key`, let `step` make the next state of that, and repeat."""
-    # With few nodes, none can have so many distinct links that its partition would need splitting.
-    has_few_nodes = fits_broadcast(state)
+    """Join stored links to a state with one row per `key`, let `step` make the next state of that, and repeat.
+
+    Every state has the keys of the first, so its size is measured once. A small one is broadcast, and the links stay
+    where they are. A large one goes through a join that splits hot keys. No task gets all links of a busy node.
+    """
+    as_side = F.broadcast if fits_broadcast(state) else too_large
     for done in range(1, times + 1):
-        state = step(links.join(state.hint("shuffle_hash") if has_few_nodes else too_large(state), key))
+        state = step(links.join(as_side(state), key))
         if done % ITERATIONS_PER_CHECKPOINT == 0 or done == times:
             state = materialize(state)
     return state
@@ -66,18 +71,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with the `root`, the least node, of its component; roots themselves are left out.
 
     `links` has two columns of any ordered type. Alternating large-star and small-star steps (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) flatten even a long chain in a few iterations.
+    "Connected Components in MapReduce and Beyond", 2014) flatten even a long chain in a few iterations. Each
+    iteration removes the tables that it has used up, so only the result stays in the shared folder.
     """
-    one, other = links.columns
-    forest = materialize_as_table(_pointing_down(links.select(*named(node=one, root=other))))
-    while not _is_flat(forest):
-        both_ways = forest.selectExpr("stack(2, node, root, root, node) AS (node, root)")
-        large_star = _with_least(both_ways).where("root > node").selectExpr("root AS node", "least AS root")
-        small_star = _with_least(materialize_as_table(large_star.distinct())).selectExpr(
-            "explode(array(node, root)) AS node", "least AS root"
-        )
-        forest = materialize_as_table(_pointing_down(small_star))
-    return forest
+    with ExitStack() as latest:
+        forest = latest.enter_context(temporary_table(_pointing_down(links.toDF("node", "root"))))
+        while not _is_flat(forest):
+            with latest.pop_all(), temporary_table(_large_star(forest)) as halfway:
+                forest = latest.enter_context(temporary_table(_small_star(halfway)))
+        return materialize_as_table(forest)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point the greater neighbours of each node at the least node around it."""
+    both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, root)")
+    return _with_least(both_ways).where("root > node").selectExpr("root AS node", "least AS root").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node, and its lesser neighbours, at the least of them."""
+    return _pointing_down(_with_least(links).selectExpr("explode(array(node, root)) AS node", "least AS root"))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

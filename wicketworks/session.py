@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wicketworks.sources.folders import Folders
+
 # A repeated key is legal JSON. With this the last value wins, instead of the whole text being unreadable.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # What makes the jobs faster without changing any result. The creator of a session may want to apply it.
@@ -75,7 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """As `materialize`, through Parquet: slower to start, quicker to scan often, and of a size known to Spark."""
-    folder = scratch_folder(rows.sparkSession, "table")
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "table"), compression)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize_as_table`, in a new folder that is removed when the block ends. Store what must outlast it."""
+    with Folders(rows.sparkSession, shared_folder(rows.sparkSession)).temporary("table") as folder:
+        yield _through_parquet(rows, f"{folder}/rows")
+
+
+def _through_parquet(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
