@@ -131,3 +131,28 @@ def test_the_query_matches_the_tokenizer(spark, sample):
 
 def test_no_documents(spark, tmp_path):
     assert rows(queries.huffman_token_files(spark, write_tables(tmp_path, documents=[]))) == []
+
+
+def crowded(spark, doc_id: str):
+    """6,000 rows of one token each. Two thirds have the same doc_id, and most of those are equal."""
+    ids = "IF(id % 10 = 1, X'07000000', X'05000000') AS ids"
+    return spark.range(6000).selectExpr(f"IF(id % 3 = 0, id, {doc_id}) AS doc_id", ids)
+
+
+def documents_per_file(spark, folder) -> list[int]:
+    return [documents for (documents,) in rows(spark.read.parquet(f"{folder}/_manifest/files"), "documents")]
+
+
+@pytest.mark.parametrize("doc_id", ["NULL", "3001"])
+def test_the_rows_of_a_hot_id_are_spread_over_files(spark, tmp_path, doc_id):
+    write_token_files(crowded(spark, doc_id), str(tmp_path), tokens_per_file=500)
+    assert max(documents_per_file(spark, tmp_path)) < 1500
+    found = rows(read_token_files(spark, str(tmp_path)), "start", "doc_id", "crc32(ids)")
+    assert found == [(start, *row) for start, row in enumerate(rows(crowded(spark, doc_id), "doc_id", "crc32(ids)"))]
+
+
+def test_files_grow_once_there_would_be_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wicketworks.llm.token_files.MAX_FILES", 4)
+    write_token_files(crowded(spark, "id"), str(tmp_path), tokens_per_file=50)
+    documents = documents_per_file(spark, tmp_path)
+    assert len(documents) <= 6 and sum(documents) == 6000

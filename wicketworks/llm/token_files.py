@@ -29,10 +29,17 @@ from wicketworks.sources.folders import Folders
 
 MAGIC = b"HUFFIDS1"
 MANIFEST = "file_name string, documents bigint, n_tokens bigint, start bigint"
+# Beyond about so many files they grow instead, which bounds the manifest and the sample that places the cuts.
+MAX_FILES = 100_000
 
 _UINT64 = 8
 _INDEX = ["doc_id", "n_tokens", "n_bytes", "checkpoints"]
-_CODED = "part int, doc_id bigint, n_tokens bigint, n_bytes bigint, checkpoints array<bigint>, codes binary"
+_CODED = "part int, doc_id bigint, tie bigint, n_tokens bigint, n_bytes bigint, checkpoints array<bigint>, codes binary"
+# Orders the rows of one doc_id by checksum, and tells equal rows apart. Its sign sets null apart from the least id.
+_TIE = (
+    "shiftleft(bigint(doc_id IS NULL), 63) | shiftleft(crc32(ids), 31)"
+    " | shiftrightunsigned(xxhash64(monotonically_increasing_id()), 33)"
+)
 _SAMPLES_PER_FILE = 16
 _TOKENS_PER_READ = 1 << 20
 
@@ -42,14 +49,16 @@ def write_token_files(tokens: DataFrame, folder: str, max_bits: int = 18, tokens
 
     Spark counts all ids; only those counts, one per id of the vocabulary, are collected. Documents are coded
     before they are sorted, so the shuffle moves a fraction of their size. Null doc_ids come first, and rows that
-    share a doc_id are all written, in the order of their codes. Without rows there is only an empty manifest.
+    share a doc_id are all written, in the order of the CRC-32 of their ids, over as many files as they need.
+    Without rows there is only an empty manifest.
     """
     folder = new_folder(tokens.sparkSession, folder)
-    tokens = materialize_as_table(tokens.select("doc_id", "ids"), compression="zstd")
-    lengths = code_lengths(_id_counts(tokens), max_bits)
-    cuts = _range_cuts(tokens, tokens_per_file)
+    tokens = materialize_as_table(tokens.selectExpr("doc_id", "ids", f"{_TIE} AS tie"), compression="zstd")
+    counts = _id_counts(tokens)
+    lengths = code_lengths(counts, max_bits)
+    cuts = _range_cuts(tokens, max(tokens_per_file, int(counts.sum()) // MAX_FILES))
     coded = tokens.mapInArrow(partial(_encode, lengths, cuts), _CODED)
-    ordered = coded.repartitionById(len(cuts) + 1, "part").sortWithinPartitions("doc_id", "codes")
+    ordered = coded.repartitionById(len(cuts) + 1, "part").sortWithinPartitions("doc_id", "tie")
     files = ordered.mapInArrow(partial(_write_file, folder, lengths), MANIFEST.rpartition(",")[0])
     manifest = files.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file_name) - n_tokens AS start")
     manifest.write.parquet(f"{folder}/_manifest/files")
@@ -87,13 +96,19 @@ def _count(batches: Batches) -> Batches:
 
 
 def _range_cuts(tokens: DataFrame, tokens_per_file: int) -> np.ndarray:
-    """The doc_id at which each file but the first starts, from a few documents per file, drawn by their size.
+    """The sort key at which each file but the first starts, from a few documents per file, drawn by their size.
 
     `repartitionByRange` would balance rows rather than ids, and would code every document twice to sample them.
     """
     chance = F.length("ids") / ID_TYPE.itemsize * _SAMPLES_PER_FILE / tokens_per_file
-    drawn = tokens.where(F.col("doc_id").isNotNull() & (F.rand(0) < chance)).select("doc_id").toArrow()
-    return np.unique(np.sort(drawn["doc_id"].to_numpy())[_SAMPLES_PER_FILE::_SAMPLES_PER_FILE])
+    drawn = tokens.where(F.rand(0) < chance).select("doc_id", "tie").toArrow()
+    return np.unique(_sort_keys(drawn))[_SAMPLES_PER_FILE::_SAMPLES_PER_FILE]
+
+
+def _sort_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    keys = np.empty(len(rows), [("doc_id", np.int64), ("tie", np.int64)])
+    keys["doc_id"], keys["tie"] = rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy(), rows["tie"].to_numpy()
+    return keys
 
 
 def _encode(lengths: np.ndarray, cuts: np.ndarray, batches: Batches) -> Batches:
@@ -102,11 +117,11 @@ def _encode(lengths: np.ndarray, cuts: np.ndarray, batches: Batches) -> Batches:
         data, offsets = byte_view(batch["ids"])
         offsets = offsets // ID_TYPE.itemsize
         codes, bounds, checkpoints = code.encode(data.view(ID_TYPE), offsets)
-        doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
         yield pa.record_batch(
             {
-                "part": np.searchsorted(cuts, doc_ids, side="right").astype(np.int32),
+                "part": np.searchsorted(cuts, _sort_keys(batch), side="right").astype(np.int32),
                 "doc_id": batch["doc_id"],
+                "tie": batch["tie"],
                 "n_tokens": np.diff(offsets),
                 "n_bytes": np.diff(bounds),
                 "checkpoints": pa.ListArray.from_arrays(offsets_of(block_counts(np.diff(offsets))), checkpoints),
