@@ -13,7 +13,7 @@ from wicketworks.catalog import all_queries
 from wicketworks.layers import clean, facts, legacy, raw, views
 from wicketworks.layers.history import History
 from wicketworks.plans import star
-from wicketworks.reports import innings
+from wicketworks.reports import innings, phases
 from wicketworks.sources.extract import Extract
 
 DECLARATIVE = {name: query for name, query in all_queries().items() if query.package in ("reports", "audits")}
@@ -33,6 +33,14 @@ def test_flattening_never_shuffles_and_parses_each_needed_root_once(extract, tab
     assert re.findall(r"(meta|info|innings)#", re.search(r"FileScan parquet \[.*?]", plan)[0]) == roots
 
 
+@pytest.mark.parametrize("report", [phases.powerplay_scoring, phases.chase_outcomes])
+def test_reports_on_documents_read_and_parse_each_root_once(extract, report):
+    plan = plan_of(report(extract.read(schema.MATCH_RAW)))
+    scanned = " ".join(re.findall(r"FileScan parquet \[.*?]", plan))
+    assert sorted(re.findall(r"(meta|info|innings)#", scanned)) == ["info", "innings"]
+    assert plan.count("from_json(") == 2
+
+
 def test_splitting_files_never_shuffles(extract):
     assert "Exchange" not in plan_of(raw.split_documents(extract.read(schema.LANDED_FILES)))
 

@@ -1,4 +1,7 @@
-"""Powerplays and chases. The clean tables don't keep these fields, so the reports read raw documents."""
+"""Powerplays and chases. The clean tables don't keep these fields, so the reports read raw documents.
+
+Innings and headers are scanned apart and meet by load, so each of the two JSON columns is read and parsed once.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,8 @@ from wicketworks.functions.expressions import columns, named
 from wicketworks.functions.json_text import NUMBER, TEXT
 from wicketworks.functions.measures import count, or_na, or_zero, ratio, sums, total
 from wicketworks.layers.documents import BALL_TOTAL, joined, texts, unnest_balls, unnest_innings, with_info
-from wicketworks.layers.history import first_loads, of_loads
-from wicketworks.schema import MATCH_LOAD
+from wicketworks.layers.history import first_loads
+from wicketworks.schema import LOAD, MATCH_LOAD
 
 # How the documents mark a result that was reached with a target reset for rain.
 RAIN_RULE = "D/L"
@@ -17,10 +20,9 @@ RAIN_RULE = "D/L"
 
 def powerplay_scoring(raw: DataFrame) -> DataFrame:
     """Each team's scoring inside and outside powerplays, over the innings that list any."""
-    numbered = with_info(raw)
     ball = {**BALL_TOTAL, "wickets": [texts("player_out")]}
     innings = (
-        unnest_innings(numbered, ball, powerplays=[{"from": NUMBER, "to": NUMBER}])
+        unnest_innings(raw, ball, powerplays=[{"from": NUMBER, "to": NUMBER}])
         .selectExpr("*", "inning.powerplays")
         .where("country IS NOT NULL AND array_size(powerplays) > 0")
     )
@@ -32,9 +34,9 @@ def powerplay_scoring(raw: DataFrame) -> DataFrame:
         "total_runs": total("ball.runs.total"),
         "wickets": total("array_size(array_compact(ball.wickets.player_out))"),
     }
-    per_load = unnest_balls(innings).groupBy(*MATCH_LOAD, *phase).agg(*named(**measures))
+    per_load = unnest_balls(innings).groupBy(*LOAD, *phase).agg(*named(**measures))
     return (
-        of_loads(per_load, first_loads(numbered))
+        per_load.join(first_loads(with_info(raw)).select(*LOAD), list(LOAD), "left_semi")
         .groupBy("team", "in_powerplay")
         .agg(*named(**sums(measures)))
         .withColumns(columns(runs_per_ball=ratio("total_runs", "balls")))
@@ -43,22 +45,21 @@ def powerplay_scoring(raw: DataFrame) -> DataFrame:
 
 def chase_outcomes(raw: DataFrame) -> DataFrame:
     """How often targets are reached, by format and whole required runs per over."""
-    described = with_info(raw, match_type=TEXT, outcome=texts("method"))
-    innings = unnest_innings(described, BALL_TOTAL, target={"runs": NUMBER, "overs": NUMBER})
+    header = named(match_type=or_na("info.match_type"), method="info.outcome.method")
+    matches = first_loads(with_info(raw, match_type=TEXT, outcome=texts("method")).select(*MATCH_LOAD, *header))
+    innings = unnest_innings(raw, BALL_TOTAL, target={"runs": NUMBER, "overs": NUMBER})
     add_ball = f"(runs, ball) -> runs + {or_zero('ball.runs.total')}"
     chase = named(
-        match_type=or_na("info.match_type"),
-        method="info.outcome.method",
         target_runs="try_cast(inning.target.runs AS decimal(30,10))",
         target_overs="try_cast(inning.target.overs AS decimal(30,10))",
         score=or_zero(f"aggregate({joined('inning.overs.deliveries')}, 0L, {add_ball})"),
     )
-    chases = innings.select(*MATCH_LOAD, *chase).where("target_runs > 0 AND target_overs > 0")
+    chases = innings.select(*LOAD, *chase).where("target_runs > 0 AND target_overs > 0")
     outcomes = named(
         chases="count(*)", reached=count("score >= target_runs"), rain_adjusted=count(f"method = '{RAIN_RULE}'")
     )
     return (
-        of_loads(chases, first_loads(with_info(raw)))
+        chases.join(matches, list(LOAD))
         .groupBy("match_type", *named(required_rate="target_runs div target_overs"))
         .agg(*outcomes)
         .withColumns(columns(success_rate=ratio("reached", "chases")))
