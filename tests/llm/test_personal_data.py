@@ -23,6 +23,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"@.+- ()_aZ019İ😀٣", "x@y.z", "1.2", ".255", ".256", ".007", "4111 1111 1111 1111", "+1 555", "555-0100"]
+RUNS = ["a", "@", "a@", "1", "1.", "+1", ":", "a://b:", "token=", "[at]", "1 A Street ", "4111 ", "4111-1111 "]
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -65,6 +66,29 @@ def test_cues_add_spans(kind, before, value, after):
     assert find_spans(anchors(), before + value + after) == [(kind, len(before), len(before + value))]
 
 
+@pytest.mark.parametrize(
+    "kind, before, value, after",
+    [
+        ("run_on_card", "pay with ", "4111 1111 1111 1111", " 12/29"),
+        ("run_on_card", "order 2024 ", "4111-1111-1111-1111", "."),
+        ("run_on_card", "", "3782 822463 10005", " 10.0.0.1"),
+        ("run_on_card", "10.0.0.1 ", "4111111111111111", ""),
+        ("run_on_card", "+1 (555) 010-0199 ", "4111 1111 1111 1111", ""),
+        ("run_on_card", "both ", "4111 1111 1111 1111 5500 0000 0000 0004", " work"),
+        ("run_on_phone", "call ", "+1 (555) 010-0199", " 192.0.2.17"),
+        ("run_on_phone", "call ", "+44 20 7946 0958", ". 2024 was long"),
+    ],
+)
+def test_numbers_that_run_on_into_others_are_found(kind, before, value, after):
+    found = [span for span in find_spans(anchors(), before + value + after) if span[0] == kind]
+    assert found == [(kind, len(before), len(before + value))]
+
+
+def test_numbers_that_stand_alone_are_reported_once():
+    text = "4111 1111 1111 1111 or +1 555 010 0199 22 will do"
+    assert find_spans(anchors(), text) == by_pattern(text)
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -72,13 +96,14 @@ def test_cues_add_spans(kind, before, value, after):
         "a password: required; the hotel 5550100; take into account 12 things",
         "at 12:30:45 see https://example.org/a and std::vector, or dead::beef",
         "we crossed 2 wide roads and one street, version 1.2.3",
+        "a table of 7310 4111 1111 1111 1111 9020 3355, and 4111 1111 1111 1112 2029/12 with a wrong check digit",
     ],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_spans(anchors(), text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "1", "1.", "+1", ":", "a://b:", "token=", "[at]", "1 A Street "])
+@pytest.mark.parametrize("unit", RUNS)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     find_spans(anchors(), unit * 100_000 + "@")

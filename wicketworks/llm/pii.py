@@ -11,8 +11,9 @@ import ipaddress
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 
 import ahocorasick
 import pyarrow as pa
@@ -23,7 +24,10 @@ from wicketworks.llm.batches import as_list, map_texts
 
 # Recognised by their form alone, wherever they stand.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "spelled_email", "ipv6", "cued_phone", "credentials", "iban", "account", "secret", "address")
+# Numbers that run on into another, such as a card before its expiry date, and so fail validation as a whole.
+RUN_ON_KINDS = ("run_on_card", "run_on_phone")
+FURTHER_KINDS = ("spelled_email", "ipv6", "cued_phone", "credentials", "iban", "account", "secret", "address")
+KINDS = (*BASE_KINDS, *RUN_ON_KINDS, *FURTHER_KINDS)
 
 ACCOUNT_CUES = ("account", "acct", "routing", "sort code", "ssn", "social security", "passport", "tax id")
 PHONE_CUES = ("tel", "telephone", "phone", "mobile", "fax")
@@ -40,12 +44,20 @@ _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DIGITS = frozenset(string.digits)
 _HEX_DIGITS = frozenset(string.hexdigits)
 _LONGEST_STREET = 60
+# The first two digits of payment cards.
+_ISSUER_PREFIXES = frozenset(divmod(prefix, 10) for prefix in range(22, 70))
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _SPELLED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[A-Za-z0-9-]++)++")
 _THREE_PARTS = re.compile(r"(?:\.[0-9]++){3}")
 _HEX_GROUPS = re.compile(r"(?:[0-9A-Fa-f]{0,4}:){2,8}[0-9A-Fa-f]{0,4}(?![\w:])")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+# Cards as they are printed: in fours, in groups of four, six and five, or in one piece.
+_PRINTED_CARDS = re.compile(
+    r"(?<![\w.-])[0-9]{4}(?:([ -])[0-9]{4}(?:\1[0-9]{4}\b){2,}+|([ -])[0-9]{6}\2[0-9]{5}|[0-9]{11,12})\b"
+)
+_BESIDE_NUMBER = re.compile(r"(?<=[0-9][ -])|[ -][0-9]")
+_LEADING_PHONE = re.compile(r"\+(?:[ ().-]{0,3}[0-9]){10,15}(?=\.? )")
 _PHONE_CHARACTERS = re.compile(r"[ ().0-9-]*+")
 _CUED_PHONE = re.compile(r"(?i: number| no)?\.?:? ?(\(?[0-9][ ().0-9-]{5,22}[0-9])(?![0-9])")
 _USER_AND_PASSWORD = re.compile(r"([^\s/@:]++:[^\s/@]++)@[\w\[]")
@@ -93,6 +105,8 @@ def anchors() -> ahocorasick.Automaton:
         "ip": (_ip, tuple(f"{digit}." for digit in string.digits)),
         "card": (_card, tuple(string.digits)),
         "phone": (_phone, tuple(f"+{digit}" for digit in string.digits)),
+        "run_on_card": (_run_on_card, tuple(string.digits)),
+        "run_on_phone": (_run_on_phone, tuple(f"+{digit}" for digit in string.digits)),
         "spelled_email": (partial(_email, _SPELLED_DOMAIN, " "), ("[at]", "(at)")),
         "ipv6": (_ipv6, (":",)),
         "cued_phone": (partial(_after_cue, _CUED_PHONE, _is_local_number), PHONE_CUES),
@@ -167,8 +181,17 @@ def _card(text: str, first: int, after: int, floor: int) -> Parsed:
     if not (found := _CARD.match(text, first)):
         return None
     digits = _digits(found[0])
-    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return first, found.end(), 14 <= len(digits) <= 19 and luhn % 10 == 0
+    return first, found.end(), 14 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def _run_on_card(text: str, first: int, after: int, floor: int) -> Parsed:
+    """Printed cards within a longer run of numbers. All groups of four must belong to one, which spares tables."""
+    if not (found := _PRINTED_CARDS.match(text, first)):
+        return None
+    cards = list(batched(_digits(found[0]), 16))
+    runs_on = len(cards) > 1 or any(_BESIDE_NUMBER.match(text, edge) for edge in found.span())
+    are_cards = (len(card) >= 15 and card[:2] in _ISSUER_PREFIXES and _passes_luhn(card) for card in cards)
+    return first, found.end(), runs_on and all(are_cards)
 
 
 def _phone(text: str, first: int, after: int, floor: int) -> Parsed:
@@ -176,6 +199,13 @@ def _phone(text: str, first: int, after: int, floor: int) -> Parsed:
     return first, after + len(rest), 10 <= 1 + len(_digits(rest)) <= 15
 
 
+def _run_on_phone(text: str, first: int, after: int, floor: int) -> Parsed:
+    """The longest phone number that ends at a space within a run of too many digits."""
+    _, end, is_whole = _phone(text, first, after, floor)
+    found = None if is_whole else _LEADING_PHONE.match(text, first, end)
+    return found and (*found.span(), True)
+
+
 def _credentials(text: str, first: int, after: int, floor: int) -> Parsed:
     found = _USER_AND_PASSWORD.match(text, after)
     return found and (*found.span(1), True)
@@ -200,6 +230,10 @@ def _is_local_number(value: str) -> bool:
     return 7 <= len(_digits(value)) <= 15
 
 
+def _passes_luhn(digits: Sequence[int]) -> bool:
+    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+
+
 def _passes_mod_97(value: str) -> bool:
     compact = value.replace(" ", "")
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
