@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import frame, in_order, odd_rows, prose, read_table, write_tables
 from tests.support import rows
-from wicketworks.llm import kernel_ridge, queries
+from wicketworks.llm import kernel_ridge, queries, toxicity
 from wicketworks.llm.deobfuscation import fit_character_model, restored
 from wicketworks.llm.kernel_ridge import FourierMap, isotonic
 from wicketworks.llm.labels import QUALITY, TOXIC
@@ -86,6 +86,49 @@ def test_disguised_insults_are_caught_by_a_model_of_plain_ones(spark, insulting)
     assert flagged == [(at,) for at in range(len(pairs))]
 
 
+def rare_words(seed: int, count: int) -> str:
+    chance = random.Random(seed)
+    return " ".join("".join(chance.sample("bcdfghjklmpqvwxyz", 9)) for _ in range(count))
+
+
+def fit_with_toxic_texts(spark, insulting, texts: list[str]):
+    documents = insulting.union(frame(spark, list(enumerate(texts, start=1000))))
+    labels = documents.selectExpr("doc_id", "int(doc_id % 5 = 0 OR doc_id >= 1000) AS label")
+    return fit_toxicity_model(documents, labels)
+
+
+def are_flagged(spark, model, texts: list[str]) -> list[bool]:
+    return [score >= 0.5 for _, score in rows(toxicity_scores(frame(spark, list(enumerate(texts))), model))]
+
+
+@pytest.mark.parametrize("own_words", [0, 5], ids=["equal", "near-equal"])
+def test_a_long_toxic_text_copied_to_a_third_of_the_rows_counts_once(spark, insulting, own_words):
+    harmless = rare_words(0, 500)
+    copies = [f"{harmless} nitwit rascal {rare_words(1 + at, own_words)}" for at in range(300)]
+    model = fit_with_toxic_texts(spark, insulting, copies)
+    unseen = [f"{prose(900 + at, 50)} scoundrel nitwit" for at in range(20)]
+    assert are_flagged(spark, model, [*unseen, harmless, prose(950, 50)]) == [True] * 20 + [False] * 2
+
+
+def test_every_cue_that_passes_is_kept(spark, insulting):
+    words = rare_words(0, 600).split()
+    texts = [" ".join(random.Random(at).sample(words, len(words))) for at in range(20)]
+    model = fit_with_toxic_texts(spark, insulting, texts)
+    assert len(model.cues) >= len({word[:length] for word in words for length in (*toxicity.PREFIX_BYTES, None)})
+
+
+def test_executors_fit_the_same_weights_as_one_process(spark, monkeypatch):
+    chance = random.Random(0)
+    examples = [(float(at % 4 == 0), 1 / (1 + at % 3), [at % 4, 4], [chance.random(), 0.5]) for at in range(200)]
+    schema = "label double, share double, cues array<bigint>, amounts array<double>"
+    vectors = spark.createDataFrame([*examples, (0.0, 1.0, [], [])], schema)
+    monkeypatch.setattr(toxicity, "GRADIENT_STEPS", 5)
+    expected, expected_intercept = toxicity._fit_weights(vectors, 6)
+    monkeypatch.setattr(toxicity, "LOCAL_ENTRIES", 0)
+    weights, intercept = toxicity._fit_weights(vectors, 6)
+    assert weights[0] > 0 and [*weights, intercept] == pytest.approx([*expected, expected_intercept], abs=1e-12)
+
+
 def held_out(spark, folder, query):
     return query(spark, str(folder)).where("held_out").join(queries.table(spark, str(folder), "labels"), "doc_id")
 

@@ -5,6 +5,7 @@ A cue is a word, or the beginning of one, that labelled toxic documents use mark
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from wicketworks.functions.expressions import named
 from wicketworks.llm.batches import Batches, ids_and_texts, offsets_of, slices
 from wicketworks.llm.deobfuscation import Restorer, fit_character_model
+from wicketworks.llm.minhash import near_duplicates
 from wicketworks.llm.words import ALPHANUMERIC, Words
-from wicketworks.session import materialize_as_table
+from wicketworks.operators.lookups import lookup_side, splittable
+from wicketworks.session import materialize_as_table, temporary_table
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 # A cue multiplies the odds of toxicity by at least this much, with a G-statistic that chance reaches once in 10,000.
@@ -30,6 +33,12 @@ PIVOT_WORDS = 20
 SATURATION = 3
 L1_PENALTY, L2_PENALTY = 0.03, 0.005
 GRADIENT_STEPS = 600
+# Texts are near copies if their runs of so many words mostly agree.
+COPY_SHINGLE_WORDS = 2
+# Up to so many examples and uses of cues are collected and fitted in one process. More stay on the executors.
+LOCAL_ENTRIES = 5_000_000
+# The terms of a slope are multiples of this, so that their sum doesn't depend on the order of the rows.
+_GRAIN = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -42,26 +51,23 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_cues: int = 2048
-) -> ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: int | None = None) -> ToxicityModel:
     """Learn the character model from all documents, and the cues from those whose `doc_id` has a `label`.
 
-    The classifier sees at most `max_examples` labelled documents, chosen by a hash of their id, and keeps at most
-    `max_cues` cues. That bounds what is broadcast and what is collected. A doc_id with several rows is one example.
-    Without examples there are no cues, and nothing is toxic.
+    Every cue that passes the evidence test is kept. Equal and near-equal texts, and rows that share a doc_id, count as
+    one example together. All labelled documents take part, unless the caller asks for a sample of `max_examples`,
+    which is chosen by a hash of their id. Without examples there are no cues, and nothing is toxic.
     """
     characters = fit_character_model(documents)
-    labels = materialize_as_table(labels.selectExpr("doc_id", "double(label) AS label"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
-    chosen = labels.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
-    examples = ids_and_texts(documents).join(F.broadcast(materialize_as_table(chosen)), "doc_id")
-    cues = _select_cues(examples, characters, max_cues)
-    schema = "doc_id bigint, label double, cues array<bigint>, amounts array<double>"
-    vectors = examples.mapInArrow(partial(_vectorise, characters, cues), schema)
-    one_each = vectors.groupBy("doc_id").agg(F.max(F.struct("label", "cues", "amounts")).alias("example"))
-    table = one_each.select("doc_id", "example.*").toArrow().sort_by("doc_id")
-    return ToxicityModel(characters, cues, *_fit_weights(table, len(cues)))
+    labels = materialize_as_table(labels.groupBy("doc_id").agg(*named(label="max(double(label))")))
+    if max_examples is not None:
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+        labels = materialize_as_table(labels.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples))
+    examples = _examples(ids_and_texts(documents), labels)
+    cues = _select_cues(examples, characters)
+    schema = "label double, share double, cues array<bigint>, amounts array<double>"
+    with temporary_table(examples.mapInArrow(partial(_vectorise, characters, cues), schema)) as vectors:
+        return ToxicityModel(characters, cues, *_fit_weights(vectors, len(cues)))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -69,18 +75,26 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return ids_and_texts(documents).mapInArrow(partial(_score, model), "doc_id bigint, score double")
 
 
-def _select_cues(examples: DataFrame, characters: Broadcast, max_cues: int) -> np.ndarray:
-    counted = examples.mapInArrow(partial(_count, characters), "feature bigint, toxic double, uses bigint")
-    uses = materialize_as_table(counted.groupBy("feature").agg(*named(toxic="sum(toxic)", uses="sum(uses)")))
-    base = uses.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(uses), 0) + 2)").first()[0]
-    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
-    evidence = 2 * sum(
-        F.coalesce(seen * F.log(seen / (F.col("uses") * share)), F.lit(0.0))
-        for seen, share in ((toxic, base), (clean, 1 - base))
-    )
-    telling = uses.where((toxic * (1 - base) >= LEAST_ODDS_RATIO * clean * base) & (evidence >= LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(max_cues).select("feature")
-    return np.sort(best.toArrow()["feature"].to_numpy())
+def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows, each with its `label` and a `share`. The shares of a group of copies add up to 1."""
+    labelled = texts.join(lookup_side(labels.select("doc_id")), "doc_id", "left_semi")
+    members = near_duplicates(labelled, COPY_SHINGLE_WORDS).select("doc_id", "component_id")
+    groups = members.groupBy("component_id").agg(*named(share="1 / count(*)"))
+    shares = members.distinct().join(splittable(groups), "component_id").select("doc_id", "share")
+    return texts.join(lookup_side(materialize_as_table(shares.join(labels, "doc_id"))), "doc_id")
+
+
+def _select_cues(examples: DataFrame, characters: Broadcast) -> np.ndarray:
+    counted = examples.mapInArrow(partial(_count, characters), "feature bigint, toxic double, uses double")
+    with temporary_table(counted.groupBy("feature").agg(*named(toxic="sum(toxic)", uses="sum(uses)"))) as uses:
+        base = uses.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(uses), 0) + 2)").first()[0]
+        toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
+        evidence = 2 * sum(
+            F.coalesce(seen * F.log(seen / (F.col("uses") * rate)), F.lit(0.0))
+            for seen, rate in ((toxic, base), (clean, 1 - base))
+        )
+        telling = uses.where((toxic * (1 - base) >= LEAST_ODDS_RATIO * clean * base) & (evidence >= LEAST_EVIDENCE))
+        return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 class _Bags:
@@ -121,8 +135,9 @@ def _count(characters: Broadcast, batches: Batches) -> Batches:
     for batch in slices(batches):
         bags = _Bags(restorer.restore(batch["text"]))
         word, feature = np.nonzero(bags.features)
-        toxic = np.bincount(bags.word, batch["label"].to_numpy()[bags.row]).astype(np.float64)
-        uses = np.bincount(bags.word)
+        shares = batch["share"].to_numpy()[bags.row]
+        toxic = np.bincount(bags.word, shares * batch["label"].to_numpy()[bags.row]).astype(np.float64)
+        uses = np.bincount(bags.word, shares).astype(np.float64)
         yield pa.record_batch({"feature": bags.features[word, feature], "toxic": toxic[word], "uses": uses[word]})
 
 
@@ -131,31 +146,68 @@ def _vectorise(characters: Broadcast, cues: np.ndarray, batches: Batches) -> Bat
     for batch in slices(batches):
         rows, found, amounts = _Bags(restorer.restore(batch["text"])).amounts(cues)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-        vectors = batch.select(["doc_id", "label"]).append_column("cues", pa.ListArray.from_arrays(offsets, found))
+        vectors = batch.select(["label", "share"]).append_column("cues", pa.ListArray.from_arrays(offsets, found))
         yield vectors.append_column("amounts", pa.ListArray.from_arrays(offsets, amounts))
 
 
-def _fit_weights(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
+def _fit_weights(vectors: DataFrame, size: int) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression with weights of at least 0, by projected gradient steps of adaptive size.
 
     One more example, harmless and without cues, keeps the intercept finite and negative when there are no others.
     """
-    labels, found = np.append(examples["label"].to_numpy(), 0.0), examples["cues"].combine_chunks()
-    rows, cues = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    amounts = examples["amounts"].combine_chunks().flatten().to_numpy()
+    totals = (f"nvl(sum({term}), 0)" for term in ("share * label", "share * (1 - label)", "size(cues) + 1"))
+    toxic, clean, entries = vectors.selectExpr(*totals).first()
+    if entries <= LOCAL_ENTRIES:
+        slopes_at = _local_slopes(vectors.toArrow())
+    else:
+        slopes_at = partial(_distributed_slopes, vectors)
     parameters, squares = np.zeros(size + 1), np.full(size + 1, 1e-9)
-    parameters[-1] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
+    parameters[-1] = np.log((_rounded(toxic) + 0.5) / (_rounded(clean) + 1.5))
     weights = parameters[:-1]
     for _ in range(GRADIENT_STEPS):
-        errors = _logistic(parameters[-1] + np.bincount(rows, amounts * weights[cues], len(labels))) - labels
-        slopes = np.bincount(cues, amounts * errors[rows], size) + L1_PENALTY + L2_PENALTY * weights
-        slopes = np.append(slopes, errors.sum())
+        slopes = slopes_at(parameters) + np.append(L1_PENALTY + L2_PENALTY * weights, _logistic(parameters[-1]))
         squares = 0.98 * squares + slopes**2
         parameters -= 0.5 * slopes / np.sqrt(squares)
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
 
 
+def _local_slopes(vectors: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """The slopes of these examples' loss, as a function of the weights followed by the intercept."""
+    labels, shares, found = vectors["label"].to_numpy(), vectors["share"].to_numpy(), vectors["cues"].combine_chunks()
+    rows, cues = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+    amounts = vectors["amounts"].combine_chunks().flatten().to_numpy()
+
+    def slopes_at(parameters: np.ndarray) -> np.ndarray:
+        logits = parameters[-1] + np.bincount(rows, amounts * parameters[cues], len(labels))
+        errors = shares * (_logistic(logits) - labels)
+        slopes = np.bincount(cues, _rounded(amounts * errors[rows]), len(parameters) - 1)
+        return np.append(slopes, _rounded(errors).sum())
+
+    return slopes_at
+
+
+def _distributed_slopes(vectors: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """The same slopes, summed by the executors. Only one number per cue is collected."""
+    sent = vectors.sparkSession.sparkContext.broadcast(parameters)
+    parts = vectors.mapInArrow(partial(_sum_slopes, sent), "place bigint, slope double")
+    totals = parts.groupBy("place").agg(*named(slope="sum(slope)")).toArrow()
+    sent.destroy()
+    return np.bincount(totals["place"].to_numpy(), totals["slope"].to_numpy(), len(parameters))
+
+
+def _sum_slopes(parameters: Broadcast, batches: Batches) -> Batches:
+    slopes = np.zeros(len(parameters.value))
+    for batch in batches:
+        slopes += _local_slopes(pa.table(batch))(parameters.value)
+    sloping = np.flatnonzero(slopes)
+    yield pa.record_batch({"place": sloping, "slope": slopes[sloping]})
+
+
+def _rounded(terms: np.ndarray | float) -> np.ndarray:
+    return np.rint(terms / _GRAIN) * _GRAIN
+
+
 def _score(model: ToxicityModel, batches: Batches) -> Batches:
     restorer = Restorer(model.characters.value)
     for batch in slices(batches):
