@@ -117,6 +117,13 @@ def test_every_cue_that_passes_is_kept(spark, insulting):
     assert len(model.cues) >= len({word[:length] for word in words for length in (*toxicity.PREFIX_BYTES, None)})
 
 
+def test_a_toxic_passage_is_caught_anywhere_in_a_long_harmless_text(spark, insulting):
+    model, words = fit_with_toxic_texts(spark, insulting, []), prose(900, 20_000).split()
+    spots = (0, toxicity.WINDOW_WORDS - 1, 9_999, len(words))
+    texts = [" ".join([*words[:at], "nitwit scoundrel rascal", *words[at:]]) for at in spots]
+    assert are_flagged(spark, model, [*texts, " ".join(words), ""]) == [True] * len(spots) + [False] * 2
+
+
 def test_executors_fit_the_same_weights_as_one_process(spark, monkeypatch):
     chance = random.Random(0)
     examples = [(float(at % 4 == 0), 1 / (1 + at % 3), [at % 4, 4], [chance.random(), 0.5]) for at in range(200)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketworks.functions.expressions import named
-from wicketworks.llm.batches import Batches, ids_and_texts, offsets_of, slices
+from wicketworks.llm.batches import Batches, ids_and_texts, offsets_of, places, slices
 from wicketworks.llm.deobfuscation import Restorer, fit_character_model
 from wicketworks.llm.minhash import near_duplicates
 from wicketworks.llm.words import ALPHANUMERIC, Words
@@ -29,6 +29,8 @@ LEAST_ODDS_RATIO = 4
 LEAST_EVIDENCE = 15.1
 # Cue counts are scaled by the root of the number of distinct words, as if every text had this many more.
 PIVOT_WORDS = 20
+# Longer texts are also scored in windows of so many words, each of which overlaps half of the one before.
+WINDOW_WORDS = 256
 # However often a word is repeated, it counts less than this many times.
 SATURATION = 3
 L1_PENALTY, L2_PENALTY = 0.03, 0.005
@@ -43,7 +45,10 @@ _GRAIN = 2.0**-30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`cues` are sorted hashes, each with a weight of at least 0: harmless words can't offset toxic ones."""
+    """`cues` are sorted hashes, each with a weight of at least 0.
+
+    Harmless words dilute the cues in their own window, but can't lower the score of another one.
+    """
 
     characters: Broadcast
     cues: np.ndarray
@@ -71,7 +76,10 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, `doc_id` and the `score` of the whole restored text. Null and empty texts score as one without cues."""
+    """Per row, `doc_id` and the highest `score` among the whole restored text and the windows that cover it.
+
+    A passage of up to half a window lies wholly in one of them. Null and empty texts score as one without cues.
+    """
     return ids_and_texts(documents).mapInArrow(partial(_score, model), "doc_id bigint, score double")
 
 
@@ -98,18 +106,25 @@ def _select_cues(examples: DataFrame, characters: Broadcast) -> np.ndarray:
 
 
 class _Bags:
-    """The distinct words of each text: `word[i]` is in text `row[i]`, and has the hashes `features[word[i]]`.
+    """The distinct words of each bag: `word[i]` is in bag `row[i]`, and has the hashes `features[word[i]]`.
 
+    There is a bag per text, followed by one per window if `windowed`. Bag `b` was taken from text `owner[b]`.
     A word's features are itself and its prefixes; 0 stands for a prefix that it is too short to have.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, windowed: bool = False):
         words = Words(texts, ALPHANUMERIC)
         encoded = pa.array(words.hashes()).dictionary_encode()
         numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-        pairs, times = np.unique(np.repeat(np.arange(len(texts)), words.counts) << 32 | numbers, return_counts=True)
+        self.owner = np.arange(len(texts))
+        pairs = np.repeat(self.owner, words.counts) << 32 | numbers
+        if windowed:
+            owners, members = _windows(words)
+            pairs = np.append(pairs, (len(texts) + np.arange(len(owners)))[:, None] << 32 | numbers[members])
+            self.owner = np.append(self.owner, owners)
+        pairs, times = np.unique(pairs, return_counts=True)
         self.emphasis = SATURATION * times / (times + SATURATION - 1)
-        self.texts, self.row, self.word = len(texts), pairs >> 32, pairs & 0xFFFFFFFF
+        self.row, self.word = pairs >> 32, pairs & 0xFFFFFFFF
 
         somewhere = np.zeros(size, np.int64)
         somewhere[numbers] = np.arange(len(numbers))
@@ -118,7 +133,7 @@ class _Bags:
         self.features = np.column_stack([encoded.dictionary.to_numpy(), *prefixes]).view(np.int64)
 
     def amounts(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix, by row: the text, the cue, and the scaled number of the text's words that have it."""
+        """A sparse matrix, by row: the bag, the cue, and the scaled number of the bag's words that have it."""
         at = np.searchsorted(cues, self.features)
         is_cue = (np.append(cues, 0)[at] == self.features) & (self.features != 0)
         telling = np.flatnonzero(is_cue.any(axis=1)[self.word])
@@ -126,10 +141,19 @@ class _Bags:
         found = self.row[telling[which]] << 32 | at[self.word[telling[which]], feature]
         found, cell = np.unique(found, return_inverse=True)
         counts = np.bincount(cell, self.emphasis[telling[which]])
-        scales = np.sqrt(PIVOT_WORDS / (PIVOT_WORDS + np.bincount(self.row, minlength=self.texts)))
+        scales = np.sqrt(PIVOT_WORDS / (PIVOT_WORDS + np.bincount(self.row, minlength=len(self.owner))))
         return found >> 32, found & 0xFFFFFFFF, counts * scales[found >> 32]
 
 
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each window, and a row with the places of its words. A text's last window ends with the text."""
+    step, beyond = WINDOW_WORDS // 2, words.counts - WINDOW_WORDS
+    counts = np.where(beyond > 0, (beyond + step - 1) // step + 1, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    firsts = words.offsets[owners] + np.minimum(places(counts) * step, beyond[owners])
+    return owners, firsts[:, None] + np.arange(WINDOW_WORDS)
+
+
 def _count(characters: Broadcast, batches: Batches) -> Batches:
     restorer = Restorer(characters.value)
     for batch in slices(batches):
@@ -211,9 +235,11 @@ def _rounded(terms: np.ndarray | float) -> np.ndarray:
 def _score(model: ToxicityModel, batches: Batches) -> Batches:
     restorer = Restorer(model.characters.value)
     for batch in slices(batches):
-        rows, cues, amounts = _Bags(restorer.restore(batch["text"])).amounts(model.cues)
-        logits = model.intercept + np.bincount(rows, amounts * model.weights[cues], len(batch))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": _logistic(logits)})
+        bags = _Bags(restorer.restore(batch["text"]), windowed=True)
+        rows, cues, amounts = bags.amounts(model.cues)
+        highest = np.zeros(len(batch))
+        np.maximum.at(highest, bags.owner, np.bincount(rows, amounts * model.weights[cues], len(bags.owner)))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "score": _logistic(model.intercept + highest)})
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
