@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wicketworks.functions.expressions import named
 from wicketworks.functions.measures import sums
 from wicketworks.operators.keys import assign_ids
-from wicketworks.operators.lookups import attach, fits_broadcast, too_large
+from wicketworks.operators.lookups import attach, too_large
+from wicketworks.operators.portions import task_count
 from wicketworks.session import materialize, materialize_as_table
 
 MAX_ITERATIONS = 2000
+COUPLINGS_PER_TASK = 4_000_000
+COUPLINGS_PER_PIECE = 10_000
 _INNER_PRODUCTS = (
     "sum(residual * residual / diagonal)",
     "sum(direction * image)",
@@ -31,29 +36,50 @@ def pair_effects(pairs: DataFrame, penalty: float, tolerance: str, contrast: boo
     diagonally dominant by `penalty`, so no effect is further off than the largest residual over `penalty`.
     """
     sign = -1 if contrast else 1
-    both_ways = f"stack(2, one, other, outcome, other, one, {sign} * outcome) AS (node, neighbour, outcome)"
-    ends = pairs.selectExpr(both_ways, "observations")
-    totals = ends.groupBy("node").agg(*named(**sums(("observations", "outcome"))))
-    nodes = materialize_as_table(assign_ids(totals, "id", ["node"]))
-    numbered = attach(ends, nodes, {"node": "node"}, {"id": "id"})
-    numbered = attach(numbered, nodes, {"neighbour": "node"}, {"to_id": "id"})
-    couplings = materialize_as_table(numbered.selectExpr("id", "to_id", f"{sign} * observations AS weight"))
-    equations = nodes.selectExpr("id", f"observations + {float(penalty)!r}D AS diagonal", "double(outcome) AS residual")
-    effects = _conjugate_gradients(equations, couplings, f"{penalty} * min({tolerance})")
-    return nodes.join(effects, "id").select("node", "observations", "effect")
+    ends = pairs.selectExpr(f"stack(2, one, outcome, other, {sign} * outcome) AS (node, outcome)", "observations")
+    measures = named(**sums(("observations", "outcome")), pieces=f"ceil(count(*) / {COUPLINGS_PER_PIECE})")
+    nodes = materialize_as_table(assign_ids(ends.groupBy("node").agg(*measures), "id", ["node"]))
+    equations = nodes.selectExpr(
+        "id", "pieces", f"observations + {float(penalty)!r}D AS diagonal", "double(outcome) AS residual"
+    )
+    with _couplings(pairs, nodes, sign) as couplings:
+        effects = _conjugate_gradients(equations, couplings, f"{penalty} * min({tolerance})")
+    return nodes.join(too_large(effects), "id").select("node", "observations", "effect")
+
+
+@contextmanager
+def _couplings(pairs: DataFrame, nodes: DataFrame, sign: int) -> Iterator[DataFrame]:
+    """Each pair both ways, from `id` to `to_id`, cached by `id` and `piece` for as long as the block runs.
+
+    A busy node's couplings are dealt over its `pieces`, so no task gets all of them.
+    """
+    for end in ("one", "other"):
+        pairs = attach(pairs, too_large(nodes), {end: "node"}, {f"{end}_id": "id", f"{end}_pieces": "pieces"})
+    both_ways = "stack(2, one_id, one_pieces, other_id, other_id, other_pieces, one_id) AS (id, pieces, to_id)"
+    entries = pairs.selectExpr(both_ways, f"{sign} * observations AS weight")
+    stored = materialize_as_table(entries.selectExpr("id", "pmod(xxhash64(to_id), pieces) AS piece", "to_id", "weight"))
+    tasks = task_count(stored.sparkSession, stored.count(), COUPLINGS_PER_TASK)
+    couplings = stored.repartition(tasks, "id", "piece").persist()
+    try:
+        # Joins can rely on a cache's partitioning only once it is filled.
+        couplings.count()
+        yield couplings
+    finally:
+        couplings.unpersist()
 
 
 def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residual: str) -> DataFrame:
     """Solve a symmetric system given by its diagonal and right side, and its other entries as `couplings`.
 
     An iteration is one matrix product and one aggregation; only that aggregation's five values are collected.
+    Directions are shuffled to the couplings, since a broadcast would collect them all in every iteration.
     """
     state = equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
-    as_side = F.broadcast if fits_broadcast(state.select("id", "direction")) else too_large
-    merged = named(**sums(("diagonal", "residual", "effect", "direction", "image")))
+    merged = named(**sums(("pieces", "diagonal", "residual", "effect", "direction", "image")))
     is_too_far = f"max(abs(residual)) > {max_residual}"
     for _ in range(MAX_ITERATIONS):
-        pulls = couplings.join(as_side(state.select("id", "direction")), "id")
+        directions = state.selectExpr("id", "explode(sequence(0L, pieces - 1)) AS piece", "direction")
+        pulls = couplings.join(directions.hint("shuffle_hash"), ["id", "piece"])
         terms = state.selectExpr("*", "diagonal * direction AS image").unionByName(
             pulls.selectExpr("to_id AS id", "weight * direction AS image"), allowMissingColumns=True
         )
@@ -66,6 +92,7 @@ def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residua
         residual = f"(residual - {step!r}D * image)"
         state = state.selectExpr(
             "id",
+            "pieces",
             "diagonal",
             f"{residual} AS residual",
             f"effect + {step!r}D * direction AS effect",
