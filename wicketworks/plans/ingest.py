@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wicketworks import schema
 from wicketworks.functions.expressions import columns, first_label, named
+from wicketworks.functions.measures import or_zero, total
 from wicketworks.layers import clean, raw, revisions
 from wicketworks.layers.documents import with_info
 from wicketworks.layers.history import History
 from wicketworks.operators.constraints import any_null
 from wicketworks.operators.lookups import lookup_side
+from wicketworks.operators.portions import task_count
 from wicketworks.operators.sieve import Sieve
 from wicketworks.schema import LOAD, MATCH_CLEAN, MATCH_LOAD, MATCH_NUMBER, Table
 from wicketworks.session import concurrently, materialize
@@ -21,6 +24,8 @@ from wicketworks.sources.warehouse import Load
 
 # Where the rows go that lack a required value.
 QUARANTINE = {schema.PLAYER_CLEAN: schema.REJECTED_PLAYERS, schema.DELIVERY_CLEAN: schema.REJECTED_DELIVERIES}
+# Sorting the delivery rows of so much text takes about three times as much memory.
+INNINGS_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def load_raw(load: Load, files: DataFrame) -> None:
@@ -76,7 +81,7 @@ def merge_revisions(
         kept = untouched if table is MATCH_CLEAN else _only_loads(stored.read(table), untouched, MATCH_LOAD)
         if table in QUARANTINE:
             kept = kept.unionByName(load.replaced(QUARANTINE[table]).join(numbers, MATCH_NUMBER, "left_anti"))
-        _write_clean(load, table, kept.unionByName(clean.FLATTEN[table](incoming)))
+        _write_clean(load, table, kept.unionByName(_flatten(table, incoming)))
 
     concurrently(load.spark, *(partial(merge, table) for table in tables))
     both = stored.matches.selectExpr(MATCH_NUMBER, "true AS was_stored").join(numbers, MATCH_NUMBER, "full")
@@ -91,7 +96,26 @@ def _only_loads(rows: DataFrame, wanted: DataFrame, key: Sequence[str] = LOAD) -
 
 
 def _flatten_into(load: Load, table: Table, documents: DataFrame) -> None:
-    _write_clean(load, table, clean.FLATTEN[table](documents))
+    _write_clean(load, table, _flatten(table, documents))
+
+
+def _flatten(table: Table, documents: DataFrame) -> DataFrame:
+    return clean.FLATTEN[table](_in_portions(documents) if table is schema.DELIVERY_CLEAN else documents)
+
+
+def _in_portions(documents: DataFrame) -> DataFrame:
+    """Spread the documents over more tasks if one holds too much innings text, keeping neighbouring matches together.
+
+    A task sorts all its rows by folder before it writes them, and the delivery rows of a file split take hundreds of
+    times its size.
+    """
+    sizes = documents.groupBy(F.spark_partition_id()).agg(*named(size=total("octet_length(innings)")))
+    largest, overall = sizes.selectExpr(or_zero("max(size)"), total("size")).collect()[0]
+    if largest <= INNINGS_BYTES_PER_TASK:
+        return documents
+    tasks = task_count(documents.sparkSession, overall, INNINGS_BYTES_PER_TASK)
+    numbered = with_info(documents.withColumns(columns(info_text="info"))).withColumns(columns(info="info_text"))
+    return numbered.repartitionByRange(tasks, *MATCH_LOAD).select(*documents.columns)
 
 
 def _write_clean(load: Load, table: Table, rows: DataFrame) -> None:
