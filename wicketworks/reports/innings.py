@@ -10,11 +10,13 @@ from wicketworks.functions.cricket import IS_BALL, IS_FOUR, IS_LEGAL_BALL, IS_SI
 from wicketworks.functions.expressions import array, columns, named, over, struct
 from wicketworks.functions.measures import count, or_na, ratio, sums, total
 from wicketworks.layers.history import History
+from wicketworks.operators.portions import task_count
 from wicketworks.schema import MATCH_LOAD
 
 SCORE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # The quantile sketch's rank error is at most the inverse of this.
 QUANTILE_ACCURACY = 1000
+BALLS_PER_TASK = 500_000
 
 # Including the join key lets a window reuse the partitioning of the join with the headers.
 _INNINGS = (*MATCH_LOAD, "innings_no")
@@ -71,10 +73,14 @@ def score_quantiles(history: History) -> DataFrame:
 
 
 def partnerships(history: History) -> DataFrame:
-    """Every innings split at its wickets, with the score at each fall."""
+    """Every innings split at its wickets, with the score at each fall.
+
+    Every ball has to be sorted, so the number of tasks follows the number of deliveries. Only the finished
+    partnerships meet their headers.
+    """
     earlier = over(_INNINGS, ["over_no", "ball_no"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     pair = {"player_1": "least(batter, non_striker)", "player_2": "greatest(batter, non_striker)"}
-    stand_key = [*_INNINGS, "partnership_no", "match_id"]
+    stand_key = [*_INNINGS, "partnership_no"]
     # Finding the opening pair needs a sort, so balls are first reduced to overs by plain hashing.
     per_over = named(first_ball="min(ball_no)", balls="count(*)", runs=total("total"), falls="count(player_out)")
     per_stand = named(
@@ -85,16 +91,18 @@ def partnerships(history: History) -> DataFrame:
     )
     end_score = f"sum(runs) {over(_INNINGS, ['partnership_no'])} AS end_score"
     players = [f"opening.{name}" for name in pair]
-    return (
-        history.counted(history.deliveries.where(IS_BALL))
+    deliveries = history.deliveries
+    stands = (
+        deliveries.where(IS_BALL)
+        .repartition(task_count(deliveries.sparkSession, deliveries.count(), BALLS_PER_TASK), *MATCH_LOAD)
         .withColumns(columns(partnership_no=f"1 + count(player_out) {earlier}"))
         .groupBy(*stand_key, "over_no", *named(**pair))
         .agg(*per_over)
         .groupBy(*stand_key)
         .agg(*per_stand)
-        .selectExpr(
-            "match_id", "innings_no", "partnership_no", *players, "balls", "runs", end_score, "end_over", "unbroken"
-        )
+    )
+    return history.counted(stands).selectExpr(
+        "match_id", "innings_no", "partnership_no", *players, "balls", "runs", end_score, "end_over", "unbroken"
     )
 
 
