@@ -8,7 +8,7 @@ from tests.samples import append_file, ball, document, innings, raw_row
 from tests.support import rows
 from wicketworks import schema
 from wicketworks.options import ReadOptions
-from wicketworks.plans import build, ingest
+from wicketworks.plans import build, ingest, queries
 from wicketworks.sources.extract import Extract
 
 MATCHES = range(1, 81)
@@ -40,3 +40,7 @@ def test_read_options_hold_in_every_portion(extract, warehouse):
     ingest.load_clean(warehouse.rebuild(), options.attach(extract.read(schema.MATCH_RAW)), [schema.DELIVERY_CLEAN])
     deliveries = warehouse.read(schema.DELIVERY_CLEAN)
     assert_whole_and_written_in_portions(deliveries.selectExpr("match_type_number - 1000 AS match_type_number", "runs"))
+
+
+def test_deliveries_alone_are_cleaned_in_portions(spark, extract):
+    assert_whole_and_written_in_portions(queries.clean_deliveries(spark, extract.folder))
