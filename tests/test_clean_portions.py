@@ -10,6 +10,8 @@ from wicketworks import schema
 from wicketworks.options import ReadOptions
 from wicketworks.plans import build, ingest, queries
 from wicketworks.sources.extract import Extract
+from wicketworks.streaming import refresh
+from wicketworks.streaming.runner import wait_for
 
 MATCHES = range(1, 81)
 
@@ -44,3 +46,10 @@ def test_read_options_hold_in_every_portion(extract, warehouse):
 
 def test_deliveries_alone_are_cleaned_in_portions(spark, extract):
     assert_whole_and_written_in_portions(queries.clean_deliveries(spark, extract.folder))
+
+
+def test_a_large_micro_batch_is_cleaned_in_portions_and_only_once(extract, warehouse):
+    for _ in range(2):
+        wait_for(refresh.clean_table(extract.stream(schema.MATCH_RAW), warehouse, schema.DELIVERY_CLEAN))
+    assert_whole_and_written_in_portions(warehouse.read(schema.DELIVERY_CLEAN))
+    assert warehouse.read(schema.REJECTED_DELIVERIES).count() == len(MATCHES)
